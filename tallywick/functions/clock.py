@@ -91,6 +91,11 @@ def bucket_start(moment: str) -> Column:
     return F.expr(f"window({moment}, '{BUCKET_LENGTH}').start")
 
 
+def slot_number(moment: str) -> Column:
+    """Which quarter hour of its day holds ``moment``, from 0 to 95."""
+    return F.expr(f"int((hour({moment}) * 3600 + minute({moment}) * 60) DIV {BUCKET.seconds})")
+
+
 def slot_label(moment: str) -> Column:
     """The time of day, like ``09:45``."""
     return F.expr(f"lpad(hour({moment}), 2, '0') || ':' || lpad(minute({moment}), 2, '0')")

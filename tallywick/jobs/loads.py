@@ -84,6 +84,15 @@ def backfill(
     return tables.read_stored(spark, target, ROLLUP)
 
 
+def store_user_days(
+    spark: SparkSession, feed: Source, messages: Source, target: str, period: Period | None = None
+) -> DataFrame:
+    """Store the user-by-day table behind the daily load, with unknown attributes as null."""
+    user_days = activity.daily_activity(*read_logs(spark, feed, messages, period), keep_nulls=True)
+    tables.replace_partitions(user_days.hint("rebalance", "event_date"), target, "event_date")
+    return tables.read_stored(spark, target, user_days.schema)
+
+
 def merge_user_activity(
     spark: SparkSession, load_id: int, feed: Source, messages: Source, target: str
 ) -> None:

@@ -124,7 +124,7 @@ def day_week_monitor(
     catalog, routes, owners = routing.read(spark)
     alert_log.check(spark, log)
     recent = alert_log.read(spark, log, Period(now - cooldown, now))
-    bucket = day_week.latest_closed_bucket(feed, now)
+    (bucket,) = day_week.latest_closed_bucket(feed, now).first()
     if bucket is None:
         return recent.where("false")
 

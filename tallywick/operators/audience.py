@@ -32,13 +32,7 @@ def audience_overlap(feed: DataFrame, messages: DataFrame) -> DataFrame:
 def rolling_active_users(
     feed: DataFrame, messages: DataFrame, periods: Sequence[int] = TRAILING_DAYS
 ) -> DataFrame:
-    """Exact distinct users of the feed, the messenger and the app over the days up to each day.
-
-    A user is counted by their latest visit, which stands until their next one. Visits are reduced
-    to counts by day and length of absence before they are spread over the calendar, so a longer
-    period adds no user-level work.
-    """
-    longest = max(periods)
+    """Exact distinct users of the feed, the messenger and the app over the days up to each day."""
     products = {"feed": "reads", "messenger": "writes", "app": "true"}
     next_visits = (
         f"lead(IF({visited}, day, NULL)) IGNORE NULLS"
@@ -52,14 +46,26 @@ def rolling_active_users(
         .agg(*named(reads="bool_or(in_feed)", writes="bool_or(NOT in_feed)"))
         .selectExpr("*", *next_visits)
         .selectExpr("day", f"stack({len(products)}, {cells}) AS (product, visited, next_visit)")
-        .groupBy("product", "day", *named(stands=f"least(datediff(next_visit, day), {longest})"))
-        .agg(*named(users="count_if(visited)"))
     )
+    counts = trailing_visitors(visits, ["product"], periods, "visited")
+    return counts.where("has_rows").drop("has_rows")
+
+
+def trailing_visitors(
+    visits: DataFrame, by: Sequence[str], periods: Sequence[int], counted: str = "true"
+) -> DataFrame:
+    """Per group and day, ``users_N``: the exact distinct users of the N days that end with it.
+
+    ``visits`` has one row per group, user and ``day``, with the day of that user's ``next_visit``.
+    A user is counted by their latest visit, which stands until the next one. Visits are reduced to
+    counts by day and length of absence before they are spread over the calendar, so a longer
+    period adds no user-level work. ``has_rows`` marks the days that are in ``visits`` themselves.
+    """
     counts = {f"users_{days}": f"sum(IF(days_ago < {days}, users, 0))" for days in periods}
     return (
-        visits.selectExpr("*", "explode(sequence(0, stands - 1)) AS days_ago")
-        .groupBy(*named(day="date_add(day, days_ago)"), "product")
+        visits.groupBy(*by, "day", *named(stands=f"least(datediff(next_visit, day), {max(periods)})"))
+        .agg(*named(users=f"count_if({counted})"))
+        .selectExpr("*", "explode(sequence(0, stands - 1)) AS days_ago")
+        .groupBy(*named(day="date_add(day, days_ago)"), *by)
         .agg(*named(**counts, has_rows="bool_or(days_ago = 0)"))
-        .where("has_rows")
-        .drop("has_rows")
     )

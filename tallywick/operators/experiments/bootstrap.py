@@ -32,13 +32,14 @@ def bootstrap_rates(
     two-sided profile is exact, and the cost does not grow with the number of users.
     """
     group = [*by, "side"]
-    tile = [*group, "tile_x", "tile_y"]
+    square = ["exp_group", "tile_x", "tile_y"]
+    tile = [*group, *square]
     cells = (
-        sides.groupBy(*group, "likes", "views")
+        sides.groupBy(*group, "exp_group", "likes", "views")
         .agg(*sums("weight"))
         .fillna(0, ["likes", "views", "weight"])
         .selectExpr("*", f"likes DIV {_TILE_WIDTH} AS tile_x", f"views DIV {_TILE_WIDTH} AS tile_y")
-        .withColumn("draw", draw_key(seed, *tile))
+        .withColumn("draw", draw_key(seed, *by, *square))
     )
 
     def reweigh(rows: pa.Table) -> pa.Table:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallywick.execution import materialize
+from tallywick.execution import broadcast_if_small, materialize
 from tallywick.functions.columns import named, sums
 from tallywick.functions.distributions import normal_two_sided
 from tallywick.operators.events import ATTRIBUTES, CTR
@@ -142,5 +142,5 @@ def running_test(days: DataFrame) -> DataFrame:
     )
     calendars = spells.groupBy("experiment_id").agg(*named(calendar="collect_set(since)"))
     held = "filter(calendar, day -> day >= since AND (day < until OR until IS NULL))"
-    values = spells.join(calendars, "experiment_id").selectExpr("*", f"explode({held}) AS day")
-    return welch_test(values, ["experiment_id", "day"])
+    values = spells.join(broadcast_if_small(calendars), "experiment_id")
+    return welch_test(values.selectExpr("*", f"explode({held}) AS day"), ["experiment_id", "day"])

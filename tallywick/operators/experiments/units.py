@@ -80,8 +80,8 @@ def experiment_days(feed: DataFrame, experiments: DataFrame) -> DataFrame:
 
 def experiment_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     """Likes and views per experiment, side (``a`` is the control arm) and user."""
-    days = experiment_days(feed, experiments)
-    return days.groupBy("experiment_id", "side", "user_id").agg(*sums("likes", "views"))
+    units = experiment_days(feed, experiments).groupBy("experiment_id", "side", "exp_group", "user_id")
+    return units.agg(*sums("likes", "views"))
 
 
 def experiment_sides(experiments: DataFrame) -> DataFrame:

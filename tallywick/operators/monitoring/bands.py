@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.execution import broadcast_if_small, materialize, spread
-from tallywick.functions.clock import BUCKET, Period, slot_label
+from tallywick.functions.clock import BUCKET, Period, interval_literal, midnight, slot_label
 from tallywick.functions.columns import lookup, named
 from tallywick.operators.events import ATTRIBUTES, CTR, during, stack_logs, with_bucket
 from tallywick.operators.reshape import by_dimension, for_each, grid, to_long, with_groups
@@ -159,14 +159,11 @@ def sliced_check(
     """
     segment = ["dimension", "dimension_value"]
     earlier, current = Period.days_before(bucket.date(), days), Period(bucket, bucket + BUCKET)
-    slots = _slots_behind_band(during(feed, earlier), f"{bucket:%H:%M}", dimensions)
-    events = with_bucket(stack_logs(during(feed, earlier, current)))
-    needed = by_dimension(events.withColumn("hm", slot_label("ts")), dimensions).join(
-        broadcast_if_small(slots), [*segment, "hm"], "left_semi"
-    )
+    relevant = broadcast_if_small(_buckets_behind_band(during(feed, earlier), bucket, dimensions, days))
+    events = by_dimension(with_bucket(stack_logs(during(feed, earlier, current))), dimensions)
+    buckets = usage(events.join(relevant, ["ts", *segment], "left_semi"), [*segment, "ts"])
     metrics = {"users_feed": "users_feed", "views": "views", "likes": "likes", "ctr": CTR}
-    keys = [*segment, "ts", "hm"]
-    series = to_long(materialize(usage(needed, keys)), keys, metrics)
+    series = to_long(materialize(buckets), [*segment, "ts"], metrics).withColumn("hm", slot_label("ts"))
     bands = seasonal_bands(series.where(earlier.covers("ts")), coefficients, segment)
     return (
         bands.where(f"hm = '{bucket:%H:%M}'")
@@ -181,20 +178,32 @@ def _with_limits(profile: DataFrame) -> DataFrame:
     return profile.selectExpr("*", f"smooth_q25 - {reach} AS low", f"smooth_q75 + {reach} AS up")
 
 
-def _slots_behind_band(history: DataFrame, slot: str, dimensions: Sequence[str]) -> DataFrame:
-    """For each dimension value with rows in ``slot``: that slot and its nearest two neighbours."""
-    seen = with_bucket(history).select(slot_label("ts").alias("hm"), *dimensions).distinct()
+def _buckets_behind_band(
+    history: DataFrame, bucket: datetime, dimensions: Sequence[str], days: int
+) -> DataFrame:
+    """For each dimension value with history in the bucket's slot, every ``ts`` that its check needs.
+
+    These are that slot and the nearest one with history on either side, on each of the days.
+    """
+    own = interval_literal(bucket - midnight(bucket))
+    seen = with_bucket(history).select("ts", *dimensions).distinct()
     return (
-        by_dimension(seen, dimensions)
+        by_dimension(seen.selectExpr("*", "ts - CAST(date(ts) AS TIMESTAMP_NTZ) AS slot"), dimensions)
         .where("dimension_value IS NOT NULL")
         .groupBy("dimension", "dimension_value")
         .agg(
             *named(
-                before=f"max(IF(hm < '{slot}', hm, NULL))",
-                own=f"max(IF(hm = '{slot}', hm, NULL))",
-                after=f"min(IF(hm > '{slot}', hm, NULL))",
+                before=f"max(IF(slot < {own}, slot, NULL))",
+                own=f"max(IF(slot = {own}, slot, NULL))",
+                after=f"min(IF(slot > {own}, slot, NULL))",
             )
         )
         .where("own IS NOT NULL")
-        .selectExpr("dimension", "dimension_value", "explode(array(before, own, after)) AS hm")
+        .selectExpr("*", "explode(array(before, own, after)) AS slot")
+        .selectExpr("*", f"explode(sequence(0, {days})) AS days_back")
+        .selectExpr(
+            "dimension",
+            "dimension_value",
+            f"CAST(DATE '{bucket.date()}' - days_back AS TIMESTAMP_NTZ) + slot AS ts",
+        )
     )

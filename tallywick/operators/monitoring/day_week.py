@@ -17,13 +17,12 @@ from tallywick.functions.clock import (
     BUCKET_INTERVAL,
     DAY,
     Period,
-    floor_to_bucket,
     midnight,
     slot_label,
     time_literal,
 )
 from tallywick.functions.columns import named, sums, text_literal
-from tallywick.operators.events import during, latest_time
+from tallywick.operators.events import during, with_bucket
 from tallywick.operators.monitoring.cooldown import CHECK
 from tallywick.operators.monitoring.metrics import (
     BY_OS,
@@ -77,49 +76,58 @@ def slices_of(rules: Sequence[RuleSet]) -> list[Slice]:
     return list(dict.fromkeys(rule.slice for rule in rules))
 
 
-def latest_closed_bucket(feed: DataFrame, now: datetime) -> datetime | None:
-    """The bucket before the one that the feed is filling; none without feed rows since yesterday.
+def latest_closed_bucket(feed: DataFrame, now: datetime) -> DataFrame:
+    """One row with ``time``, the bucket before the one that the feed is filling.
 
-    Going by the data rather than the clock keeps a slow load from looking like a drop.
+    Going by the data rather than the clock keeps a slow load from looking like a drop. Without
+    feed rows since the start of yesterday it is null.
     """
-    newest = latest_time(during(feed, Period(midnight(now) - DAY, now)))
-    return None if newest is None else floor_to_bucket(newest) - BUCKET
+    recent = with_bucket(during(feed, Period(midnight(now) - DAY, now)))
+    return recent.selectExpr(f"max(ts) - {BUCKET_INTERVAL} AS time")
 
 
-def window_totals(logs: Mapping[str, DataFrame], rules: Sequence[RuleSet]) -> DataFrame:
-    """The measures of each bucket ``ts``, alone and (``is_baseline``) with its two neighbours."""
-    metrics = metrics_of(rules)
-    watched = {table: log.where(f"hour(time) >= {FIRST_HOUR}") for table, log in logs.items()}
-    # A bucket is first, middle and last in three baselines, and adds the users new to each.
-    roles = f"""stack(4,
-        bucket, false, users,
-        bucket + {BUCKET_INTERVAL}, true, users,
-        bucket, true, new_in_2,
-        bucket - {BUCKET_INTERVAL}, true, new_in_3) AS (ts, is_baseline, new_users)"""
-    return (
-        bucket_totals(watched, metrics, slices_of(rules))
-        .withColumnRenamed("ts", "bucket")
-        .selectExpr("*", roles)
-        .where("date(ts) = date(bucket)")
-        .groupBy("ts", "is_baseline", *LEVEL)
-        .agg(*named(users="sum(new_users)"), *sums(*summed_measures(metrics)))
-    )
+def watched_hours(rows: DataFrame, moment: str = "time") -> DataFrame:
+    """The rows from 01:00 on."""
+    return rows.where(f"hour({moment}) >= {FIRST_HOUR}")
+
+
+def compared_windows(bucket: datetime) -> list[Period]:
+    """A bucket and the windows of its baselines."""
+    around = Period(bucket - BUCKET, bucket + 2 * BUCKET)
+    return [Period(bucket, bucket + BUCKET), *(around.earlier(n * DAY) for n in BASELINE_DAYS)]
+
+
+def compared_days(bucket: datetime) -> list[Period]:
+    """A bucket's day up to its end, and the whole days of its baselines."""
+    day = Period.days(bucket.date(), bucket.date())
+    return [Period(day.start, bucket + BUCKET), *(day.earlier(n * DAY) for n in BASELINE_DAYS)]
+
+
+def watched_totals(
+    logs: Mapping[str, DataFrame], rules: Sequence[RuleSet], periods: Sequence[Period] = ()
+) -> DataFrame:
+    """The bucket totals that ``rules`` need, from 01:00 on, of the whole logs or of ``periods``."""
+    watched = {
+        table: watched_hours(during(log, *periods) if periods else log)
+        for table, log in logs.items()
+    }
+    return bucket_totals(watched, metrics_of(rules), slices_of(rules))
 
 
 def compare(totals: DataFrame, buckets: DataFrame, rules: Sequence[RuleSet]) -> DataFrame:
     """Every check for each ``time`` in ``buckets``: ``day_0_value`` beside its two baselines.
 
-    Baseline counts are scaled down to one bucket; ratios need no scaling. A window without rows
-    gives null.
+    ``totals`` are :func:`watched_totals`. Baseline counts are scaled down to one bucket; ratios
+    need no scaling. A window without rows gives null.
     """
     metrics = metrics_of(rules)
+    lags = (0, *BASELINE_DAYS)
     days_back = f"explode(IF(is_baseline, array{BASELINE_DAYS}, array(0))) AS days_back"
     values = (
-        metric_values(totals, metrics, ["ts", "is_baseline"])
+        metric_values(_window_totals(totals, metrics), metrics, ["ts", "is_baseline"])
         .selectExpr("*", days_back)
         .groupBy(*named(time="ts + days_back * INTERVAL 24 HOURS"), *CHECK)
-        .pivot("days_back", [0, *BASELINE_DAYS])
-        .max("value")
+        .agg(*named(**{f"day_{n}": f"max(IF(days_back = {n}, value, NULL))" for n in lags}))
     )
     checks = dict.fromkeys(
         f"struct({text_literal(rule.slice.name)}, {text_literal(level)}, {text_literal(metric.name)},"
@@ -134,8 +142,8 @@ def compare(totals: DataFrame, buckets: DataFrame, rules: Sequence[RuleSet]) ->
     return expected.join(values, ["time", *CHECK], "left").selectExpr(
         "time",
         *CHECK,
-        "`0` AS day_0_value",
-        *(f"`{days}` / scale AS day_{days}_value" for days in BASELINE_DAYS),
+        "day_0 AS day_0_value",
+        *(f"day_{days} / scale AS day_{days}_value" for days in BASELINE_DAYS),
     )
 
 
@@ -143,16 +151,14 @@ def compare_bucket(
     logs: Mapping[str, DataFrame], bucket: datetime, rules: Sequence[RuleSet] = RULE_SETS
 ) -> DataFrame:
     """:func:`compare` for one bucket, reading only the 105 minutes of each log that it needs."""
-    around = Period(bucket - BUCKET, bucket + 2 * BUCKET)
-    periods = [Period(bucket, bucket + BUCKET), *(around.earlier(n * DAY) for n in BASELINE_DAYS)]
-    totals = window_totals({table: during(log, *periods) for table, log in logs.items()}, rules)
+    totals = watched_totals(logs, rules, compared_windows(bucket))
     buckets = grid(totals.sparkSession).selectExpr(f"{time_literal(bucket)} AS time")
     return compare(totals, buckets, rules)
 
 
 def buckets_with_rows(totals: DataFrame) -> DataFrame:
-    """The ``time`` of each bucket that :func:`window_totals` saw rows in."""
-    return totals.where("NOT is_baseline").selectExpr("ts AS time").distinct()
+    """The ``time`` of each bucket that has totals."""
+    return totals.selectExpr("ts AS time").distinct()
 
 
 def flag_breaches(comparisons: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -176,15 +182,25 @@ def comparison_series(
     logs: Mapping[str, DataFrame], bucket: datetime, rules: Sequence[RuleSet] = ALL_RULE_SETS
 ) -> DataFrame:
     """Unscaled bucket values of the day up to ``bucket``, of the day before and of a week before."""
-    whole_day = Period.days(bucket.date(), bucket.date())
-    periods = [Period(whole_day.start, bucket + BUCKET)]
-    periods += [whole_day.earlier(days * DAY) for days in BASELINE_DAYS]
-    watched = {
-        table: during(log, *periods).where(f"hour(time) >= {FIRST_HOUR}")
-        for table, log in logs.items()
-    }
-    metrics = metrics_of(rules)
-    values = metric_values(bucket_totals(watched, metrics, slices_of(rules)), metrics, ["ts"])
+    totals = watched_totals(logs, rules, compared_days(bucket))
+    values = metric_values(totals, metrics_of(rules), ["ts"])
     return values.select(
         *named(event_date="date(ts)"), "ts", slot_label("ts").alias("hm"), *CHECK, "value"
     )
+
+
+def _window_totals(totals: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+    """The measures of each bucket ``ts``, alone and (``is_baseline``) with its two neighbours."""
+    # A bucket is first, middle and last in three baselines, and adds the users new to each.
+    roles = f"""stack(4,
+        bucket, false, users,
+        bucket + {BUCKET_INTERVAL}, true, users,
+        bucket, true, new_in_2,
+        bucket - {BUCKET_INTERVAL}, true, new_in_3) AS (ts, is_baseline, new_users)"""
+    return (
+        totals.withColumnRenamed("ts", "bucket")
+        .selectExpr("*", roles)
+        .where("date(ts) = date(bucket)")
+        .groupBy("ts", "is_baseline", *LEVEL)
+        .agg(*named(users="sum(new_users)"), *sums(*summed_measures(metrics)))
+    )

@@ -8,9 +8,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallywick.functions.clock import BUCKET, steps_between
+from tallywick.functions.clock import slot_number
 from tallywick.functions.columns import named, sums, text_literal
 from tallywick.operators.events import with_bucket
 from tallywick.operators.reshape import to_long, union_all
@@ -50,6 +51,12 @@ class Slice:
     formula: str
     levels: tuple[str, ...]
 
+    @property
+    def level(self) -> str:
+        """SQL for a row's level as text, null if it is not watched."""
+        value = f"string({self.formula})"
+        return f"IF({value} IN ({', '.join(map(text_literal, self.levels))}), {value}, NULL)"
+
 
 USERS = Measure("users")
 ROWS = Measure("rows", "1")
@@ -88,12 +95,8 @@ def event_logs(feed: DataFrame, messages: DataFrame) -> dict[str, DataFrame]:
 
 
 def level_columns(slices: Sequence[Slice]) -> dict[str, str]:
-    """For each slice, a column name and SQL for the row's level, null if it is not watched."""
-    return {
-        f"level_{number}": f"IF(string({cut.formula}) IN ({', '.join(map(text_literal, cut.levels))}),"
-        f" string({cut.formula}), NULL)"
-        for number, cut in enumerate(slices)
-    }
+    """For each slice, a column name and the SQL for a row's level."""
+    return {f"level_{number}": cut.level for number, cut in enumerate(slices)}
 
 
 def by_level(rows: DataFrame, slices: Sequence[Slice]) -> DataFrame:
@@ -123,25 +126,25 @@ def measured_rows(
     return union_all(shaped)
 
 
-def bucket_totals(
-    logs: Mapping[str, DataFrame], metrics: Sequence[Metric], slices: Sequence[Slice] = SLICES
+def user_visits(
+    rows: DataFrame, bucket: Column, metrics: Sequence[Metric], slices: Sequence[Slice]
 ) -> DataFrame:
-    """The measures of ``metrics`` per log, level and bucket, in one pass over each log.
+    """:func:`measured_rows` of a batch or a stream, summed per user, bucket and set of levels."""
+    groups = rows.groupBy(bucket, "source_table", *level_columns(slices), "user_id")
+    return groups.agg(*sums(*summed_measures(metrics)))
+
+
+def visit_totals(visits: DataFrame, metrics: Sequence[Metric], slices: Sequence[Slice]) -> DataFrame:
+    """The measures per log, level and bucket ``ts``, from :func:`user_visits`.
 
     Beside ``users`` it counts those who were not there earlier that day (``new_in_day``), in the
     bucket before (``new_in_2``) and in either of the two before (``new_in_3``). From these, exact
     distinct users of a day or of 45 minutes are plain sums, and users are shuffled only once more.
     """
-    measures = summed_measures(metrics)
-    visits = (
-        with_bucket(measured_rows(logs, metrics, slices))
-        .groupBy("source_table", *level_columns(slices), "ts", "user_id")
-        .agg(*sums(*measures))
-    )
-    previous = f"lag(ts) OVER (PARTITION BY {', '.join(LEVEL)}, user_id, date(ts) ORDER BY ts)"
+    visitor = f"PARTITION BY user_id, date(ts), {', '.join(LEVEL)}"
     return (
-        by_level(visits, slices)
-        .withColumn("away", steps_between(previous, "ts", BUCKET))
+        by_level(visits.withColumn("slot", slot_number("ts")), slices)
+        .selectExpr("*", f"slot - lag(slot) OVER ({visitor} ORDER BY slot) AS away")
         .groupBy(*LEVEL, "ts")
         .agg(
             *named(
@@ -150,11 +153,20 @@ def bucket_totals(
                 new_in_3="count_if(away IS NULL OR away >= 3)",
                 new_in_day="count_if(away IS NULL)",
             ),
-            *sums(*measures),
+            *sums(*summed_measures(metrics)),
         )
     )
 
 
+def bucket_totals(
+    logs: Mapping[str, DataFrame], metrics: Sequence[Metric], slices: Sequence[Slice] = SLICES
+) -> DataFrame:
+    """:func:`visit_totals` of whole logs, in one pass over each."""
+    rows = measured_rows(logs, metrics, slices)
+    visits = user_visits(with_bucket(rows), F.col("ts"), metrics, slices)
+    return visit_totals(visits, metrics, slices)
+
+
 def metric_values(totals: DataFrame, metrics: Sequence[Metric], keys: Sequence[str]) -> DataFrame:
     """From rows of measures, a row with ``metric`` and ``value`` for each metric of that log."""
     cells = ", ".join(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallywick.execution import broadcast_if_small, materialize
 from tallywick.functions.columns import named, round_half_even, sums
+from tallywick.operators.audience import trailing_visitors
 from tallywick.operators.events import CTR, LIKES, VIEWS, with_day
 
 TOP_POSTS = 15
@@ -41,10 +42,9 @@ def top_posts_history(feed: DataFrame, days: int = 7, size: int = TOP_POSTS) ->
     """The ranking over the ``days`` up to each day of the log, with the rank of the day before."""
     events = with_day(feed)
     daily = materialize(events.groupBy("day", "post_id").agg(*named(views=VIEWS, likes=LIKES)))
-    offsets = f"explode(sequence(0, {days - 1})) AS days_back"
     leaders = (
         daily.where("post_id IS NOT NULL")
-        .selectExpr("*", offsets)
+        .selectExpr("*", f"explode(sequence(0, {days - 1})) AS days_back")
         .groupBy(*named(last_day="date_add(day, days_back)"), "post_id")
         .agg(*sums("views", "likes"))
         .selectExpr("*", f"row_number() OVER (PARTITION BY last_day {_RANKING}) AS post_rank")
@@ -56,12 +56,14 @@ def top_posts_history(feed: DataFrame, days: int = 7, size: int = TOP_POSTS) ->
             " RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING) AS previous_rank",
         )
     )
-    counted_days = leaders.selectExpr("*", offsets).selectExpr(
-        "*", "date_sub(last_day, days_back) AS day"
+    leaders = materialize(leaders)
+    visits = (
+        events.join(broadcast_if_small(leaders.select("post_id")), "post_id", "left_semi")
+        .select("user_id", "post_id", "day")
+        .distinct()
+        .selectExpr("*", "lead(day) OVER (PARTITION BY user_id, post_id ORDER BY day) AS next_visit")
     )
-    return (
-        events.join(broadcast_if_small(counted_days), ["post_id", "day"])
-        .groupBy("last_day", *_LISTED, "previous_rank")
-        .agg(*named(unique_users="count(DISTINCT user_id)"))
-        .selectExpr("last_day", *_LISTED, f"{CTR} AS ctr", "unique_users", "previous_rank")
+    audiences = trailing_visitors(visits, ["post_id"], [days]).withColumnRenamed("day", "last_day")
+    return leaders.join(audiences, ["post_id", "last_day"]).selectExpr(
+        "last_day", *_LISTED, f"{CTR} AS ctr", f"users_{days} AS unique_users", "previous_rank"
     )

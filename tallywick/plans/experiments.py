@@ -80,4 +80,4 @@ def _units(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def _profile(spark: SparkSession, data_dir: str) -> DataFrame:
     members, sides = _units(spark, data_dir)
-    return with_groups(units.profile(members, _SIDE), sides)
+    return with_groups(units.profile(members, [*_SIDE, "exp_group"]), sides)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.functions.clock import Period
 from tallywick.jobs.inputs import read_logs
+from tallywick.operators.experiments.units import enrolled
 from tallywick.sources import schemas
 from tallywick.sources.readers import read_table
 from tallywick.sources.routing import Routing
@@ -38,6 +41,13 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, schemas.FEED)
 
 
+def arm_rows(
+    spark: SparkSession, data_dir: str, period: Period, arms: Sequence[int] | None = None
+) -> DataFrame:
+    """The period's feed rows of ``arms``, or of any arm."""
+    return enrolled(feed(spark, data_dir), period, arms)
+
+
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message log."""
     return table(spark, data_dir, schemas.MESSAGES)

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.execution import materialize, scratch_path
 from tallywick.functions.clock import DAY, Period, floor_to_bucket, midnight
+from tallywick.functions.columns import lookup, named
 from tallywick.jobs import monitors
+from tallywick.operators.events import VIEWS, during
 from tallywick.operators.monitoring import bands, cooldown, day_week, freshness, intraday, metrics
 from tallywick.plans import folder
 from tallywick.plans.defaults import LAST_BUCKET, NOW, RUN_DATE
@@ -55,6 +57,28 @@ def band_day_chart(spark: SparkSession, data_dir: str, now: datetime = NOW) -> D
     return bands.day_chart(series, now.date()).drop("ts", "event_date")
 
 
+def todays_anomalies(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """The closed buckets of today in which a metric left its band."""
+    alerts = _todays_checks(spark, data_dir, now).where("is_alert = 1")
+    return bands.with_deviation(alerts).select("metric", "ts", "value", "low", "up", "diff_pct")
+
+
+def todays_deviations(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """By how many percent each metric fell short of its usual value in each of today's buckets."""
+    checks = bands.with_deviation(_todays_checks(spark, data_dir, now), signed=True)
+    return checks.select("metric", "ts", "value", "median", "diff_pct")
+
+
+def band_widths(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Each metric's coefficient, and how wide its band is on average relative to its median."""
+    history = _series(spark, data_dir, Period.days_before(run_date, bands.HISTORY_DAYS))
+    return (
+        bands.seasonal_bands(history)
+        .groupBy("metric", lookup("metric", bands.COEFFICIENTS).alias("coefficient"))
+        .agg(*named(relative_width="avg(try_divide(up - low, median))"))
+    )
+
+
 def band_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the band monitor would have said about every bucket of the logs."""
     checks = bands.with_deviation(bands.backtest(_series(spark, data_dir)))
@@ -88,6 +112,21 @@ def catalog_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.catalog_metrics(_logs(spark, data_dir), catalog)
 
 
+def post_metrics_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts seen and views per post by gender: metrics and a slice that no catalog row can state."""
+    formulas = {
+        "posts": "count(DISTINCT post_id)",
+        "views_per_post": f"try_divide({VIEWS}, count(DISTINCT post_id))",
+    }
+    by_gender = metrics.Slice("gender", "gender", ("0", "1"))
+    return metrics.formula_metrics(folder.feed(spark, data_dir), formulas, [by_gender])
+
+
+def latest_closed_bucket(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """The bucket that the day/week monitor would judge; null if the feed has gone quiet."""
+    return day_week.latest_closed_bucket(folder.feed(spark, data_dir), now)
+
+
 def period_comparison(
     spark: SparkSession, data_dir: str, bucket: datetime = LAST_BUCKET
 ) -> DataFrame:
@@ -96,6 +135,28 @@ def period_comparison(
     return day_week.compare_bucket(logs, bucket, day_week.ALL_RULE_SETS).drop("time")
 
 
+def period_breaches(
+    spark: SparkSession, data_dir: str, bucket: datetime = LAST_BUCKET
+) -> DataFrame:
+    """The day/week rule on all 27 checks of one bucket, also those that are not scheduled."""
+    return day_week.flag_breaches(period_comparison(spark, data_dir, bucket))
+
+
+def compared_events(
+    spark: SparkSession, data_dir: str, bucket: datetime = LAST_BUCKET
+) -> DataFrame:
+    """The feed rows behind one bucket's check and its baselines, for looking into an alert."""
+    events = during(folder.feed(spark, data_dir), *day_week.compared_windows(bucket))
+    return events.select("time", "user_id", "post_id", "action", "os")
+
+
+def compared_hours(spark: SparkSession, data_dir: str, bucket: datetime = LAST_BUCKET) -> DataFrame:
+    """Feed rows per watched hour of a bucket's day and its baseline days: was a baseline odd?"""
+    events = during(folder.feed(spark, data_dir), *day_week.compared_days(bucket))
+    hours = day_week.watched_hours(events).groupBy(*named(day="date(time)", hour="hour(time)"))
+    return hours.agg(*named(row_count="count(*)"))
+
+
 def comparison_series(
     spark: SparkSession, data_dir: str, bucket: datetime = LAST_BUCKET
 ) -> DataFrame:
@@ -106,7 +167,7 @@ def comparison_series(
 def day_week_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the day/week monitor, with its cooldown, would have said about every bucket."""
     rules = day_week.RULE_SETS
-    totals = materialize(day_week.window_totals(_logs(spark, data_dir), rules))
+    totals = materialize(day_week.watched_totals(_logs(spark, data_dir), rules))
     comparisons = day_week.compare(totals, day_week.buckets_with_rows(totals), rules)
     checks = materialize(day_week.flag_breaches(comparisons).drop("day_1_diff", "day_7_diff"))
     return cooldown.suppress_repeats(checks)
@@ -119,9 +180,12 @@ def silent_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_heartbeats(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The bucket that each monitor judged at every run of today and the fifteen days before."""
-    first_run, last_run = midnight(now) - 15 * DAY, floor_to_bucket(now)
-    visible = Period(first_run - bands.HISTORY_DAYS * DAY, last_run)
-    return freshness.run_heartbeats(*folder.logs(spark, data_dir, visible), first_run, last_run)
+    return _heartbeats(spark, data_dir, midnight(now) - 15 * DAY, floor_to_bucket(now))
+
+
+def latest_heartbeat(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """The bucket that each monitor judged at its latest run, and the heartbeat's text."""
+    return _heartbeats(spark, data_dir, floor_to_bucket(now), floor_to_bucket(now))
 
 
 def late_row_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,3 +200,13 @@ def _logs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def _series(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     buckets = intraday.intraday_metrics(*folder.logs(spark, data_dir, period))
     return intraday.metric_series(materialize(buckets))
+
+
+def _todays_checks(spark: SparkSession, data_dir: str, now: datetime) -> DataFrame:
+    series = _series(spark, data_dir, Period.closed_buckets(now, bands.HISTORY_DAYS))
+    return bands.day_chart(series, now.date()).where("ts IS NOT NULL")
+
+
+def _heartbeats(spark: SparkSession, data_dir: str, first: datetime, last: datetime) -> DataFrame:
+    visible = Period(midnight(first) - bands.HISTORY_DAYS * DAY, last)
+    return freshness.run_heartbeats(*folder.logs(spark, data_dir, visible), first, last)

@@ -1,17 +1,20 @@
 """What the monitoring queries return, in DuckDB's SQL."""
 
-from tallywick.plans.shared_sql import BUCKET, COUNTS, CTR, DIMENSIONS, NOW, firings
-
-EVENTS = f"""(
-    SELECT *, {BUCKET} AS ts, 'feed_actions' AS source_table, true AS in_feed FROM feed_actions
-    UNION ALL BY NAME
-    SELECT *, {BUCKET} AS ts, 'message_actions' AS source_table, false AS in_feed
-    FROM message_actions)"""
+from tallywick.plans.shared_sql import (
+    BUCKET,
+    CLOSED_BUCKETS,
+    COUNTS,
+    CTR,
+    DIMENSIONS,
+    EVENTS,
+    NOW,
+    firings,
+    with_breaches,
+)
 
 HISTORY = "time::DATE BETWEEN '2022-06-20' AND '2022-07-04'"
 IS_ALERT = "coalesce(value < low - 1e-9 OR value > up + 1e-9, false)::INT AS is_alert"
 
-_CLOSED = "time >= '2022-06-20' AND time < '2022-07-05 18:00:00'"
 _LEVELS = "(VALUES ('total', 'total'), ('os', 'iOS'), ('os', 'Android')) AS l(slice, group_level)"
 _IN_LEVEL = "(slice = 'total' OR os = group_level)"
 
@@ -57,7 +60,7 @@ def bands(history: str, by: str = "metric", coefficient: str = _SCHEDULED) -> st
 def _latest_checks(coefficient: str, deviation: str) -> str:
     earlier = "FROM series WHERE event_date < (SELECT max(event_date) FROM series)"
     return f"""
-    WITH series AS ({series(_CLOSED)})
+    WITH series AS ({series(CLOSED_BUCKETS)})
     SELECT metric, ts, value, low, median, up, {deviation} AS diff_pct, {IS_ALERT}
     FROM series LEFT JOIN ({bands(earlier, "metric", coefficient)}) USING (metric, hm)
     WHERE ts = (SELECT max(ts) FROM series)"""
@@ -100,18 +103,7 @@ def _comparisons(buckets: str, condition: str) -> str:
 
 def scheduled_checks(buckets: str, condition: str = "true") -> str:
     """The fifteen scheduled checks of each bucket, with their distances and ``breach``."""
-    distances = ", ".join(
-        f"""CASE WHEN day_0_value + day_{n}_value > 0
-            THEN 1 - least(day_0_value, day_{n}_value) / greatest(day_0_value, day_{n}_value)
-        END AS day_{n}_diff"""
-        for n in (1, 7)
-    )
-    return f"""
-    SELECT *, {distances},
-        coalesce(day_1_diff >= 0.5 AND day_7_diff >= 0.5 AND day_0_value NOT BETWEEN
-            least(day_1_value, day_7_value) AND greatest(day_1_value, day_7_value), false)::INT
-            AS breach
-    FROM ({_comparisons(buckets, condition)})
+    return f"""{with_breaches(_comparisons(buckets, condition))}
     WHERE metric IN ('users_feed', 'likes', 'views', 'ctr')
         OR slice = 'total' AND metric IN ('users_msg', 'messages', 'mpu')"""
 
@@ -138,13 +130,13 @@ SELECT time, coalesce(day_0_value, 0) AS day_0_value, coalesce(day_1_value, 0) A
     ))::INT AS is_alert
 FROM ({scheduled_checks(_LATEST_CLOSED)}) AS c LEFT JOIN metric_catalog USING (metric)"""
 
-INTRADAY_METRICS = intraday(_CLOSED)
+INTRADAY_METRICS = intraday(CLOSED_BUCKETS)
 
 SEASONAL_BANDS = bands(series(HISTORY))
 
 BAND_DAY_CHART = f"""
 SELECT metric, hm, value, low, median, up, {IS_ALERT}
-FROM ({series(f"{_CLOSED} AND time >= '2022-07-05'")})
+FROM ({series(f"{CLOSED_BUCKETS} AND time >= '2022-07-05'")})
 FULL JOIN ({SEASONAL_BANDS}) USING (metric, hm)"""
 
 _TRAILING_HISTORY = """
@@ -209,7 +201,7 @@ PERIOD_COMPARISON = f"SELECT * EXCLUDE (time) FROM ({_comparisons(_LAST_BUCKET,
 
 _COMPARED_DAYS = f"""
 FROM {EVENTS} WHERE time::DATE IN ('2022-07-05', '2022-07-04', '2022-06-28') AND hour(time) >= 1
-    AND {_CLOSED}"""
+    AND {CLOSED_BUCKETS}"""
 
 COMPARISON_SERIES = f"""
 SELECT ts::DATE AS event_date, ts, strftime(ts, '%H:%M') AS hm, slice, group_level, metric, value
@@ -249,11 +241,50 @@ FROM (
     LEFT JOIN (SELECT DISTINCT ts, in_feed FROM {EVENTS}) ON ts < run_at
     GROUP BY run_at)"""
 
-_REVISED = "metric != 'ctr' AND judged_value != final_value"
-
 LATE_ROW_REVISIONS = f"""
 SELECT ts, metric, coalesce(judged.value, 0)::BIGINT AS judged_value,
     final.value::BIGINT AS final_value
 FROM ({series("true")}) AS final
 LEFT JOIN ({series("ingested_at <= ts + INTERVAL 15 MINUTE")}) AS judged USING (ts, metric)
-WHERE {_REVISED}"""
+WHERE metric != 'ctr' AND judged_value != final_value"""
+
+_TODAY = f"""
+SELECT metric, ts, value, low, median, up, {_DEVIATION} AS diff_pct, {IS_ALERT}
+FROM ({series(f"{CLOSED_BUCKETS} AND time >= '2022-07-05'")})
+LEFT JOIN ({SEASONAL_BANDS}) USING (metric, hm)"""
+
+TODAYS_ANOMALIES = f"""
+SELECT metric, ts, value, low, up, abs(diff_pct) AS diff_pct FROM ({_TODAY}) WHERE is_alert = 1"""
+
+TODAYS_DEVIATIONS = f"SELECT metric, ts, value, median, diff_pct FROM ({_TODAY})"
+
+BAND_WIDTHS = f"""
+SELECT metric, ({_SCHEDULED})::DOUBLE AS coefficient,
+    avg((up - low) / nullif(median, 0)) AS relative_width
+FROM ({SEASONAL_BANDS}) GROUP BY metric"""
+
+LATEST_CLOSED_BUCKET = f"SELECT (FROM ({_LATEST_CLOSED})) AS time"
+
+LATEST_HEARTBEAT = f"""
+SELECT * FROM ({MONITOR_HEARTBEATS}) WHERE run_at = '2022-07-05 18:00:00'"""
+
+PERIOD_BREACHES = with_breaches(PERIOD_COMPARISON)
+
+COMPARED_HOURS = f"""
+SELECT day, hour(time)::INT AS hour, count(*) AS row_count
+{_COMPARED_DAYS} AND in_feed GROUP BY ALL"""
+
+COMPARED_EVENTS = """
+SELECT time, user_id, post_id, action, os FROM feed_actions
+WHERE time >= '2022-07-05 17:45:00' AND time < '2022-07-05 18:00:00'
+    OR time >= '2022-07-04 17:30:00' AND time < '2022-07-04 18:15:00'
+    OR time >= '2022-06-28 17:30:00' AND time < '2022-06-28 18:15:00'"""
+
+POST_METRICS_BY_GENDER = f"""
+SELECT grain, date_trunc(if(grain = 'day', 'day', 'minute'), {BUCKET}) AS period_start,
+    'gender' AS slice, gender::VARCHAR AS group_level,
+    unnest(['posts', 'views_per_post']) AS metric,
+    unnest([count(DISTINCT post_id),
+        count(*) FILTER (action = 'view') / nullif(count(DISTINCT post_id), 0)]) AS value
+FROM feed_actions, unnest(['day', 'bucket']) AS g(grain) WHERE gender IN (0, 1)
+GROUP BY 1, 2, 3, 4"""

@@ -10,9 +10,11 @@ from tallywick.execution import materialize, scratch_path
 from tallywick.functions.clock import Period
 from tallywick.jobs import loads, reports
 from tallywick.operators import audience, kpis, posts, sketches
+from tallywick.operators.events import during
 from tallywick.operators.reshape import union_all
 from tallywick.plans import folder
 from tallywick.plans.defaults import RUN_DATE
+from tallywick.sources import outbox
 from tallywick.sources.schemas import FEED
 
 
@@ -40,6 +42,42 @@ def app_digest(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) ->
     return reports.send_app_digest(spark, run_date, *folder.log_paths(data_dir), output)
 
 
+def morning_outbox(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The outbox as the delivery service finds it after both digests have been sent."""
+    (feed, messages), output = folder.logs(spark, data_dir), scratch_path(spark, "digests")
+    reports.send_feed_digest(spark, run_date, feed, output)
+    reports.send_app_digest(spark, run_date, feed, messages, output)
+    return outbox.read(spark, f"{output}/outbox")
+
+
+def feed_daily_kpis(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The feed report's seven days of figures, without sending or storing anything."""
+    week = Period.days_before(run_date, reports.FEED_REPORT_DAYS)
+    return kpis.feed_daily_kpis(during(folder.feed(spark, data_dir), week))
+
+
+def app_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The app report's figures for every day of the logs."""
+    return kpis.app_daily_kpis(*folder.logs(spark, data_dir))
+
+
+def actions_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day's mean likes, messages and views among the users who had any."""
+    daily = app_daily_kpis(spark, data_dir)
+    return daily.select("day", "likes_per_user", "messages_per_user", "views_per_user")
+
+
+def kpi_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily figure of the logs in long form, for a dashboard."""
+    daily = app_daily_kpis(spark, data_dir)
+    return kpis.chart_series(daily, daily.drop("day").columns)
+
+
+def all_time_top_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen most viewed posts of the whole feed."""
+    return posts.top_posts(folder.feed(spark, data_dir))
+
+
 def top_posts_export(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Export last week's fifteen most viewed posts as CSV, and read the file back."""
     output = scratch_path(spark, "top-posts")

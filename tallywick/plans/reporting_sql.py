@@ -1,38 +1,45 @@
 """What the reporting queries return, in DuckDB's SQL."""
 
-from tallywick.plans.shared_sql import COUNTS, CTR, DIMENSIONS, LAST_MONTH, LAST_WEEK
-
-_EVENTS = """(
-    SELECT *, time::DATE AS day, true AS in_feed FROM feed_actions
-    UNION ALL BY NAME SELECT *, time::DATE AS day, false AS in_feed FROM message_actions)"""
+from tallywick.plans.shared_sql import (
+    ACTION_COUNTS,
+    COUNTS,
+    CTR,
+    DIMENSIONS,
+    EVENTS,
+    LAST_WEEK,
+)
 
 _BOTH_PRODUCTS = f"""{COUNTS}, count(DISTINCT user_id) FILTER (in_feed) AS dau,
     count(DISTINCT user_id) FILTER (NOT in_feed) AS senders,
     count(*) FILTER (NOT in_feed) AS messages"""
 
-_ACTION_COUNTS = f"""(
-    SELECT day, if(in_feed, action, 'message') AS action, user_id, count(*) AS actions
-    FROM {_EVENTS} WHERE action IS NOT NULL OR NOT in_feed GROUP BY 1, 2, 3)"""
-
-FEED_REPORT_JOB = f"""
+FEED_DAILY_KPIS = FEED_REPORT_JOB = f"""
 SELECT time::DATE AS day, count(DISTINCT user_id) AS dau, {COUNTS}, {CTR} AS ctr
 FROM feed_actions WHERE {LAST_WEEK} GROUP BY 1"""
 
-_MEANS_PER_USER = f"""
+ACTIONS_PER_USER = f"""
 SELECT day, avg(actions) FILTER (action = 'like') AS likes_per_user,
-    avg(actions) FILTER (action = 'message') AS messages_per_user,
+    any_value(messages / nullif(senders, 0)) AS messages_per_user,
     avg(actions) FILTER (action = 'view') AS views_per_user
-FROM {_ACTION_COUNTS} GROUP BY day"""
+FROM (SELECT day, {_BOTH_PRODUCTS} FROM {EVENTS} GROUP BY day)
+LEFT JOIN {ACTION_COUNTS} USING (day) GROUP BY day"""
 
-APP_REPORT_JOB = f"""
+APP_DAILY_KPIS = f"""
 SELECT day, all_actions, views, likes, if(dau = 0, 0, {CTR}) AS ctr, dau AS unique_users_feed,
     viewed_posts, messages, senders AS unique_users_mess,
-    likes_per_user, messages / nullif(senders, 0) AS messages_per_user, views_per_user
+    likes_per_user, messages_per_user, views_per_user
 FROM (
     SELECT day, count(action) AS all_actions, count(DISTINCT post_id) AS viewed_posts,
         {_BOTH_PRODUCTS}
-    FROM {_EVENTS} WHERE {LAST_MONTH} GROUP BY day)
-LEFT JOIN ({_MEANS_PER_USER}) USING (day)"""
+    FROM {EVENTS} GROUP BY day)
+JOIN ({ACTIONS_PER_USER}) USING (day)"""
+
+APP_REPORT_JOB = f"""
+SELECT * FROM ({APP_DAILY_KPIS}) WHERE day BETWEEN '2022-06-05' AND '2022-07-04'"""
+
+KPI_SERIES = f"""
+SELECT day, metric, value::DOUBLE AS value FROM ({APP_DAILY_KPIS})
+UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS(* EXCLUDE (day))))"""
 
 FEED_DIGEST = f"""
 SELECT *, concat_ws(chr(10), 'NEWSFEED', strftime(day, 'report for %d-%m-%Y:'), '',
@@ -57,13 +64,25 @@ FROM (
         trunc(messages_per_user)::BIGINT AS messages_per_user
     FROM ({APP_REPORT_JOB}) ORDER BY day DESC LIMIT 1)"""
 
-TOP_POSTS_EXPORT = f"""
-SELECT row_number() OVER (ORDER BY views DESC, post_id)::INT AS post_rank, post_id, views, likes,
-    round_even({CTR} * 1000, 0) / 1000 AS ctr, unique_users
-FROM (
-    SELECT post_id, {COUNTS}, count(DISTINCT user_id) AS unique_users
-    FROM feed_actions WHERE {LAST_WEEK} AND post_id IS NOT NULL GROUP BY post_id)
-QUALIFY post_rank <= 15"""
+MORNING_OUTBOX = f"""
+SELECT TIMESTAMP '2022-07-05' AS time, 'reports' AS channel, kind, text, 'daily' AS subject FROM (
+    SELECT 'feed_digest' AS kind, text FROM ({FEED_DIGEST})
+    UNION ALL SELECT 'app_digest', text FROM ({APP_DIGEST}))"""
+
+
+def _top_posts(condition: str) -> str:
+    return f"""
+    SELECT row_number() OVER (ORDER BY views DESC, post_id)::INT AS post_rank, post_id, views,
+        likes, round_even({CTR} * 1000, 0) / 1000 AS ctr, unique_users
+    FROM (
+        SELECT post_id, {COUNTS}, count(DISTINCT user_id) AS unique_users
+        FROM feed_actions WHERE {condition} AND post_id IS NOT NULL GROUP BY post_id)
+    QUALIFY post_rank <= 15"""
+
+
+TOP_POSTS_EXPORT = _top_posts(LAST_WEEK)
+
+ALL_TIME_TOP_POSTS = _top_posts("true")
 
 TOP_POSTS_HISTORY = f"""
 WITH lists AS (
@@ -95,19 +114,19 @@ SELECT day, action, count(*) AS users, avg(actions) AS mean_actions,
     median(actions) AS median_actions,
     list(actions ORDER BY actions)[count(*) * 9 // 10 + 1] AS p90_actions,
     max(actions) AS max_actions
-FROM {_ACTION_COUNTS} GROUP BY day, action"""
+FROM {ACTION_COUNTS} GROUP BY day, action"""
 
 DIMENSION_DAILY_KPIS = f"""
 SELECT day, dimension, dimension_value, dau, views, likes, {CTR} AS ctr, senders, messages
 FROM (
     SELECT day, dimension, dimension_value, {_BOTH_PRODUCTS}
-    FROM (SELECT *, {DIMENSIONS} FROM {_EVENTS}) GROUP BY ALL)"""
+    FROM (SELECT *, {DIMENSIONS} FROM {EVENTS}) GROUP BY ALL)"""
 
 DAILY_KPI_CHANGES = f"""
 WITH series AS (
     SELECT day, unnest(['users_feed', 'views', 'likes', 'ctr', 'users_msg', 'messages']) AS metric,
         unnest([dau, views, likes, {CTR}, senders, messages]) AS value
-    FROM (SELECT day, {_BOTH_PRODUCTS} FROM {_EVENTS} GROUP BY day))
+    FROM (SELECT day, {_BOTH_PRODUCTS} FROM {EVENTS} GROUP BY day))
 SELECT s.*, d1.value AS day_1_value, d7.value AS day_7_value,
     s.value / nullif(d1.value, 0) AS day_1_ratio, s.value / nullif(d7.value, 0) AS day_7_ratio
 FROM series AS s
@@ -121,7 +140,7 @@ SELECT day, count(*) FILTER (reads AND NOT writes) AS feed_only,
     count(*) FILTER (reads IS NULL) AS receive_only
 FROM (
     SELECT day, user_id, bool_or(in_feed) AS reads, bool_or(NOT in_feed) AS writes
-    FROM {_EVENTS} GROUP BY ALL)
+    FROM {EVENTS} GROUP BY ALL)
 FULL JOIN (
     SELECT DISTINCT time::DATE AS day, receiver_id AS user_id
     FROM message_actions WHERE receiver_id IS NOT NULL)
@@ -135,7 +154,7 @@ SELECT last_day AS day, product,
 FROM (
     SELECT last_day, product, user_id, last_day - day AS days_ago,
         product IN ('app', if(in_feed, 'feed', 'messenger')) AS counts
-    FROM (SELECT DISTINCT day AS last_day FROM {_EVENTS})
-    JOIN (SELECT DISTINCT day, user_id, in_feed FROM {_EVENTS}) ON day <= last_day,
+    FROM (SELECT DISTINCT day AS last_day FROM {EVENTS})
+    JOIN (SELECT DISTINCT day, user_id, in_feed FROM {EVENTS}) ON day <= last_day,
     (VALUES ('feed'), ('messenger'), ('app')) AS products(product))
 GROUP BY last_day, product"""

@@ -8,6 +8,16 @@ LAST_WEEK = "time::DATE BETWEEN '2022-06-28' AND '2022-07-04'"
 LAST_MONTH = "time::DATE BETWEEN '2022-06-05' AND '2022-07-04'"
 EXPERIMENT_WEEK = "time::DATE BETWEEN '2022-06-13' AND '2022-06-19'"
 NOW = "TIMESTAMP '2022-07-05 18:07:00'"
+CLOSED_BUCKETS = "time >= '2022-06-20' AND time < '2022-07-05 18:00:00'"
+
+EVENTS = f"""(
+    SELECT *, time::DATE AS day, {BUCKET} AS ts, source_table = 'feed_actions' AS in_feed FROM (
+        SELECT *, 'feed_actions' AS source_table FROM feed_actions
+        UNION ALL BY NAME SELECT *, 'message_actions' AS source_table FROM message_actions))"""
+
+ACTION_COUNTS = f"""(
+    SELECT day, if(in_feed, action, 'message') AS action, user_id, count(*) AS actions
+    FROM {EVENTS} WHERE action IS NOT NULL OR NOT in_feed GROUP BY 1, 2, 3)"""
 
 DIMENSIONS = """unnest(['gender', 'age', 'os']) AS dimension,
     unnest([gender::VARCHAR, age::VARCHAR, os]) AS dimension_value"""
@@ -125,6 +135,50 @@ def user_metrics(sides: str, by: str) -> str:
         FROM {sides} WINDOW own AS (PARTITION BY {by}, side), pair AS (PARTITION BY {by}))"""
 
 
+def histogram(values: str, chart: str, bins: int, count: str) -> str:
+    """Each arm's ``count`` of ``values`` in the equal bins of each ``chart``."""
+    return f"""
+    SELECT {chart}, exp_group, bin, low + (high - low) * bin / {bins} AS lo,
+        low + (high - low) * (bin + 1) / {bins} AS hi, count(*) AS {count}
+    FROM (
+        SELECT *, min(value) OVER chart AS low, max(value) OVER chart AS high,
+            if(low = high, 0,
+                least(floor({bins} * (value - low) / (high - low) + 1e-9), {bins - 1}))::INT AS bin
+        FROM {values} WHERE value IS NOT NULL WINDOW chart AS (PARTITION BY {chart}))
+    GROUP BY ALL"""
+
+
+def box_summary(values: str, count: str) -> str:
+    """Each arm's ``count``, quartiles, whiskers and outliers of ``values``."""
+    return f"""
+    SELECT exp_group, count(*) AS {count}, q1, median, q3,
+        min(value) FILTER (NOT outlier) AS whisker_lo,
+        max(value) FILTER (NOT outlier) AS whisker_hi, count(*) FILTER (outlier) AS outliers
+    FROM (
+        SELECT *, quantile_cont(value, 0.25) OVER arm AS q1, median(value) OVER arm AS median,
+            quantile_cont(value, 0.75) OVER arm AS q3,
+            value < q1 - 1.5 * (q3 - q1) - 1e-9 OR value > q3 + 1.5 * (q3 - q1) + 1e-9 AS outlier
+        FROM {values} WHERE value IS NOT NULL WINDOW arm AS (PARTITION BY exp_group))
+    GROUP BY ALL"""
+
+
+def with_breaches(comparisons: str) -> str:
+    """``comparisons`` with the distance from each baseline and the day/week rule's ``breach``."""
+    distances = ", ".join(
+        f"""CASE WHEN day_0_value + day_{n}_value IS NOT NULL
+            THEN 1 - least(day_0_value, day_{n}_value)
+                / nullif(greatest(day_0_value, day_{n}_value), 0)
+        END AS day_{n}_diff"""
+        for n in (1, 7)
+    )
+    return f"""
+    SELECT *, {distances},
+        coalesce(day_1_diff >= 0.5 AND day_7_diff >= 0.5 AND day_0_value NOT BETWEEN
+            least(day_1_value, day_7_value) AND greatest(day_1_value, day_7_value), false)::INT
+            AS breach
+    FROM ({comparisons})"""
+
+
 def firings(candidates: str) -> str:
     """The rows of ``candidates`` that fire, found by stepping from each firing to the next."""
     return f"""

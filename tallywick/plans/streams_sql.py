@@ -1,7 +1,6 @@
 """The tables that the streams leave behind, in DuckDB's SQL."""
 
 from tallywick.plans.monitoring_sql import (
-    EVENTS,
     IS_ALERT,
     SEASONAL_BANDS,
     WATCHED_BUCKETS,
@@ -9,7 +8,7 @@ from tallywick.plans.monitoring_sql import (
     scheduled_checks,
     series,
 )
-from tallywick.plans.shared_sql import COUNTS, CTR, firings
+from tallywick.plans.shared_sql import COUNTS, CTR, EVENTS, firings
 
 _TIMELY = "ingested_at BETWEEN time AND time + INTERVAL 30 MINUTE"
 _CLOSED = f"ts + INTERVAL 45 MINUTE <= (SELECT max(time) FROM {EVENTS} WHERE {_TIMELY})"

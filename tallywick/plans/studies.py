@@ -19,7 +19,7 @@ from tallywick.operators.experiments import (
     rate_models,
     user_metrics,
 )
-from tallywick.operators.experiments.units import PAIR, enrolled, paired, profile, unit_table
+from tallywick.operators.experiments.units import PAIR, paired, profile, unit_table
 from tallywick.operators.reshape import to_long
 from tallywick.operators.stats import means, ranks, summaries
 from tallywick.operators.stats.quantiles import approximate_percentiles
@@ -52,17 +52,17 @@ def linearized_test_job(spark: SparkSession, data_dir: str, period: Period = AB_
 
 def experiment_user_ctr(spark: SparkSession, data_dir: str, period: Period = AB_WEEK) -> DataFrame:
     """Likes, views and rate per arm and user."""
-    return unit_table(_rows(spark, data_dir, period))
+    return unit_table(folder.arm_rows(spark, data_dir, period))
 
 
 def arm_sample(spark: SparkSession, data_dir: str, period: Period = AB_WEEK) -> DataFrame:
     """A repeatable sample of 1,000 users with views from each arm."""
-    return studies.sample_units(unit_table(_rows(spark, data_dir, period)))
+    return studies.sample_units(unit_table(folder.arm_rows(spark, data_dir, period)))
 
 
 def smoothed_user_ctr(spark: SparkSession, data_dir: str, period: Period = AB_WEEK) -> DataFrame:
     """Each user's rate smoothed with their own arm's pooled rate, by both formulas."""
-    rows = _rows(spark, data_dir, period)
+    rows = folder.arm_rows(spark, data_dir, period)
     return user_metrics.smooth_units(unit_table(rows).drop("ctr"), user_metrics.arm_rates(rows))
 
 
@@ -70,7 +70,7 @@ def linearized_user_likes(
     spark: SparkSession, data_dir: str, period: Period = AB_WEEK
 ) -> DataFrame:
     """Each user's linearized likes against each of the two control arms."""
-    rows = _rows(spark, data_dir, period)
+    rows = folder.arm_rows(spark, data_dir, period)
     controls = {f"lin_likes_{control}": control for control, _ in AB_PAIRS}
     units = unit_table(rows).drop("ctr")
     return user_metrics.linearize_units(units, user_metrics.arm_rates(rows), **controls)
@@ -78,7 +78,7 @@ def linearized_user_likes(
 
 def ctr_hash_buckets(spark: SparkSession, data_dir: str, period: Period = AB_WEEK) -> DataFrame:
     """Fifty stable buckets of users per arm, with pooled and 90th-percentile rate."""
-    units = unit_table(_rows(spark, data_dir, period, AB_ARMS))
+    units = unit_table(folder.arm_rows(spark, data_dir, period, AB_ARMS))
     return buckets.bucket_table(buckets.bucket_profile(units))
 
 
@@ -100,7 +100,7 @@ def approx_metric_quantiles(
     spark: SparkSession, data_dir: str, period: Period = AB_WEEK
 ) -> DataFrame:
     """Approximate percentiles of the raw and the linearized metric in every arm."""
-    rows = _rows(spark, data_dir, period)
+    rows = folder.arm_rows(spark, data_dir, period)
     rates = user_metrics.arm_rates(rows)
     units = user_metrics.linearize_units(unit_table(rows), rates, lin_likes=AB_ARMS[0])
     values = to_long(units, ["exp_group"], ["ctr", "lin_likes"])
@@ -148,7 +148,7 @@ def experiment_segment_tests(
     spark: SparkSession, data_dir: str, period: Period = AB_WEEK
 ) -> DataFrame:
     """The A/B test within each gender, age and os."""
-    tests = comparisons.segment_tests(_rows(spark, data_dir, period, AB_ARMS), *AB_ARMS)
+    tests = comparisons.segment_tests(folder.arm_rows(spark, data_dir, period, AB_ARMS), *AB_ARMS)
     return tests.select("dimension", "dimension_value", *_MEAN_TEST)
 
 
@@ -194,16 +194,10 @@ def treatment_response_model(
     return studies.response_study(spark, *folder.log_paths(data_dir), period, AB_ARMS, output)
 
 
-def _rows(
-    spark: SparkSession, data_dir: str, period: Period, arms: Sequence[int] | None = None
-) -> DataFrame:
-    return enrolled(folder.feed(spark, data_dir), period, arms)
-
-
 def _profile(
     spark: SparkSession, data_dir: str, period: Period, arms: Sequence[int] | None = None
 ) -> DataFrame:
-    return profile(unit_table(_rows(spark, data_dir, period, arms)))
+    return profile(unit_table(folder.arm_rows(spark, data_dir, period, arms)))
 
 
 def _sides(spark: SparkSession, data_dir: str, period: Period, arms: tuple[int, int]) -> DataFrame:

@@ -5,7 +5,9 @@ from tallywick.plans.shared_sql import (
     CTR,
     DIMENSIONS,
     EXPERIMENT_WEEK,
+    box_summary,
     bucket_table,
+    histogram,
     rank_tests,
     spread_tests,
     t_tests,
@@ -16,22 +18,24 @@ EXPERIMENT_USER_CTR = f"""
 SELECT exp_group, user_id, {COUNTS}, {CTR} AS ctr
 FROM feed_actions WHERE {EXPERIMENT_WEEK} AND exp_group IS NOT NULL GROUP BY exp_group, user_id"""
 
-_PAIR = "control_group, test_group"
+PAIR = "control_group, test_group"
 _ARM_PAIR = "arm_a, arm_b, metric"
 _RESULT = "n_a, n_b, statistic, p_value"
 
 
-def _with_sides(pairs: str = "(1, 2)") -> str:
+def with_sides(pairs: str = "(1, 2)") -> str:
+    """Common tables for ``pairs`` of arms: their ``sides``, user ``metrics`` and ``buckets``."""
     return f"""
     WITH units AS ({EXPERIMENT_USER_CTR}),
     sides AS (
         SELECT * FROM (
-            SELECT *, unnest(['a', 'b']) AS side, unnest([{_PAIR}]) AS exp_group
-            FROM (VALUES {pairs}) AS pairs({_PAIR}))
+            SELECT *, unnest(['a', 'b']) AS side, unnest([{PAIR}]) AS exp_group
+            FROM (VALUES {pairs}) AS pairs({PAIR}))
         LEFT JOIN units USING (exp_group)),
-    metrics AS ({user_metrics("sides", _PAIR)}),
+    metrics AS ({user_metrics("sides", PAIR)}),
     buckets AS (
-        SELECT 'buckets' AS metric, side, bucket_ctr AS value FROM ({bucket_table("sides", "side")}))
+        SELECT {PAIR}, side, exp_group, 'buckets' AS metric, bucket_ctr AS value
+        FROM ({bucket_table("sides", f"{PAIR}, side, exp_group")}))
     """
 
 
@@ -46,7 +50,7 @@ samples AS (
     JOIN units ON units.exp_group IN (a.exp_group, b.exp_group))
 """
 
-AB_TEST_JOB = f"""{_with_sides()}
+AB_TEST_JOB = f"""{with_sides()}
 SELECT * FROM (
     SELECT test || '_' || replace(metric, 'smoothed_ctr', 'smoothed') AS test, {_RESULT}
     FROM ({t_tests("(FROM metrics UNION ALL BY NAME FROM buckets)", "metric")})
@@ -56,9 +60,9 @@ SELECT * FROM (
 WHERE test IN ('welch_ctr', 'levene_ctr', 'mann_whitney_ctr', 'welch_smoothed',
     'mann_whitney_buckets', 'student_buckets')"""
 
-LINEARIZED_TEST_JOB = f"""{_with_sides("(0, 3), (1, 2)")}
-SELECT {_PAIR}, metric, n_a AS n_control, n_b AS n_test, statistic, df, p_value
-FROM ({t_tests("metrics", f"{_PAIR}, metric")}) WHERE test = 'welch' AND metric != 'smoothed_ctr'"""
+LINEARIZED_TEST_JOB = f"""{with_sides("(0, 3), (1, 2)")}
+SELECT {PAIR}, metric, n_a AS n_control, n_b AS n_test, statistic, df, p_value
+FROM ({t_tests("metrics", f"{PAIR}, metric")}) WHERE test = 'welch' AND metric != 'smoothed_ctr'"""
 
 SMOOTHED_USER_CTR = f"""
 SELECT exp_group, user_id, likes, views,
@@ -79,25 +83,9 @@ CTR_HASH_BUCKETS = f"""
 WITH units AS (SELECT * FROM ({EXPERIMENT_USER_CTR}) WHERE exp_group IN (1, 2))
 {bucket_table("units", "exp_group")}"""
 
-EXPERIMENT_HISTOGRAMS = f"""{_with_sides()}
-SELECT metric, exp_group, bin, low + (high - low) * bin / 50 AS lo,
-    low + (high - low) * (bin + 1) / 50 AS hi, count(*) AS users
-FROM (
-    SELECT *, min(value) OVER chart AS low, max(value) OVER chart AS high,
-        if(low = high, 0, least(floor(50 * (value - low) / (high - low) + 1e-9), 49))::INT AS bin
-    FROM metrics WHERE value IS NOT NULL WINDOW chart AS (PARTITION BY metric))
-GROUP BY ALL"""
-
-CTR_BOX_SUMMARY = f"""
-SELECT exp_group, count(*) AS users, q1, median, q3,
-    min(ctr) FILTER (NOT outlier) AS whisker_lo, max(ctr) FILTER (NOT outlier) AS whisker_hi,
-    count(*) FILTER (outlier) AS outliers
-FROM (
-    SELECT *, quantile_cont(ctr, 0.25) OVER arm AS q1, median(ctr) OVER arm AS median,
-        quantile_cont(ctr, 0.75) OVER arm AS q3,
-        ctr < q1 - 1.5 * (q3 - q1) - 1e-9 OR ctr > q3 + 1.5 * (q3 - q1) + 1e-9 AS outlier
-    FROM ({EXPERIMENT_USER_CTR}) WHERE views > 0 WINDOW arm AS (PARTITION BY exp_group))
-GROUP BY ALL"""
+EXPERIMENT_HISTOGRAMS = with_sides() + histogram("metrics", "metric", 50, "users")
+
+CTR_BOX_SUMMARY = box_summary(f"(SELECT *, ctr AS value FROM ({EXPERIMENT_USER_CTR}))", "users")
 
 PAIRWISE_T_TESTS = f"""{_WITH_ARM_PAIRS}
 SELECT {_ARM_PAIR}, test, n_a, n_b, statistic, df, p_value FROM ({t_tests("samples", _ARM_PAIR)})"""
@@ -106,7 +94,7 @@ PAIRWISE_RANK_TESTS = _WITH_ARM_PAIRS + rank_tests("samples", _ARM_PAIR)
 
 PAIRWISE_VARIANCE_TESTS = _WITH_ARM_PAIRS + spread_tests("samples", _ARM_PAIR)
 
-SMOOTHING_STRENGTH_SWEEP = f"""{_with_sides()},
+SMOOTHING_STRENGTH_SWEEP = f"""{with_sides()},
 samples AS (
     SELECT formula, alpha, side,
         (likes + alpha * g) / nullif(views + alpha * if(formula = 'default', g, 1), 0) AS value

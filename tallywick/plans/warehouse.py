@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +19,7 @@ from tallywick.plans import folder
 from tallywick.plans.defaults import RUN_DATE
 from tallywick.sources import tables
 from tallywick.sources.readers import run_statement
-from tallywick.sources.schemas import FEED, MESSAGES
+from tallywick.sources.schemas import FEED, MESSAGES, Schema
 
 DAILY_ROWS_OF_ONE_OS = """
     SELECT os, date(time) AS day, count(*) AS row_count, count(DISTINCT user_id) AS users
@@ -24,6 +27,12 @@ DAILY_ROWS_OF_ONE_OS = """
     WHERE date(time) BETWEEN :first_day AND :last_day AND os = :os
     GROUP BY os, day
 """
+POSTS_WITH_ONE_ACTION = """
+    SELECT post_id, count(*) AS row_count, count(DISTINCT user_id) AS users
+    FROM IDENTIFIER(:table)
+    WHERE action = :action
+    GROUP BY post_id
+"""
 
 
 def event_log_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,15 +48,20 @@ def caller_sql_extract(spark: SparkSession, data_dir: str, run_date: date = RUN_
     period = Period.days_before(run_date, 30)
     extracts = []
     for schema in (FEED, MESSAGES):
-        view = f"tallywick_{schema.table}"
-        folder.table(spark, data_dir, schema).createOrReplaceTempView(view)
-        for system in ("iOS", "Android", "iOS' OR '1'='1"):
-            values = {"first_day": period.first_day, "last_day": period.last_day, "os": system}
-            extract = run_statement(spark, DAILY_ROWS_OF_ONE_OS, view, values)
-            extracts.append(extract.selectExpr(f"'{schema.table}' AS source_table", "*"))
+        with _view(spark, data_dir, schema) as view:
+            for system in ("iOS", "Android", "iOS' OR '1'='1"):
+                values = {"first_day": period.first_day, "last_day": period.last_day, "os": system}
+                extract = run_statement(spark, DAILY_ROWS_OF_ONE_OS, view, values)
+                extracts.append(extract.selectExpr(f"'{schema.table}' AS source_table", "*"))
     return union_all(extracts)
 
 
+def shared_posts_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts that were shared, which no report counts, from a statement with bound arguments."""
+    with _view(spark, data_dir, FEED) as view:
+        return run_statement(spark, POSTS_WITH_ONE_ACTION, view, {"action": "share"})
+
+
 def user_feed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views and likes per day, user and attribute combination."""
     return activity.feed_activity(folder.feed(spark, data_dir))
@@ -68,6 +82,16 @@ def user_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.attribute_conflicts(*folder.logs(spark, data_dir))
 
 
+def stored_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the user-by-day table by date, with unknown attributes as null, and read it back."""
+    return loads.store_user_days(spark, *folder.log_paths(data_dir), scratch_path(spark, "user-days"))
+
+
+def rollup_with_unknowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The activity by gender, age and os, with unknown attributes apart from gender and age 0."""
+    return activity.activity_rollup(*folder.logs(spark, data_dir), keep_nulls=True)
+
+
 def daily_activity_etl(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Load yesterday's activity by gender, age and os into a target table."""
     target = scratch_path(spark, "rollup")
@@ -89,3 +113,14 @@ def user_activity_late_merge(
     for load_id, delivered in enumerate(deliveries, start=1):
         loads.merge_user_activity(spark, load_id, *(log.where(delivered) for log in logs), target)
     return tables.read_stored(spark, target, loads.USER_ACTIVITY)
+
+
+@contextmanager
+def _view(spark: SparkSession, data_dir: str, schema: Schema) -> Iterator[str]:
+    """One of the folder's tables under a name for SQL, for as long as statements are prepared."""
+    view = f"{schema.table}_{uuid.uuid4().hex}"
+    folder.table(spark, data_dir, schema).createTempView(view)
+    try:
+        yield view
+    finally:
+        spark.catalog.dropTempView(view)

@@ -1,6 +1,6 @@
 """What the warehouse queries return, in DuckDB's SQL."""
 
-from tallywick.plans.shared_sql import COUNTS, DIMENSIONS, LAST_MONTH
+from tallywick.plans.shared_sql import DIMENSIONS, LAST_MONTH
 
 _MEASURES = ("views", "likes", "messages_sent", "users_sent", "messages_received", "users_received")
 
@@ -29,6 +29,10 @@ FROM (SELECT 'feed_actions' AS source_table, os, time, user_id FROM feed_actions
     UNION ALL SELECT 'message_actions', os, time, user_id FROM message_actions)
 WHERE {LAST_MONTH} AND os IN ('iOS', 'Android', 'iOS'' OR ''1''=''1') GROUP BY ALL"""
 
+SHARED_POSTS_EXTRACT = """
+SELECT post_id, count(*) AS row_count, count(DISTINCT user_id) AS users
+FROM feed_actions WHERE action = 'share' GROUP BY post_id"""
+
 USER_FEED_ACTIVITY = """
 SELECT time::DATE AS event_date, user_id, gender, age, os,
     count(*) FILTER (action = 'view') AS views, count(*) FILTER (action = 'like') AS likes
@@ -73,6 +77,10 @@ USER_DAILY_ACTIVITY = _user_days("0", "''")
 
 DAILY_ACTIVITY_BACKFILL = _rollup(USER_DAILY_ACTIVITY)
 
+ROLLUP_WITH_UNKNOWNS = _rollup(_user_days("NULL", "NULL"))
+
+STORED_USER_DAYS = _user_days("NULL", "NULL")
+
 DAILY_ACTIVITY_ETL = f"SELECT * FROM ({DAILY_ACTIVITY_BACKFILL}) WHERE event_date = '2022-07-04'"
 
 USER_ATTRIBUTE_CONFLICTS = """

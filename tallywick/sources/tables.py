@@ -7,6 +7,7 @@ Each table is meant to have one writer at a time.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -17,6 +18,8 @@ from tallywick.execution import materialize
 from tallywick.functions.clock import Period
 from tallywick.sources import files
 
+_ATTEMPT = "mapreduce.job.application.attempt.id"
+
 
 def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, in a form that lets Spark skip any join with it."""
@@ -80,7 +83,10 @@ def append_missing(rows: DataFrame, path: str, keys: Sequence[str], time: str =
         same_key = [rows[key].eqNullSafe(stored[key]) for key in keys]
         rows = rows.join(stored, same_key, "left_anti")
     monthly = rows.selectExpr("*", f"trunc(date({time}), 'month') AS month")
-    monthly.hint("rebalance", "month").write.parquet(path, "append", "month")
+    # Appends to a folder share one staging area per attempt number, and a commit publishes all that
+    # lies there. A number of its own keeps this write from publishing what a killed one left.
+    writer = monthly.hint("rebalance", "month").write.option(_ATTEMPT, uuid.uuid4().int % 2**31)
+    writer.parquet(path, "append", "month")
 
 
 def merge_load(

@@ -8,10 +8,10 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tallywick.functions.clock import interval_literal
 from tallywick.operators.monitoring.cooldown import CHECK, COOLDOWN, shortest_gap
 from tallywick.sources.readers import read_stream
 from tallywick.sources.schemas import ALERT_CANDIDATES
@@ -31,7 +31,7 @@ def decide(candidates: DataFrame, cooldown: timedelta = COOLDOWN) -> DataFrame:
     """
     gap = np.timedelta64(shortest_gap(cooldown))
 
-    def decide_check(
+    def trace_firings(
         key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
         times = np.sort(np.concatenate([chunk["time"].to_numpy("M8[us]") for chunk in chunks]))
@@ -39,20 +39,30 @@ def decide(candidates: DataFrame, cooldown: timedelta = COOLDOWN) -> DataFrame:
         while (position := times.searchsorted(fired[-1] + gap)) < len(times):
             fired.append(times[position])
         state.update((int(fired[-1].astype(np.int64)),))
-        # The very first firing points at itself here; the last step makes that null.
-        before = np.take(fired, np.searchsorted(fired, times) - 1, mode="clip")
-        decisions = {"is_alert": np.isin(times, fired).astype(np.int32), "last_alert_time": before}
-        yield pd.DataFrame({"time": times, **dict(zip(CHECK, key)), **decisions})
+        # With no firing before it, a check's first candidate gets itself and a straggler a later one.
+        previous = np.take(fired, np.searchsorted(fired, times) - 1, mode="clip")
+        yield pd.DataFrame({"key": key[0], "time": times, "previous": previous})
 
+    # Python pays for each column of each group, so the check travels as a single column.
+    key_type = ", ".join(f"{column} string" for column in CHECK)
     return (
         watermarked(candidates, REPEAT_HORIZON)
         .dropDuplicates(["instant", "time", *CHECK])
-        .select("time", *CHECK)
-        .groupBy(*CHECK)
+        .selectExpr(f"to_json(struct({', '.join(CHECK)})) AS key", "time")
+        .groupBy("key")
         .applyInPandasWithState(
-            decide_check, DECISIONS, "last_fired bigint", "append", GroupStateTimeout.NoTimeout
+            trace_firings,
+            "key string, time timestamp_ntz, previous timestamp_ntz",
+            "last_fired bigint",
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
+        .selectExpr(
+            "time",
+            f"inline(array(from_json(key, '{key_type}')))",
+            f"int(time = previous OR time >= previous + {interval_literal(gap.item())}) AS is_alert",
+            "IF(previous < time, previous, NULL) AS last_alert_time",
         )
-        .withColumn("last_alert_time", F.expr("IF(last_alert_time < time, last_alert_time, NULL)"))
     )
 
 

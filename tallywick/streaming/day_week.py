@@ -1,7 +1,7 @@
 """The day/week monitor as a stream.
 
-Stream state covers only the open windows. Closed windows go to a small table of totals, from which
-later buckets take their baselines, and the alert log holds the cooldowns.
+Stream state covers only the open buckets. Closed ones are reduced to a small table of totals, from
+which later buckets take their baselines, and the alert log holds the cooldowns.
 """
 
 from __future__ import annotations
@@ -14,70 +14,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallywick.execution import concurrently, materialize
-from tallywick.functions.clock import (
-    BUCKET,
-    BUCKET_INTERVAL,
-    BUCKET_LENGTH,
-    DAY,
-    Period,
-    from_instant,
-)
-from tallywick.functions.columns import named, sums
-from tallywick.operators.monitoring import day_week
+from tallywick.functions.clock import BUCKET, BUCKET_LENGTH, DAY, Period, from_instant, slot_number
+from tallywick.operators.monitoring import day_week, metrics
 from tallywick.operators.monitoring import messages as wording
 from tallywick.operators.monitoring.cooldown import COOLDOWN, suppress_repeats
-from tallywick.operators.monitoring.metrics import (
-    LEVEL,
-    by_level,
-    event_logs,
-    measured_rows,
-    summed_measures,
-)
+from tallywick.operators.monitoring.day_week import RuleSet, metrics_of, slices_of
 from tallywick.operators.quality import LATE_AFTER
 from tallywick.sources import alert_log, outbox, tables
 from tallywick.sources.routing import Routing
 from tallywick.streaming.common import start, timely_streams, watermarked
 
+# How far a baseline window can reach back from its last bucket.
+_OVERLAP = (day_week.BASELINE_BUCKETS - 1) * BUCKET
 
-def closed_window_totals(
-    logs: Mapping[str, DataFrame],
-    rules: Sequence[day_week.RuleSet],
-    lateness: timedelta = LATE_AFTER,
-) -> DataFrame:
-    """The rows of ``day_week.window_totals`` from streams, each emitted when it is complete.
 
-    One sliding window of 45 minutes serves twice: as a whole it is the baseline around its middle
-    bucket, and its last 15 minutes are the bucket that has just closed.
-    """
-    metrics, slices = day_week.metrics_of(rules), day_week.slices_of(rules)
-    measures = summed_measures(metrics)
-    length = f"{day_week.BASELINE_BUCKETS * BUCKET.seconds} seconds"
-    in_last = f"unix_seconds(window.end) - unix_seconds(instant) <= {BUCKET.seconds}"
-    # The hour is taken from the event-time column, so that the rows before 01:00 still move the
-    # watermark. Spark would apply a filter on ``time`` ahead of it.
-    rows = (
-        by_level(watermarked(measured_rows(logs, metrics, slices), lateness), slices)
-        .where(f"pmod(unix_seconds(instant), 86400) >= {day_week.FIRST_HOUR * 3600}")
-        .select("*", F.window("instant", length, BUCKET_LENGTH))
-        .selectExpr("window", *LEVEL, "user_id", *measures, f"{in_last} AS in_last")
-    )
-    in_last_bucket = {f"last_{name}": f"sum(IF(in_last, {name}, 0))" for name in measures}
-    windows = (
-        rows.groupBy("window", *LEVEL, "user_id")
-        .agg(*sums(*measures), *named(**in_last_bucket))
-        .groupBy("window", *LEVEL)
-        .agg(
-            *named(users="count(*)", last_users="count_if(last_rows > 0)"),
-            *sums(*measures, *in_last_bucket),
-        )
-        .withColumn("first", from_instant("window.start"))
-    )
-    whole = ", ".join(["users", *measures])
-    last = ", ".join(["last_users", *in_last_bucket])
-    roles = f"""stack(2,
-        first + {BUCKET_INTERVAL}, true, {whole},
-        first + 2 * {BUCKET_INTERVAL}, false, {last}) AS (ts, is_baseline, {whole})"""
-    return windows.selectExpr(*LEVEL, roles).where(f"rows > 0 AND hour(ts) >= {day_week.FIRST_HOUR}")
+def closed_visits(
+    logs: Mapping[str, DataFrame], rules: Sequence[RuleSet], lateness: timedelta = LATE_AFTER
+) -> DataFrame:
+    """Each user's measures in each bucket ``ts`` of the streams, emitted when the bucket closes."""
+    watched = metrics_of(rules), slices_of(rules)
+    rows = watermarked(metrics.measured_rows(logs, *watched), lateness)
+    visits = metrics.user_visits(rows, F.window("instant", BUCKET_LENGTH), *watched)
+    return visits.withColumn("ts", from_instant("window.start")).drop("window")
 
 
 def start_day_week_monitor(
@@ -88,37 +46,31 @@ def start_day_week_monitor(
     output: str,
     checkpoint: str,
     routing: Routing = Routing(),
-    rules: Sequence[day_week.RuleSet] = day_week.RULE_SETS,
+    rules: Sequence[RuleSet] = day_week.RULE_SETS,
     threshold: float = day_week.THRESHOLD,
     cooldown: timedelta = COOLDOWN,
     lateness: timedelta = LATE_AFTER,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Judge each bucket when it closes: all checks go to ``log``, firings to the outbox.
+    """Judge each bucket with rows when it closes: all checks go to ``log``, firings to the outbox.
 
-    Under ``output`` lie ``outbox`` and the baselines in ``window_totals``.
+    Under ``output`` lie ``outbox``, and the monitor's own ``bucket_totals`` and ``recent_visits``.
     """
     catalog, routes, owners = routing.read(spark)
     alert_log.check(spark, log)
-    totals_path = f"{output}/window_totals"
 
     def judge_batch(batch: DataFrame, _batch_id: int) -> None:
-        batch = materialize(batch)
-        first, last = day_week.buckets_with_rows(batch).selectExpr("min(time)", "max(time)").first()
-        if not batch.isEmpty():
-            tables.append_missing(batch, totals_path, ["ts", "is_baseline", *LEVEL], "ts")
+        visits = materialize(day_week.watched_hours(batch, "ts"))
+        first, last = visits.selectExpr("min(ts)", "max(ts)").first()
         if first is None:
             return
         closed = Period(first, last + BUCKET)
-        needed = Period(first - max(day_week.BASELINE_DAYS) * DAY, closed.end)
-        totals = tables.read_log(spark, totals_path, batch.schema, needed).where(needed.covers("ts"))
+        totals = _extend_totals(spark, visits, closed, rules, output)
         buckets = day_week.buckets_with_rows(totals.where(closed.covers("ts")))
-        flagged = materialize(
-            day_week.flag_breaches(day_week.compare(totals, buckets, rules), threshold)
-        )
+        flagged = day_week.flag_breaches(day_week.compare(totals, buckets, rules), threshold)
         # Only firings from before this batch count, so a replay of it decides the same way.
         earlier = alert_log.read(spark, log, Period(first - cooldown, first)).where("is_alert = 1")
-        checks = materialize(suppress_repeats(flagged, earlier, cooldown))
+        checks = materialize(suppress_repeats(materialize(flagged), earlier, cooldown))
         routed = wording.route_alerts(checks, catalog, routes, owners)
         concurrently(
             spark,
@@ -126,6 +78,28 @@ def start_day_week_monitor(
             lambda: outbox.send(wording.day_week_messages(routed), f"{output}/outbox"),
         )
 
-    logs = event_logs(*timely_streams(spark, feed, messages, lateness))
-    writer = closed_window_totals(logs, rules, lateness).writeStream.foreachBatch(judge_batch)
+    logs = metrics.event_logs(*timely_streams(spark, feed, messages, lateness))
+    writer = closed_visits(logs, rules, lateness).writeStream.foreachBatch(judge_batch)
     return start(writer, checkpoint, every)
+
+
+def _extend_totals(
+    spark: SparkSession, visits: DataFrame, closed: Period, rules: Sequence[RuleSet], output: str
+) -> DataFrame:
+    """Store the totals of the ``closed`` buckets; return them with those of their baselines.
+
+    A user counts once in a baseline even if its buckets close in different batches. For that, the
+    last visits of each batch are kept by time of day, so that they give way to the next day's.
+    """
+    totals_path, recent_path = f"{output}/bucket_totals", f"{output}/recent_visits"
+    visits = visits.withColumn("slot", slot_number("ts"))
+    carried = tables.read_stored(spark, recent_path, visits.schema).where(
+        Period(closed.start - _OVERLAP, closed.start).covers("ts")
+    )
+    totals = metrics.visit_totals(carried.unionByName(visits), metrics_of(rules), slices_of(rules))
+    totals = totals.where(closed.covers("ts")).drop("new_in_day")
+    tables.append_missing(totals, totals_path, ["ts", *metrics.LEVEL], "ts")
+    last_visits = visits.where(Period(closed.end - _OVERLAP, closed.end).covers("ts"))
+    tables.replace_partitions(last_visits, recent_path, "slot")
+    needed = Period(closed.start - max(day_week.BASELINE_DAYS) * DAY - BUCKET, closed.end)
+    return tables.read_log(spark, totals_path, totals.schema, needed).where(needed.covers("ts"))

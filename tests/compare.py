@@ -38,12 +38,19 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | It
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    """The rows that ``sql`` gives over the folder's tables."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str):
     """The same columns, types and rows as ``sql`` gives over the folder's tables."""
     with connect(data_dir) as connection:
         answer = connection.sql(sql)
-        types = [_SPARK_TYPES.get(str(kind), str(kind)) for kind in answer.types]
-        assert actual.dtypes == list(zip(answer.columns, types)), (actual.dtypes, answer.columns, types)
+        types = (_SPARK_TYPES.get(str(kind), str(kind)) for kind in answer.types)
+        columns = list(zip(answer.columns, types))
+        assert actual.dtypes == columns, f"found {actual.dtypes}, expected {columns}"
         assert_rows(actual, answer.fetchall())
 
 
