@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -51,12 +52,6 @@ class Slice:
     formula: str
     levels: tuple[str, ...]
 
-    @property
-    def level(self) -> str:
-        """SQL for a row's level as text, null if it is not watched."""
-        value = f"string({self.formula})"
-        return f"IF({value} IN ({', '.join(map(text_literal, self.levels))}), {value}, NULL)"
-
 
 USERS = Measure("users")
 ROWS = Measure("rows", "1")
@@ -95,16 +90,37 @@ def event_logs(feed: DataFrame, messages: DataFrame) -> dict[str, DataFrame]:
 
 
 def level_columns(slices: Sequence[Slice]) -> dict[str, str]:
-    """For each slice, a column name and the SQL for a row's level."""
-    return {f"level_{number}": cut.level for number, cut in enumerate(slices)}
+    """For each slice, a column name and SQL for the number of a row's level; 0 if not watched.
+
+    Numbers are cheaper to shuffle than names, and as they are never null, the schema of a stream's
+    state does not depend on what the optimizer can prove about them in a given batch.
+    """
+    numbers, columns = itertools.count(1), {}
+    for position, cut in enumerate(slices):
+        cases = " ".join(f"WHEN {text_literal(level)} THEN {next(numbers)}" for level in cut.levels)
+        columns[f"level_{position}"] = f"CASE string({cut.formula}) {cases} ELSE 0 END"
+    return columns
 
 
 def by_level(rows: DataFrame, slices: Sequence[Slice]) -> DataFrame:
-    """Rows with :func:`level_columns`, once for each ``slice`` and ``group_level`` they are in."""
+    """Rows with :func:`level_columns`, once for each ``level`` that they are in."""
     columns = level_columns(slices)
-    cells = ", ".join(f"{text_literal(cut.name)}, {name}" for cut, name in zip(slices, columns))
-    stacked = rows.selectExpr("*", f"stack({len(slices)}, {cells}) AS (slice, group_level)")
-    return stacked.where("group_level IS NOT NULL").drop(*columns)
+    stacked = rows.selectExpr("*", f"explode(array({', '.join(columns)})) AS level")
+    return stacked.where("level > 0").drop(*columns)
+
+
+def name_levels(rows: DataFrame, slices: Sequence[Slice]) -> DataFrame:
+    """Replace the number ``level`` by its ``slice`` and ``group_level``."""
+    names = [(text_literal(cut.name), text_literal(level)) for cut in slices for level in cut.levels]
+    of_slices, of_levels = (", ".join(column) for column in zip(*names))
+    return rows.selectExpr(
+        "*", f"elt(level, {of_slices}) AS slice", f"elt(level, {of_levels}) AS group_level"
+    ).drop("level")
+
+
+def source_tables(metrics: Iterable[Metric]) -> list[str]:
+    """The logs that ``metrics`` are taken from."""
+    return sorted({metric.source_table for metric in metrics})
 
 
 def summed_measures(metrics: Iterable[Metric]) -> dict[str, str]:
@@ -116,13 +132,13 @@ def summed_measures(metrics: Iterable[Metric]) -> dict[str, str]:
 def measured_rows(
     logs: Mapping[str, DataFrame], metrics: Sequence[Metric], slices: Sequence[Slice]
 ) -> DataFrame:
-    """All logs as one, with each row's levels and its share of every summed measure."""
+    """The logs of ``metrics`` as one, with each row's ``log`` number, levels and summed measures."""
     shaped = []
-    for table, log in logs.items():
+    for number, table in enumerate(source_tables(metrics), start=1):
         own = summed_measures(metric for metric in metrics if metric.source_table == table)
         shares = {name: own.get(name, "0") for name in summed_measures(metrics)}
-        columns = {"source_table": text_literal(table), **level_columns(slices), **shares}
-        shaped.append(log.select("time", "user_id", *named(**columns)))
+        columns = named(log=str(number), **level_columns(slices), **shares)
+        shaped.append(logs[table].select("time", "user_id", *columns))
     return union_all(shaped)
 
 
@@ -130,7 +146,7 @@ def user_visits(
     rows: DataFrame, bucket: Column, metrics: Sequence[Metric], slices: Sequence[Slice]
 ) -> DataFrame:
     """:func:`measured_rows` of a batch or a stream, summed per user, bucket and set of levels."""
-    groups = rows.groupBy(bucket, "source_table", *level_columns(slices), "user_id")
+    groups = rows.groupBy(bucket, "log", *level_columns(slices), "user_id")
     return groups.agg(*sums(*summed_measures(metrics)))
 
 
@@ -141,11 +157,11 @@ def visit_totals(visits: DataFrame, metrics: Sequence[Metric], slices: Sequence[
     bucket before (``new_in_2``) and in either of the two before (``new_in_3``). From these, exact
     distinct users of a day or of 45 minutes are plain sums, and users are shuffled only once more.
     """
-    visitor = f"PARTITION BY user_id, date(ts), {', '.join(LEVEL)}"
-    return (
+    previous = "lag(slot) OVER (PARTITION BY user_id, date(ts), log, level ORDER BY slot)"
+    totals = (
         by_level(visits.withColumn("slot", slot_number("ts")), slices)
-        .selectExpr("*", f"slot - lag(slot) OVER ({visitor} ORDER BY slot) AS away")
-        .groupBy(*LEVEL, "ts")
+        .selectExpr("*", f"slot - {previous} AS away")
+        .groupBy("log", "level", "ts")
         .agg(
             *named(
                 users="count_if(away IS NULL OR away >= 1)",
@@ -156,6 +172,8 @@ def visit_totals(visits: DataFrame, metrics: Sequence[Metric], slices: Sequence[
             *sums(*summed_measures(metrics)),
         )
     )
+    table = f"elt(log, {', '.join(map(text_literal, source_tables(metrics)))}) AS source_table"
+    return name_levels(totals, slices).selectExpr("*", table).drop("log")
 
 
 def bucket_totals(
@@ -210,5 +228,6 @@ def formula_metrics(
     """Like :func:`catalog_metrics`, for a caller's own aggregate SQL over the columns of one log."""
     rows = by_level(with_bucket(log).select("*", *named(**level_columns(slices))), slices)
     columns = {f"metric_{number}": sql for number, sql in enumerate(formulas.values())}
-    wide = rows.selectExpr("*", _GRAINS).groupBy(*_PERIOD_LEVEL).agg(*named(**columns))
+    groups = rows.selectExpr("*", _GRAINS).groupBy("grain", "period_start", "level")
+    wide = name_levels(groups.agg(*named(**columns)), slices)
     return to_long(wide, _PERIOD_LEVEL, dict(zip(formulas, columns)))

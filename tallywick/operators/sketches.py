@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from tallywick.functions.columns import named
 from tallywick.operators.audience import TRAILING_DAYS
 from tallywick.operators.events import CTR, LIKES, VIEWS, stack_logs, with_bucket, with_day
-from tallywick.operators.monitoring.metrics import SLICES, Slice, by_level, level_columns
+from tallywick.operators.monitoring.metrics import SLICES, Slice, by_level, level_columns, name_levels
 
-# 2^14 registers: at most 8 KB, with a standard error under 1%.
+# 2^14 registers: at most 16 KB, with a standard error under 1%.
 _USERS_SKETCH = "hll_sketch_agg(user_id, 14)"
 _PRODUCT = "IF(in_feed, 'feed', 'messenger')"
 
@@ -39,11 +39,14 @@ def intraday_users(
         .groupBy("ts", "in_feed", *named(**level_columns(slices)))
         .agg(*named(row_count="count(*)", sketch=_USERS_SKETCH))
     )
-    return (
+    levels = (
         by_level(cells, slices)
-        .groupBy("ts", *named(product=_PRODUCT), "slice", "group_level")
+        .groupBy("ts", "in_feed", "level")
         .agg(*named(row_count="sum(row_count)", users="hll_sketch_estimate(hll_union_agg(sketch))"))
     )
+    return name_levels(levels, slices).selectExpr(
+        "ts", f"{_PRODUCT} AS product", "slice", "group_level", "row_count", "users"
+    )
 
 
 def daily_sketches(feed: DataFrame, messages: DataFrame) -> DataFrame:

@@ -20,11 +20,16 @@ SELECT metric, ts, value, low, median, up, {IS_ALERT}
 FROM ({series(f"{_TIMELY} AND {_CLOSED} AND time >= '2022-07-05'")})
 LEFT JOIN ({SEASONAL_BANDS}) USING (metric, hm)"""
 
+STREAMED_ALERT_LOG = f"""
+WITH checks AS MATERIALIZED ({scheduled_checks(f"{WATCHED_BUCKETS} AND {_CLOSED}", _TIMELY)}),
+breaches AS MATERIALIZED (FROM checks WHERE breach = 1)
+SELECT time, coalesce(COLUMNS('^day_'), 0), slice, group_level, metric, metric AS metric_name,
+    (f.time IS NOT NULL)::INT AS is_alert
+FROM checks LEFT JOIN ({firings("breaches")}) AS f USING (time, slice, group_level, metric)"""
+
 STREAM_DAY_WEEK_MONITOR = f"""
-WITH breaches AS MATERIALIZED (
-    FROM ({scheduled_checks(f"{WATCHED_BUCKETS} AND {_CLOSED}", _TIMELY)}) WHERE breach = 1)
 SELECT time, slice, group_level, metric, day_0_value, day_1_value, day_7_value
-FROM breaches JOIN ({firings("breaches")}) USING (time, slice, group_level, metric)"""
+FROM ({STREAMED_ALERT_LOG}) WHERE is_alert = 1"""
 
 STREAM_ALERT_COOLDOWN = f"""
 SELECT c.time, slice, group_level, metric, bool_or(f.time = c.time)::INT AS is_alert,
