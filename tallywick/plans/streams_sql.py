@@ -20,8 +20,10 @@ SELECT metric, ts, value, low, median, up, {IS_ALERT}
 FROM ({series(f"{_TIMELY} AND {_CLOSED} AND time >= '2022-07-05'")})
 LEFT JOIN ({SEASONAL_BANDS}) USING (metric, hm)"""
 
+_JUDGED_BUCKETS = f"{WATCHED_BUCKETS} AND {_TIMELY} AND {_CLOSED}"
+
 STREAMED_ALERT_LOG = f"""
-WITH checks AS MATERIALIZED ({scheduled_checks(f"{WATCHED_BUCKETS} AND {_CLOSED}", _TIMELY)}),
+WITH checks AS MATERIALIZED ({scheduled_checks(_JUDGED_BUCKETS, _TIMELY)}),
 breaches AS MATERIALIZED (FROM checks WHERE breach = 1)
 SELECT time, coalesce(COLUMNS('^day_'), 0), slice, group_level, metric, metric AS metric_name,
     (f.time IS NOT NULL)::INT AS is_alert

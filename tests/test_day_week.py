@@ -26,12 +26,12 @@ LIKES_AND_VIEWS = [RuleSet.of(TOTAL, "likes", "views")]
 
 @pytest.fixture
 def logs(spark):
-    """One view per bucket around noon on all three days; likes drop from four to one."""
+    """One user and view per bucket around noon on all three days; likes drop from four to one."""
     feed = [event(), event(action="like"), event(time=NOON + BUCKET), event(time=NOW + 2 * BUCKET)]
     for days in (1, 7):
         for step in (-1, 0, 1):
             moment = NOON - days * DAY + step * BUCKET
-            feed += [event(1, moment)] + [event(1, moment, "like")] * 4
+            feed += [event(step, moment)] + [event(step, moment, "like")] * 4
     return feed_of(spark, feed), messages_of(spark)
 
 
