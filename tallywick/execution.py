@@ -40,7 +40,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once for several readers, in a way that survives lost executors."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # Naming the columns anew lets the result be joined to the frames that it was derived from.
+    return frame.toDF(*frame.columns).checkpoint()
 
 
 def broadcast_if_small(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:

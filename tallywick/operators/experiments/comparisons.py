@@ -37,21 +37,19 @@ def arm_summary(units: DataFrame, by: Sequence[str] = ("exp_group",)) -> DataFra
     )
 
 
-def split_check(members: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Users on each side and on both, with a chi-square test that the sides are equally large.
+def memberships(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and user, whether any of their ``rows`` is ``in_control`` and any ``in_test``."""
+    users = rows.groupBy(*by, "user_id")
+    return users.agg(*named(in_control="bool_or(side = 'a')", in_test="bool_or(side = 'b')"))
 
-    ``members`` has any number of rows per group, ``side`` and ``user_id``.
-    """
-    sizes = (
-        members.groupBy(*by, "user_id")
-        .agg(*named(in_control="bool_or(side = 'a')", in_test="bool_or(side = 'b')"))
-        .groupBy(*by)
-        .agg(
-            *named(
-                users_control="count_if(in_control)",
-                users_test="count_if(in_test)",
-                users_both="count_if(in_control AND in_test)",
-            )
+
+def split_check(members: DataFrame, by: Sequence[str]) -> DataFrame:
+    """From :func:`memberships`: users on each side and on both, and a test of equal size."""
+    sizes = members.groupBy(*by).agg(
+        *named(
+            users_control="count_if(in_control)",
+            users_test="count_if(in_test)",
+            users_both="count_if(in_control AND in_test)",
         )
     )
     statistic = "try_divide(pow(users_control - users_test, 2), users_control + users_test)"
@@ -111,9 +109,9 @@ def segment_tests(
     Every feed row belongs to the segments of its own attributes.
     """
     segment = ["dimension", "dimension_value"]
-    combinations = two_sides(unit_table(feed, ["exp_group", *dimensions]), "exp_group", control, test)
+    combinations = unit_table(feed, ["exp_group", *dimensions]).repartition("user_id")
     rates = (
-        by_dimension(combinations, dimensions)
+        by_dimension(two_sides(combinations, "exp_group", control, test), dimensions)
         .where("dimension_value IS NOT NULL")
         .groupBy(*segment, "side", "user_id")
         .agg(*sums("likes", "views"))

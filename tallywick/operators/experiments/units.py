@@ -68,14 +68,15 @@ def assign_experiments(rows: DataFrame, experiments: DataFrame) -> DataFrame:
 def experiment_days(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     """Likes and views per experiment, side, user and day, from one pass over the feed.
 
-    Rows are summed per user-day before they are handed to the experiments, however many overlap.
+    Rows are summed per user-day and partitioned by user before they are handed to the experiments,
+    so however many of these overlap, the per-user steps that follow shuffle nothing.
     """
     count, first, last = experiments.selectExpr(
         "count(*)", "min(start_date)", "max(least(end_date, DATE '9999-01-01'))"
     ).first()
     running = enrolled(feed, Period.days(first, last)) if count else feed.where("false")
     user_days = unit_table(with_day(running), ["exp_group", "day"]).drop("ctr")
-    return _assign(user_days, experiment_sides(experiments), count)
+    return _assign(user_days.repartition("user_id"), experiment_sides(experiments), count)
 
 
 def experiment_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:

@@ -75,26 +75,23 @@ def check_against_log(
     Candidates do not affect each other. They are merged into the log's timeline instead of being
     joined to each earlier alert.
     """
-    marked = [
-        candidates.selectExpr(*CHECK, "time", "true AS is_candidate"),
-        log.where("is_alert = 1").selectExpr(*CHECK, "time", "time AS fired_at"),
-    ]
-    timeline = (
-        union_all(marked)
-        .groupBy(*CHECK, "time", *named(week=_WEEK))
-        .agg(*named(is_candidate="bool_or(is_candidate)", fired_at="max(fired_at)"))
-    )
+    asked = candidates.selectExpr(*CHECK, "time", "true AS is_candidate")
+    fired = log.where("is_alert = 1").selectExpr(*CHECK, "time", "time AS fired_at")
+    moments = union_all([asked, fired]).selectExpr("*", f"{_WEEK} AS week")
+    in_earlier_weeks = f"max(fired_at) OVER ({_BY_CHECK} ORDER BY week {_ALL_BEFORE})"
+    in_week = f"max(fired_at) OVER ({_BY_CHECK}, week ORDER BY time {_ALL_BEFORE})"
     carried = (
-        timeline.groupBy(*CHECK, "week")
+        moments.groupBy(*CHECK, "week")
         .agg(*named(fired_at="max(fired_at)"))
-        .selectExpr(
-            *CHECK, "week", f"max(fired_at) OVER ({_BY_CHECK} ORDER BY week {_ALL_BEFORE}) AS carried"
-        )
+        .selectExpr(*CHECK, "week", f"{in_earlier_weeks} AS fired_at")
     )
-    in_week = f"max(fired_at) OVER ({_BY_CHECK}, week ORDER BY time {_ALL_BEFORE})"
+    timeline = moments.groupBy(*CHECK, "week", "time").agg(
+        *named(is_candidate="bool_or(is_candidate)", fired_at="max(fired_at)")
+    )
+    # What is carried into a week has no time, so it sorts ahead of the week's own rows.
     return (
-        join_back(timeline, carried, [*CHECK, "week"])
-        .selectExpr("time", *CHECK, "is_candidate", f"coalesce({in_week}, carried) AS last_alert_time")
+        union_all([timeline, carried])
+        .selectExpr("time", *CHECK, "is_candidate", f"{in_week} AS last_alert_time")
         .where("is_candidate")
         .drop("is_candidate")
         .withColumn("hours_since", hours_between("last_alert_time", f"time + {BUCKET_INTERVAL}"))

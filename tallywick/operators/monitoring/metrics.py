@@ -157,10 +157,11 @@ def visit_totals(visits: DataFrame, metrics: Sequence[Metric], slices: Sequence[
     bucket before (``new_in_2``) and in either of the two before (``new_in_3``). From these, exact
     distinct users of a day or of 45 minutes are plain sums, and users are shuffled only once more.
     """
-    previous = "lag(slot) OVER (PARTITION BY user_id, date(ts), log, level ORDER BY slot)"
+    dated = visits.select("*", *named(day="date(ts)"), slot_number("ts").alias("step"))
+    previous = "lag(step) OVER (PARTITION BY user_id, day, log, level ORDER BY step)"
     totals = (
-        by_level(visits.withColumn("slot", slot_number("ts")), slices)
-        .selectExpr("*", f"slot - {previous} AS away")
+        by_level(dated.repartition("user_id", "day"), slices)
+        .selectExpr("*", f"step - {previous} AS away")
         .groupBy("log", "level", "ts")
         .agg(
             *named(

@@ -54,5 +54,7 @@ def usage(events: DataFrame, keys: Sequence[str]) -> DataFrame:
 def dimension_usage(events: DataFrame, keys: Sequence[str], dimensions: Sequence[str]) -> DataFrame:
     """:func:`usage` per value of each dimension. Every event counts under its own attributes."""
     levels = [*keys, "dimension", "dimension_value"]
-    combinations = by_dimension(user_usage(events, [*keys, *dimensions]), dimensions)
-    return total_usage(combinations.groupBy(*levels, "user_id").agg(*sums(*_COUNTS)), levels)
+    # Bringing a user's few combinations together first spares shuffling them once per dimension.
+    combinations = user_usage(events, [*keys, *dimensions]).repartition(*keys, "user_id")
+    per_user = by_dimension(combinations, dimensions).groupBy(*levels, "user_id")
+    return total_usage(per_user.agg(*sums(*_COUNTS)), levels)

@@ -33,7 +33,8 @@ def experiment_split_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each experiment's arms are about equally large and share no users."""
     listed = folder.table(spark, data_dir, EXPERIMENTS)
     days = units.experiment_days(folder.feed(spark, data_dir), listed)
-    return comparisons.split_check(with_groups(days, listed.select(*_EXPERIMENT)), _EXPERIMENT)
+    members = with_groups(comparisons.memberships(days, _EXPERIMENT), listed.select(*_EXPERIMENT))
+    return comparisons.split_check(members, _EXPERIMENT)
 
 
 def experiment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

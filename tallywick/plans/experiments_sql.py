@@ -28,6 +28,11 @@ SELECT experiment_id, if(side = 'a', 'control', 'test') AS arm, count(user_id) A
     sum(likes) / nullif(sum(views), 0) AS global_ctr
 FROM units GROUP BY experiment_id, side"""
 
+OBSERVED_RATE_CHANGES = f"""
+SELECT experiment_id, max(global_ctr) FILTER (arm = 'control') AS ctr_control,
+    max(global_ctr) FILTER (arm = 'test') AS ctr_test, ctr_test - ctr_control AS diff
+FROM ({EXPERIMENT_ARM_SUMMARY}) GROUP BY experiment_id"""
+
 EXPERIMENT_SPLIT_CHECK = f"""{_WITH_UNITS}
 SELECT *, {two_sided_p("sqrt(statistic)")} AS p_value FROM (
     SELECT experiment_id, count(user_id) FILTER (side = 'a') AS users_control,

@@ -158,3 +158,16 @@ FROM (
     JOIN (SELECT DISTINCT day, user_id, in_feed FROM {EVENTS}) ON day <= last_day,
     (VALUES ('feed'), ('messenger'), ('app')) AS products(product))
 GROUP BY last_day, product"""
+
+EXACT_POST_REACH = f"""
+SELECT post_id, views, likes, {CTR} AS ctr, unique_users FROM (
+    SELECT post_id, {COUNTS}, count(DISTINCT user_id) AS unique_users
+    FROM feed_actions WHERE post_id IS NOT NULL GROUP BY ALL)"""
+
+EXACT_INTRADAY_USERS = f"""
+SELECT ts, if(in_feed, 'feed', 'messenger') AS product,
+    if(group_level = 'total', 'total', 'os') AS slice, group_level, count(*) AS row_count,
+    count(DISTINCT user_id) AS users
+FROM {EVENTS}
+JOIN unnest(['total', 'iOS', 'Android']) AS levels(group_level) ON group_level IN ('total', os)
+GROUP BY ALL"""

@@ -79,6 +79,12 @@ SELECT exp_group, user_id, likes, views,
     likes - (SELECT g FROM rates WHERE arm = 1) * views AS lin_likes_1
 FROM units"""
 
+SORTED_METRIC_VALUES = f"""
+SELECT exp_group, metric, list(value ORDER BY value) AS sorted FROM (
+    SELECT *, unnest(['ctr', 'lin_likes']) AS metric, unnest([{CTR}, lin_likes_1]) AS value
+    FROM ({LINEARIZED_USER_LIKES}))
+WHERE value IS NOT NULL GROUP BY ALL"""
+
 CTR_HASH_BUCKETS = f"""
 WITH units AS (SELECT * FROM ({EXPERIMENT_USER_CTR}) WHERE exp_group IN (1, 2))
 {bucket_table("units", "exp_group")}"""

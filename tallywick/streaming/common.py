@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,9 @@ from tallywick.operators.quality import LATE_AFTER
 from tallywick.sources.readers import read_stream
 from tallywick.sources.schemas import FEED_ARRIVALS, MESSAGE_ARRIVALS
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
+
 
 def timely_streams(
     spark: SparkSession, feed: str, messages: str, lateness: timedelta = LATE_AFTER
@@ -34,7 +40,29 @@ def watermarked(events: DataFrame, lateness: timedelta = LATE_AFTER) -> DataFram
     return events.withColumn("instant", to_instant("time")).withWatermark("instant", delay)
 
 
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
+) -> StreamingQuery:
     """Start a query that runs ``every`` so often, or once over all that is there."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    with _local_state_partitions(spark):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+@contextmanager
+def _local_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """On a local session that sets no number, give a starting query one partition per core.
+
+    Adaptive execution cannot merge state partitions, and each of Spark's default 200 commits files
+    in every batch. A query copies the settings as it starts, so the session is left as it was.
+    """
+    context = spark.sparkContext
+    with _STARTING:
+        if spark.conf.get(_PARTITIONS, None) is not None or not context.master.startswith("local"):
+            yield
+            return
+        spark.conf.set(_PARTITIONS, context.defaultParallelism)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_PARTITIONS)

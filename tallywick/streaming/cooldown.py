@@ -19,7 +19,8 @@ from tallywick.streaming.common import start, watermarked
 
 DECISIONS = f"{ALERT_CANDIDATES.ddl}, is_alert int, last_alert_time timestamp_ntz"
 
-# For how long, in event time, a candidate is remembered so that a repeat of it is recognized.
+# For how long, in event time, a candidate is remembered so that a repeat of it is recognized. What
+# arrives further behind than that is left out.
 REPEAT_HORIZON = timedelta(days=7)
 
 
@@ -77,4 +78,5 @@ def start_alert_cooldown(
 ) -> StreamingQuery:
     """Append to ``target`` for every candidate alert whether it fired, and the firing before it."""
     decisions = decide(read_stream(spark, candidates, ALERT_CANDIDATES, files_per_batch), cooldown)
-    return start(decisions.writeStream.format("parquet").option("path", target), checkpoint, every)
+    writer = decisions.writeStream.format("parquet").option("path", target)
+    return start(spark, writer, checkpoint, every)

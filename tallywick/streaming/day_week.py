@@ -80,7 +80,7 @@ def start_day_week_monitor(
 
     logs = metrics.event_logs(*timely_streams(spark, feed, messages, lateness))
     writer = closed_visits(logs, rules, lateness).writeStream.foreachBatch(judge_batch)
-    return start(writer, checkpoint, every)
+    return start(spark, writer, checkpoint, every)
 
 
 def _extend_totals(

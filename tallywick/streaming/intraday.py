@@ -55,7 +55,8 @@ def start_intraday_metrics(
 ) -> StreamingQuery:
     """Append the six metrics of each bucket to ``target`` when it closes."""
     buckets = closed_buckets(*timely_streams(spark, feed, messages, lateness), lateness)
-    return start(buckets.writeStream.format("parquet").option("path", target), checkpoint, every)
+    writer = buckets.writeStream.format("parquet").option("path", target)
+    return start(spark, writer, checkpoint, every)
 
 
 def start_band_alerts(
@@ -89,4 +90,4 @@ def start_band_alerts(
         )
 
     writer = closed_buckets(*streams, lateness).writeStream.foreachBatch(judge_batch)
-    return start(writer, checkpoint, every)
+    return start(spark, writer, checkpoint, every)

@@ -37,7 +37,7 @@ def start_daily_kpis(
         tables.merge_load(kpis.daily_members(batch), batch_id, target, "day", kpis.member_kpis)
 
     stream = read_stream(spark, feed, FEED, files_per_batch)
-    return start(stream.writeStream.foreachBatch(merge_batch), checkpoint, every)
+    return start(spark, stream.writeStream.foreachBatch(merge_batch), checkpoint, every)
 
 
 def start_experiment_units(
@@ -61,4 +61,4 @@ def start_experiment_units(
         tables.upsert(changed, target, ["experiment_id", "exp_group", "user_id"], "experiment_id")
 
     writer = units.writeStream.outputMode("update").foreachBatch(upsert_batch)
-    return start(writer, checkpoint, every)
+    return start(spark, writer, checkpoint, every)

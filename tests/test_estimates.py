@@ -11,23 +11,15 @@ from tallywick.functions.clock import DAY, Period
 from tallywick.jobs import loads
 from tallywick.operators import sketches
 from tallywick.plans import reporting, studies
-from tallywick.plans.reporting_sql import ROLLING_ACTIVE_USERS
-from tallywick.plans.shared_sql import COUNTS, CTR, EVENTS
-from tallywick.plans.studies_sql import LINEARIZED_USER_LIKES
+from tallywick.plans.reporting_sql import (
+    EXACT_INTRADAY_USERS,
+    EXACT_POST_REACH,
+    ROLLING_ACTIVE_USERS,
+)
+from tallywick.plans.studies_sql import SORTED_METRIC_VALUES
 from tests.builders import NOON, event, feed_of, messages_of
 from tests.compare import assert_rows, sql_rows
 
-EXACT_POST_REACH = f"""
-SELECT post_id, views, likes, {CTR}, users FROM (
-    SELECT post_id, {COUNTS}, count(DISTINCT user_id) AS users
-    FROM feed_actions WHERE post_id IS NOT NULL GROUP BY ALL)"""
-
-EXACT_INTRADAY_USERS = f"""
-SELECT ts, if(in_feed, 'feed', 'messenger'), if(level = 'total', 'total', 'os'), level, count(*),
-    count(DISTINCT user_id)
-FROM {EVENTS} JOIN unnest(['total', 'iOS', 'Android']) AS l(level) ON level IN ('total', os)
-GROUP BY ALL"""
-
 
 @pytest.mark.parametrize("folder", ["large_dir", "odd_dir"])
 @pytest.mark.parametrize(
@@ -70,12 +62,7 @@ def test_a_sketch_stays_small_for_a_million_users(spark):
 @pytest.mark.parametrize("folder", ["large_dir", "odd_dir"])
 def test_approximate_percentiles_are_values_of_nearly_the_right_rank(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
-    exact = f"""
-        SELECT exp_group, metric, list(value ORDER BY value) FROM (
-            SELECT *, unnest(['ctr', 'lin_likes']) AS metric, unnest([{CTR}, lin_likes_1]) AS value
-            FROM ({LINEARIZED_USER_LIKES}))
-        WHERE value IS NOT NULL GROUP BY ALL"""
-    groups = {(arm, metric): values for arm, metric, values in sql_rows(data_dir, exact)}
+    groups = {row[:2]: row[2] for row in sql_rows(data_dir, SORTED_METRIC_VALUES)}
     rows = studies.approx_metric_quantiles(spark, data_dir).collect()
     assert len(rows) == 5 * len(groups)
     for arm, metric, pct, n, value in rows:

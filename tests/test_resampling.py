@@ -159,10 +159,8 @@ def test_intervals_cut_off_the_tails_of_the_bootstrap(spark, sample_dir):
         differences = weigh_every_unit(counts[test], 1) - weigh_every_unit(counts[control], 2)
         assert 0.012 < np.mean(differences < row.diff_low) < 0.04
         assert 0.012 < np.mean(differences > row.diff_high) < 0.04
-    observed = f"""SELECT experiment_id, max(global_ctr) FILTER (arm = 'control') AS a,
-        max(global_ctr) FILTER (arm = 'test') AS b, b - a
-        FROM ({experiments_sql.EXPERIMENT_ARM_SUMMARY}) GROUP BY 1"""
-    assert_rows([row[:4] for row in by_id.values()], sql_rows(sample_dir, observed))
+    observed = sql_rows(sample_dir, experiments_sql.OBSERVED_RATE_CHANGES)
+    assert_rows([row[:4] for row in by_id.values()], observed)
     assert all((row.diff is None) == (row.diff_low is None) for row in by_id.values())
 
 
