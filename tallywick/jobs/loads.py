@@ -115,5 +115,7 @@ def store_user_sketches(
 
 def _load_days(feed: DataFrame, messages: DataFrame, days: Sequence[date], target: str) -> None:
     span, chosen = Period.days(min(days), max(days)), F.to_date("time").isin(*days)
-    rollup = activity.activity_rollup(*(during(log, span).where(chosen) for log in (feed, messages)))
+    rollup = activity.activity_rollup(
+        during(feed, span).where(chosen), during(messages, span).where(chosen)
+    )
     tables.replace_partitions(spread(rollup, "event_date"), target, "event_date")

@@ -76,7 +76,7 @@ def band_preview(
     channel: str = "alerts-trial",
     coefficients: Mapping[str, float] = bands.PREVIEW_COEFFICIENTS,
 ) -> DataFrame:
-    """Try out band coefficients: send every metric's signed deviation and chart, alerting or not."""
+    """Try out coefficients: send every metric's signed deviation and chart, alerting or not."""
     bucket, chart = _judge_latest_day(spark, now, feed, messages, coefficients)
     checks = _checks_of(bucket, chart, signed=True)
     if bucket is not None:
@@ -137,7 +137,8 @@ def day_week_monitor(
     def notify() -> None:
         if alerts.isEmpty():
             return
-        curves = day_week.comparison_series(logs, bucket, rules).join(alerts, list(CHECK), "left_semi")
+        curves = day_week.comparison_series(logs, bucket, rules)
+        curves = curves.join(alerts, list(CHECK), "left_semi")
         _store_chart(curves, f"{output}/day_week_charts", bucket)
         routed = wording.route_alerts(alerts, catalog, routes, owners)
         outbox.send(wording.day_week_messages(routed), f"{output}/outbox")

@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywick.execution import concurrently, materialize
 from tallywick.functions.clock import Period
 from tallywick.functions.columns import named, sums
-from tallywick.operators.experiments import bootstrap, calibration, comparisons, rate_models, response
+from tallywick.operators.experiments import (
+    bootstrap,
+    calibration,
+    comparisons,
+    rate_models,
+    response,
+)
 from tallywick.operators.experiments.buckets import bucket_profile, bucket_table
 from tallywick.operators.experiments.units import PAIR, enrolled, paired, profile, unit_table
 from tallywick.operators.experiments.user_metrics import metric_values
@@ -56,9 +62,10 @@ def aa_study(
         store("p_value_histogram", histogram(observations(tests, "p_value", PAIR), PAIR, bins=20))
         return tests
 
-    tests, _ = concurrently(
-        spark, test_subsamples, lambda: store("ctr_histogram", histogram(rates, PAIR, ["exp_group"]))
-    )
+    def describe_rates() -> None:
+        store("ctr_histogram", histogram(rates, PAIR, ["exp_group"]))
+
+    tests, _ = concurrently(spark, test_subsamples, describe_rates)
     sizes = sides.groupBy(*PAIR).agg(
         *named(users_a="sum(IF(side = 'a', weight, 0))", users_b="sum(IF(side = 'b', weight, 0))")
     )

@@ -182,8 +182,9 @@ def _rollup_share(attribute: str, unknown: str) -> str:
     # A missing side counts as one blank row, as it does in a full join.
     message_rows = "greatest(message_rows, 1)"
     blank_feed_rows = f"IF(feed_rows = 0, 1, no_{attribute}_rows)"
+    decided_by_feed = f"{attribute} IS NOT NULL OR message_rows = 0"
     fields = {
-        "counts": f"IF(in_feed, {attribute} IS NOT NULL OR message_rows = 0, {blank_feed_rows} > 0)",
+        "counts": f"IF(in_feed, {decided_by_feed}, {blank_feed_rows} > 0)",
         "dimension": f"'{attribute}'",
         "dimension_value": f"string(coalesce({attribute}, {unknown}))",
         **{m: f"IF(in_feed, {m} * {message_rows}, no_{attribute}_{m})" for m in FEED_MEASURES},

@@ -62,8 +62,9 @@ def trailing_visitors(
     period adds no user-level work. ``has_rows`` marks the days that are in ``visits`` themselves.
     """
     counts = {f"users_{days}": f"sum(IF(days_ago < {days}, users, 0))" for days in periods}
+    stands = f"least(datediff(next_visit, day), {max(periods)})"
     return (
-        visits.groupBy(*by, "day", *named(stands=f"least(datediff(next_visit, day), {max(periods)})"))
+        visits.groupBy(*by, "day", *named(stands=stands))
         .agg(*named(users=f"count_if({counted})"))
         .selectExpr("*", "explode(sequence(0, stands - 1)) AS days_ago")
         .groupBy(*named(day="date_add(day, days_ago)"), *by)

@@ -2,5 +2,5 @@
 
 The feed is reduced twice. *Units* hold each user's likes and views. A *profile* counts the units
 that share both numbers, as ``weight``. Every user metric follows from the two numbers, so tests on
-the profile are exact, and a profile stays small: N events make at most about N^(2/3) distinct pairs.
+the profile are exact, and it stays small: N events make at most about N^(2/3) distinct pairs.
 """

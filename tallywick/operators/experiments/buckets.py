@@ -26,10 +26,12 @@ def bucket_profile(
 
 
 def bucket_table(bucketed: DataFrame, by: Sequence[str] = ("exp_group",)) -> DataFrame:
-    """Per bucket: ``users``, the pooled ``bucket_ctr`` and the 90th-percentile user rate ``ctr9``."""
+    """Per bucket: ``users``, the pooled ``bucket_ctr`` and ``ctr9``, the 90th-percentile rate."""
     keys = [*by, "bucket"]
     pooled = bucketed.groupBy(*keys).agg(
-        *named(users="sum(weight)", bucket_ctr="try_divide(sum(likes * weight), sum(views * weight))")
+        *named(
+            users="sum(weight)", bucket_ctr="try_divide(sum(likes * weight), sum(views * weight))"
+        )
     )
     rates = cumulate(bucketed.selectExpr(*keys, f"{CTR} AS value", "weight"), keys)
     upper = rates.groupBy(*keys).agg(discrete_quantile(0.9).alias("ctr9"))

@@ -65,13 +65,13 @@ def fit_mixture(profile: DataFrame, by: Sequence[str] = ("exp_group",)) -> DataF
 def low_group_probability(
     units: DataFrame, fit: DataFrame, by: Sequence[str] = ("exp_group",)
 ) -> DataFrame:
-    """The units with views, each with its probability ``p_low`` of being the kind that likes less."""
+    """The units with views, with ``p_low``, the probability of being the kind that likes less."""
     fitted = _trials(units).join(broadcast_if_small(fit), list(by))
     return fitted.selectExpr(*units.columns, f"{_P_LOW} AS p_low")
 
 
 def fit_prior(profile: DataFrame, by: Sequence[str] = ("exp_group",)) -> DataFrame:
-    """Per group, the beta distribution of like rates: its mean ``prior_ctr`` and strength ``alpha``.
+    """Per group, the beta distribution of like rates: mean ``prior_ctr`` and strength ``alpha``.
 
     They are the rate and strength with which the standard smoothing formula estimates users best.
     """

@@ -53,7 +53,7 @@ class Effect:
 
 @dataclass(frozen=True)
 class ResponseModel:
-    """The average effect and its change per standard deviation of each trait, if it could be fit."""
+    """The average effect and its change per standard deviation of each trait; none if unfit."""
 
     users: int
     effects: tuple[Effect, ...] = ()
@@ -140,7 +140,9 @@ def trait_effects(spark: SparkSession, model: ResponseModel) -> DataFrame:
     """The model as rows of ``term``, ``users``, ``effect``, ``std_error`` and ``p_value``."""
     fitted = {effect.term: f"{effect.size!r}D, {effect.std_error!r}D" for effect in model.effects}
     unknown = "double(NULL), double(NULL)"
-    rows = [f"'{term}', {model.users}L, {fitted.get(term, unknown)}" for term in ("average", *TRAITS)]
+    rows = [
+        f"'{term}', {model.users}L, {fitted.get(term, unknown)}" for term in ("average", *TRAITS)
+    ]
     effects = grid(spark).selectExpr(
         f"stack({len(rows)}, {', '.join(rows)}) AS (term, users, effect, std_error)"
     )

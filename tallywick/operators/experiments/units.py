@@ -26,7 +26,7 @@ def enrolled(feed: DataFrame, period: Period, arms: Sequence[int] | None = None)
 
 
 def unit_table(feed: DataFrame, by: Sequence[str] = ("exp_group",)) -> DataFrame:
-    """Likes, views and their ratio per group and user; a user seen in two arms is a unit in each."""
+    """Likes, views and their ratio per group and user; a user in two arms is a unit in each."""
     counts = feed.groupBy(*by, "user_id").agg(*named(likes=LIKES, views=VIEWS))
     return counts.selectExpr("*", f"{CTR} AS ctr")
 
@@ -81,7 +81,8 @@ def experiment_days(feed: DataFrame, experiments: DataFrame) -> DataFrame:
 
 def experiment_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     """Likes and views per experiment, side (``a`` is the control arm) and user."""
-    units = experiment_days(feed, experiments).groupBy("experiment_id", "side", "exp_group", "user_id")
+    days = experiment_days(feed, experiments)
+    units = days.groupBy("experiment_id", "side", "exp_group", "user_id")
     return units.agg(*sums("likes", "views"))
 
 

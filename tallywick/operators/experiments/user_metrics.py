@@ -17,7 +17,9 @@ SMOOTHING_FORMULAS = ("default", "standard")
 USER_METRICS = ("ctr", "smoothed_ctr", "lin_likes")
 
 
-def smoothed(rate: str, strength: float | str = SMOOTHING_STRENGTH, formula: str = "default") -> str:
+def smoothed(
+    rate: str, strength: float | str = SMOOTHING_STRENGTH, formula: str = "default"
+) -> str:
     """SQL for a unit's rate after adding ``strength * rate`` imagined likes.
 
     ``standard`` adds ``strength`` imagined views, which pulls light users towards ``rate``.
@@ -53,7 +55,8 @@ def smooth_units(
 def linearize_units(units: DataFrame, rates: DataFrame, **controls: int) -> DataFrame:
     """Add a column of linearized likes for each keyword, against the control arm that it gives."""
     picks = ", ".join(
-        f"max(IF(exp_group = {arm:d}, global_ctr, NULL)) AS {name}" for name, arm in controls.items()
+        f"max(IF(exp_group = {arm:d}, global_ctr, NULL)) AS {name}"
+        for name, arm in controls.items()
     )
     chosen = rates.where(F.col("exp_group").isin(*controls.values()))
     return (

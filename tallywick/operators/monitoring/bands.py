@@ -43,6 +43,7 @@ CANDIDATE_COEFFICIENTS = tuple(tenths / 10 for tenths in range(5, 51))
 
 # A value on the edge of its band is inside, whatever rounding did to the edge.
 _OUTSIDE = "(value < low - 1e-9 OR value > up + 1e-9) IS TRUE"
+_IS_ALERT = f"int({_OUTSIDE}) AS is_alert"
 
 
 def seasonal_profile(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -52,7 +53,8 @@ def seasonal_profile(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     skips nulls and does not wrap around midnight.
     """
     series = [*by, "metric"]
-    nearby = f"OVER (PARTITION BY {', '.join(series)} ORDER BY hm ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING)"
+    neighbours = "ORDER BY hm ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING"
+    nearby = f"OVER (PARTITION BY {', '.join(series)} {neighbours})"
     # A group holds one value per day of history.
     slots = history.groupBy(*series, "hm").agg(
         *named(points="count(value)", quartiles="percentile(value, array(0.25, 0.5, 0.75))")
@@ -87,7 +89,7 @@ def judge(
     """
     slot = [*by, "metric", "hm"]
     checks = series.join(bands.select(*slot, "low", "median", "up"), slot, how)
-    return checks.selectExpr("*", f"int({_OUTSIDE}) AS is_alert")
+    return checks.selectExpr("*", _IS_ALERT)
 
 
 def with_deviation(checks: DataFrame, signed: bool = False) -> DataFrame:
@@ -136,8 +138,9 @@ def fit_coefficients(
         .groupBy("metric", "coefficient")
         .agg(*named(checks="count(value + median)", alerts=f"count_if({_OUTSIDE})"))
     )
+    quiet_enough = f"100 * alerts <= {alert_percent} * checks"
     return (
-        outcomes.where(f"100 * alerts <= {alert_percent} * checks OR coefficient = {max(candidates)!r}D")
+        outcomes.where(f"{quiet_enough} OR coefficient = {max(candidates)!r}D")
         .groupBy("metric")
         .agg(*named(best="min(struct(coefficient, checks, alerts))"))
         .select("metric", "best.*")
@@ -159,17 +162,18 @@ def sliced_check(
     """
     segment = ["dimension", "dimension_value"]
     earlier, current = Period.days_before(bucket.date(), days), Period(bucket, bucket + BUCKET)
-    relevant = broadcast_if_small(_buckets_behind_band(during(feed, earlier), bucket, dimensions, days))
+    relevant = _buckets_behind_band(during(feed, earlier), bucket, dimensions, days)
     events = by_dimension(with_bucket(stack_logs(during(feed, earlier, current))), dimensions)
-    buckets = usage(events.join(relevant, ["ts", *segment], "left_semi"), [*segment, "ts"])
+    events = events.join(broadcast_if_small(relevant), ["ts", *segment], "left_semi")
+    buckets = materialize(usage(events, [*segment, "ts"]))
     metrics = {"users_feed": "users_feed", "views": "views", "likes": "likes", "ctr": CTR}
-    series = to_long(materialize(buckets), [*segment, "ts"], metrics).withColumn("hm", slot_label("ts"))
+    series = to_long(buckets, [*segment, "ts"], metrics).withColumn("hm", slot_label("ts"))
     bands = seasonal_bands(series.where(earlier.covers("ts")), coefficients, segment)
     return (
         bands.where(f"hm = '{bucket:%H:%M}'")
         .join(series.where(current.covers("ts")), [*segment, "metric"], "left")
         .withColumn("value", F.expr("coalesce(value, IF(metric = 'ctr', NULL, 0))"))
-        .selectExpr(*segment, "metric", "value", "low", "median", "up", f"int({_OUTSIDE}) AS is_alert")
+        .selectExpr(*segment, "metric", "value", "low", "median", "up", _IS_ALERT)
     )
 
 
@@ -181,14 +185,15 @@ def _with_limits(profile: DataFrame) -> DataFrame:
 def _buckets_behind_band(
     history: DataFrame, bucket: datetime, dimensions: Sequence[str], days: int
 ) -> DataFrame:
-    """For each dimension value with history in the bucket's slot, every ``ts`` that its check needs.
+    """For each dimension value with history in the bucket's slot, every ``ts`` its check needs.
 
     These are that slot and the nearest one with history on either side, on each of the days.
     """
     own = interval_literal(bucket - midnight(bucket))
     seen = with_bucket(history).select("ts", *dimensions).distinct()
     return (
-        by_dimension(seen.selectExpr("*", "ts - CAST(date(ts) AS TIMESTAMP_NTZ) AS slot"), dimensions)
+        by_dimension(seen, dimensions)
+        .selectExpr("*", "ts - CAST(date(ts) AS TIMESTAMP_NTZ) AS slot")
         .where("dimension_value IS NOT NULL")
         .groupBy("dimension", "dimension_value")
         .agg(

@@ -114,7 +114,8 @@ def replay(candidates: DataFrame, cooldown: timedelta = COOLDOWN) -> DataFrame:
         filter(times, (t, i) -> i = 0 OR get(times, i - 1) < times[0] + {gap}),
         opener -> struct(
             opener AS first_fired,
-            aggregate(times, opener, (fired, t) -> IF(t < fired + {gap}, fired, t)) AS last_fired))"""
+            aggregate(times, opener, (fired, t) -> IF(t < fired + {gap}, fired, t)) AS last_fired
+        ))"""
     latest = "element_at(fired, -1)"
     carry_over = f"""aggregate(summaries, array(CAST(NULL AS TIMESTAMP_NTZ)), (fired, summary) ->
         array_append(fired, coalesce(

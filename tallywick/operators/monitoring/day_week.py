@@ -130,8 +130,8 @@ def compare(totals: DataFrame, buckets: DataFrame, rules: Sequence[RuleSet]) ->
         .agg(*named(**{f"day_{n}": f"max(IF(days_back = {n}, value, NULL))" for n in lags}))
     )
     checks = dict.fromkeys(
-        f"struct({text_literal(rule.slice.name)}, {text_literal(level)}, {text_literal(metric.name)},"
-        f" {1 if metric.denominator else BASELINE_BUCKETS})"
+        f"struct({text_literal(rule.slice.name)}, {text_literal(level)},"
+        f" {text_literal(metric.name)}, {1 if metric.denominator else BASELINE_BUCKETS})"
         for rule in rules
         for level in rule.slice.levels
         for metric in rule.metrics
@@ -181,7 +181,7 @@ def flag_breaches(comparisons: DataFrame, threshold: float = THRESHOLD) -> DataF
 def comparison_series(
     logs: Mapping[str, DataFrame], bucket: datetime, rules: Sequence[RuleSet] = ALL_RULE_SETS
 ) -> DataFrame:
-    """Unscaled bucket values of the day up to ``bucket``, of the day before and of a week before."""
+    """Unscaled bucket values of the day up to ``bucket``, the day before and a week before."""
     totals = watched_totals(logs, rules, compared_days(bucket))
     values = metric_values(totals, metrics_of(rules), ["ts"])
     return values.select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -26,7 +26,7 @@ def silent_periods(feed: DataFrame, messages: DataFrame) -> DataFrame:
     An empty bucket yields no row and so no alert. Only the time between the first and the last
     row of either log is looked at.
     """
-    sources = "stack(3, 'feed', has_feed, 'messages', has_messages, 'both', true) AS (source, heard)"
+    sources = "stack(3, 'feed', has_feed, 'messages', has_messages, 'both', true)"
     timeline = "PARTITION BY source ORDER BY ts"
     last_heard = (
         f"max(IF(heard, ts + {BUCKET_INTERVAL}, NULL))"
@@ -35,7 +35,7 @@ def silent_periods(feed: DataFrame, messages: DataFrame) -> DataFrame:
     # A silence ends where its source is heard again, or with the logs.
     return (
         bucket_presence(feed, messages)
-        .selectExpr("ts", sources)
+        .selectExpr("ts", f"{sources} AS (source, heard)")
         .selectExpr(
             "source",
             f"coalesce({last_heard}, min(ts) OVER ({timeline})) AS starts_at",
@@ -57,23 +57,26 @@ def run_heartbeats(
     day before. ``first_run`` and ``last_run`` lie on quarter hours.
     """
     first, last = time_literal(first_run), time_literal(last_run)
-    monitors = f"stack(2, 'band', true, {HISTORY_DAYS}, 'day_week', has_feed, 1) AS (monitor, sees, days)"
+    monitors = f"stack(2, 'band', true, {HISTORY_DAYS}, 'day_week', has_feed, 1)"
     last_visible = f"CAST(date(ts) + (days + 1) AS TIMESTAMP_NTZ) - {BUCKET_INTERVAL}"
     superseded = "lead(ts) OVER (PARTITION BY monitor ORDER BY ts)"
     # A bucket is a monitor's latest from its own end until the next one it sees begins.
+    since = f"greatest(ts + {BUCKET_INTERVAL}, {first})"
+    until = f"least({superseded}, {last_visible}, {last})"
     latest = (
         bucket_presence(feed, messages)
-        .selectExpr("ts", monitors)
+        .selectExpr("ts", f"{monitors} AS (monitor, sees, days)")
         .where("sees")
         .select(
             "*",
-            steps_between(first, f"greatest(ts + {BUCKET_INTERVAL}, {first})", BUCKET).alias("since"),
-            steps_between(first, f"least({superseded}, {last_visible}, {last})", BUCKET).alias("until"),
+            steps_between(first, since, BUCKET).alias("since"),
+            steps_between(first, until, BUCKET).alias("until"),
         )
         .where("since <= until")
         .selectExpr("monitor", "ts", "explode(sequence(since, until)) AS run")
     )
     runs = feed.sparkSession.range((last_run - first_run) // BUCKET + 1).toDF("run")
+    bucket_end = f"checked_through + {BUCKET_INTERVAL}"
     return (
         with_groups(latest, runs)
         .groupBy(*named(run_at=f"{first} + run * {BUCKET_INTERVAL}"))
@@ -86,7 +89,7 @@ def run_heartbeats(
         .select(
             "run_at",
             "checked_through",
-            *named(lag_minutes=f"(run_at - checked_through - {BUCKET_INTERVAL}) DIV INTERVAL 1 MINUTE"),
+            steps_between(bucket_end, "run_at", timedelta(minutes=1)).alias("lag_minutes"),
             heartbeat_text("checked_through").alias("text"),
             "day_week_bucket",
         )
@@ -102,8 +105,10 @@ def late_row_revisions(feed: DataFrame, messages: DataFrame) -> DataFrame:
         "messages": "NOT in_feed",
     }
     timely = f"ingested_at <= ts + {BUCKET_INTERVAL}"
-    per_user = {f"final_{name}": f"count_if({sql})" for name, sql in conditions.items()}
-    per_user |= {f"judged_{name}": f"count_if(timely AND {sql})" for name, sql in conditions.items()}
+    per_user = {}
+    for name, condition in conditions.items():
+        per_user[f"judged_{name}"] = f"count_if(timely AND {condition})"
+        per_user[f"final_{name}"] = f"count_if({condition})"
     metrics = {
         "users_feed": "count_if({0}_feed_rows > 0)",
         "views": "sum({0}_views)",

@@ -111,8 +111,8 @@ def by_level(rows: DataFrame, slices: Sequence[Slice]) -> DataFrame:
 
 def name_levels(rows: DataFrame, slices: Sequence[Slice]) -> DataFrame:
     """Replace the number ``level`` by its ``slice`` and ``group_level``."""
-    names = [(text_literal(cut.name), text_literal(level)) for cut in slices for level in cut.levels]
-    of_slices, of_levels = (", ".join(column) for column in zip(*names))
+    of_slices = ", ".join(text_literal(cut.name) for cut in slices for _ in cut.levels)
+    of_levels = ", ".join(text_literal(level) for cut in slices for level in cut.levels)
     return rows.selectExpr(
         "*", f"elt(level, {of_slices}) AS slice", f"elt(level, {of_levels}) AS group_level"
     ).drop("level")
@@ -132,7 +132,7 @@ def summed_measures(metrics: Iterable[Metric]) -> dict[str, str]:
 def measured_rows(
     logs: Mapping[str, DataFrame], metrics: Sequence[Metric], slices: Sequence[Slice]
 ) -> DataFrame:
-    """The logs of ``metrics`` as one, with each row's ``log`` number, levels and summed measures."""
+    """The logs of ``metrics`` as one, with each row's ``log`` number, levels and measures."""
     shaped = []
     for number, table in enumerate(source_tables(metrics), start=1):
         own = summed_measures(metric for metric in metrics if metric.source_table == table)
@@ -150,7 +150,9 @@ def user_visits(
     return groups.agg(*sums(*summed_measures(metrics)))
 
 
-def visit_totals(visits: DataFrame, metrics: Sequence[Metric], slices: Sequence[Slice]) -> DataFrame:
+def visit_totals(
+    visits: DataFrame, metrics: Sequence[Metric], slices: Sequence[Slice]
+) -> DataFrame:
     """The measures per log, level and bucket ``ts``, from :func:`user_visits`.
 
     Beside ``users`` it counts those who were not there earlier that day (``new_in_day``), in the
@@ -226,7 +228,7 @@ def catalog_metrics(
 def formula_metrics(
     log: DataFrame, formulas: Mapping[str, str], slices: Sequence[Slice] = SLICES
 ) -> DataFrame:
-    """Like :func:`catalog_metrics`, for a caller's own aggregate SQL over the columns of one log."""
+    """Like :func:`catalog_metrics`, for a caller's own aggregate SQL over one log's columns."""
     rows = by_level(with_bucket(log).select("*", *named(**level_columns(slices))), slices)
     columns = {f"metric_{number}": sql for number, sql in enumerate(formulas.values())}
     groups = rows.selectExpr("*", _GRAINS).groupBy("grain", "period_start", "level")

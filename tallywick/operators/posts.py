@@ -57,11 +57,12 @@ def top_posts_history(feed: DataFrame, days: int = 7, size: int = TOP_POSTS) ->
         )
     )
     leaders = materialize(leaders)
+    next_visit = "lead(day) OVER (PARTITION BY user_id, post_id ORDER BY day)"
     visits = (
         events.join(broadcast_if_small(leaders.select("post_id")), "post_id", "left_semi")
         .select("user_id", "post_id", "day")
         .distinct()
-        .selectExpr("*", "lead(day) OVER (PARTITION BY user_id, post_id ORDER BY day) AS next_visit")
+        .selectExpr("*", f"{next_visit} AS next_visit")
     )
     audiences = trailing_visitors(visits, ["post_id"], [days]).withColumnRenamed("day", "last_day")
     return leaders.join(audiences, ["post_id", "last_day"]).selectExpr(

@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame
 from tallywick.functions.columns import named
 from tallywick.operators.audience import TRAILING_DAYS
 from tallywick.operators.events import CTR, LIKES, VIEWS, stack_logs, with_bucket, with_day
-from tallywick.operators.monitoring.metrics import SLICES, Slice, by_level, level_columns, name_levels
+from tallywick.operators.monitoring.metrics import (
+    SLICES,
+    Slice,
+    by_level,
+    level_columns,
+    name_levels,
+)
 
 # 2^14 registers: at most 16 KB, with a standard error under 1%.
 _USERS_SKETCH = "hll_sketch_agg(user_id, 14)"

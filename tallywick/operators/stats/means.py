@@ -59,7 +59,8 @@ def t_tests(sides: DataFrame, kinds: Sequence[str] = ("welch", "student")) -> Da
         error, df = _T_TESTS[kind]
         t = f"(mean_a - mean_b) / sqrt({error})"
         cells += [f"'{kind}'", *(f"IF(var_a + var_b > 0, {part}, NULL)" for part in (t, df))]
-    tests = sides.selectExpr("*", f"stack({len(kinds)}, {', '.join(cells)}) AS (test, statistic, df)")
+    results = f"stack({len(kinds)}, {', '.join(cells)})"
+    tests = sides.selectExpr("*", f"{results} AS (test, statistic, df)")
     return tests.withColumn("p_value", student_two_sided("statistic", "df"))
 
 

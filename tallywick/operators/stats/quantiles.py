@@ -27,7 +27,7 @@ def over(keys: Sequence[str], order: str | None = None) -> str:
 
 
 def cumulate(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each group's distinct values with their ``weight``, the weight ``below`` and the ``total``."""
+    """Each group's distinct values, with ``weight``, the weight ``below`` and the ``total``."""
     distinct = (
         values.where("value IS NOT NULL")
         .groupBy(*by, "value")

@@ -20,7 +20,9 @@ def mann_whitney_test(samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     U counts the pairs that side a wins. It is summed in two parts: wins within each narrow range
     of values, and wins over everything in lower ranges, which needs only the ranges' totals.
     """
-    counts = {f"n_{side}": f"sum(IF(side = '{side}' AND value IS NOT NULL, weight, 0))" for side in "ab"}
+    counts = {
+        f"n_{side}": f"sum(IF(side = '{side}' AND value IS NOT NULL, weight, 0))" for side in "ab"
+    }
     in_range = [*by, "value_range"]
     ranges = (
         samples.groupBy(*by, "value")

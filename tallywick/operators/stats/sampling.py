@@ -79,7 +79,7 @@ def _draw_positions(total: int, size: int, replicates: int, seed: int) -> np.nda
 
 
 def _summarize_positions(stretch: pa.Table, positions: np.ndarray) -> dict[str, np.ndarray]:
-    """Count, mean and scatter of each row's positions within the stretch, for rows that have any."""
+    """Count, mean and scatter of the values that each replicate draws from the stretch, if any."""
     values, weights = stretch["value"].to_numpy().astype(float), stretch["weight"].to_numpy()
     offsets = positions - stretch["below"][0].as_py()
     inside = (offsets >= 0) & (offsets < weights.sum())

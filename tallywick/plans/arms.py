@@ -54,7 +54,8 @@ def user_ctr_lift(spark: SparkSession, data_dir: str, period: Period = AB_WEEK)
     """Each user's rate as a multiple of their arm's pooled rate."""
     rows = folder.arm_rows(spark, data_dir, period)
     units = unit_table(rows).join(broadcast_if_small(arm_rates(rows)), "exp_group")
-    return units.selectExpr("exp_group", "user_id", "global_ctr", "try_divide(ctr, global_ctr) AS lift")
+    lift = "try_divide(ctr, global_ctr) AS lift"
+    return units.selectExpr("exp_group", "user_id", "global_ctr", lift)
 
 
 def views_box_summary(spark: SparkSession, data_dir: str, period: Period = AB_WEEK) -> DataFrame:

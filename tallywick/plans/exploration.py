@@ -142,7 +142,8 @@ def hourly_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, likes and their ratio by weekday, Monday being 1."""
-    weekdays = _daily_counts(folder.feed(spark, data_dir)).groupBy(*named(weekday="weekday(day) + 1"))
+    daily = _daily_counts(folder.feed(spark, data_dir))
+    weekdays = daily.groupBy(*named(weekday="weekday(day) + 1"))
     return weekdays.agg(
         *named(views="sum(views)", likes="sum(likes)", ctr="try_divide(sum(likes), sum(views))")
     )

@@ -16,7 +16,8 @@ _VIEWS = "count(*) FILTER (action = 'view')"
 _LIKES = "count(*) FILTER (action = 'like')"
 
 EVENT_TIMELINE = f"""
-SELECT {_SOURCE}, time, user_id, action, coalesce(post_id, receiver_id) AS target_id FROM {EVENTS}"""
+SELECT {_SOURCE}, time, user_id, action, coalesce(post_id, receiver_id) AS target_id
+FROM {EVENTS}"""
 
 MESSAGES_AS_ACTIONS = """
 SELECT time::DATE AS day, user_id, 'message' AS action, gender::VARCHAR AS gender,
@@ -143,7 +144,8 @@ SELECT bucket, count(DISTINCT user_id) AS users, count(*) AS row_count
 FROM ({with_hash_bucket("feed_actions")}) GROUP BY bucket"""
 
 POST_RATES = f"""
-SELECT post_id, round_even({CTR} * 1000, 0) / 1000 AS ctr, views // nullif(likes, 0) AS views_per_like
+SELECT post_id, round_even({CTR} * 1000, 0) / 1000 AS ctr,
+    views // nullif(likes, 0) AS views_per_like
 FROM (SELECT post_id, {COUNTS} FROM feed_actions WHERE post_id IS NOT NULL GROUP BY ALL)"""
 
 POST_VIEW_PERCENTILES = f"""

@@ -113,7 +113,7 @@ def catalog_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_metrics_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts seen and views per post by gender: metrics and a slice that no catalog row can state."""
+    """Posts seen and views per post by gender: metrics and a slice that the catalog lacks."""
     formulas = {
         "posts": "count(DISTINCT post_id)",
         "views_per_post": f"try_divide({VIEWS}, count(DISTINCT post_id))",

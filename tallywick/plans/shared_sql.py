@@ -33,7 +33,7 @@ _PRIMES = (
 
 
 def with_hash_bucket(table: str, buckets: int = 50) -> str:
-    """``table`` with ``bucket``: XXH64 of ``user_id``, spelled out step by step, modulo a number."""
+    """``table`` with ``bucket``, from the XXH64 of ``user_id`` spelled out step by step."""
     p1, p2, p3, p4, p5, wrap = (f"{number}::UHUGEINT" for number in (*_PRIMES, 2**64))
     steps = [
         f"h * {p2}",
@@ -62,9 +62,10 @@ def two_sided_p(statistic: str, df: str | None = None) -> str:
 
 
 def t_tests(samples: str, by: str) -> str:
-    """Both t-tests per group of ``samples``, which has one ``side`` and ``value`` per observation."""
+    """Both t-tests per group of ``samples``, which has a ``side`` and ``value`` per observation."""
     sides = ", ".join(
-        f"""count(value) FILTER (side = '{s}') AS n_{s}, avg(value) FILTER (side = '{s}') AS mean_{s},
+        f"""count(value) FILTER (side = '{s}') AS n_{s},
+        avg(value) FILTER (side = '{s}') AS mean_{s},
         var_samp(value) FILTER (side = '{s}') AS var_{s}"""
         for s in "ab"
     )

@@ -87,7 +87,8 @@ def experiment_histograms(
 ) -> DataFrame:
     """Histograms of the raw, smoothed and linearized metric on bins that both arms share."""
     values = user_metrics.metric_values(_sides(spark, data_dir, period, AB_ARMS), PAIR)
-    return summaries.histogram(values, ["metric"], ["exp_group"]).withColumnRenamed("count", "users")
+    bins = summaries.histogram(values, ["metric"], ["exp_group"])
+    return bins.withColumnRenamed("count", "users")
 
 
 def ctr_box_summary(spark: SparkSession, data_dir: str, period: Period = AB_WEEK) -> DataFrame:

@@ -84,7 +84,8 @@ def user_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the user-by-day table by date, with unknown attributes as null, and read it back."""
-    return loads.store_user_days(spark, *folder.log_paths(data_dir), scratch_path(spark, "user-days"))
+    target = scratch_path(spark, "user-days")
+    return loads.store_user_days(spark, *folder.log_paths(data_dir), target)
 
 
 def rollup_with_unknowns(spark: SparkSession, data_dir: str) -> DataFrame:

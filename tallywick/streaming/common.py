@@ -35,7 +35,7 @@ def timely_streams(
 
 
 def watermarked(events: DataFrame, lateness: timedelta = LATE_AFTER) -> DataFrame:
-    """Add the event-time column ``instant``, with a watermark ``lateness`` behind the newest row."""
+    """Add the event time ``instant``, with a watermark ``lateness`` behind the newest row."""
     delay = f"{lateness.total_seconds():.0f} seconds"
     return events.withColumn("instant", to_instant("time")).withWatermark("instant", delay)
 

@@ -30,17 +30,17 @@ def decide(candidates: DataFrame, cooldown: timedelta = COOLDOWN) -> DataFrame:
     Repeats go first, so a check's group holds at most one row per bucket. A straggler from before
     its check's last firing is recorded as suppressed.
     """
-    gap = np.timedelta64(shortest_gap(cooldown))
+    gap = shortest_gap(cooldown)
 
     def trace_firings(
         key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
         times = np.sort(np.concatenate([chunk["time"].to_numpy("M8[us]") for chunk in chunks]))
         fired = [np.datetime64(state.get[0], "us") if state.exists else times[0]]
-        while (position := times.searchsorted(fired[-1] + gap)) < len(times):
+        while (position := times.searchsorted(fired[-1] + np.timedelta64(gap))) < len(times):
             fired.append(times[position])
         state.update((int(fired[-1].astype(np.int64)),))
-        # With no firing before it, a check's first candidate gets itself and a straggler a later one.
+        # Lacking an earlier firing, a check's first candidate gets itself, a straggler a later one.
         previous = np.take(fired, np.searchsorted(fired, times) - 1, mode="clip")
         yield pd.DataFrame({"key": key[0], "time": times, "previous": previous})
 
@@ -61,7 +61,7 @@ def decide(candidates: DataFrame, cooldown: timedelta = COOLDOWN) -> DataFrame:
         .selectExpr(
             "time",
             f"inline(array(from_json(key, '{key_type}')))",
-            f"int(time = previous OR time >= previous + {interval_literal(gap.item())}) AS is_alert",
+            f"int(time = previous OR time >= previous + {interval_literal(gap)}) AS is_alert",
             "IF(previous < time, previous, NULL) AS last_alert_time",
         )
     )

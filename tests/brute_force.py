@@ -38,7 +38,8 @@ def significant_share(a: np.ndarray, b: np.ndarray, size: int, replicates: int)
     """How often Welch's test on subsamples of about 500 is significant at 5%."""
     pick = np.random.default_rng(0)
     x, y = (
-        np.array([pick.choice(arm, size, replace=False) for _ in range(replicates)]) for arm in (a, b)
+        np.array([pick.choice(arm, size, replace=False) for _ in range(replicates)])
+        for arm in (a, b)
     )
     t = (x.mean(1) - y.mean(1)) / np.sqrt((x.var(1, ddof=1) + y.var(1, ddof=1)) / size)
     return float(np.mean(np.abs(t) >= 1.9623))

@@ -95,6 +95,7 @@ def odd_tables() -> dict[str, list]:
     users = [0, -1, 2**31, 2**63 - 1, -(2**63), *range(100, 160)]
     # Deliberately broken os values, among them an attempt at SQL injection.
     systems = [None, "", "ios", " iOS", "ｉOS", "0", "total", "iOS' OR '1'='1", 'a,"b"\\\n' * 200]
+    delays = [-60, 0, 5, 5, 5, 1800, 1801, 250_000]
     edges = [
         datetime(2022, *day, *clock)
         for day in [(6, 5), (6, 13), (6, 20), (6, 28), (7, 3), (7, 4), (7, 5)]
@@ -121,7 +122,7 @@ def odd_tables() -> dict[str, list]:
             age=pick.choice([None, -1, 0, 25, 25, 999]),
             os=pick.choice(["iOS", "Android", pick.choice(systems)]),
             exp_group=pick.choice([user % 4] * 8 + [None, pick.randrange(5)]),
-            ingested_at=time + timedelta(seconds=pick.choice([-60, 0, 5, 5, 5, 1800, 1801, 250000])),
+            ingested_at=time + timedelta(seconds=pick.choice(delays)),
         )
 
     def odd_check(step: timedelta) -> dict:

@@ -29,6 +29,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def keyed(result: DataFrame, key: str) -> dict:
+    """The rows of a result by their value in one column."""
+    return {row[key]: row for row in result.collect()}
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]):
     """The same rows in any order, with doubles equal up to rounding."""
     found, wanted = _ordered(actual), _ordered(expected)
@@ -57,7 +62,8 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str):
 def _ordered(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     def order(row: tuple) -> tuple:
         exact = [repr(cell) for cell in row if cell is not None and not isinstance(cell, float)]
-        return exact, [f"{cell + 0.0:.6g}" if isinstance(cell, float) else repr(cell) for cell in row]
+        rough = [f"{cell + 0.0:.6g}" if isinstance(cell, float) else repr(cell) for cell in row]
+        return exact, rough
 
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=order)
 

@@ -50,7 +50,8 @@ def test_bands_of_a_worked_example(spark):
 
 
 def test_smoothing_skips_nulls_and_gaps_and_does_not_wrap(spark):
-    history = [("ctr", "00:00", 10), ("ctr", "07:30", 20), ("ctr", "08:00", None), ("ctr", "23:45", 60)]
+    slots = {"00:00": 10, "07:30": 20, "08:00": None, "23:45": 60}
+    history = [("ctr", hm, value) for hm, value in slots.items()]
     medians = bands.seasonal_bands(frame(spark, SERIES, history)).select("hm", "median")
     assert_rows(medians, [("00:00", 15.0), ("07:30", 15.0), ("08:00", 40.0), ("23:45", 60.0)])
 

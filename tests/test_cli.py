@@ -36,7 +36,10 @@ def test_options_are_converted_and_defaults_left_to_the_job():
 
 @pytest.mark.parametrize(
     "line",
-    ["feed-report --feed f", "backfill --feed f --messages m --target t --period 2022-07-05:2022-07-04"],
+    [
+        "feed-report --feed f",
+        "backfill --feed f --messages m --target t --period 2022-07-05:2022-07-04",
+    ],
 )
 def test_bad_arguments_end_the_program(line):
     with pytest.raises(SystemExit):

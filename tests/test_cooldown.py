@@ -25,7 +25,7 @@ def test_replaying_by_weeks_equals_one_candidate_after_another(spark, length):
     pick = random.Random(11)
     histories = {
         "unbroken": [NOON + n * BUCKET for n in range(96 * 40)],
-        "bursts": [NOON + pick.randrange(40) * DAY + pick.randrange(60) * BUCKET for _ in range(600)],
+        "bursts": [NOON + pick.randrange(40) * DAY + n % 60 * BUCKET for n in range(600)],
         "sparse": [NOON + pick.randrange(400) * DAY for _ in range(12)],
         "off the grid": [NOON + timedelta(seconds=pick.uniform(0, 2e6)) for _ in range(800)],
     }
@@ -40,11 +40,12 @@ def test_replaying_by_weeks_equals_one_candidate_after_another(spark, length):
 
 
 def test_the_last_alert_is_found_across_quiet_weeks(spark):
-    log = checks_of(spark, [check(NOON), check(NOON + 10 * DAY, is_alert=0), check(NOON + 50 * DAY)])
+    logged = [check(NOON), check(NOON + 10 * DAY, is_alert=0), check(NOON + 50 * DAY)]
     offsets = [timedelta(0), 150 * MINUTE, 165 * MINUTE, 30 * DAY]
     candidates = checks_of(spark, [check(NOON + offset) for offset in offsets])
+    decisions = cooldown.check_against_log(candidates, checks_of(spark, logged))
     assert_rows(
-        cooldown.check_against_log(candidates, log).select("last_alert_time", "hours_since", "is_alert"),
+        decisions.select("last_alert_time", "hours_since", "is_alert"),
         [(None, None, 1), (NOON, 2.75, 0), (NOON, 3.0, 1), (NOON, 720.25, 1)],
     )
 

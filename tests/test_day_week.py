@@ -51,7 +51,13 @@ def test_the_rule_on_worked_examples(spark):
 
 @pytest.mark.parametrize(
     ("clock", "current", "buckets_in_baseline"),
-    [((0, 0), None, None), ((0, 45), None, 1), ((1, 0), 1.0, 2), ((12, 0), 1.0, 3), ((23, 45), 1.0, 2)],
+    [
+        ((0, 0), None, None),
+        ((0, 45), None, 1),
+        ((1, 0), 1.0, 2),
+        ((12, 0), 1.0, 3),
+        ((23, 45), 1.0, 2),
+    ],
 )
 def test_windows_stay_within_the_watched_hours_of_their_date(
     spark, clock, current, buckets_in_baseline
@@ -92,8 +98,8 @@ def test_a_retried_run_logs_and_sends_once(spark, logs, odd_dir, output):
     sent = sorted(outbox.read(spark, f"{output}/outbox").select("channel", "text").collect())
     assert [message.channel for message in sent] == ["default", "default", "default", "feed"]
     assert "Slice: os = iOS" in sent[0].text and "https://charts.example/1" in sent[-1].text
-    curves = spark.read.parquet(f"{output}/day_week_charts").groupBy("group_level", "metric").count()
-    assert_rows(curves, product(["total", "iOS"], ["likes", "ctr"], [7]))
+    curves = spark.read.parquet(f"{output}/day_week_charts").groupBy("group_level", "metric")
+    assert_rows(curves.count(), product(["total", "iOS"], ["likes", "ctr"], [7]))
 
 
 @pytest.mark.parametrize(

@@ -53,7 +53,7 @@ def test_periods_are_answered_from_days_stored_one_at_a_time(spark, output):
 
 
 def test_a_sketch_stays_small_for_a_million_users(spark):
-    feed = feed_of(spark, [event()]).selectExpr("time", "explode(sequence(1L, 1000000L)) AS user_id")
+    feed = feed_of(spark, [event()]).selectExpr("time", "explode(sequence(1, 1000000)) AS user_id")
     (summary,) = sketches.daily_sketches(feed, messages_of(spark)).collect()
     registers, header = 2**14, 40
     assert len(summary.sketch) == registers + header

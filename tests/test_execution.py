@@ -42,6 +42,10 @@ def test_a_side_is_broadcast_only_below_the_limit(spark, max_bytes, hinted):
 
 def test_a_failed_action_is_raised_after_the_others_have_finished(spark):
     finished = []
+
+    def count_rows():
+        finished.append(spark.range(3).count())
+
     with pytest.raises(ZeroDivisionError):
-        execution.concurrently(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
+        execution.concurrently(spark, lambda: 1 / 0, count_rows)
     assert finished == [3]

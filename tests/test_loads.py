@@ -32,7 +32,8 @@ def test_rollup_of_a_worked_example(spark):
     second = {"user_id": 2, "gender": 0, "age": 30, "os": "Android"}
     third = {"user_id": 3, "gender": 1, "age": 30, "os": "Android"}
     feed = [event(**first), event(**first), event(action="like", **first), event(**second)]
-    messages = [event(receiver_id=to, **first) for to in (2, 2, 4)] + [event(receiver_id=2, **third)]
+    messages = [event(receiver_id=to, **first) for to in (2, 2, 4)]
+    messages.append(event(receiver_id=2, **third))
     rollup = activity.activity_rollup(feed_of(spark, feed), messages_of(spark, messages))
     assert_rows(
         rollup.drop("event_date"),
@@ -90,7 +91,8 @@ def test_nothing_is_written_if_a_source_is_broken(spark, output, job):
 
 
 def test_a_backfill_resumes_after_a_stop(spark, output, monkeypatch):
-    feed, messages, write = feed_of(spark, THREE_DAYS), messages_of(spark), tables.replace_partitions
+    feed, messages = feed_of(spark, THREE_DAYS), messages_of(spark)
+    write = tables.replace_partitions
 
     def write_then_stop(rows, path, *partition_by):
         write(rows, path, *partition_by)

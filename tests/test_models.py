@@ -16,7 +16,7 @@ from tallywick.plans.defaults import AB_WEEK
 from tallywick.plans.studies_sql import EXPERIMENT_USER_CTR
 from tests import brute_force
 from tests.builders import event, feed_of, frame, messages_of
-from tests.compare import sql_rows
+from tests.compare import keyed, sql_rows
 
 PROFILE = "exp_group string, likes bigint, views bigint, weight bigint"
 
@@ -44,7 +44,8 @@ def populations() -> dict[str, list[tuple[int, int]]]:
 
 
 def profile_of(spark, populations):
-    rows = [(arm, *pair, n) for arm, units in populations.items() for pair, n in Counter(units).items()]
+    counts = Counter((arm, *unit) for arm, units in populations.items() for unit in units)
+    rows = [(*key, users) for key, users in counts.items()]
     return frame(spark, PROFILE, rows)
 
 
@@ -77,14 +78,14 @@ def assert_best_prior(fit, units):
 
 
 def test_mixtures_of_awkward_arms(spark, populations):
-    fits = {row[0]: row for row in rate_models.fit_mixture(profile_of(spark, populations)).collect()}
+    fits = keyed(rate_models.fit_mixture(profile_of(spark, populations)), "exp_group")
     for arm, units in populations.items():
         assert_best_mixture(fits[arm], units)
     assert fits["two kinds"][2:5] == pytest.approx((0.1, 0.4, 0.7), abs=0.03)
 
 
 def test_priors_of_awkward_arms(spark, populations):
-    fits = {row[0]: row for row in rate_models.fit_prior(profile_of(spark, populations)).collect()}
+    fits = keyed(rate_models.fit_prior(profile_of(spark, populations)), "exp_group")
     for arm, units in populations.items():
         assert_best_prior(fits[arm], units)
     assert fits["beta"][2:4] == pytest.approx((0.2, 20), rel=0.15)
@@ -92,7 +93,10 @@ def test_priors_of_awkward_arms(spark, populations):
 
 @pytest.mark.parametrize(
     ("query", "assert_best", "arms"),
-    [(plans.ctr_mixture_fit, assert_best_mixture, 2), (plans.smoothing_prior_fit, assert_best_prior, 5)],
+    [
+        (plans.ctr_mixture_fit, assert_best_mixture, 2),
+        (plans.smoothing_prior_fit, assert_best_prior, 5),
+    ],
 )
 def test_fits_to_the_sample_tables(spark, sample_dir, query, assert_best, arms):
     units, fits = sql_rows(sample_dir, EXPERIMENT_USER_CTR), query(spark, sample_dir).collect()
@@ -103,7 +107,7 @@ def test_fits_to_the_sample_tables(spark, sample_dir, query, assert_best, arms):
 
 def test_membership_follows_from_the_fit(spark, sample_dir, output):
     feed = f"{sample_dir}/feed_actions.parquet"
-    fits = {row[0]: row for row in studies.mixture_study(spark, feed, AB_WEEK, (1, 2), output).collect()}
+    fits = keyed(studies.mixture_study(spark, feed, AB_WEEK, (1, 2), output), "exp_group")
     members = spark.read.parquet(f"{output}/mixture_membership").collect()
     assert len(members) == fits[1].users + fits[2].users
     for unit in members:
@@ -118,14 +122,15 @@ def test_a_planted_response_is_found_in_held_out_users(spark, output):
     pick, feed = np.random.default_rng(4), []
     earlier, during = datetime(2022, 6, 10), datetime(2022, 6, 15)
     for user in range(1500):
-        traits = {"age": int(pick.integers(15, 55)), "gender": user % 3 % 2, "exp_group": 1 + user % 2}
-        rate = 0.3 + (user % 2) * math.copysign(0.15, 34.5 - traits["age"])
+        age = int(pick.integers(15, 55))
+        traits = {"age": age, "gender": user % 3 % 2, "exp_group": 1 + user % 2}
+        rate = 0.3 + (user % 2) * math.copysign(0.15, 34.5 - age)
         feed += [event(user, earlier, **traits)] * pick.integers(4)
         feed += [event(user, during, **traits)] * 12
         feed += [event(user, during, "like", **traits)] * pick.binomial(12, rate)
     feed += [event(9000, during, age=999, gender=None, os=None), event(0, during, exp_group=2)]
     logs = feed_of(spark, feed), messages_of(spark)
-    terms = {row.term: row for row in studies.response_study(spark, *logs, AB_WEEK, (1, 2), output).collect()}
+    terms = keyed(studies.response_study(spark, *logs, AB_WEEK, (1, 2), output), "term")
 
     assert terms["age"].effect < -0.1 and terms["age"].p_value < 1e-9
     assert terms["gender"].p_value > 0.001 and terms["ios_share"].effect is None

@@ -17,7 +17,7 @@ from tallywick.operators.stats import sampling
 from tallywick.plans import arms, arms_sql, experiments, experiments_sql, studies, studies_sql
 from tests import brute_force
 from tests.builders import frame
-from tests.compare import assert_rows, sql_rows
+from tests.compare import assert_rows, keyed, sql_rows
 
 
 def arm_counts(data_dir: str, sql: str) -> dict[int, np.ndarray]:
@@ -124,7 +124,7 @@ def test_false_positive_rates_agree_with_a_plain_simulation(spark, large_dir):
     }
     study = studies.aa_test_job(spark, large_dir).first()
     assert study[:5] == (len(a), len(b), 500, 500, 10_000)
-    results = [(row.metric, row) for row in studies.aa_metric_calibration(spark, large_dir).collect()]
+    results = keyed(studies.aa_metric_calibration(spark, large_dir), "metric").items()
     assert len(results) == 3
     for metric, row in [*results, ("ctr", study)]:
         share = brute_force.significant_share(metrics[metric](a), metrics[metric](b), 500, 10_000)
@@ -152,7 +152,7 @@ def test_intervals_cut_off_the_tails_of_the_bootstrap(spark, sample_dir):
     listed = sql_rows(
         sample_dir, f"SELECT experiment_id, control_group, test_group FROM experiments WHERE {week}"
     )
-    by_id = {row[0]: row for row in experiments.bootstrap_intervals(spark, sample_dir).collect()}
+    by_id = keyed(experiments.bootstrap_intervals(spark, sample_dir), "experiment_id")
     intervals = [(row, *row[:2]) for row in arms.pair_intervals(spark, sample_dir).collect()]
     intervals += [(by_id[experiment], control, test) for experiment, control, test in listed]
     for row, control, test in intervals:
@@ -165,7 +165,8 @@ def test_intervals_cut_off_the_tails_of_the_bootstrap(spark, sample_dir):
 
 
 def test_a_lone_unit_keeps_its_rate_or_drops_out(spark):
-    lone = frame(spark, "exp_group int, likes bigint, views bigint, weight bigint", [(1, 300, 1200, 1)])
+    ddl = "exp_group int, likes bigint, views bigint, weight bigint"
+    lone = frame(spark, ddl, [(1, 300, 1200, 1)])
     replicates = bootstrap.bootstrap_rates(paired(lone, [(1, 2)]), PAIR, 1).collect()
     outcomes = Counter((row.ctr_a, row.ctr_b, row.diff) for row in replicates)
     assert set(outcomes) == {(0.25, None, None), (None, None, None)}

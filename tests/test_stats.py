@@ -27,7 +27,8 @@ def samples_of(spark, a, b):
 def awkward():
     """Weighted values of all signs and sizes, with heavy ties, near ties and a null group name."""
     pick = random.Random(3)
-    pool = [0.0, -0.0, 1e-30, 1.0, 1 + 1e-13, -1e9, 1e12, *(pick.gauss(1, 0.002) for _ in range(40))]
+    pool = [0.0, -0.0, 1e-30, 1.0, 1 + 1e-13, -1e9, 1e12]
+    pool += [pick.gauss(1, 0.002) for _ in range(40)]
     pool += [pick.gauss(0, 5) for _ in range(40)]
     return [
         (name, pick.choice("ab"), pick.choice(pool), pick.choice([1, 1, 2, 9]))
@@ -37,7 +38,7 @@ def awkward():
 
 
 def spelled_out(rows, name, sides="ab"):
-    return [x for key, side, x, weight in rows if key == name and side in sides for _ in range(weight)]
+    return [x for key, side, x, n in rows if key == name and side in sides for _ in range(n)]
 
 
 @pytest.mark.parametrize(
@@ -57,7 +58,8 @@ def test_known_answers(spark, test, statistic, p_value):
 
 @pytest.mark.parametrize("test", TESTS)
 def test_too_few_or_constant_values_give_null(spark, test):
-    rows = [("one", "a", 1.0, 1), ("one", "b", 1.0, 4), ("one", "b", 2.0, 1), ("none", "a", None, 3)]
+    rows = [("one", "a", 1.0, 1), ("one", "b", 1.0, 4), ("one", "b", 2.0, 1)]
+    rows += [("none", "a", None, 3)]
     rows += [("constant", "a", 0.1, 3), ("constant", "a", 0.1, 7), ("constant", "b", 0.1, 11)]
     results = test(frame(spark, WEIGHTED, rows), ["name"])
     assert_rows(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import shutil
 from collections.abc import Callable
 from datetime import date, datetime
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -71,7 +72,7 @@ def delivery(odd_dir, tmp_path):
 
 def test_intraday_metrics(spark, odd_dir, delivery, output):
     delivery.run(
-        lambda checkpoint: intraday.start_intraday_metrics(spark, *delivery.logs, output, checkpoint),
+        partial(intraday.start_intraday_metrics, spark, *delivery.logs, output),
         **BY_ARRIVAL,
     )
     stored = tables.read_stored(spark, output, intraday.INTRADAY)
@@ -83,9 +84,7 @@ def test_band_alerts(spark, odd_dir, delivery, output):
     history = f"{odd_dir}/feed_actions.parquet", f"{odd_dir}/message_actions.parquet"
     monitors.store_bands(spark, today, *history, bands)
     delivery.run(
-        lambda checkpoint: intraday.start_band_alerts(
-            spark, *delivery.logs, bands, midnight(today), output, checkpoint
-        ),
+        partial(intraday.start_band_alerts, spark, *delivery.logs, bands, midnight(today), output),
         **BY_ARRIVAL,
     )
     checks = tables.read_log(spark, f"{output}/band_checks", intraday.BAND_CHECKS)
@@ -98,9 +97,7 @@ def test_band_alerts(spark, odd_dir, delivery, output):
 def test_day_week_monitor(spark, odd_dir, delivery, output):
     log = f"{output}/log"
     delivery.run(
-        lambda checkpoint: day_week.start_day_week_monitor(
-            spark, *delivery.logs, log, output, checkpoint
-        ),
+        partial(day_week.start_day_week_monitor, spark, *delivery.logs, log, output),
         **BY_ARRIVAL,
     )
     checks = alert_log.read(spark, log)
@@ -112,7 +109,7 @@ def test_day_week_monitor(spark, odd_dir, delivery, output):
 def test_alert_cooldown(spark, odd_dir, delivery, output):
     inbox = delivery.inbox("alert_candidates")
     delivery.run(
-        lambda checkpoint: cooldown.start_alert_cooldown(spark, inbox, output, checkpoint),
+        partial(cooldown.start_alert_cooldown, spark, inbox, output),
         alert_candidates="time",
     )
     decisions = tables.read_stored(spark, output, cooldown.DECISIONS)
@@ -134,7 +131,7 @@ def test_a_repeat_is_decided_once_and_a_straggler_is_suppressed(spark, delivery,
 def test_daily_kpis(spark, odd_dir, delivery, output):
     inbox = delivery.inbox("feed_actions")
     delivery.run(
-        lambda checkpoint: running_tables.start_daily_kpis(spark, inbox, output, checkpoint),
+        partial(running_tables.start_daily_kpis, spark, inbox, output),
         feed_actions="ingested_at",
     )
     stored = tables.read_stored(spark, output, running_tables.DAILY_KPIS)
@@ -144,7 +141,7 @@ def test_daily_kpis(spark, odd_dir, delivery, output):
 def test_experiment_units(spark, odd_dir, delivery, output):
     sources = delivery.inbox("feed_actions"), f"{odd_dir}/experiments.parquet"
     delivery.run(
-        lambda checkpoint: running_tables.start_experiment_units(spark, *sources, output, checkpoint),
+        partial(running_tables.start_experiment_units, spark, *sources, output),
         feed_actions="ingested_at",
     )
     stored = tables.read_stored(spark, output, running_tables.EXPERIMENT_UNITS)

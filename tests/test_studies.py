@@ -40,7 +40,8 @@ def test_the_ab_study_stores_its_evidence(spark, sample_dir, feed, output, store
 
 
 def test_the_aa_study_takes_its_own_sizes(spark, feed, output, stored):
-    study = studies.aa_study(spark, feed, AA_WEEK, (0, 1), output, 40, replicates=1200, seed=3).first()
+    sizes = {"sample_size": 40, "replicates": 1200}
+    study = studies.aa_study(spark, feed, AA_WEEK, (0, 1), output, **sizes, seed=3).first()
     assert (study.n_a, study.n_b, study.replicates) == (40, 40, 1200)
     bins = dict(stored("p_value_histogram").select("bin", "count").collect())
     assert sum(bins.values()) == 1200 and max(bins.values()) < 120
