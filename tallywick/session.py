@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every column multiplies the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a monitor stream generates more classes than the default 100 that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Lets Spark drop its own checkpoints once nothing in the application reads them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
