@@ -11,7 +11,7 @@ from tallywick.execution import scratch_path
 from tallywick.functions.clock import DAY, hours_between, time_literal
 from tallywick.functions.columns import named
 from tallywick.jobs import monitors
-from tallywick.operators.monitoring import cooldown, day_week
+from tallywick.operators.monitoring import cooldown
 from tallywick.plans import folder
 from tallywick.plans.defaults import NOW, RUN_DATE
 from tallywick.sources import alert_log
@@ -57,47 +57,37 @@ def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.send_logged_alerts(spark, checks, output, folder.routing(data_dir))
 
 
-def alert_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every alert that has fired, newest first."""
-    fired = folder.table(spark, data_dir, ALERTS_LOG).where("is_alert = 1")
-    return fired.select("time", *cooldown.CHECK).distinct().orderBy(F.desc("time"), *cooldown.CHECK)
-
-
-def cooldown_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged alert with the one before it; ``was_due`` is 0 if it broke the cooldown."""
-    log = folder.table(spark, data_dir, ALERTS_LOG)
-    audited = cooldown.check_against_log(log.where("is_alert = 1"), log)
-    return audited.withColumnRenamed("is_alert", "was_due")
-
-
-def rejudged_checks(
-    spark: SparkSession, data_dir: str, threshold: float = day_week.THRESHOLD
-) -> DataFrame:
-    """The logged checks judged again from their values, to see what a threshold would flag."""
-    logged = folder.table(spark, data_dir, ALERTS_LOG).select(
-        "time", *cooldown.CHECK, "day_0_value", "day_1_value", "day_7_value", "is_alert"
-    )
-    return day_week.flag_breaches(logged, threshold)
+def breach_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct breach, newest first."""
+    breaches = folder.table(spark, data_dir, ALERT_CANDIDATES).distinct()
+    return breaches.orderBy(F.desc("time"), *cooldown.CHECK)
 
 
 def breach_ages(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """For each check, the hours since its first and its latest breach."""
+    """For each check, how often it was breached and the hours since the first and latest time."""
     moment = time_literal(now)
     candidates = folder.table(spark, data_dir, ALERT_CANDIDATES).where(f"time < {moment}")
     return candidates.groupBy(*cooldown.CHECK).agg(
+        F.count_distinct("time").alias("breaches"),
         hours_between("min(time)", moment).alias("hours_since_first"),
         hours_between("max(time)", moment).alias("hours_since_last"),
     )
 
 
-def check_status_lines(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """One line of text per check, for the handover between two shifts."""
+def breached_checks(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Each breached check with its last logged alert; null means that nobody was ever told."""
+    states = last_fired_alerts(spark, data_dir, now)
+    checks = breach_ages(spark, data_dir, now).join(states, list(cooldown.CHECK), "left")
+    return checks.select(*cooldown.CHECK, "breaches", "last_alert_time")
+
+
+def breach_status_lines(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """One line of text per breached check, for the handover between two shifts."""
     line = F.format_string(
-        "%s (%s): fired in %d of %d checks%s",
+        "%s (%s): %d breaches, the last %d h ago",
         F.upper("metric"),
         "group_level",
-        "alerts",
-        "checks",
-        F.expr("IF(in_cooldown = 1, ', cooling down', '')"),
+        "breaches",
+        F.floor("hours_since_last"),
     )
-    return last_fired_alerts(spark, data_dir, now).select(*cooldown.CHECK, line.alias("line"))
+    return breach_ages(spark, data_dir, now).select(*cooldown.CHECK, line.alias("line"))

@@ -1,6 +1,6 @@
 """What the alerting queries return, in DuckDB's SQL."""
 
-from tallywick.plans.shared_sql import NOW, firings, with_breaches
+from tallywick.plans.shared_sql import NOW, firings
 
 LAST_FIRED_ALERTS = f"""
 SELECT slice, group_level, metric, count(DISTINCT time) AS checks,
@@ -10,23 +10,14 @@ SELECT slice, group_level, metric, count(DISTINCT time) AS checks,
     coalesce(hours_since < 3, false)::INT AS in_cooldown
 FROM alerts_log WHERE time < {NOW} GROUP BY slice, group_level, metric"""
 
-
-def _against_log(candidates: str) -> str:
-    return f"""
-    SELECT c.time, c.slice, c.group_level, c.metric, max(l.time) AS last_alert_time,
-        epoch(c.time + INTERVAL 15 MINUTE - last_alert_time) / 3600 AS hours_since,
-        coalesce(hours_since >= 3, true)::INT AS is_alert
-    FROM {candidates} AS c
-    LEFT JOIN alerts_log AS l ON l.slice = c.slice AND l.group_level = c.group_level
-        AND l.metric = c.metric AND l.is_alert = 1 AND l.time < c.time
-    GROUP BY c.time, c.slice, c.group_level, c.metric"""
-
-
-ALERT_COOLDOWN_CHECK = _against_log("alert_candidates")
-
-COOLDOWN_AUDIT = f"""
-SELECT * EXCLUDE (is_alert), is_alert AS was_due
-FROM ({_against_log("(FROM alerts_log WHERE is_alert = 1)")})"""
+ALERT_COOLDOWN_CHECK = """
+SELECT c.time, c.slice, c.group_level, c.metric, max(l.time) AS last_alert_time,
+    epoch(c.time + INTERVAL 15 MINUTE - last_alert_time) / 3600 AS hours_since,
+    coalesce(hours_since >= 3, true)::INT AS is_alert
+FROM alert_candidates AS c
+LEFT JOIN alerts_log AS l ON l.slice = c.slice AND l.group_level = c.group_level
+    AND l.metric = c.metric AND l.is_alert = 1 AND l.time < c.time
+GROUP BY c.time, c.slice, c.group_level, c.metric"""
 
 ALERT_COOLDOWN_REPLAY = f"""
 SELECT f.time, slice, group_level, metric, count(DISTINCT c.time) - 1 AS suppressed,
@@ -60,21 +51,22 @@ LEFT JOIN alert_routes USING (slice, metric)
 LEFT JOIN alert_owners AS m ON m.subject_kind = 'metric' AND m.subject = metric
 LEFT JOIN alert_owners AS s ON s.subject_kind = 'slice' AND s.subject = slice"""
 
-ALERT_TIMELINE = """
-SELECT DISTINCT time, slice, group_level, metric FROM alerts_log WHERE is_alert = 1
+BREACH_TIMELINE = """
+SELECT DISTINCT time, slice, group_level, metric FROM alert_candidates
 ORDER BY time DESC, slice, group_level, metric"""
 
-CHECK_STATUS_LINES = f"""
-SELECT slice, group_level, metric,
-    printf('%s (%s): fired in %d of %d checks%s', upper(metric), group_level, alerts, checks,
-        if(in_cooldown = 1, ', cooling down', '')) AS line
-FROM ({LAST_FIRED_ALERTS})"""
-
 BREACH_AGES = f"""
-SELECT slice, group_level, metric, epoch({NOW} - min(time)) / 3600 AS hours_since_first,
+SELECT slice, group_level, metric, count(DISTINCT time) AS breaches,
+    epoch({NOW} - min(time)) / 3600 AS hours_since_first,
     epoch({NOW} - max(time)) / 3600 AS hours_since_last
 FROM alert_candidates WHERE time < {NOW} GROUP BY ALL"""
 
-REJUDGED_CHECKS = with_breaches("""
-SELECT time, slice, group_level, metric, day_0_value, day_1_value, day_7_value, is_alert
-FROM alerts_log""")
+BREACHED_CHECKS = f"""
+SELECT slice, group_level, metric, breaches, last_alert_time
+FROM ({BREACH_AGES}) LEFT JOIN ({LAST_FIRED_ALERTS}) USING (slice, group_level, metric)"""
+
+BREACH_STATUS_LINES = f"""
+SELECT slice, group_level, metric,
+    printf('%s (%s): %d breaches, the last %d h ago', upper(metric), group_level, breaches,
+        floor(hours_since_last)::BIGINT) AS line
+FROM ({BREACH_AGES})"""

@@ -11,6 +11,7 @@ from tallywick.functions.clock import Period
 from tallywick.jobs import loads, reports
 from tallywick.operators import audience, kpis, posts, sketches
 from tallywick.operators.events import during
+from tallywick.operators.monitoring.day_week import flag_breaches
 from tallywick.operators.reshape import union_all
 from tallywick.plans import folder
 from tallywick.plans.defaults import RUN_DATE
@@ -118,6 +119,12 @@ def daily_kpi_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.daily_changes(*folder.logs(spark, data_dir))
 
 
+def daily_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day/week rule applied to whole days, which shows incidents that lasted."""
+    changes = daily_kpi_changes(spark, data_dir).drop("day_1_ratio", "day_7_ratio")
+    return flag_breaches(changes.withColumnRenamed("value", "day_0_value"))
+
+
 def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's audience split by the products that it used."""
     return audience.audience_overlap(*folder.logs(spark, data_dir))

@@ -7,6 +7,7 @@ from tallywick.plans.shared_sql import (
     DIMENSIONS,
     EVENTS,
     LAST_WEEK,
+    with_breaches,
 )
 
 _BOTH_PRODUCTS = f"""{COUNTS}, count(DISTINCT user_id) FILTER (in_feed) AS dau,
@@ -133,6 +134,10 @@ FROM series AS s
 LEFT JOIN series AS d1 ON d1.metric = s.metric AND d1.day = s.day - 1
 LEFT JOIN series AS d7 ON d7.metric = s.metric AND d7.day = s.day - 7"""
 
+DAILY_BREACHES = with_breaches(
+    f"SELECT day, metric, value AS day_0_value, day_1_value, day_7_value FROM ({DAILY_KPI_CHANGES})"
+)
+
 AUDIENCE_OVERLAP = f"""
 SELECT day, count(*) FILTER (reads AND NOT writes) AS feed_only,
     count(*) FILTER (writes AND NOT reads) AS messenger_only,
