@@ -51,6 +51,12 @@ class Period:
     def last_day(self) -> date:
         return (self.end - timedelta.resolution).date()
 
+    @property
+    def months(self) -> list[date]:
+        """The first day of each month in which some of the period lies."""
+        first, last = (12 * day.year + day.month - 1 for day in (self.first_day, self.last_day))
+        return [date(month // 12, month % 12 + 1, 1) for month in range(first, last + 1)]
+
     def earlier(self, offset: timedelta) -> Period:
         """The period of the same length that lies ``offset`` before this one."""
         return Period(self.start - offset, self.end - offset)

@@ -52,7 +52,7 @@ def daily_load(
     """Roll up the day before ``run_date`` by gender, age and os, and return it from ``target``."""
     day = run_date - DAY
     _load_days(*read_logs(spark, feed, messages), [day], target)
-    return tables.read_stored(spark, target, ROLLUP).where(F.col("event_date") == day)
+    return tables.read_partitions(spark, target, ROLLUP, "event_date", [day])
 
 
 def backfill(

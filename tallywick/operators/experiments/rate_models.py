@@ -30,6 +30,9 @@ _MARGIN = 1e-12
 # A fit is done when one more step would raise the mean log-likelihood by less than this.
 _NEGLIGIBLE_GAIN = 1e-7
 _MOST_PASSES = 100
+# The mixture's starting points take so many steps, and then only so many of the best go on.
+_ELIMINATION = ((25, 48), (200, 6), (10_000, 1))
+_TERMS_AT_ONCE = 1 << 21
 
 _LOG_LOW = "ln(share_low) + liked * ln(rate_low) + passed * log1p(-rate_low)"
 _LOG_HIGH = "log1p(-share_low) + liked * ln(rate_high) + passed * log1p(-rate_high)"
@@ -174,25 +177,41 @@ def _search_mixture(cells: pa.Table) -> np.ndarray:
         moved = [lows[:, 0] / lows[:, 1], highs[:, 0] / highs[:, 1], lows[:, 2] / weight.sum()]
         return np.column_stack(moved), loglik @ weight / weight.sum()
 
-    # Starting rates are spread by users and by views, since one heavy account can be its own kind.
-    levels = np.linspace(0, 1, 9)
-    spreads = [
-        np.quantile(liked / views, levels, weights=mass, method="inverted_cdf")
-        for mass in (weight, weight * views)
-    ]
-    rates = np.unique(np.concatenate([*spreads, [0.0, 1.0]]).clip(1e-3, 1 - 1e-3))
-    fits = np.array([(low, high, 0.5) for low in rates for high in rates if low < high])
-    for steps, survivors in ((25, 24), (200, 4), (10_000, 1)):
+    def climb(fits: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
         scores = np.full(len(fits), -np.inf)
         for _ in range(steps):
             earlier = scores
             fits, scores = step(fits)
             if (scores - earlier).max() < _NEGLIGIBLE_GAIN / 1000:
                 break
-        fits = fits[np.argsort(-scores)[:survivors]]
+        return fits, scores
+
+    fits = _mixture_starts(liked, views, weight)
+    at_once = max(_TERMS_AT_ONCE // len(weight), 1)
+    for steps, survivors in _ELIMINATION:
+        climbed = [climb(fits[n : n + at_once], steps) for n in range(0, len(fits), at_once)]
+        fits, scores = (np.concatenate(part) for part in zip(*climbed))
+        # Starts that have run together count once, so they do not crowd out a slower climber.
+        fits = fits[np.argsort(-scores)]
+        _, distinct = np.unique(fits.round(2), axis=0, return_index=True)
+        fits = fits[np.sort(distinct)[:survivors]]
     return fits[0].clip(_MARGIN, 1 - _MARGIN)
 
 
+def _mixture_starts(liked: np.ndarray, views: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Rows of parameters: even splits between two rates, and a small kind beside all the rest."""
+    # Rates are spread by users and by views, since one heavy account can be a kind of its own.
+    spreads = [
+        np.quantile(liked / views, np.linspace(0, 1, 9), weights=mass, method="inverted_cdf")
+        for mass in (weight, weight * views)
+    ]
+    rates = np.unique(np.concatenate([*spreads, [0.0, 1.0]]).clip(1e-3, 1 - 1e-3))
+    pooled = (weight @ liked) / (weight @ views)
+    even = [(low, high, 0.5) for low in rates for high in rates if low < high]
+    uneven = [(rate, pooled, 0.02) for rate in [*rates, *np.linspace(0.02, 0.98, 25)]]
+    return np.array(even + uneven)
+
+
 def _search_prior(cells: pa.Table) -> tuple[float, float]:
     """Narrow a grid of strengths. For each the likelihood is concave in the rate, so bisect."""
     part, count, weight = (cells[name].to_numpy() for name in ("part", "count", "weight"))

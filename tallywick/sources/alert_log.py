@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywick.functions.clock import Period
 from tallywick.functions.columns import named
 from tallywick.sources import files, tables
-from tallywick.sources.schemas import ALERTS_LOG
+from tallywick.sources.schemas import ALERTS_LOG, SchemaError
 
 KEY = ("time", "slice", "group_level", "metric")
 
@@ -29,8 +29,11 @@ def append(checks: DataFrame, path: str) -> None:
 
 def check(spark: SparkSession, path: str) -> None:
     """Refuse a folder that holds anything but a log written by :func:`append`."""
-    if files.holds_data(spark, path):
-        ALERTS_LOG.plus(month="date").conform(spark.read.parquet(path))
+    months = files.matching(spark, f"{path}/month=*")
+    if months:
+        ALERTS_LOG.conform(spark.read.parquet(months[-1]))
+    elif files.holds_data(spark, path):
+        raise SchemaError(f"{path} is not an alert log: column month is missing")
 
 
 def read(spark: SparkSession, path: str, period: Period | None = None) -> DataFrame:

@@ -19,6 +19,12 @@ def holds_data(spark: SparkSession, path: str) -> bool:
     )
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in order."""
+    system, target = _resolve(spark, pattern)
+    return sorted(entry.getPath().toString() for entry in system.globStatus(target) or ())
+
+
 def _resolve(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

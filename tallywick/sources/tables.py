@@ -8,7 +8,7 @@ Each table is meant to have one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +34,20 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.schema(schema).parquet(path).select(*_columns(schema).names)
 
 
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType | str, column: str, values: Iterable
+) -> DataFrame:
+    """The partitions of a table for the given numbers or dates.
+
+    Unlike a filter, this does not even list the others, so it stays fast as history piles up.
+    """
+    folders = files.matching(spark, f"{path}/{column}={{{','.join(map(str, values))}}}")
+    if not folders:
+        return empty(spark, schema)
+    stored = spark.read.schema(schema).option("basePath", path).parquet(*folders)
+    return stored.select(*_columns(schema).names)
+
+
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the partitions that ``rows`` has data for and leave all others alone."""
     _replacing(rows, *partition_by).parquet(path)
@@ -62,11 +76,10 @@ def read_log(
     spark: SparkSession, path: str, schema: StructType | str, period: Period | None = None
 ) -> DataFrame:
     """A table written by :func:`append_missing`; with ``period``, only the months it touches."""
-    stored = read_stored(spark, path, StructType([*_columns(schema)]).add("month", "date"))
-    if period is not None:
-        months = Period.days(period.first_day.replace(day=1), period.last_day)
-        stored = stored.where(months.touches("month"))
-    return stored.drop("month")
+    columns = StructType([*_columns(schema)]).add("month", "date")
+    if period is None:
+        return read_stored(spark, path, columns).drop("month")
+    return read_partitions(spark, path, columns, "month", period.months).drop("month")
 
 
 def append_missing(rows: DataFrame, path: str, keys: Sequence[str], time: str = "time") -> None:
@@ -98,12 +111,12 @@ def merge_load(
     ``combine`` then rebuilds the days that it touches from the summaries of all loads, which carry
     a ``load_id``. So a load counts once however often it is applied, and other days are not read.
     """
-    loads_path = f"{path}/_state/loads"
+    spark, loads_path = summary.sparkSession, f"{path}/_state/loads"
     numbered = summary.withColumn("load_id", F.lit(load_id))
     replace_partitions(numbered.hint("rebalance", day), loads_path, day, "load_id")
-    loads = read_stored(summary.sparkSession, loads_path, numbered.schema)
-    touched = _partition_values(loads.where(F.col("load_id") == load_id), day)
-    rebuilt = combine(loads.where(F.col(day).isin(touched)))
+    written = files.matching(spark, f"{loads_path}/{day}=*/load_id={load_id}")
+    touched = [folder.split("/")[-2].removeprefix(f"{day}=") for folder in written]
+    rebuilt = combine(read_partitions(spark, loads_path, numbered.schema, day, touched))
     replace_partitions(rebuilt.hint("rebalance", day), path, day)
 
 
@@ -117,13 +130,13 @@ def upsert(changes: DataFrame, path: str, keys: Sequence[str], partition: str) -
     spark, schema, spare = changes.sparkSession, changes.schema, f"{path}/_state/spare"
 
     def stored(place: str, values: list) -> DataFrame:
-        return read_stored(spark, place, schema).where(F.col(partition).isin(values))
+        return read_partitions(spark, place, schema, partition, values)
 
     if not files.holds_data(spark, path) and not files.holds_data(spark, spare):
         replace_partitions(changes.hint("rebalance", partition), path, partition)
         return
     changes = materialize(changes)
-    touched = _partition_values(changes, partition)
+    touched = [value for (value,) in changes.select(partition).distinct().collect()]
     absent = [v for v in touched if not files.holds_data(spark, f"{path}/{partition}={v}")]
     if absent:
         replace_partitions(stored(spare, absent), path, partition)
@@ -136,10 +149,6 @@ def _columns(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
-def _partition_values(rows: DataFrame, partition: str) -> list:
-    return [value for (value,) in rows.select(partition).distinct().collect()]
-
-
 def _replacing(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     return writer.partitionBy(*partition_by)

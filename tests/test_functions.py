@@ -36,6 +36,8 @@ def test_periods_are_half_open():
     assert (week.first_day, week.last_day) == (date(2022, 6, 28), date(2022, 7, 4))
     closed = Period.closed_buckets(datetime(2022, 7, 5, 18, 14, 59), 15)
     assert closed == Period(datetime(2022, 6, 20), datetime(2022, 7, 5, 18))
+    winter = Period.days(date(2021, 12, 31), date(2022, 1, 31))
+    assert winter.months == [date(2021, 12, 1), date(2022, 1, 1)]
 
 
 def test_a_time_with_a_zone_is_refused():

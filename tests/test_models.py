@@ -36,6 +36,10 @@ def populations() -> dict[str, list[tuple[int, int]]]:
         "beta": users(pick.beta(4, 16, 3000), 30),
         "heavy users": users(pick.beta(900, 2100, 150), 20_000),
         "automated account": [*users(pick.beta(2, 6, 200), 10), (3000, 5_000_000)],
+        "one outlier": [
+            *[(0, 7), (0, 9), (1, 10), (1, 10), (1, 12), (1, 12), (1, 13), (1, 13), (1, 14)],
+            *[(2, 10), (2, 12), (2, 16), (2, 17), (3, 15), (3, 21), (5, 13)],
+        ],
         "no likes": [(0, 3), (0, 8)],
         "more likes than views": [(5, 2), (1, 1), (4, 0)],
         "all or nothing": [(0, 6), (0, 9), (7, 7)],
