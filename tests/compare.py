@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -36,11 +37,13 @@ def keyed(result: DataFrame, key: str) -> dict:
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]):
     """The same rows in any order, with doubles equal up to rounding."""
-    found, wanted = _ordered(actual), _ordered(expected)
+    all_found, all_wanted = _counted(actual), _counted(expected)
+    found = sorted((all_found - all_wanted).elements(), key=_rough_order)
+    wanted = sorted((all_wanted - all_found).elements(), key=_rough_order)
     for found_row, wanted_row in zip(found, wanted):
         same = len(found_row) == len(wanted_row) and all(map(_close, found_row, wanted_row))
         assert same, f"found {found_row}, expected {wanted_row}"
-    assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
+    assert len(found) == len(wanted), f"extra {found[len(wanted):]}, missing {wanted[len(found):]}"
 
 
 def sql_rows(data_dir: str, sql: str) -> list[tuple]:
@@ -59,13 +62,14 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str):
         assert_rows(actual, answer.fetchall())
 
 
-def _ordered(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
-    def order(row: tuple) -> tuple:
-        exact = [repr(cell) for cell in row if cell is not None and not isinstance(cell, float)]
-        rough = [f"{cell + 0.0:.6g}" if isinstance(cell, float) else repr(cell) for cell in row]
-        return exact, rough
+def _counted(rows: DataFrame | Iterable[Sequence]) -> Counter:
+    return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
-    return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=order)
+
+def _rough_order(row: tuple) -> tuple:
+    exact = [repr(cell) for cell in row if cell is not None and not isinstance(cell, float)]
+    rough = [f"{cell + 0.0:.6g}" if isinstance(cell, float) else repr(cell) for cell in row]
+    return exact, rough
 
 
 def _close(found, wanted) -> bool:

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
+from tests.ahead import run_ahead
 from tests.catalog import QUERIES, SQL
 from tests.compare import assert_matches_sql
 
@@ -41,25 +40,17 @@ def run_and_compare(spark, name: str, data_dir: str) -> None:
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark):
-    """The selected cases, running several at a time: each mostly waits for Spark to plan."""
-    cases = [
-        (item.callspec.params["name"], item.callspec.params["folder"])
-        for item in request.session.items
-        if item.function is test_query
-    ]
-    pool = ThreadPoolExecutor(5)
-    yield {
-        (name, folder): pool.submit(run_and_compare, spark, name, request.getfixturevalue(folder))
-        for name, folder in cases
-    }
-    pool.shutdown(cancel_futures=True)
+def outcomes(request, spark, sample_dir, odd_dir, empty_dir):
+    folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+    yield from run_ahead(
+        request, test_query, lambda name, folder: run_and_compare(spark, name, folders[folder])
+    )
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("folder", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(outcomes, name, folder):
-    outcomes[name, folder].result()
+    outcomes(name=name, folder=folder)
 
 
 def test_only_queries_without_one_right_answer_lack_sql():

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import shutil
 from collections.abc import Callable
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
@@ -14,23 +14,25 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywick.functions.clock import midnight
 from tallywick.jobs import monitors
-from tallywick.plans import streams_sql
+from tallywick.plans import folder, streams_sql
 from tallywick.sources import alert_log, outbox, tables
+from tallywick.sources.schemas import ALERT_CANDIDATES, FEED_ARRIVALS
 from tallywick.streaming import cooldown, day_week, intraday, running_tables
-from tests.builders import MINUTE, NOON, arrow_table, check
+from tests.ahead import run_ahead
+from tests.builders import MINUTE, NOON, arrow_table, check, event
 from tests.compare import assert_matches_sql, assert_rows
 
 # In the middle of a busy hour, one bucket later, and at the same point of the next day.
 CUTS = [datetime(2022, 7, 4, 17, 52), datetime(2022, 7, 4, 18, 8), datetime(2022, 7, 5, 17, 50)]
+BY_ARRIVAL = {"feed_actions": "ingested_at", "message_actions": "ingested_at"}
 
 
 class Delivery:
     """Lands a folder's tables in pieces, and runs a stream after each piece."""
 
     def __init__(self, data_dir: str, root: Path):
-        self.data_dir, self.root = data_dir, root
+        self.data_dir, self.root, self.output = data_dir, root, str(root / "output")
 
     def inbox(self, table: str) -> str:
         (self.root / table).mkdir(exist_ok=True)
@@ -56,93 +58,114 @@ class Delivery:
 def copy_without_last_commit(checkpoint: Path, copy: Path) -> None:
     last = max(int(commit.name) for commit in (checkpoint / "commits").glob("[0-9]*"))
 
-    def skipped(folder: str, _names: list[str]) -> list[str]:
-        return [str(last), f".{last}.crc"] if folder.endswith("commits") else []
+    def skipped(directory: str, _names: list[str]) -> list[str]:
+        return [str(last), f".{last}.crc"] if directory.endswith("commits") else []
 
     shutil.copytree(checkpoint, copy, ignore=skipped)
 
 
-BY_ARRIVAL = {"feed_actions": "ingested_at", "message_actions": "ingested_at"}
-
-
-@pytest.fixture
-def delivery(odd_dir, tmp_path):
-    return Delivery(odd_dir, tmp_path)
-
-
-def test_intraday_metrics(spark, odd_dir, delivery, output):
-    delivery.run(
-        partial(intraday.start_intraday_metrics, spark, *delivery.logs, output),
-        **BY_ARRIVAL,
-    )
-    stored = tables.read_stored(spark, output, intraday.INTRADAY)
-    assert_matches_sql(stored, odd_dir, streams_sql.STREAM_INTRADAY_METRICS)
+def intraday_metrics(spark, delivery):
+    start = partial(intraday.start_intraday_metrics, spark, *delivery.logs, delivery.output)
+    delivery.run(start, **BY_ARRIVAL)
+    stored = tables.read_stored(spark, delivery.output, intraday.INTRADAY)
+    assert_matches_sql(stored, delivery.data_dir, streams_sql.STREAM_INTRADAY_METRICS)
 
 
-def test_band_alerts(spark, odd_dir, delivery, output):
-    today, bands = date(2022, 7, 5), f"{output}/bands"
-    history = f"{odd_dir}/feed_actions.parquet", f"{odd_dir}/message_actions.parquet"
-    monitors.store_bands(spark, today, *history, bands)
-    delivery.run(
-        partial(intraday.start_band_alerts, spark, *delivery.logs, bands, midnight(today), output),
-        **BY_ARRIVAL,
-    )
+def band_alerts(spark, delivery):
+    today, output = datetime(2022, 7, 5), delivery.output
+    bands = f"{output}/bands"
+    monitors.store_bands(spark, today.date(), *folder.log_paths(delivery.data_dir), bands)
+    start = partial(intraday.start_band_alerts, spark, *delivery.logs, bands, today, output)
+    delivery.run(start, **BY_ARRIVAL)
     checks = tables.read_log(spark, f"{output}/band_checks", intraday.BAND_CHECKS)
-    assert_matches_sql(checks, odd_dir, streams_sql.STREAM_BAND_ALERTS)
+    assert_matches_sql(checks, delivery.data_dir, streams_sql.STREAM_BAND_ALERTS)
     alerts = checks.where("is_alert = 1").select("ts", "metric").collect()
     assert alerts
     assert_rows(outbox.read(spark, f"{output}/outbox").select("time", "subject"), alerts)
 
 
-def test_day_week_monitor(spark, odd_dir, delivery, output):
-    log = f"{output}/log"
-    delivery.run(
-        partial(day_week.start_day_week_monitor, spark, *delivery.logs, log, output),
-        **BY_ARRIVAL,
-    )
+def day_week_monitor(spark, delivery):
+    log = f"{delivery.output}/log"
+    start = partial(day_week.start_day_week_monitor, spark, *delivery.logs, log, delivery.output)
+    delivery.run(start, **BY_ARRIVAL)
     checks = alert_log.read(spark, log)
-    assert_matches_sql(checks, odd_dir, streams_sql.STREAMED_ALERT_LOG)
+    assert_matches_sql(checks, delivery.data_dir, streams_sql.STREAMED_ALERT_LOG)
     fired = checks.where("is_alert = 1").select("time")
-    assert_rows(outbox.read(spark, f"{output}/outbox").select("time"), fired)
+    assert_rows(outbox.read(spark, f"{delivery.output}/outbox").select("time"), fired)
 
 
-def test_alert_cooldown(spark, odd_dir, delivery, output):
+def alert_cooldown(spark, delivery):
     inbox = delivery.inbox("alert_candidates")
-    delivery.run(
-        partial(cooldown.start_alert_cooldown, spark, inbox, output),
-        alert_candidates="time",
-    )
-    decisions = tables.read_stored(spark, output, cooldown.DECISIONS)
-    assert_matches_sql(decisions, odd_dir, streams_sql.STREAM_ALERT_COOLDOWN)
+    start = partial(cooldown.start_alert_cooldown, spark, inbox, delivery.output)
+    delivery.run(start, alert_candidates="time")
+    decisions = tables.read_stored(spark, delivery.output, cooldown.DECISIONS)
+    assert_matches_sql(decisions, delivery.data_dir, streams_sql.STREAM_ALERT_COOLDOWN)
+
+
+def daily_kpis(spark, delivery):
+    inbox = delivery.inbox("feed_actions")
+    start = partial(running_tables.start_daily_kpis, spark, inbox, delivery.output)
+    delivery.run(start, feed_actions="ingested_at")
+    stored = tables.read_stored(spark, delivery.output, running_tables.DAILY_KPIS)
+    assert_matches_sql(stored, delivery.data_dir, streams_sql.STREAM_DAILY_KPIS)
+
 
+def experiment_units(spark, delivery):
+    sources = delivery.inbox("feed_actions"), f"{delivery.data_dir}/experiments.parquet"
+    start = partial(running_tables.start_experiment_units, spark, *sources, delivery.output)
+    delivery.run(start, feed_actions="ingested_at")
+    stored = tables.read_stored(spark, delivery.output, running_tables.EXPERIMENT_UNITS)
+    assert_matches_sql(stored, delivery.data_dir, streams_sql.STREAM_EXPERIMENT_UNITS)
 
-def test_a_repeat_is_decided_once_and_a_straggler_is_suppressed(spark, delivery, tmp_path, output):
-    inbox, checkpoint = delivery.inbox("alert_candidates"), str(tmp_path / "checkpoint")
+
+SCENARIOS = [
+    intraday_metrics,
+    band_alerts,
+    day_week_monitor,
+    alert_cooldown,
+    daily_kpis,
+    experiment_units,
+]
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, odd_dir, tmp_path_factory):
+    def play(scenario):
+        scenario(spark, Delivery(odd_dir, tmp_path_factory.mktemp(scenario.__name__)))
+
+    yield from run_ahead(request, test_batches_restarts_and_replays_change_nothing, play)
+
+
+@pytest.mark.parametrize("scenario", SCENARIOS)
+def test_batches_restarts_and_replays_change_nothing(outcomes, scenario):
+    outcomes(scenario=scenario)
+
+
+def test_a_repeat_is_decided_once_and_a_straggler_is_suppressed(spark, tmp_path, output):
+    inbox, checkpoint = tmp_path / "inbox", str(tmp_path / "checkpoint")
+    inbox.mkdir()
     for number, minutes in enumerate([(0, 60), (0, 60, -600, 165)]):
-        candidates = arrow_table(cooldown.DECISIONS, [check(NOON + n * MINUTE) for n in minutes])
-        pq.write_table(candidates, f"{inbox}/{number}.parquet")
-        cooldown.start_alert_cooldown(spark, inbox, output, checkpoint).awaitTermination()
+        candidates = arrow_table(ALERT_CANDIDATES.ddl, [check(NOON + n * MINUTE) for n in minutes])
+        pq.write_table(candidates, inbox / f"{number}.parquet")
+        cooldown.start_alert_cooldown(spark, str(inbox), output, checkpoint).awaitTermination()
     assert_rows(
         tables.read_stored(spark, output, cooldown.DECISIONS).select("time", "is_alert"),
         [(NOON + n * MINUTE, fired) for n, fired in {-600: 0, 0: 1, 60: 0, 165: 1}.items()],
     )
 
 
-def test_daily_kpis(spark, odd_dir, delivery, output):
-    inbox = delivery.inbox("feed_actions")
-    delivery.run(
-        partial(running_tables.start_daily_kpis, spark, inbox, output),
-        feed_actions="ingested_at",
-    )
-    stored = tables.read_stored(spark, output, running_tables.DAILY_KPIS)
-    assert_matches_sql(stored, odd_dir, streams_sql.STREAM_DAILY_KPIS)
-
-
-def test_experiment_units(spark, odd_dir, delivery, output):
-    sources = delivery.inbox("feed_actions"), f"{odd_dir}/experiments.parquet"
-    delivery.run(
-        partial(running_tables.start_experiment_units, spark, *sources, output),
-        feed_actions="ingested_at",
-    )
-    stored = tables.read_stored(spark, output, running_tables.EXPERIMENT_UNITS)
-    assert_matches_sql(stored, odd_dir, streams_sql.STREAM_EXPERIMENT_UNITS)
+def test_a_stream_can_start_before_any_file_and_leaves_the_session_as_it_was(spark, tmp_path):
+    session, delivery = spark.newSession(), Delivery("", tmp_path)
+    session.conf.unset("spark.sql.shuffle.partitions")
+    places = delivery.output, str(tmp_path / "checkpoint")
+    query = intraday.start_intraday_metrics(session, *delivery.logs, *places, every="1 second")
+    try:
+        rows = arrow_table(FEED_ARRIVALS.ddl, [event(), event(time=NOON + 45 * MINUTE)])
+        pq.write_table(rows, tmp_path / "landing.parquet")
+        (tmp_path / "landing.parquet").rename(tmp_path / "feed_actions" / "0.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    stored = tables.read_stored(spark, delivery.output, intraday.INTRADAY)
+    assert_rows(stored.select("ts", "views"), [(NOON, 1)])
+    assert session.conf.get("spark.sql.shuffle.partitions", None) is None
