@@ -20,7 +20,6 @@ from tallywick.functions.distributions import normal_two_sided
 from tallywick.functions.hashing import draw_key
 from tallywick.operators.events import during, message_ends, stack_logs
 from tallywick.operators.reshape import grid, with_groups
-from tallywick.operators.stats.means import welch_test
 
 EARLIER_DAYS = 10
 HELD_OUT_PERCENT = 30
@@ -35,8 +34,9 @@ TRAITS = {
     "earlier_messages_received": "log1p(earlier_received)",
 }
 
-# A rate from this many views counts half. More views count more, but no account can dominate.
-_HALF_WEIGHT_VIEWS = 10
+# A rate from ten views counts half. More views count more, but no account can dominate.
+_WEIGHT = "views / (views + 10)"
+_Z_SCORE = "try_divide(effect, std_error)"
 # Just enough to keep the fit solvable when a trait is constant or repeats another.
 _RIDGE = 1e-7
 
@@ -119,7 +119,7 @@ def fit_response(users: DataFrame) -> ResponseModel:
     baseline = list(terms.values())[1:]
     design = training.select(
         array_to_vector(F.expr(f"array({', '.join(treated + baseline)})")).alias("features"),
-        *named(label="ctr", weight=f"views / (views + {_HALF_WEIGHT_VIEWS})"),
+        *named(label="ctr", weight=_WEIGHT),
     )
     fit = LinearRegression(weightCol="weight", solver="normal", regParam=_RIDGE).fit(design)
     estimates = zip(terms.items(), fit.coefficients, fit.summary.coefficientStandardErrors)
@@ -146,19 +146,36 @@ def trait_effects(spark: SparkSession, model: ResponseModel) -> DataFrame:
     effects = grid(spark).selectExpr(
         f"stack({len(rows)}, {', '.join(rows)}) AS (term, users, effect, std_error)"
     )
-    return effects.withColumn("p_value", normal_two_sided("try_divide(effect, std_error)"))
+    return effects.withColumn("p_value", normal_two_sided(_Z_SCORE))
 
 
 def held_out_effects(predictions: DataFrame) -> DataFrame:
     """The effect seen among held-out users predicted to like less, and among those to like more."""
     rates = predictions.where("held_out AND response IS NOT NULL").selectExpr(
-        "response AS term", "side", "ctr AS value", "1L AS weight"
+        "response AS term", "side", "ctr", f"{_WEIGHT} AS weight"
+    )
+    mean = "(sum(weight * ctr) / sum(weight))"
+    scatter = (
+        f"sum(pow(weight * ctr, 2)) - 2 * {mean} * sum(weight * weight * ctr)"
+        f" + pow({mean}, 2) * sum(weight * weight)"
+    )
+    sides = rates.groupBy("term", "side").agg(
+        *named(
+            users="count(*)",
+            mean=mean,
+            variance=f"IF(count(*) > 1, greatest({scatter}, 0) / pow(sum(weight), 2), NULL)",
+        )
     )
     both = grid(predictions.sparkSession, term=["likes_less", "likes_more"])
-    return welch_test(with_groups(rates, both), ["term"]).selectExpr(
-        "term",
-        "n_a + n_b AS users",
-        "mean_b - mean_a AS effect",
-        "sqrt(try_divide(var_a, n_a) + try_divide(var_b, n_b)) AS std_error",
-        "p_value",
+    effects = (
+        with_groups(sides, both)
+        .groupBy("term")
+        .agg(
+            *named(
+                users="coalesce(sum(users), 0)",
+                effect="max(IF(side = 'b', mean, NULL)) - max(IF(side = 'a', mean, NULL))",
+                std_error="IF(count(variance) = 2, sqrt(sum(variance)), NULL)",
+            )
+        )
     )
+    return effects.withColumn("p_value", normal_two_sided(_Z_SCORE))

@@ -61,10 +61,8 @@ def suppress_recent(
     """Add ``is_alert``: a ``breach`` whose check is not cooling down by ``log`` at ``now``."""
     recent = log.where(f"is_alert = 1 AND time > {time_literal(now - cooldown)}")
     cooling = recent.groupBy(*CHECK).agg(*named(fired_at="min(time)"))
-    return (
-        checks.join(cooling, list(CHECK), "left")
-        .selectExpr(*checks.columns, "IF(fired_at < time, 0, breach) AS is_alert")
-    )
+    known = checks.join(cooling, list(CHECK), "left")
+    return known.selectExpr(*checks.columns, "IF(fired_at < time, 0, breach) AS is_alert")
 
 
 def check_against_log(
@@ -106,31 +104,14 @@ def replay(candidates: DataFrame, cooldown: timedelta = COOLDOWN) -> DataFrame:
     few candidates fires first. So all weeks work out in parallel where each such start would end,
     a fold over these summaries finds the firing carried into each week, and then all weeks decide.
     """
-    gap = interval_literal(shortest_gap(cooldown))
+    gap = shortest_gap(cooldown)
     weeks = candidates.groupBy(*CHECK, *named(week=_WEEK)).agg(
         *named(times="sort_array(collect_set(time))")
     )
-    courses = f"""transform(
-        filter(times, (t, i) -> i = 0 OR get(times, i - 1) < times[0] + {gap}),
-        opener -> struct(
-            opener AS first_fired,
-            aggregate(times, opener, (fired, t) -> IF(t < fired + {gap}, fired, t)) AS last_fired
-        ))"""
-    latest = "element_at(fired, -1)"
-    carry_over = f"""aggregate(summaries, array(CAST(NULL AS TIMESTAMP_NTZ)), (fired, summary) ->
-        array_append(fired, coalesce(
-            get(filter(summary.courses, c -> (c.first_fired < {latest} + {gap}) IS NOT TRUE), 0)
-                .last_fired,
-            {latest})))"""
-    carried = (
-        weeks.groupBy(*CHECK)
-        .agg(*named(summaries=f"sort_array(collect_list(struct(week, {courses} AS courses)))"))
-        .selectExpr(*CHECK, f"inline(arrays_zip(summaries.week, {carry_over})) AS (week, carried)")
-    )
     firings = f"""aggregate(times, array(carried), (fired, t) ->
-        IF(t < {latest} + {gap}, fired, array_append(fired, t)))"""
+        IF(t < element_at(fired, -1) + {interval_literal(gap)}, fired, array_append(fired, t)))"""
     return (
-        join_back(weeks, carried, [*CHECK, "week"])
+        join_back(weeks, _carried_firings(_courses(weeks, gap), gap), [*CHECK, "week"])
         .selectExpr(*CHECK, "times", f"{firings} AS firings")
         .selectExpr(*CHECK, "firings", "explode_outer(times) AS time")
         .selectExpr(
@@ -157,5 +138,35 @@ def suppress_repeats(
     return checks.join(decisions, ["time", *CHECK], "left").fillna(0, ["is_alert"])
 
 
+def _courses(weeks: DataFrame, gap: timedelta) -> DataFrame:
+    """For each candidate that could be its week's first to fire, the one that is then last."""
+    quiet = interval_literal(gap)
+    # A binary search finds, for each candidate, the last one that its firing would silence.
+    halvings = "transform(sequence(int(log2(size(times))), 0), power -> shiftleft(1, power))"
+    successors = f"""transform(times, (t, i) -> 1 + aggregate({halvings}, i, (last, step) ->
+        IF(get(times, last + step) < t + {quiet}, last + step, last)))"""
+    jumps = f"sequence(0, least(size(times), {timedelta(weeks=1) // gap}))"
+    closer = f"""aggregate({jumps}, opener,
+        (fired, jump) -> IF(successors[fired] < size(times), successors[fired], fired))"""
+    courses = f"""transform(sequence(0, least(successors[0], size(times) - 1)),
+        opener -> struct(times[opener] AS first_fired, times[{closer}] AS last_fired))"""
+    linked = weeks.selectExpr("*", f"{successors} AS successors")
+    return linked.selectExpr(*CHECK, "week", f"{courses} AS courses")
+
+
+def _carried_firings(courses: DataFrame, gap: timedelta) -> DataFrame:
+    """Each check's last firing before each of its weeks, by following one course into the next."""
+    latest = "element_at(fired, -1)"
+    is_open = f"(course.first_fired < {latest} + {interval_literal(gap)}) IS NOT TRUE"
+    taken = f"get(filter(summary.courses, course -> {is_open}), 0)"
+    carried = f"""aggregate(summaries, array(CAST(NULL AS TIMESTAMP_NTZ)),
+        (fired, summary) -> array_append(fired, coalesce({taken}.last_fired, {latest})))"""
+    return (
+        courses.groupBy(*CHECK)
+        .agg(*named(summaries="sort_array(collect_list(struct(week, courses)))"))
+        .selectExpr(*CHECK, f"inline(arrays_zip(summaries.week, {carried})) AS (week, carried)")
+    )
+
+
 def _cooling(cooldown: timedelta) -> str:
     return f"((hours_since < {cooldown / timedelta(hours=1)!r}D) IS TRUE)"

@@ -19,8 +19,8 @@ class Location:
     """Where a table lies.
 
     ``format`` is ``"table"`` for a catalog table, or the name of a Spark data source. Connectors
-    such as ``jdbc`` take no ``path``, only ``options``. ``renames`` maps the source's own column
-    names to the declared ones.
+    such as ``jdbc`` take no ``path``, only ``options``, among them ``preferTimestampNTZ``.
+    ``renames`` maps the source's own column names to the declared ones.
     """
 
     path: str | None = None

@@ -2,5 +2,6 @@
 
 Every ``start_*`` function returns the running query. Without ``every`` it works off the files that
 have landed and stops; with an interval such as ``"1 minute"`` it keeps running. Started again on
-the same ``checkpoint``, it resumes without losing or repeating output.
+the same ``checkpoint``, it resumes without losing or repeating output. A checkpoint and its output
+belong together: to start afresh, give new places for both.
 """

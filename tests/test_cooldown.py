@@ -39,6 +39,18 @@ def test_replaying_by_weeks_equals_one_candidate_after_another(spark, length):
     assert_rows(decisions.select("metric", "time", "is_alert", "last_alert_time"), expected)
 
 
+def test_a_check_with_a_candidate_every_few_seconds(spark):
+    step, count = timedelta(seconds=7), 150_000
+    candidates = checks_of(spark, [check(NOON)]).selectExpr(
+        *cooldown.CHECK, f"explode(sequence(0, {count - 1})) AS n", "time AS first"
+    )
+    candidates = candidates.selectExpr("*", "first + n * INTERVAL 7 SECONDS AS time")
+    decisions = cooldown.replay(candidates)
+    expected = brute_force.cooldown_decisions((NOON + n * step for n in range(count)), 165 * MINUTE)
+    fired = decisions.where("is_alert = 1").select("time", "is_alert", "last_alert_time")
+    assert_rows(fired, [decision for decision in expected if decision[1]])
+
+
 def test_the_last_alert_is_found_across_quiet_weeks(spark):
     logged = [check(NOON), check(NOON + 10 * DAY, is_alert=0), check(NOON + 50 * DAY)]
     offsets = [timedelta(0), 150 * MINUTE, 165 * MINUTE, 30 * DAY]
