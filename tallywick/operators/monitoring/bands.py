@@ -163,8 +163,12 @@ def sliced_check(
     segment = ["dimension", "dimension_value"]
     earlier, current = Period.days_before(bucket.date(), days), Period(bucket, bucket + BUCKET)
     relevant = _buckets_behind_band(during(feed, earlier), bucket, dimensions, days)
-    events = by_dimension(with_bucket(stack_logs(during(feed, earlier, current))), dimensions)
-    events = events.join(broadcast_if_small(relevant), ["ts", *segment], "left_semi")
+    relevant = broadcast_if_small(relevant)
+    # The needed buckets, at most 96 a day, rule out most rows before they are split by dimension.
+    events = with_bucket(stack_logs(during(feed, earlier, current))).join(
+        F.broadcast(relevant.select("ts").distinct()), "ts", "left_semi"
+    )
+    events = by_dimension(events, dimensions).join(relevant, ["ts", *segment], "left_semi")
     buckets = materialize(usage(events, [*segment, "ts"]))
     metrics = {"users_feed": "users_feed", "views": "views", "likes": "likes", "ctr": CTR}
     series = to_long(buckets, [*segment, "ts"], metrics).withColumn("hm", slot_label("ts"))

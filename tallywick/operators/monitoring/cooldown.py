@@ -97,21 +97,36 @@ def check_against_log(
     )
 
 
-def replay(candidates: DataFrame, cooldown: timedelta = COOLDOWN) -> DataFrame:
+def last_firings(alerts: DataFrame) -> DataFrame:
+    """The latest ``time`` of each check among fired ``alerts``."""
+    return alerts.groupBy(*CHECK).agg(*named(time="max(time)"))
+
+
+def replay(
+    candidates: DataFrame, cooldown: timedelta = COOLDOWN, earlier_alerts: DataFrame | None = None
+) -> DataFrame:
     """Decide a whole history of distinct candidates: ``is_alert`` and ``last_alert_time``.
 
     Each decision depends on the earlier ones. Yet how a week goes is settled by which of its first
     few candidates fires first. So all weeks work out in parallel where each such start would end,
     a fold over these summaries finds the firing carried into each week, and then all weeks decide.
+
+    ``earlier_alerts`` are firings that the history goes on from.
     """
     gap = shortest_gap(cooldown)
     weeks = candidates.groupBy(*CHECK, *named(week=_WEEK)).agg(
         *named(times="sort_array(collect_set(time))")
     )
-    firings = f"""aggregate(times, array(carried), (fired, t) ->
+    if earlier_alerts is None:
+        weeks = weeks.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS fired_before")
+    else:
+        known = last_firings(earlier_alerts).withColumnRenamed("time", "fired_before")
+        weeks = weeks.join(known, list(CHECK), "left")
+    carried = _carried_firings(_courses(weeks, gap), gap)
+    firings = f"""aggregate(times, array(coalesce(carried, fired_before)), (fired, t) ->
         IF(t < element_at(fired, -1) + {interval_literal(gap)}, fired, array_append(fired, t)))"""
     return (
-        join_back(weeks, _carried_firings(_courses(weeks, gap), gap), [*CHECK, "week"])
+        join_back(weeks, carried, [*CHECK, "week"], "left")
         .selectExpr(*CHECK, "times", f"{firings} AS firings")
         .selectExpr(*CHECK, "firings", "explode_outer(times) AS time")
         .selectExpr(
@@ -130,11 +145,7 @@ def suppress_repeats(
 
     ``earlier_alerts`` are firings from before all of ``checks`` whose cooldown may still run.
     """
-    candidates = checks.where("breach = 1").select("time", *CHECK)
-    if earlier_alerts is not None:
-        last_fired = earlier_alerts.groupBy(*CHECK).agg(*named(time="max(time)"))
-        candidates = candidates.unionByName(last_fired)
-    decisions = replay(candidates, cooldown).drop("last_alert_time")
+    decisions = replay(checks.where("breach = 1"), cooldown, earlier_alerts).drop("last_alert_time")
     return checks.join(decisions, ["time", *CHECK], "left").fillna(0, ["is_alert"])
 
 
@@ -150,8 +161,13 @@ def _courses(weeks: DataFrame, gap: timedelta) -> DataFrame:
         (fired, jump) -> IF(successors[fired] < size(times), successors[fired], fired))"""
     courses = f"""transform(sequence(0, least(successors[0], size(times) - 1)),
         opener -> struct(times[opener] AS first_fired, times[{closer}] AS last_fired))"""
-    linked = weeks.selectExpr("*", f"{successors} AS successors")
-    return linked.selectExpr(*CHECK, "week", f"{courses} AS courses")
+    not_silenced = f"filter(times, t -> (t < fired_before + {quiet}) IS NOT TRUE)"
+    return (
+        weeks.selectExpr(*CHECK, "week", f"{not_silenced} AS times")
+        .where("size(times) > 0")
+        .selectExpr("*", f"{successors} AS successors")
+        .selectExpr(*CHECK, "week", f"{courses} AS courses")
+    )
 
 
 def _carried_firings(courses: DataFrame, gap: timedelta) -> DataFrame:

@@ -49,7 +49,7 @@ def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = _places(spark, "cooldown-stream")
     candidates = folder.path(data_dir, ALERT_CANDIDATES)
     cooldown.start_alert_cooldown(spark, candidates, target, checkpoint).awaitTermination()
-    return tables.read_stored(spark, target, cooldown.DECISIONS)
+    return tables.read_log(spark, target, cooldown.DECISIONS)
 
 
 def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,17 +75,19 @@ def read_export(spark: SparkSession, path: str, run: str, ddl: str) -> DataFrame
 def read_log(
     spark: SparkSession, path: str, schema: StructType | str, period: Period | None = None
 ) -> DataFrame:
-    """A table written by :func:`append_missing`; with ``period``, only the months it touches."""
-    columns = StructType([*_columns(schema)]).add("month", "date")
+    """A table written by :func:`append_missing`; with ``period``, only the days it touches."""
+    columns = StructType([*_columns(schema)]).add("day", "date").add("month", "date")
     if period is None:
-        return read_stored(spark, path, columns).drop("month")
-    return read_partitions(spark, path, columns, "month", period.months).drop("month")
+        return read_stored(spark, path, columns).drop("day", "month")
+    months = read_partitions(spark, path, columns, "month", period.months)
+    return months.where(period.touches("day")).drop("day", "month")
 
 
 def append_missing(rows: DataFrame, path: str, keys: Sequence[str], time: str = "time") -> None:
     """Append the rows whose ``keys`` the table lacks; ``rows`` must not repeat a key itself.
 
-    ``time`` is one of the keys. The table is partitioned by its month, so old history is not read.
+    ``time`` is one of the keys. The table is partitioned by its ``month`` and also holds its
+    ``day``, by which Spark skips files, so only the days of ``rows`` are read.
     """
     if files.holds_data(rows.sparkSession, path):
         rows = materialize(rows)
@@ -95,7 +97,7 @@ def append_missing(rows: DataFrame, path: str, keys: Sequence[str], time: str =
         stored = read_log(rows.sparkSession, path, rows.schema, Period.days(first, last))
         same_key = [rows[key].eqNullSafe(stored[key]) for key in keys]
         rows = rows.join(stored, same_key, "left_anti")
-    monthly = rows.selectExpr("*", f"trunc(date({time}), 'month') AS month")
+    monthly = rows.selectExpr("*", f"date({time}) AS day", "trunc(day, 'month') AS month")
     # Appends to a folder share one staging area per attempt number, and a commit publishes all that
     # lies there. A number of its own keeps this write from publishing what a killed one left.
     writer = monthly.hint("rebalance", "month").write.option(_ATTEMPT, uuid.uuid4().int % 2**31)

@@ -1,70 +1,24 @@
-"""The cooldown over a stream of candidate alerts, with each check's last firing as keyed state."""
+"""The cooldown over a stream of candidate alerts."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tallywick.functions.clock import interval_literal
-from tallywick.operators.monitoring.cooldown import CHECK, COOLDOWN, shortest_gap
+from tallywick.execution import materialize
+from tallywick.operators.monitoring.cooldown import CHECK, COOLDOWN, last_firings, replay
+from tallywick.operators.reshape import union_all
+from tallywick.sources import tables
 from tallywick.sources.readers import read_stream
 from tallywick.sources.schemas import ALERT_CANDIDATES
-from tallywick.streaming.common import start, watermarked
+from tallywick.streaming.common import start
 
 DECISIONS = f"{ALERT_CANDIDATES.ddl}, is_alert int, last_alert_time timestamp_ntz"
 
-# For how long, in event time, a candidate is remembered so that a repeat of it is recognized. What
-# arrives further behind than that is left out.
-REPEAT_HORIZON = timedelta(days=7)
-
-
-def decide(candidates: DataFrame, cooldown: timedelta = COOLDOWN) -> DataFrame:
-    """One decision per distinct candidate of a stream whose batches follow one another in time.
-
-    Repeats go first, so a check's group holds at most one row per bucket. A straggler from before
-    its check's last firing is recorded as suppressed.
-    """
-    gap = shortest_gap(cooldown)
-
-    def trace_firings(
-        key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        times = np.sort(np.concatenate([chunk["time"].to_numpy("M8[us]") for chunk in chunks]))
-        fired = [np.datetime64(state.get[0], "us") if state.exists else times[0]]
-        while (position := times.searchsorted(fired[-1] + np.timedelta64(gap))) < len(times):
-            fired.append(times[position])
-        state.update((int(fired[-1].astype(np.int64)),))
-        # Lacking an earlier firing, a check's first candidate gets itself, a straggler a later one.
-        previous = np.take(fired, np.searchsorted(fired, times) - 1, mode="clip")
-        yield pd.DataFrame({"key": key[0], "time": times, "previous": previous})
-
-    # Python pays for each column of each group, so the check travels as a single column.
-    key_type = ", ".join(f"{column} string" for column in CHECK)
-    return (
-        watermarked(candidates, REPEAT_HORIZON)
-        .dropDuplicates(["instant", "time", *CHECK])
-        .selectExpr(f"to_json(struct({', '.join(CHECK)})) AS key", "time")
-        .groupBy("key")
-        .applyInPandasWithState(
-            trace_firings,
-            "key string, time timestamp_ntz, previous timestamp_ntz",
-            "last_fired bigint",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-        .selectExpr(
-            "time",
-            f"inline(array(from_json(key, '{key_type}')))",
-            f"int(time = previous OR time >= previous + {interval_literal(gap)}) AS is_alert",
-            "IF(previous < time, previous, NULL) AS last_alert_time",
-        )
-    )
+_LAST_FIRINGS = f"{ALERT_CANDIDATES.ddl}, turn int"
 
 
 def start_alert_cooldown(
@@ -76,7 +30,24 @@ def start_alert_cooldown(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append to ``target`` for every candidate alert whether it fired, and the firing before it."""
-    decisions = decide(read_stream(spark, candidates, ALERT_CANDIDATES, files_per_batch), cooldown)
-    writer = decisions.writeStream.format("parquet").option("path", target)
-    return start(spark, writer, checkpoint, every)
+    """Append to ``target`` for every candidate alert whether it fired, and the firing before it.
+
+    Batches should follow one another in time. A repeat is decided once, and a straggler from before
+    its check's last firing is recorded as suppressed.
+
+    Each batch is replayed from the last firings that the one before left beside the table. That
+    stays in the JVM, where a Python state function would cost milliseconds for each check.
+    """
+    state = f"{target}/_state/last_firings"
+
+    def decide_batch(batch: DataFrame, batch_id: int) -> None:
+        # Two copies of the state take turns, so a batch that runs again finds its input unchanged.
+        turn = batch_id % 2
+        earlier = tables.read_partitions(spark, state, _LAST_FIRINGS, "turn", [1 - turn])
+        decisions = materialize(replay(batch, cooldown, earlier))
+        tables.append_missing(decisions, target, ["time", *CHECK])
+        latest = last_firings(union_all([earlier, decisions.where("is_alert = 1")]))
+        tables.replace_partitions(latest.withColumn("turn", F.lit(turn)), state, "turn")
+
+    stream = read_stream(spark, candidates, ALERT_CANDIDATES, files_per_batch)
+    return start(spark, stream.writeStream.foreachBatch(decide_batch), checkpoint, every)

@@ -39,6 +39,13 @@ def test_replaying_by_weeks_equals_one_candidate_after_another(spark, length):
     assert_rows(decisions.select("metric", "time", "is_alert", "last_alert_time"), expected)
 
 
+def test_a_history_goes_on_from_earlier_alerts(spark):
+    times = [NOON + n * BUCKET for n in range(96 * 10)]
+    earlier = checks_of(spark, [check(times[3]), check(times[100])])
+    decisions = cooldown.replay(checks_of(spark, map(check, times)), earlier_alerts=earlier)
+    assert_rows(decisions.where("is_alert = 1").select("time"), zip(times[100::11]))
+
+
 def test_a_check_with_a_candidate_every_few_seconds(spark):
     step, count = timedelta(seconds=7), 150_000
     candidates = checks_of(spark, [check(NOON)]).selectExpr(

@@ -98,7 +98,7 @@ def alert_cooldown(spark, delivery):
     inbox = delivery.inbox("alert_candidates")
     start = partial(cooldown.start_alert_cooldown, spark, inbox, delivery.output)
     delivery.run(start, alert_candidates="time")
-    decisions = tables.read_stored(spark, delivery.output, cooldown.DECISIONS)
+    decisions = tables.read_log(spark, delivery.output, cooldown.DECISIONS)
     assert_matches_sql(decisions, delivery.data_dir, streams_sql.STREAM_ALERT_COOLDOWN)
 
 
@@ -149,7 +149,7 @@ def test_a_repeat_is_decided_once_and_a_straggler_is_suppressed(spark, tmp_path,
         pq.write_table(candidates, inbox / f"{number}.parquet")
         cooldown.start_alert_cooldown(spark, str(inbox), output, checkpoint).awaitTermination()
     assert_rows(
-        tables.read_stored(spark, output, cooldown.DECISIONS).select("time", "is_alert"),
+        tables.read_log(spark, output, cooldown.DECISIONS).select("time", "is_alert"),
         [(NOON + n * MINUTE, fired) for n, fired in {-600: 0, 0: 1, 60: 0, 165: 1}.items()],
     )
 

@@ -42,8 +42,9 @@ def test_appending_skips_stored_keys_across_months_and_nulls(spark, output):
     for rows in ([june], [june, july], [july], []):
         tables.append_missing(frame(spark, LOG, rows), output, ["time", "name"])
     assert_rows(tables.read_log(spark, output, LOG), [june, july])
-    in_july = Period.days(date(2022, 7, 20), date(2022, 7, 21))
-    assert_rows(tables.read_log(spark, output, LOG, in_july), [july])
+    for first_day, expected in [(1, [july]), (2, [])]:
+        period = Period.days(date(2022, 7, first_day), date(2022, 8, 21))
+        assert_rows(tables.read_log(spark, output, LOG, period), expected)
 
 
 def test_what_a_killed_append_staged_is_not_published(spark, output):
