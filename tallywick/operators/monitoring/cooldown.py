@@ -11,6 +11,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
+from tallywick.execution import spread
 from tallywick.functions.clock import (
     BUCKET,
     BUCKET_INTERVAL,
@@ -122,6 +123,7 @@ def replay(
     else:
         known = last_firings(earlier_alerts).withColumnRenamed("time", "fired_before")
         weeks = weeks.join(known, list(CHECK), "left")
+    weeks = spread(weeks, *CHECK, "week")
     carried = _carried_firings(_courses(weeks, gap), gap)
     firings = f"""aggregate(times, array(coalesce(carried, fired_before)), (fired, t) ->
         IF(t < element_at(fired, -1) + {interval_literal(gap)}, fired, array_append(fired, t)))"""

@@ -30,16 +30,20 @@ BAND_CHECKS = (
 _BAND_LIMITS = "metric string, hm string, low double, median double, up double"
 
 
-def closed_buckets(
+def closed_usage(
     feed: DataFrame, messages: DataFrame, lateness: timedelta = LATE_AFTER
 ) -> DataFrame:
-    """The six metrics of each bucket, emitted once, ``lateness`` after its end in event time.
+    """Each user's counts in each bucket, emitted once, ``lateness`` after its end in event time.
 
     State is one small row per user and open bucket, spread over all tasks, and never a set of all
     users under one key.
     """
     events = watermarked(stack_logs(feed, messages), lateness)
-    per_user = user_usage(events, [F.window("instant", BUCKET_LENGTH)])
+    return user_usage(events, [F.window("instant", BUCKET_LENGTH)])
+
+
+def bucket_metrics(per_user: DataFrame) -> DataFrame:
+    """The six metrics of each bucket, from the stream of :func:`closed_usage` or a batch of it."""
     buckets = total_usage(per_user, ["window"])
     return from_usage(buckets.withColumn("ts", from_instant("window.start")))
 
@@ -54,8 +58,8 @@ def start_intraday_metrics(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append the six metrics of each bucket to ``target`` when it closes."""
-    buckets = closed_buckets(*timely_streams(spark, feed, messages, lateness), lateness)
-    writer = buckets.writeStream.format("parquet").option("path", target)
+    per_user = closed_usage(*timely_streams(spark, feed, messages, lateness), lateness)
+    writer = bucket_metrics(per_user).writeStream.format("parquet").option("path", target)
     return start(spark, writer, checkpoint, every)
 
 
@@ -79,9 +83,10 @@ def start_band_alerts(
     recent = f"time >= {time_literal(since)}"
     streams = [log.where(recent) for log in timely_streams(spark, feed, messages, lateness)]
 
-    def judge_batch(buckets: DataFrame, _batch_id: int) -> None:
-        limits = tables.read_stored(buckets.sparkSession, bands, _BAND_LIMITS)
-        checks = materialize(with_deviation(judge(metric_series(buckets), limits)))
+    def judge_batch(per_user: DataFrame, _batch_id: int) -> None:
+        series = metric_series(bucket_metrics(per_user))
+        limits = tables.read_stored(spark, bands, _BAND_LIMITS)
+        checks = materialize(with_deviation(judge(series, limits)))
         alerts = band_messages(checks.where("is_alert = 1"), channel)
         concurrently(
             spark,
@@ -89,5 +94,5 @@ def start_band_alerts(
             lambda: outbox.send(alerts, f"{output}/outbox"),
         )
 
-    writer = closed_buckets(*streams, lateness).writeStream.foreachBatch(judge_batch)
+    writer = closed_usage(*streams, lateness).writeStream.foreachBatch(judge_batch)
     return start(spark, writer, checkpoint, every)
