@@ -25,7 +25,7 @@ def text_literal(text: str) -> str:
 
 def lookup(key: str, numbers: Mapping[str, float]) -> Column:
     """The number that ``numbers`` holds for ``key``, or null."""
-    entries = (f"{text_literal(name)}, {float(number)!r}D" for name, number in numbers.items())
+    entries = (f"{text_literal(name)}, {float(number)}D" for name, number in numbers.items())
     return F.expr(f"try_element_at(map({', '.join(entries)}), {key})")
 
 

@@ -78,7 +78,7 @@ def bootstrap_intervals(
     limits = (
         bootstrap_rates(sides, by, seed, replicates)
         .groupBy(*by)
-        .agg(*named(limits=f"percentile(diff, array({tail!r}D, {1 - tail!r}D))"))
+        .agg(*named(limits=f"percentile(diff, array({tail}D, {1 - tail}D))"))
     )
     observed = sides.groupBy(*by).agg(*side_rates())
     return join_back(observed, limits, by).selectExpr(

@@ -43,7 +43,7 @@ def false_positive_rate(
             n_a="max(n_a)",
             n_b="max(n_b)",
             replicates="count(*)",
-            significant=f"count_if(p_value <= {significance!r}D)",
+            significant=f"count_if(p_value <= {significance}D)",
         )
     )
     return counts.selectExpr("*", "100 * significant / replicates AS fpr_pct")

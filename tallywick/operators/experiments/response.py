@@ -112,7 +112,7 @@ def fit_response(users: DataFrame) -> ResponseModel:
     for trait in TRAITS:
         mean, deviation = facts[trait]
         if deviation:
-            terms[trait] = f"coalesce(({trait} - {mean!r}D) / {deviation!r}D, 0)"
+            terms[trait] = f"coalesce(({trait} - {mean}D) / {deviation}D, 0)"
     if min(facts["control"], facts["test"]) <= len(terms) or not facts["varies"]:
         return ResponseModel(size)
     treated = [f"IF(side = 'b', {formula}, 0)" for formula in terms.values()]
@@ -128,7 +128,7 @@ def fit_response(users: DataFrame) -> ResponseModel:
 
 def predict_response(users: DataFrame, model: ResponseModel) -> DataFrame:
     """Add each user's ``predicted_effect`` on their rate, and its direction as ``response``."""
-    terms = " + ".join(f"{effect.size!r}D * {effect.formula}" for effect in model.effects)
+    terms = " + ".join(f"{effect.size}D * {effect.formula}" for effect in model.effects)
     return users.selectExpr("*", f"double({terms or 'NULL'}) AS predicted_effect").selectExpr(
         "*",
         "CASE WHEN predicted_effect < 0 THEN 'likes_less'"
@@ -138,7 +138,7 @@ def predict_response(users: DataFrame, model: ResponseModel) -> DataFrame:
 
 def trait_effects(spark: SparkSession, model: ResponseModel) -> DataFrame:
     """The model as rows of ``term``, ``users``, ``effect``, ``std_error`` and ``p_value``."""
-    fitted = {effect.term: f"{effect.size!r}D, {effect.std_error!r}D" for effect in model.effects}
+    fitted = {effect.term: f"{effect.size}D, {effect.std_error}D" for effect in model.effects}
     unknown = "double(NULL), double(NULL)"
     rows = [
         f"'{term}', {model.users}L, {fitted.get(term, unknown)}" for term in ("average", *TRAITS)

@@ -140,7 +140,7 @@ def fit_coefficients(
     )
     quiet_enough = f"100 * alerts <= {alert_percent} * checks"
     return (
-        outcomes.where(f"{quiet_enough} OR coefficient = {max(candidates)!r}D")
+        outcomes.where(f"{quiet_enough} OR coefficient = {max(candidates)}D")
         .groupBy("metric")
         .agg(*named(best="min(struct(coefficient, checks, alerts))"))
         .select("metric", "best.*")

@@ -187,4 +187,4 @@ def _carried_firings(courses: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def _cooling(cooldown: timedelta) -> str:
-    return f"((hours_since < {cooldown / timedelta(hours=1)!r}D) IS TRUE)"
+    return f"((hours_since < {cooldown / timedelta(hours=1)}D) IS TRUE)"

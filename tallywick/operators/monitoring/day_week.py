@@ -171,7 +171,7 @@ def flag_breaches(comparisons: DataFrame, threshold: float = THRESHOLD) -> DataF
         f" try_divide(day_{days}_value, day_0_value)) AS day_{days}_diff"
         for days in BASELINE_DAYS
     )
-    far = " AND ".join(f"day_{days}_diff >= {threshold!r}D" for days in BASELINE_DAYS)
+    far = " AND ".join(f"day_{days}_diff >= {threshold}D" for days in BASELINE_DAYS)
     one_way = "signum(day_0_value - day_1_value) * signum(day_0_value - day_7_value) > 0"
     return comparisons.selectExpr("*", *distances).selectExpr(
         "*", f"int(({far} AND {one_way}) IS TRUE) AS breach"

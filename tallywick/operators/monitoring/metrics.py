@@ -21,10 +21,10 @@ from tallywick.sources.schemas import FEED, MESSAGES
 
 @dataclass(frozen=True)
 class Measure:
-    """The sum of a SQL expression over the rows; without one, the number of distinct users."""
+    """The sum of a SQL expression over the rows. Only ``USERS``, the distinct users, has none."""
 
     name: str
-    per_row: str | None = None
+    per_row: str | None
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ class Slice:
     levels: tuple[str, ...]
 
 
-USERS = Measure("users")
+USERS = Measure("users", None)
 ROWS = Measure("rows", "1")
 VIEWS = Measure("views", "IF(action = 'view', 1, 0)")
 LIKES = Measure("likes", "IF(action = 'like', 1, 0)")
@@ -126,7 +126,11 @@ def source_tables(metrics: Iterable[Metric]) -> list[str]:
 def summed_measures(metrics: Iterable[Metric]) -> dict[str, str]:
     """Name and per-row SQL of each measure behind ``metrics`` that is a sum."""
     used = [ROWS, *(part for metric in metrics for part in (metric.numerator, metric.denominator))]
-    return {measure.name: measure.per_row for measure in used if measure and measure.per_row}
+    formulas = {USERS.name: None}
+    for measure in filter(None, used):
+        if formulas.setdefault(measure.name, measure.per_row) != measure.per_row:
+            raise ValueError(f"Two different measures are named {measure.name}.")
+    return {name: per_row for name, per_row in formulas.items() if per_row}
 
 
 def measured_rows(

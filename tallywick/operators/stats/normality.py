@@ -75,5 +75,5 @@ def shapiro_wilk_test(sample: DataFrame, value: str, by: Sequence[str]) -> DataF
 
 
 def _polynomial(coefficients: Sequence[float], x: str) -> str:
-    terms = (f"{factor!r}D * pow({x}, {power})" for power, factor in enumerate(coefficients))
+    terms = (f"{factor}D * pow({x}, {power})" for power, factor in enumerate(coefficients))
     return f"({' + '.join(terms)})"

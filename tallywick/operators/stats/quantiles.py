@@ -61,7 +61,7 @@ def cumulate(values: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def linear_quantile(q: float) -> Column:
     """Aggregate over :func:`cumulate`: the value interpolated at position ``q * (n - 1)``."""
-    position = f"{q!r}D * (total - 1)"
+    position = f"{q}D * (total - 1)"
     lower, upper = _value_at(f"floor({position})"), _value_at(f"ceil({position})")
     return F.expr(f"{lower} + ({upper} - {lower}) * max({position} - floor({position}))")
 
@@ -71,7 +71,7 @@ def discrete_quantile(q: float) -> Column:
 
     For 1 to 10 at 0.9 that is 10, where ``percentile_disc`` gives 9.
     """
-    return F.expr(_value_at(f"floor({q!r}D * total)"))
+    return F.expr(_value_at(f"floor({q}D * total)"))
 
 
 def quantiles(values: DataFrame, by: Sequence[str], **levels: float) -> DataFrame:

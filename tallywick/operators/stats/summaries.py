@@ -47,7 +47,7 @@ def box_summary(values: DataFrame, by: Sequence[str], reach: float = 1.5) -> Dat
     """
     values = values.where("value IS NOT NULL")
     boxes = quantiles(values, by, q1=0.25, median=0.5, q3=0.75)
-    margin = f"({reach!r}D * (q3 - q1) + {_EDGE_TOLERANCE})"
+    margin = f"({reach}D * (q3 - q1) + {_EDGE_TOLERANCE})"
     inside = f"value BETWEEN q1 - {margin} AND q3 + {margin}"
     return (
         join_back(values, boxes, by)

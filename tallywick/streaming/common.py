@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from tallywick.operators.quality import LATE_AFTER
 from tallywick.sources.readers import read_stream
 from tallywick.sources.schemas import FEED_ARRIVALS, MESSAGE_ARRIVALS
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STARTING = threading.Lock()
 
 
@@ -45,24 +45,25 @@ def start(
 ) -> StreamingQuery:
     """Start a query that runs ``every`` so often, or once over all that is there."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    with _local_state_partitions(spark):
+    with _state_defaults(spark):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 @contextmanager
-def _local_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """On a local session that sets no number, give a starting query one partition per core.
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in what the session leaves open about stream state, for a query that starts now.
 
-    Adaptive execution cannot merge state partitions, and each of Spark's default 200 commits files
-    in every batch. A query copies the settings as it starts, so the session is left as it was.
+    On a cluster state goes to disk, as a backlog's users need not fit in memory. On one machine it
+    gets a partition per core, as each of the default 200 would commit files in every batch. A query
+    copies the settings when it starts, so the session is left as it was.
     """
     context = spark.sparkContext
-    with _STARTING:
-        if spark.conf.get(_PARTITIONS, None) is not None or not context.master.startswith("local"):
-            yield
-            return
-        spark.conf.set(_PARTITIONS, context.defaultParallelism)
-        try:
-            yield
-        finally:
-            spark.conf.unset(_PARTITIONS)
+    if context.master.startswith("local"):
+        setting, value = "spark.sql.shuffle.partitions", context.defaultParallelism
+    else:
+        setting, value = "spark.sql.streaming.stateStore.providerClass", _ROCKSDB
+    with _STARTING, ExitStack() as undo:
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+            undo.callback(spark.conf.unset, setting)
+        yield

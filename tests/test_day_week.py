@@ -86,6 +86,13 @@ def test_a_callers_own_metric_and_slice(spark):
     )
 
 
+def test_two_measures_of_one_name_are_refused(logs):
+    loose_likes = Measure("likes", "IF(lower(action) = 'like', 1, 0)")
+    rules = [RuleSet.of(TOTAL, "likes", Metric("loose_likes", "feed_actions", loose_likes))]
+    with pytest.raises(ValueError, match="named likes"):
+        day_week.compare_bucket(event_logs(*logs), NOON, rules)
+
+
 def test_a_retried_run_logs_and_sends_once(spark, logs, odd_dir, output):
     log = f"{output}/log"
     for _ in range(2):
