@@ -48,7 +48,8 @@ def band_monitor(
     """Judge the last closed bucket against seasonal bands; send alerts and a heartbeat.
 
     The metrics judged are those in ``coefficients``. The heartbeat names the bucket, so stale data
-    shows even when nothing alerts. Attempts within one quarter hour count as one run.
+    shows even when nothing alerts. Attempts within one quarter hour count as one run. If the
+    heartbeat has a channel of its own, that channel is also told when there are alerts.
     """
     bucket, chart = _judge_latest_day(spark, now, feed, messages, coefficients)
     checks = _checks_of(bucket, chart, signed=False)
@@ -63,6 +64,8 @@ def band_monitor(
         status.alias("text"),
     )
     notices = wording.band_messages(alerts, channel, footer=footer).unionByName(heartbeat)
+    if heartbeat_channel not in (None, channel):
+        notices = notices.unionByName(wording.alert_pointers(alerts, channel, heartbeat_channel))
     outbox.send(notices, f"{output}/outbox")
     return checks
 

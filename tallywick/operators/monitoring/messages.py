@@ -36,6 +36,16 @@ def band_messages(
     )
 
 
+def alert_pointers(alerts: DataFrame, alert_channel: str, channel: str) -> DataFrame:
+    """One message per bucket with band alerts, which tells whoever is on duty where to look."""
+    pointers = alerts.select(
+        *named(time="ts", subject="'bands'", kind="'alert_pointer'"),
+        F.lit(channel).alias("channel"),
+        F.lit(f"There are new alerts in {alert_channel}.").alias("text"),
+    )
+    return pointers.distinct()
+
+
 def heartbeat_text(bucket: str) -> Column:
     """The line by which the band monitor shows that it ran; null if ``bucket`` is."""
     return F.concat(F.lit("All metrics have been checked for: "), bucket_label(bucket))

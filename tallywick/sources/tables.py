@@ -89,18 +89,19 @@ def append_missing(rows: DataFrame, path: str, keys: Sequence[str], time: str =
     ``time`` is one of the keys. The table is partitioned by its ``month`` and also holds its
     ``day``, by which Spark skips files, so only the days of ``rows`` are read.
     """
-    if files.holds_data(rows.sparkSession, path):
+    spark = rows.sparkSession
+    rows = rows.selectExpr("*", f"date({time}) AS day", "trunc(day, 'month') AS month")
+    if files.holds_data(spark, path):
         rows = materialize(rows)
-        first, last = rows.selectExpr(f"date(min({time}))", f"date(max({time}))").first()
-        if first is None:
+        months, first, last = rows.selectExpr("collect_set(month)", "min(day)", "max(day)").first()
+        if not months:
             return
-        stored = read_log(rows.sparkSession, path, rows.schema, Period.days(first, last))
-        same_key = [rows[key].eqNullSafe(stored[key]) for key in keys]
-        rows = rows.join(stored, same_key, "left_anti")
-    monthly = rows.selectExpr("*", f"date({time}) AS day", "trunc(day, 'month') AS month")
+        stored = read_partitions(spark, path, rows.schema, "month", months)
+        stored = stored.where(f"day BETWEEN DATE '{first}' AND DATE '{last}'")
+        rows = rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
     # Appends to a folder share one staging area per attempt number, and a commit publishes all that
     # lies there. A number of its own keeps this write from publishing what a killed one left.
-    writer = monthly.hint("rebalance", "month").write.option(_ATTEMPT, uuid.uuid4().int % 2**31)
+    writer = rows.hint("rebalance", "month").write.option(_ATTEMPT, uuid.uuid4().int % 2**31)
     writer.parquet(path, "append", "month")
 
 

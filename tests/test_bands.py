@@ -65,6 +65,7 @@ def test_the_monitor_sends_each_alert_once_and_a_heartbeat_on_every_run(spark, l
         [
             (NOON, "team", "band_alert", alert.format("views", 5, 150) + "\nSee the board."),
             (NOON, "team", "band_alert", alert.format("ctr", 0.2, 60) + "\nSee the board."),
+            (NOON, "duty", "alert_pointer", "There are new alerts in team."),
             (NOON + BUCKET, "duty", "heartbeat", "All metrics have been checked for: 04 Jul 12:00"),
         ],
     )

@@ -39,9 +39,10 @@ def test_a_failed_write_leaves_the_partition_as_it_was(spark, output):
 
 def test_appending_skips_stored_keys_across_months_and_nulls(spark, output):
     june, july = (datetime(2022, 6, 30, 23, 59), None), (datetime(2022, 7, 1), "a")
-    for rows in ([june], [june, july], [july], []):
+    never = (datetime(9999, 12, 31), "b")
+    for rows in ([june], [june, july, never], [july, never], []):
         tables.append_missing(frame(spark, LOG, rows), output, ["time", "name"])
-    assert_rows(tables.read_log(spark, output, LOG), [june, july])
+    assert_rows(tables.read_log(spark, output, LOG), [june, july, never])
     for first_day, expected in [(1, [july]), (2, [])]:
         period = Period.days(date(2022, 7, first_day), date(2022, 8, 21))
         assert_rows(tables.read_log(spark, output, LOG, period), expected)
