@@ -71,6 +71,7 @@ def experiment_days(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     Rows are summed per user-day and partitioned by user before they are handed to the experiments,
     so however many of these overlap, the per-user steps that follow shuffle nothing.
     """
+    # ``least`` skips nulls, so an experiment that is still running ends in the far future.
     count, first, last = experiments.selectExpr(
         "count(*)", "min(start_date)", "max(least(end_date, DATE '9999-01-01'))"
     ).first()

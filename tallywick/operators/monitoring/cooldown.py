@@ -127,6 +127,7 @@ def replay(
     carried = _carried_firings(_courses(weeks, gap), gap)
     firings = f"""aggregate(times, array(coalesce(carried, fired_before)), (fired, t) ->
         IF(t < element_at(fired, -1) + {interval_literal(gap)}, fired, array_append(fired, t)))"""
+    # A plain explode would add a filter to one use of ``weeks`` and have it computed twice.
     return (
         join_back(weeks, carried, [*CHECK, "week"], "left")
         .selectExpr(*CHECK, "times", f"{firings} AS firings")

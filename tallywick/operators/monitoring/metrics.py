@@ -164,6 +164,7 @@ def visit_totals(
     distinct users of a day or of 45 minutes are plain sums, and users are shuffled only once more.
     """
     dated = visits.select("*", *named(day="date(ts)"), slot_number("ts").alias("step"))
+    # ``away`` is 0 for a second row of the same bucket, as when a user changed os within it.
     previous = "lag(step) OVER (PARTITION BY user_id, day, log, level ORDER BY step)"
     totals = (
         by_level(dated.repartition("user_id", "day"), slices)
