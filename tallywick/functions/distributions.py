@@ -36,9 +36,9 @@ def normal_quantile(probability: str) -> Column:
     return F.expr("sqrt(2) * " + _special("Erf", "erfInv", f"2 * ({probability}) - 1"))
 
 
-def log_beta(p: str, q: str) -> Column:
-    """The natural logarithm of Euler's beta function."""
-    return F.expr(_special("Beta", "logBeta", p, q))
+def log_gamma(x: str) -> Column:
+    """The natural logarithm of the gamma function."""
+    return F.expr(_special("Gamma", "logGamma", x))
 
 
 def _special(owner: str, method: str, *arguments: str) -> str:

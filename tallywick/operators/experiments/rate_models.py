@@ -2,8 +2,8 @@
 
 Both take a profile. Units without views are left out, and likes beyond a unit's views are not
 counted. Spark condenses each group into cells on a logarithmic scale, whose number does not grow
-with the users; the search for the optimum runs on the cells, and the likelihood that is reported
-is then taken over the whole profile.
+with the users; the search for the optimum runs on the cells, and is then carried on over the whole
+profile until nothing is left to gain.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tallywick.execution import broadcast_if_small, materialize, spread
 from tallywick.functions.columns import named, sums
-from tallywick.functions.distributions import log_beta
-from tallywick.operators.reshape import join_back
+from tallywick.functions.distributions import log_gamma
+from tallywick.operators.reshape import for_each, join_back
 
 PRIOR_RATE_RANGE = (1e-6, 1 - 1e-6)
 PRIOR_STRENGTH_RANGE = (0.01, 10_000.0)
@@ -29,9 +29,8 @@ _MIXTURE = ("rate_low", "rate_high", "share_low")
 _MARGIN = 1e-12
 # A fit is done when one more step would raise the mean log-likelihood by less than this.
 _NEGLIGIBLE_GAIN = 1e-7
-_MOST_PASSES = 100
-# The mixture's starting points take so many steps, and then only so many of the best go on.
-_ELIMINATION = ((25, 48), (200, 6), (10_000, 1))
+# How far a prior's neighbours lie from it, in the log odds of its rate and the log of its strength.
+_PRIOR_STEPS = (0.0, 1e-4, -1e-4, 3e-3, -3e-3, 0.1, -0.1)
 _TERMS_AT_ONCE = 1 << 21
 
 _LOG_LOW = "ln(share_low) + liked * ln(rate_low) + passed * log1p(-rate_low)"
@@ -50,7 +49,7 @@ def fit_mixture(profile: DataFrame, by: Sequence[str] = ("exp_group",)) -> DataF
         *named(liked=_weighted_mean("liked"), passed=_weighted_mean("passed")), *sums("weight")
     )
     fit = _search_each_group(cells, by, _search_mixture, _MIXTURE)
-    for _ in range(_MOST_PASSES):
+    while True:
         scored = materialize(_mixture_pass(trials, fit, by))
         if scored.where(f"gain > {_NEGLIGIBLE_GAIN}").isEmpty():
             break
@@ -73,28 +72,28 @@ def low_group_probability(
     return fitted.selectExpr(*units.columns, f"{_P_LOW} AS p_low")
 
 
-def fit_prior(profile: DataFrame, by: Sequence[str] = ("exp_group",)) -> DataFrame:
+def fit_prior(
+    profile: DataFrame, by: Sequence[str] = ("exp_group",), resolution: int = 1024
+) -> DataFrame:
     """Per group, the beta distribution of like rates: mean ``prior_ctr`` and strength ``alpha``.
 
     They are the rate and strength with which the standard smoothing formula estimates users best.
+    A finer ``resolution`` of the cells leaves fewer exact passes to make; usually one confirms.
     """
-    trials = _trials(profile)
     # The likelihood is a sum of three parts that each depend on one count only.
-    counts = trials.selectExpr(
+    parts = _trials(profile).selectExpr(
         *by, "weight", "posexplode(array(liked, passed, views)) AS (part, count)"
     )
-    cells = counts.groupBy(*by, "part", *named(x=_cell("count", 1024))).agg(
+    counts = materialize(parts.groupBy(*by, "part", "count").agg(*sums("weight")))
+    cells = counts.groupBy(*by, "part", *named(x=_cell("count", resolution))).agg(
         *named(count=_weighted_mean("count")), *sums("weight")
     )
     fit = _search_each_group(cells, by, _search_prior, ("prior_ctr", "alpha"))
-    p, q = "alpha * prior_ctr", "alpha * (1 - prior_ctr)"
-    return (
-        join_back(trials, fit, by)
-        .withColumn("loglik", log_beta(f"liked + {p}", f"passed + {q}") - log_beta(p, q))
-        .groupBy(*by, "prior_ctr", "alpha")
-        .agg(*named(users="sum(weight)", mean_loglik=_weighted_mean("loglik")))
-        .select(*by, "users", "prior_ctr", "alpha", "mean_loglik")
-    )
+    while True:
+        scored = materialize(_prior_pass(counts, fit, by))
+        if scored.where(f"best.mean_loglik - own.mean_loglik > {_NEGLIGIBLE_GAIN}").isEmpty():
+            return scored.select(*by, "own.users", "own.prior_ctr", "own.alpha", "own.mean_loglik")
+        fit = scored.select(*by, "best.prior_ctr", "best.alpha")
 
 
 def _trials(rows: DataFrame) -> DataFrame:
@@ -161,8 +160,41 @@ def _mixture_pass(trials: DataFrame, fit: DataFrame, by: Sequence[str]) -> DataF
     )
 
 
+def _prior_pass(counts: DataFrame, fit: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The exact likelihood of ``fit`` as ``own``, and of the ``best`` of it and its neighbours."""
+    odds = "prior_ctr * exp(rate_step)"
+    tried = for_each(fit, rate_step=_PRIOR_STEPS, strength_step=_PRIOR_STEPS).select(
+        *by,
+        "rate_step",
+        "strength_step",
+        *named(
+            prior_ctr=_clipped(f"{odds} / ({odds} + 1 - prior_ctr)", *PRIOR_RATE_RANGE),
+            alpha=_clipped("alpha * exp(strength_step)", *PRIOR_STRENGTH_RANGE),
+        ),
+    )
+    shape = "alpha * array(prior_ctr, 1 - prior_ctr, 1)[part]"
+    users, outcome = "sum(IF(part = 2, weight, 0))", "struct(mean_loglik, prior_ctr, alpha, users)"
+    return (
+        join_back(counts, broadcast_if_small(tried), by)
+        .withColumn("term", log_gamma(f"count + {shape}") - log_gamma(shape))
+        .groupBy(*tried.columns)
+        .agg(*named(users=users, mean_loglik=f"sum(IF(part = 2, -term, term) * weight) / {users}"))
+        .groupBy(*by)
+        .agg(
+            *named(
+                best=f"max({outcome})",
+                own=f"max(IF(rate_step = 0 AND strength_step = 0, {outcome}, NULL))",
+            )
+        )
+    )
+
+
+def _clipped(value: str, low: float, high: float) -> str:
+    return f"least(greatest({value}, {low}D), {high}D)"
+
+
 def _search_mixture(cells: pa.Table) -> np.ndarray:
-    """Expectation-maximization from many starts at once, dropping the weaker ones on the way."""
+    """Expectation-maximization from many starts, each until it converges or meets a better one."""
     liked, passed, weight = (cells[name].to_numpy() for name in ("liked", "passed", "weight"))
     views = liked + passed
     counted = np.column_stack([weight * liked, weight * views, weight])
@@ -177,25 +209,27 @@ def _search_mixture(cells: pa.Table) -> np.ndarray:
         moved = [lows[:, 0] / lows[:, 1], highs[:, 0] / highs[:, 1], lows[:, 2] / weight.sum()]
         return np.column_stack(moved), loglik @ weight / weight.sum()
 
-    def climb(fits: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
-        scores = np.full(len(fits), -np.inf)
-        for _ in range(steps):
-            earlier = scores
-            fits, scores = step(fits)
-            if (scores - earlier).max() < _NEGLIGIBLE_GAIN / 1000:
-                break
-        return fits, scores
-
-    fits = _mixture_starts(liked, views, weight)
+    def leap(fits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Two steps, extrapolated where that is better still (Varadhan and Roland, 2008)."""
+        once, before = step(fits)
+        twice, plain = step(once)
+        move, bend = once - fits, twice - 2 * once + fits
+        reach = np.linalg.norm(move, axis=1) / (np.linalg.norm(bend, axis=1) + _MARGIN)
+        reach = reach.clip(1)[:, None]
+        beyond, bold = step(fits + 2 * reach * move + reach**2 * bend)
+        scores = np.maximum(bold, plain)
+        return np.where((bold > plain)[:, None], beyond, twice), scores, scores - before
+
+    fits, converged = _mixture_starts(liked, views, weight), []
     at_once = max(_TERMS_AT_ONCE // len(weight), 1)
-    for steps, survivors in _ELIMINATION:
-        climbed = [climb(fits[n : n + at_once], steps) for n in range(0, len(fits), at_once)]
-        fits, scores = (np.concatenate(part) for part in zip(*climbed))
-        # Starts that have run together count once, so they do not crowd out a slower climber.
-        fits = fits[np.argsort(-scores)]
-        _, distinct = np.unique(fits.round(2), axis=0, return_index=True)
-        fits = fits[np.sort(distinct)[:survivors]]
-    return fits[0].clip(_MARGIN, 1 - _MARGIN)
+    while len(fits):
+        leaps = [leap(fits[n : n + at_once]) for n in range(0, len(fits), at_once)]
+        fits, scores, gains = (np.concatenate(part) for part in zip(*leaps))
+        climbing = gains > _NEGLIGIBLE_GAIN / 1000
+        converged += zip(scores[~climbing], fits[~climbing].tolist())
+        fits = fits[climbing][np.argsort(-scores[climbing])]
+        fits = fits[np.unique(fits.round(3), axis=0, return_index=True)[1]]
+    return np.clip(max(converged)[1], _MARGIN, 1 - _MARGIN)
 
 
 def _mixture_starts(liked: np.ndarray, views: np.ndarray, weight: np.ndarray) -> np.ndarray:

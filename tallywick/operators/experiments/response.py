@@ -8,20 +8,20 @@ A share of the users is held out, to show that the predicted effects are real.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywick.functions.clock import DAY, Period
+from tallywick.functions.clock import Period
 from tallywick.functions.columns import named
 from tallywick.functions.distributions import normal_two_sided
 from tallywick.functions.hashing import draw_key
 from tallywick.operators.events import during, message_ends, stack_logs
 from tallywick.operators.reshape import grid, with_groups
 
-EARLIER_DAYS = 10
 HELD_OUT_PERCENT = 30
 
 TRAITS = {
@@ -60,18 +60,13 @@ class ResponseModel:
 
 
 def user_traits(
-    feed: DataFrame,
-    messages: DataFrame,
-    period: Period,
-    arms: tuple[int, int],
-    seed: int,
-    earlier_days: int = EARLIER_DAYS,
+    feed: DataFrame, messages: DataFrame, period: Period, arms: tuple[int, int], seed: int
 ) -> DataFrame:
     """One row per user with views in exactly one of ``arms``: side, rate, traits and ``held_out``.
 
-    Activity is taken from before the period only, so that the treatment cannot have shaped it.
+    Activity is all that came before the period, so that the treatment cannot have shaped it.
     """
-    earlier = Period(period.start - earlier_days * DAY, period.start)
+    earlier = Period(datetime.min, period.start)
     events = stack_logs(during(feed, earlier, period), message_ends(during(messages, earlier)))
     before = earlier.covers("time")
     control, test = (f"(NOT {before} AND exp_group <=> {arm:d})" for arm in arms)

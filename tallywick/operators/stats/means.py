@@ -34,14 +34,15 @@ def moments(samples: DataFrame, by: Sequence[str] = (), scatter: str = "0") -> D
     columns = {}
     for side in "ab":
         value = f"IF(side = '{side}', double(value), NULL)"
-        weight = f"IF({value} IS NULL, NULL, weight)"
-        n, total = f"sum({weight})", f"sum({value} * weight)"
+        weight, mass = f"IF({value} IS NULL, NULL, weight)", f"{value} * weight"
+        n, total = f"sum({weight})", f"sum({mass})"
+        # The sum of w * (x - mean) * (x - c) is the same for any c. A covariance takes the running
+        # mean for c, so the values are centred within one pass and no large squares cancel.
+        weighted, plain = (f"covar_pop({factor}, {value})" for factor in (mass, weight))
+        centred = f"count({value}) * ({weighted} - {total} / {n} * {plain})"
         # Equal values must give exactly 0, or rounding noise would pass for a tiny variance.
-        squares = f"""CASE
-            WHEN min({value}) = max({value}) THEN 0
-            WHEN max({weight}) = 1 THEN var_pop({value}) * {n}
-            ELSE greatest(sum({value} * {value} * weight) - {total} * {total} / {n}, 0)
-        END + sum(IF({value} IS NULL, NULL, {scatter}))"""
+        squares = f"IF(min({value}) = max({value}), 0, greatest({centred}, 0))"
+        squares += f" + sum(IF({value} IS NULL, NULL, {scatter}))"
         columns[f"n_{side}"] = f"coalesce({n}, 0)"
         columns[f"mean_{side}"] = f"{total} / {n}"
         columns[f"var_{side}"] = f"try_divide({squares}, {n} - 1)"

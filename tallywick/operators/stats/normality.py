@@ -11,7 +11,6 @@ from tallywick.functions.distributions import normal_quantile, normal_upper_tail
 from tallywick.operators.stats.quantiles import over
 
 SMALLEST_SAMPLE = 6
-LARGEST_SAMPLE = 5000
 
 # Royston's polynomials, constant term first. The first two correct the outermost weights; the
 # others turn W into a standard normal score, for samples up to 11 and for larger ones.
@@ -27,8 +26,8 @@ _LARGE_LOG_SD = (-0.4803, -0.082676, 0.0030302)
 def shapiro_wilk_test(sample: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """``n``, ``statistic`` and ``p_value`` for each group of a sample with one row per observation.
 
-    The approximation holds for 6 to 5,000 values, so draw the sample with ``sample_exactly`` first.
-    Other sizes, and samples without variation, give null.
+    Fewer than 6 values, or values that are all equal, give null. The p-value was calibrated on up
+    to 5,000 values and is extrapolated beyond, so draw the sample with ``sample_exactly`` first.
     """
     scores = (
         sample.selectExpr(*by, f"double({value}) AS value")
@@ -61,7 +60,7 @@ def shapiro_wilk_test(sample: DataFrame, value: str, by: Sequence[str]) -> DataF
         "last * last_span + second * second_span"
         " + sqrt(1 - 2 * last * last - 2 * second * second) * inner_sum / inner_norm"
     )
-    defined = f"n BETWEEN {SMALLEST_SAMPLE} AND {LARGEST_SAMPLE} AND last_span > 0"
+    defined = f"n >= {SMALLEST_SAMPLE} AND last_span > 0"
     tests = weights.selectExpr(
         *by, "n", f"IF({defined}, least(pow({weighted_sum}, 2) / scatter, 1), NULL) AS statistic"
     )

@@ -83,7 +83,7 @@ def test_normal_functions_and_nulls(spark):
         distributions.normal_quantile("x"),
         distributions.normal_upper_tail("-x"),
         distributions.normal_two_sided("-x"),
-        distributions.log_beta("x", "1"),
+        distributions.log_gamma("x") - distributions.log_gamma("x + 1"),
     )
     normal = NormalDist()
     known = normal.inv_cdf(0.975), normal.cdf(0.975), 2 * normal.cdf(-0.975), -math.log(0.975)

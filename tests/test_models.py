@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from tallywick.jobs import studies
-from tallywick.operators.experiments import rate_models
+from tallywick.operators.experiments import rate_models, response
 from tallywick.plans import studies as plans
 from tallywick.plans.defaults import AB_WEEK
 from tallywick.plans.studies_sql import EXPERIMENT_USER_CTR
@@ -95,6 +95,12 @@ def test_priors_of_awkward_arms(spark, populations):
     assert fits["beta"][2:4] == pytest.approx((0.2, 20), rel=0.15)
 
 
+def test_a_prior_found_on_coarse_cells_is_refined_on_the_exact_counts(spark, populations):
+    arms = {arm: populations[arm] for arm in ("beta", "heavy users")}
+    for fit in rate_models.fit_prior(profile_of(spark, arms), resolution=8).collect():
+        assert_best_prior(fit, arms[fit.exp_group])
+
+
 @pytest.mark.parametrize(
     ("query", "assert_best", "arms"),
     [
@@ -121,6 +127,13 @@ def test_membership_follows_from_the_fit(spark, sample_dir, output):
         assert unit.p_low == pytest.approx(expected)
 
 
+def test_all_earlier_activity_reaches_the_traits(spark):
+    long_ago = event(time=datetime(2021, 5, 14))
+    logs = feed_of(spark, [long_ago, event(time=AB_WEEK.start)]), messages_of(spark, [long_ago])
+    (user,) = response.user_traits(*logs, AB_WEEK, (1, 2), seed=0).collect()
+    assert user.earlier_views == user.earlier_messages_sent == pytest.approx(math.log(2))
+
+
 def test_a_planted_response_is_found_in_held_out_users(spark, output):
     """In the test arm, users under 35 like 15 points more and the others 15 points less."""
     pick, feed = np.random.default_rng(4), []

@@ -72,9 +72,12 @@ def test_two_values_are_equally_far_from_their_median(spark):
     assert means.levene_test(samples_of(spark, [0.1, 0.7], [0.2, 1 / 3])).first().statistic is None
 
 
-def test_the_variance_of_large_close_values_stays_precise(spark):
-    values = [1e9 + 0.25, 1e9 + 0.5, 1e9 + 0.75]
-    assert means.moments(samples_of(spark, values, [])).first().var_a == pytest.approx(0.0625)
+@pytest.mark.parametrize("weights", [(1, 1, 1), (2, 2, 2), (7, 1, 3)])
+def test_the_variance_of_large_close_values_stays_precise(spark, weights):
+    fractions = (0.25, 0.5, 0.75)
+    rows = [("x", "a", 1e9 + fraction, weight) for fraction, weight in zip(fractions, weights)]
+    expected = np.var(np.repeat(fractions, weights), ddof=1)
+    assert means.moments(frame(spark, WEIGHTED, rows)).first().var_a == pytest.approx(expected)
 
 
 def test_weights_count_like_repeated_rows(spark, awkward):
@@ -136,6 +139,7 @@ def test_shapiro_wilk(spark):
         # The eleven body weights from Shapiro and Wilk's paper of 1965.
         "weights": [148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236],
         "normal": [pick.gauss(0, 1) for _ in range(500)],
+        "large": [pick.gauss(0, 1) for _ in range(5001)],
         "tied": [pick.choice([0, 0, 0, 0.5, 1]) for _ in range(12)],
         "constant": [0.1] * 20,
         "five": [1, 2, 4, 8, 16],
@@ -144,6 +148,6 @@ def test_shapiro_wilk(spark):
     rows = frame(spark, "name string, x double", [(k, x) for k, xs in samples.items() for x in xs])
     results = {row.name: row[2:] for row in shapiro_wilk_test(rows, "x", ["name"]).collect()}
     assert results["weights"] == pytest.approx((0.788815, 0.006704), abs=1e-6)
-    for name in ("normal", "tied"):
+    for name in ("normal", "large", "tied"):
         assert results[name] == pytest.approx(brute_force.shapiro_wilk(samples[name]))
     assert results["constant"] == results["five"] == results["one"] == (None, None)
