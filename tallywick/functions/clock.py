@@ -51,6 +51,11 @@ class Period:
     def last_day(self) -> date:
         return (self.end - timedelta.resolution).date()
 
+    @property
+    def dates(self) -> list[date]:
+        """Each date on which some of the period lies."""
+        return [self.first_day + n * DAY for n in range((self.last_day - self.first_day).days + 1)]
+
     @property
     def months(self) -> list[date]:
         """The first day of each month in which some of the period lies."""

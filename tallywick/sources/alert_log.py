@@ -1,12 +1,18 @@
-"""The alert log: one row for every check that the day/week monitor has made."""
+"""The alert log: one row for every check that the day/week monitor has made.
+
+A ``log`` is an existing table given as ``table:NAME``, or a folder that :func:`append` lays out.
+"""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallywick.execution import materialize
 from tallywick.functions.clock import Period
 from tallywick.functions.columns import named
-from tallywick.sources import files, tables
+from tallywick.sources import catalog, files, tables
 from tallywick.sources.schemas import ALERTS_LOG, SchemaError
 
 KEY = ("time", "slice", "group_level", "metric")
@@ -15,7 +21,7 @@ KEY = ("time", "slice", "group_level", "metric")
 _NUMBERS = ("is_alert", "day_0_value", "day_1_value", "day_7_value", "day_1_diff", "day_7_diff")
 
 
-def append(checks: DataFrame, path: str) -> None:
+def append(checks: DataFrame, log: str) -> None:
     """Store the checks that the log lacks, once each and with null numbers as 0."""
     attempt = ", ".join(f"coalesce({number}, 0) AS {number}" for number in _NUMBERS)
     kept = (
@@ -24,19 +30,32 @@ def append(checks: DataFrame, path: str) -> None:
         .agg(*named(attempt=f"max(struct({attempt}, metric_name))"))
         .select(*KEY, "attempt.*")
     )
-    tables.append_missing(kept.select(*ALERTS_LOG.columns), path, KEY)
-
-
-def check(spark: SparkSession, path: str) -> None:
-    """Refuse a folder that holds anything but a log written by :func:`append`."""
-    months = files.matching(spark, f"{path}/month=*")
-    if months:
+    name = catalog.table_name(log)
+    if name is None:
+        tables.append_missing(kept.select(*ALERTS_LOG.columns), log, KEY)
+        return
+    kept = materialize(kept)
+    first, last = kept.selectExpr("min(time)", "max(time)").first()
+    if first is not None:
+        stored = read(checks.sparkSession, log, Period(first, last + timedelta.resolution))
+        catalog.append(kept.join(stored, list(KEY), "left_anti"), name)
+
+
+def check(spark: SparkSession, log: str) -> None:
+    """Refuse a table without the log's columns, or a folder that :func:`append` did not fill."""
+    if catalog.table_name(log):
+        read(spark, log)
+    elif months := files.matching(spark, f"{log}/month=*"):
         ALERTS_LOG.conform(spark.read.parquet(months[-1]))
-    elif files.holds_data(spark, path):
-        raise SchemaError(f"{path} is not an alert log: column month is missing")
+    elif files.holds_data(spark, log):
+        raise SchemaError(f"{log}: column month is missing; give another layout as table:NAME")
 
 
-def read(spark: SparkSession, path: str, period: Period | None = None) -> DataFrame:
+def read(spark: SparkSession, log: str, period: Period | None = None) -> DataFrame:
     """The logged checks, or those of the buckets that start within ``period``."""
-    log = tables.read_log(spark, path, ALERTS_LOG.ddl, period)
-    return log if period is None else log.where(period.covers("time"))
+    if name := catalog.table_name(log):
+        spark.catalog.refreshTable(name)
+        checks = ALERTS_LOG.conform(spark.table(name))
+    else:
+        checks = tables.read_log(spark, log, ALERTS_LOG.ddl, period)
+    return checks if period is None else checks.where(period.covers("time"))

@@ -34,6 +34,10 @@ class Schema:
         """The same table with more required columns."""
         return Schema(self.table, {**self.columns, **columns})
 
+    def only(self, *columns: str) -> Schema:
+        """The same table, requiring no more than ``columns``."""
+        return Schema(self.table, {n: kind for n, kind in self.columns.items() if n in columns})
+
     def conform(self, frame: DataFrame) -> DataFrame:
         """Just the declared columns of ``frame``; raises with every one that is amiss."""
         found = dict(frame.dtypes)
@@ -76,6 +80,11 @@ MESSAGES = Schema(
     },
 )
 
+# What the jobs that count views and likes ask of the feed: in all, per post and per arm.
+ACTIONS = FEED.only("user_id", "action", "time")
+POST_ACTIONS = FEED.only(*ACTIONS.columns, "post_id")
+ARM_ACTIONS = FEED.only(*ACTIONS.columns, "exp_group")
+
 # Only the jobs that deal with late rows ask when a row arrived.
 FEED_ARRIVALS = FEED.plus(ingested_at="timestamp_ntz")
 MESSAGE_ARRIVALS = MESSAGES.plus(ingested_at="timestamp_ntz")

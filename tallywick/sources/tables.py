@@ -1,6 +1,6 @@
 """Write Parquet tables so that running a job twice leaves what running it once would.
 
-Nothing here clears a folder. A write either appends, or swaps whole partitions after Spark has
+Nothing here clears a table. A write either appends, or swaps whole partitions after Spark has
 staged them, so a mistyped output path cannot wipe a table and a stop leaves no half partition.
 Each table is meant to have one writer at a time.
 """
@@ -8,14 +8,14 @@ Each table is meant to have one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallywick.execution import materialize
-from tallywick.functions.clock import Period
+from tallywick.functions.clock import Period, time_literal
 from tallywick.sources import files
 
 _ATTEMPT = "mapreduce.job.application.attempt.id"
@@ -53,15 +53,31 @@ def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     _replacing(rows, *partition_by).parquet(path)
 
 
+def replace_values(
+    rows: DataFrame, path: str, column: str, values: Iterable, format: str = "parquet", **options
+) -> None:
+    """Replace the partitions of the given ``values``, emptying those that ``rows`` has none for."""
+    spark = rows.sparkSession
+    folders = [f"{path}/{column}={value}" for value in values]
+    before = [files.matching(spark, f"{folder}/part-*") for folder in folders]
+    _replacing(rows, column).save(path, format, **options)
+    for folder, held in zip(folders, before):
+        # Spark names every file anew, so the same names mean that the swap passed this one by.
+        if files.matching(spark, f"{folder}/part-*") == held:
+            nothing = empty(spark, rows.drop(column).schema)
+            nothing.write.save(folder, format, "overwrite", **options)
+
+
 def write_run(rows: DataFrame, path: str, run: str) -> None:
     """Store one run's output as partition ``run``, in place of that run's earlier attempt."""
-    replace_partitions(rows.withColumn("run", F.lit(run)), path, "run")
+    replace_values(rows.withColumn("run", F.lit(run)), path, "run", [run])
 
 
 def export_csv(rows: DataFrame, path: str, run: str, order_by: str) -> None:
     """Write a short list as one ordered CSV file with a header, in the folder of its ``run``."""
     ordered = rows.withColumn("run", F.lit(run)).repartition("run")
-    _replacing(ordered.sortWithinPartitions("run", order_by), "run").csv(path, header=True)
+    ordered = ordered.sortWithinPartitions("run", order_by)
+    replace_values(ordered, path, "run", [run], "csv", header=True)
 
 
 def read_export(spark: SparkSession, path: str, run: str, ddl: str) -> DataFrame:
@@ -99,53 +115,32 @@ def append_missing(rows: DataFrame, path: str, keys: Sequence[str], time: str =
         stored = read_partitions(spark, path, rows.schema, "month", months)
         stored = stored.where(f"day BETWEEN DATE '{first}' AND DATE '{last}'")
         rows = rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
-    # Appends to a folder share one staging area per attempt number, and a commit publishes all that
-    # lies there. A number of its own keeps this write from publishing what a killed one left.
-    writer = rows.hint("rebalance", "month").write.option(_ATTEMPT, uuid.uuid4().int % 2**31)
-    writer.parquet(path, "append", "month")
+    _append(rows.hint("rebalance", "month"), path, "month")
 
 
-def merge_load(
-    summary: DataFrame, load_id: int, path: str, day: str, combine: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Fold one numbered load into a table partitioned by the date column ``day``.
+def append_delivery(rows: DataFrame, path: str, day: str, arrival: str) -> None:
+    """Add a delivery of rows without keys to a table partitioned by ``day``, keeping repeats.
 
-    The load's ``summary`` is kept beside the table, in place of any earlier attempt at that load.
-    ``combine`` then rebuilds the days that it touches from the summaries of all loads, which carry
-    a ``load_id``. So a load counts once however often it is applied, and other days are not read.
+    A row is known by all its columns, among them its time of ``arrival``, and is stored as often as
+    any one delivery has held it. So deliveries may repeat or overlap. Only then are rows compared;
+    a delivery of new arrivals is written without a shuffle.
     """
-    spark, loads_path = summary.sparkSession, f"{path}/_state/loads"
-    numbered = summary.withColumn("load_id", F.lit(load_id))
-    replace_partitions(numbered.hint("rebalance", day), loads_path, day, "load_id")
-    written = files.matching(spark, f"{loads_path}/{day}=*/load_id={load_id}")
-    touched = [folder.split("/")[-2].removeprefix(f"{day}=") for folder in written]
-    rebuilt = combine(read_partitions(spark, loads_path, numbered.schema, day, touched))
-    replace_partitions(rebuilt.hint("rebalance", day), path, day)
-
+    spark = rows.sparkSession
+    if files.holds_data(spark, path):
+        days, first, last = rows.agg(F.collect_set(day), F.min(arrival), F.max(arrival)).first()
+        if not days:
+            return
+        stored = read_partitions(spark, path, rows.schema, day, days)
+        stored = stored.where(f"{arrival} BETWEEN {time_literal(first)} AND {time_literal(last)}")
+        if not stored.isEmpty():
+            rows = rows.exceptAll(stored).hint("rebalance", day)
+    _append(rows, path, day)
 
-def upsert(changes: DataFrame, path: str, keys: Sequence[str], partition: str) -> None:
-    """Insert ``changes``, in place of stored rows with the same ``keys``.
 
-    ``partition`` is a number or date among the keys, and only the touched partitions are written.
-    They go to a spare copy first: a stop in the middle of a swap can lose a partition, and its
-    unchanged rows exist nowhere else.
-    """
-    spark, schema, spare = changes.sparkSession, changes.schema, f"{path}/_state/spare"
-
-    def stored(place: str, values: list) -> DataFrame:
-        return read_partitions(spark, place, schema, partition, values)
-
-    if not files.holds_data(spark, path) and not files.holds_data(spark, spare):
-        replace_partitions(changes.hint("rebalance", partition), path, partition)
-        return
-    changes = materialize(changes)
-    touched = [value for (value,) in changes.select(partition).distinct().collect()]
-    absent = [v for v in touched if not files.holds_data(spark, f"{path}/{partition}={v}")]
-    if absent:
-        replace_partitions(stored(spare, absent), path, partition)
-    merged = stored(path, touched).join(changes, list(keys), "left_anti").unionByName(changes)
-    replace_partitions(merged.hint("rebalance", partition), spare, partition)
-    replace_partitions(stored(spare, touched), path, partition)
+def _append(rows: DataFrame, path: str, partition_by: str) -> None:
+    # Appends to a folder share one staging area per attempt number, and a commit publishes all that
+    # lies there. A number of its own keeps this write from publishing what a killed one left.
+    rows.write.option(_ATTEMPT, uuid.uuid4().int % 2**31).parquet(path, "append", partition_by)
 
 
 def _columns(schema: StructType | str) -> StructType:

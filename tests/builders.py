@@ -89,6 +89,11 @@ def data_files(folder: str | Path) -> set[Path]:
     return {path for path in files if not path.parts[0].startswith("_")}
 
 
+def stored_rows(folder: str | Path) -> dict[Path, int]:
+    """The number of rows in every Parquet file under a folder, hidden ones included."""
+    return {file: pq.read_metadata(file).num_rows for file in Path(folder).rglob("part-*.parquet")}
+
+
 def odd_tables() -> dict[str, list]:
     """All tables, full of nulls, repeats, extreme ids, awkward text and times right on an edge."""
     pick = random.Random(7)

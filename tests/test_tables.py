@@ -57,24 +57,21 @@ def test_what_a_killed_append_staged_is_not_published(spark, output):
     assert_rows(tables.read_log(spark, output, LOG), [(NOON, "a")])
 
 
-def test_upsert_updates_inserts_and_leaves_other_partitions(spark, output):
-    def upsert(*rows):
-        tables.upsert(frame(spark, PARTS, rows), output, ["part", "id"], "part")
-
-    upsert((1, 10, 1), (2, 20, 1), (1, 30, 2))
-    untouched = data_files(f"{output}/part=2")
-    for _ in range(2):
-        upsert((2, 21, 1), (3, 40, 1), (1, 50, 3))
-    expected = [(1, 10, 1), (2, 21, 1), (3, 40, 1), (1, 30, 2), (1, 50, 3)]
-    assert_rows(tables.read_stored(spark, output, PARTS), expected)
-    assert data_files(f"{output}/part=2") == untouched
-
-
-def test_upsert_recovers_a_partition_lost_in_mid_swap(spark, output):
-    merged = frame(spark, PARTS, [(1, 10, 1), (2, 21, 1)])
-    tables.replace_partitions(merged, f"{output}/_state/spare", "part")
-    tables.upsert(frame(spark, PARTS, [(2, 21, 1)]), output, ["part", "id"], "part")
-    assert_rows(tables.read_stored(spark, output, PARTS), merged)
+def test_a_rerun_without_rows_empties_its_own_partition_only(spark, output):
+    for run in ("a", "b"):
+        tables.write_run(frame(spark, PARTS, [(1, 1, 1)]), output, run)
+    untouched = data_files(f"{output}/run=a")
+    tables.write_run(frame(spark, PARTS, []), output, "b")
+    assert_rows(spark.read.parquet(output), [(1, 1, 1, "a")])
+    assert data_files(f"{output}/run=a") == untouched
+
+
+def test_an_export_without_rows_leaves_only_the_header(spark, output):
+    for size in (5, 0):
+        tables.export_csv(spark.range(size), output, "2022-07-05", "id")
+    (file,) = data_files(output)
+    assert Path(output, file).read_text() == "id\n"
+    assert tables.read_export(spark, output, "2022-07-05", "id bigint").isEmpty()
 
 
 def test_an_export_is_one_ordered_file_that_a_rerun_replaces(spark, output):
