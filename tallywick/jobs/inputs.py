@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.functions.clock import Period
@@ -11,10 +13,18 @@ from tallywick.sources.schemas import FEED, MESSAGES
 
 
 def read_logs(
-    spark: SparkSession, feed: Source, messages: Source, period: Period | None = None
+    spark: SparkSession,
+    feed: Source,
+    messages: Source,
+    period: Period | None = None,
+    columns: Collection[str] = (*FEED.columns, *MESSAGES.columns),
 ) -> tuple[DataFrame, DataFrame]:
-    """Both logs, checked against their schemas and cut down to ``period`` if there is one."""
-    feed, messages = read_table(spark, feed, FEED), read_table(spark, messages, MESSAGES)
+    """Both logs, checked against their schemas and cut down to ``period`` if there is one.
+
+    Besides ``user_id`` and ``time``, a log need only have those of its columns that are named.
+    """
+    feed = read_table(spark, feed, FEED.only("user_id", "time", *columns))
+    messages = read_table(spark, messages, MESSAGES.only("user_id", "time", *columns))
     if period is None:
         return feed, messages
     return during(feed, period), during(messages, period)

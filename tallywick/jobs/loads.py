@@ -12,30 +12,37 @@ from pyspark.sql import functions as F
 from tallywick.execution import concurrently, materialize, spread
 from tallywick.functions.clock import DAY, Period
 from tallywick.jobs.inputs import read_logs
-from tallywick.operators import activity, quality, sketches
-from tallywick.operators.events import during, stack_logs, with_day
+from tallywick.operators import activity, quality, restatement, sketches
+from tallywick.operators.events import ATTRIBUTES, during, stack_logs, with_day
 from tallywick.operators.reshape import union_all
-from tallywick.sources import tables
+from tallywick.sources import files, tables
 from tallywick.sources.readers import Source, read_table
-from tallywick.sources.schemas import FEED_ARRIVALS, MESSAGE_ARRIVALS
-
-_MEASURES = ", ".join(f"{measure} bigint" for measure in activity.MEASURES)
-ROLLUP = f"event_date date, dimension string, dimension_value string, {_MEASURES}"
-USER_ACTIVITY = f"event_date date, user_id bigint, {_MEASURES}, last_load int"
+from tallywick.sources.running import RunningTable
+from tallywick.sources.schemas import FEED_ARRIVALS, MESSAGE_ARRIVALS, Schema
+from tallywick.sources.targets import Target
+
+ROLLUP = Schema(
+    "rollup",
+    {"event_date": "date", "dimension": "string", "dimension_value": "string"}
+    | dict.fromkeys(activity.MEASURES, "bigint"),
+)
 SKETCHES = "day date, product string, sketch binary"
 
+_COUNTED = ("action", "receiver_id")
+_ROLLED_UP = (*_COUNTED, *ATTRIBUTES)
+_PARTNERS = "event_date date, user_id bigint, outgoing boolean, partner_id bigint"
+
 
 def intake(spark: SparkSession, feed: Source, messages: Source, output: str) -> DataFrame:
-    """Store both logs by day under ``output``, and count the defects of the stored copies.
+    """Add a delivery of both logs to those stored by day, and count the defects of what is stored.
 
-    Rows are stored unchanged, in ``feed`` and ``messages``. A day that is taken in again is
-    replaced, so the sources must hold whole days. Nothing is shuffled for the write: logs lie in
-    arrival order, so each task meets only a few days.
+    Rows are stored unchanged, in ``feed`` and ``messages`` under ``output``. Late rows join their
+    earlier days, and a delivery that repeats or overlaps another doubles nothing.
     """
 
     def store(name: str, log: DataFrame, defects: Callable[[DataFrame], DataFrame]) -> DataFrame:
         path, dated = f"{output}/{name}", with_day(log, "event_date")
-        tables.replace_partitions(dated, path, "event_date")
+        tables.append_delivery(dated, path, "event_date", "ingested_at")
         stored = tables.read_stored(spark, path, dated.schema)
         return defects(stored).selectExpr(f"'{name}' AS source", "*")
 
@@ -50,9 +57,9 @@ def daily_load(
     spark: SparkSession, run_date: date, feed: Source, messages: Source, target: str
 ) -> DataFrame:
     """Roll up the day before ``run_date`` by gender, age and os, and return it from ``target``."""
-    day = run_date - DAY
-    _load_days(*read_logs(spark, feed, messages), [day], target)
-    return tables.read_partitions(spark, target, ROLLUP, "event_date", [day])
+    days, rollup = [run_date - DAY], _rollup_at(spark, target)
+    _load_days(*read_logs(spark, feed, messages, columns=_ROLLED_UP), days, rollup)
+    return rollup.read(days)
 
 
 def backfill(
@@ -65,31 +72,69 @@ def backfill(
 ) -> DataFrame:
     """Fill the daily load's target for every day of the logs, or of ``period``, and return it.
 
-    After each step the days are recorded with the number of log rows that they were built from. A
-    restart skips a day only if it is in the target and that number still holds, so it also repairs
-    the days that late rows have changed.
+    After each step the days are recorded with a checksum of the log rows that they were built from.
+    A restart skips a day only if it is in the target and that checksum still holds, so it also
+    repairs the days whose rows have changed. A day of ``period`` without rows ends up empty.
     """
-    feed, messages = read_logs(spark, feed, messages, period)
-    progress = f"{target}/_state/finished"
-    sizes = with_day(stack_logs(feed, messages), "event_date").groupBy("event_date").count()
-    finished = tables.read_stored(spark, progress, sizes.schema).join(
-        tables.read_stored(spark, target, ROLLUP), "event_date", "left_semi"
-    )
-    pending = materialize(sizes.join(finished, sizes.columns, "left_anti"))
-    days = sorted(row.event_date for row in pending.collect())
+    feed, messages = read_logs(spark, feed, messages, period, _ROLLED_UP)
+    rollup = _rollup_at(spark, target)
+    loaded, progress = rollup.read().select("event_date"), rollup.state_path("checksums")
+    checksums = materialize(quality.daily_checksums(stack_logs(feed, messages)))
+    finished = tables.read_stored(spark, progress, checksums.schema)
+    pending = checksums.subtract(finished.join(loaded, "event_date", "left_semi"))
+    pending = pending.select("event_date")
+    if period is not None:
+        vanished = loaded.where(period.touches("event_date"))
+        pending = pending.union(vanished.subtract(checksums.select("event_date")))
+    days = sorted(day for (day,) in pending.collect())
     for start in range(0, len(days), days_per_step):
-        step = days[start : start + days_per_step]
-        _load_days(feed, messages, step, target)
-        pending.where(F.col("event_date").isin(step)).write.parquet(progress, "append")
-    return tables.read_stored(spark, target, ROLLUP)
+        done = checksums.where(~F.col("event_date").isin(days[start + days_per_step :]))
+        finished = materialize(finished.join(done, "event_date", "left_anti").union(done))
+        _load_days(feed, messages, days[start : start + days_per_step], rollup)
+        tables.write_run(finished.repartition(1), progress, "current")
+    return rollup.read()
+
+
+def restate_rollup(
+    spark: SparkSession, feed: Source, messages: Source, target: str, output: str
+) -> DataFrame:
+    """Reconcile the daily load's target with the whole logs, and return every corrected figure.
+
+    Only the days that differ are replaced, and a stored day without log rows ends up empty. Each
+    restatement is a numbered ``run`` of ``corrections`` under ``output``. What it found is stored
+    before the table is touched, so a restart finishes it and reports each figure once.
+    """
+    fresh = activity.activity_rollup(*read_logs(spark, feed, messages, columns=_ROLLED_UP))
+    rollup = _rollup_at(spark, target)
+    findings, reports = f"{output}/_state/findings", f"{output}/corrections"
+
+    def finish(number: int) -> DataFrame:
+        comparison = spark.read.parquet(f"{findings}/run={number}")
+        wanted, corrected = restatement.new_side(comparison), restatement.corrections(comparison)
+        if days := restatement.differing_days(restatement.side_by_side(rollup.read(), wanted)):
+            rollup.replace_days(wanted.where(F.col("event_date").isin(days)), days)
+        tables.write_run(corrected, reports, str(number))
+        return corrected
+
+    runs = [int(path.rpartition("=")[2]) for path in files.matching(spark, f"{reports}/run=*")]
+    number, corrected = max(runs, default=0) + 1, []
+    if files.holds_data(spark, f"{findings}/run={number}"):
+        corrected.append(finish(number))
+        number += 1
+    comparison = materialize(restatement.side_by_side(rollup.read(), fresh))
+    if restatement.differing_days(comparison):
+        tables.write_run(comparison, findings, str(number))
+        finish(number)
+    return union_all([*corrected, restatement.corrections(comparison)])
 
 
 def store_user_days(
     spark: SparkSession, feed: Source, messages: Source, target: str, period: Period | None = None
 ) -> DataFrame:
-    """Store the user-by-day table behind the daily load, with unknown attributes as null."""
-    user_days = activity.daily_activity(*read_logs(spark, feed, messages, period), keep_nulls=True)
-    tables.replace_partitions(user_days.hint("rebalance", "event_date"), target, "event_date")
+    """Store one row of the six measures for each user and day of the logs, or of ``period``."""
+    contacts = activity.partner_activity(*read_logs(spark, feed, messages, period, _COUNTED))
+    user_days = activity.user_totals(contacts.withColumn("is_new", F.lit(True)))
+    _replace_days(user_days.hint("rebalance", "event_date"), target, "event_date", period)
     return tables.read_stored(spark, target, user_days.schema)
 
 
@@ -98,24 +143,48 @@ def merge_user_activity(
 ) -> None:
     """Merge one load of new rows, however late, into the table of activity per user and day.
 
-    Days that the load has no rows for are left as they are, and a repeated load changes nothing.
+    Loads are numbered from 1. Each writes only its own counts and the partners that it is the first
+    to see, and a repeated load changes nothing. :func:`read_user_activity` reads the table.
     """
-    summary = activity.partner_activity(*read_logs(spark, feed, messages))
-    tables.merge_load(summary, load_id, target, "event_date", activity.merge_partner_activity)
+    known = RunningTable(spark, f"{target}/_state/partners", _PARTNERS, activity.CONTACT)
+    contacts = activity.partner_activity(*read_logs(spark, feed, messages, columns=_COUNTED))
+    contacts = known.mark_new(materialize(contacts))
+    changes = activity.user_totals(contacts).withColumn("last_load", F.lit(load_id))
+    # The totals come first: once the partners are stored, none of them is new any more.
+    _user_activity(spark, target).add(changes, load_id)
+    known.add(contacts.where("is_new AND partner_id IS NOT NULL"), load_id)
+
+
+def read_user_activity(spark: SparkSession, target: str) -> DataFrame:
+    """The six measures per user and day, and the ``last_load`` that had a row for them."""
+    return _user_activity(spark, target).read()
 
 
 def store_user_sketches(
     spark: SparkSession, feed: Source, messages: Source, target: str, period: Period | None = None
 ) -> DataFrame:
     """Store a sketch of each product's users for every day, or those of ``period``; return all."""
-    daily = sketches.daily_sketches(*read_logs(spark, feed, messages, period))
-    tables.replace_partitions(spread(daily, "day"), target, "day")
+    daily = sketches.daily_sketches(*read_logs(spark, feed, messages, period, columns=()))
+    _replace_days(spread(daily, "day"), target, "day", period)
     return tables.read_stored(spark, target, SKETCHES)
 
 
-def _load_days(feed: DataFrame, messages: DataFrame, days: Sequence[date], target: str) -> None:
+def _rollup_at(spark: SparkSession, target: str) -> Target:
+    return Target(spark, target, ROLLUP, "event_date")
+
+
+def _user_activity(spark: SparkSession, target: str) -> RunningTable:
+    measures = ", ".join(f"{measure} bigint" for measure in activity.MEASURES)
+    columns = f"event_date date, user_id bigint, {measures}, last_load int"
+    merges = dict.fromkeys(activity.MEASURES, "sum") | {"last_load": "max"}
+    return RunningTable(spark, target, columns, activity.USER_DAY, merges)
+
+
+def _replace_days(rows: DataFrame, target: str, day: str, period: Period | None) -> None:
+    tables.replace_values(rows, target, day, period.dates if period else ())
+
+
+def _load_days(feed: DataFrame, messages: DataFrame, days: Sequence[date], rollup: Target) -> None:
     span, chosen = Period.days(min(days), max(days)), F.to_date("time").isin(*days)
-    rollup = activity.activity_rollup(
-        during(feed, span).where(chosen), during(messages, span).where(chosen)
-    )
-    tables.replace_partitions(spread(rollup, "event_date"), target, "event_date")
+    logs = (during(log, span).where(chosen) for log in (feed, messages))
+    rollup.replace_days(activity.activity_rollup(*logs), days)

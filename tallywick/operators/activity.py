@@ -8,12 +8,14 @@ user-day has one row per attribute combination in each log.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallywick.functions.columns import named, sums
 from tallywick.operators.events import ATTRIBUTES, LIKES, VIEWS, message_ends, stack_logs, with_day
 from tallywick.operators.reshape import union_all
 
 USER_DAY = ("event_date", "user_id")
+CONTACT = (*USER_DAY, "outgoing", "partner_id")
 FEED_MEASURES = ("views", "likes")
 MESSAGE_MEASURES = ("messages_sent", "users_sent", "messages_received", "users_received")
 MEASURES = FEED_MEASURES + MESSAGE_MEASURES
@@ -22,6 +24,8 @@ MEASURES = FEED_MEASURES + MESSAGE_MEASURES
 _UNKNOWN = {"gender": "0", "age": "0", "os": "''"}
 
 _OVER_USER_DAY = f"OVER (PARTITION BY {', '.join(USER_DAY)})"
+_SIDES = {"f": "in_feed", "m": "NOT in_feed"}
+_LOT_ROWS = 128
 
 
 def feed_activity(feed: DataFrame) -> DataFrame:
@@ -46,15 +50,30 @@ def daily_activity(feed: DataFrame, messages: DataFrame, keep_nulls: bool = Fals
     Each attribute is the feed's, else the messenger's, else the unknown value; ``keep_nulls``
     leaves it null, which keeps it apart from a real gender 0. A user with several combinations in
     both logs gets a row for each pairing, and :func:`attribute_conflicts` sizes that overcount.
+
+    An automated account can have thousands of combinations in each log. Its rows are salted into
+    lots, and each pair of a feed lot and a message lot is paired in a task of its own.
     """
-    sides = feed_activity(feed).alias("f").join(
-        _message_side(messages).alias("m"), list(USER_DAY), "full"
-    )
+    lots = {
+        f"{side}_lots": f"1 + count_if({rows}) {_OVER_USER_DAY} DIV {_LOT_ROWS}"
+        for side, rows in _SIDES.items()
+    }
+    rows = _both_sides(feed, messages).select("*", *named(**lots))
+    for side, own in _SIDES.items():
+        salt = f"array(pmod(xxhash64({', '.join(ATTRIBUTES)}), {side}_lots))"
+        lot = f"explode(IF({own}, {salt}, sequence(0L, {side}_lots - 1))) AS {side}_lot"
+        rows = rows.selectExpr("*", lot)
+    row, pair_of_lots = f"struct({', '.join(ATTRIBUTES + MEASURES)})", (*USER_DAY, "f_lot", "m_lot")
+    lists = {side: f"collect_list(IF({own}, {row}, NULL))" for side, own in _SIDES.items()}
+    sides = rows.repartition(*pair_of_lots).groupBy(*pair_of_lots).agg(*named(**lists))
+    for side in _SIDES:
+        sides = sides.withColumn(side, F.explode_outer(side))
     unknown = _unknown_values(keep_nulls)
     return sides.selectExpr(
         *USER_DAY,
         *(f"coalesce(f.{name}, m.{name}, {unknown[name]}) AS {name}" for name in ATTRIBUTES),
-        *(f"coalesce({measure}, 0) AS {measure}" for measure in MEASURES),
+        *(f"coalesce(f.{measure}, 0) AS {measure}" for measure in FEED_MEASURES),
+        *(f"coalesce(m.{measure}, 0) AS {measure}" for measure in MESSAGE_MEASURES),
     )
 
 
@@ -66,18 +85,12 @@ def activity_rollup(feed: DataFrame, messages: DataFrame, keep_nulls: bool = Fal
     attribute takes the user's whole message side, and the feed rows that leave it blank go to each
     of the user's message rows.
     """
-    sides = union_all(
-        [
-            feed_activity(feed).selectExpr("*", "true AS in_feed"),
-            _message_side(messages).selectExpr("*", "false AS in_feed"),
-        ]
-    )
     totals = {"feed_rows": "count_if(in_feed)", "message_rows": "count_if(NOT in_feed)"}
     totals |= {f"all_{measure}": f"sum({measure})" for measure in MESSAGE_MEASURES}
     for name in ATTRIBUTES:
         totals[f"no_{name}_rows"] = f"count_if(in_feed AND {name} IS NULL)"
         totals |= {f"no_{name}_{m}": f"sum(IF({name} IS NULL, {m}, 0))" for m in FEED_MEASURES}
-    sides = sides.selectExpr(
+    sides = _both_sides(feed, messages).selectExpr(
         "*", *(f"coalesce({sql} {_OVER_USER_DAY}, 0) AS {name}" for name, sql in totals.items())
     )
     unknown = _unknown_values(keep_nulls)
@@ -117,42 +130,39 @@ def attribute_conflicts(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def partner_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Counts per user-day and message partner; feed counts have no partner.
-
-    Distinct partners cannot be added up across loads, so this is the coarsest summary of a load
-    from which :func:`merge_partner_activity` still gets them exactly.
-    """
+    """Counts per user-day, direction and message partner; feed counts have neither."""
     return (
         with_day(stack_logs(feed, message_ends(messages)), "event_date")
-        .groupBy(*USER_DAY, "partner_id")
-        .agg(
-            *named(
-                views=VIEWS,
-                likes=LIKES,
-                sent="count_if(outgoing AND partner_id IS NOT NULL)",
-                received="count_if(NOT outgoing)",
-            )
-        )
+        .groupBy(*CONTACT)
+        .agg(*named(views=VIEWS, likes=LIKES, messages="count(partner_id)"))
     )
 
 
-def merge_partner_activity(loads: DataFrame) -> DataFrame:
-    """One row per user-day from the :func:`partner_activity` of numbered loads (``load_id``)."""
-    partners = loads.groupBy(*USER_DAY, "partner_id").agg(
-        *sums("views", "likes", "sent", "received"), *named(load_id="max(load_id)")
-    )
-    return partners.groupBy(*USER_DAY).agg(
+def user_totals(contacts: DataFrame) -> DataFrame:
+    """The six measures per user-day from :func:`partner_activity` with the flag ``is_new``.
+
+    Only new partners are counted, which lets the totals of several loads be added up.
+    """
+    return contacts.groupBy(*USER_DAY).agg(
         *sums(*FEED_MEASURES),
         *named(
-            messages_sent="sum(sent)",
-            users_sent="count_if(sent > 0)",
-            messages_received="sum(received)",
-            users_received="count_if(received > 0)",
-            last_load="max(load_id)",
+            messages_sent="sum(IF(outgoing, messages, 0))",
+            users_sent="count_if(outgoing AND is_new AND messages > 0)",
+            messages_received="sum(IF(outgoing, 0, messages))",
+            users_received="count_if(NOT outgoing AND is_new)",
         ),
     )
 
 
+def _both_sides(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    return union_all(
+        [
+            feed_activity(feed).selectExpr("*", "true AS in_feed"),
+            _message_side(messages).selectExpr("*", "false AS in_feed"),
+        ]
+    )
+
+
 def _message_side(messages: DataFrame) -> DataFrame:
     """Message measures from one pass over the log; ``outgoing`` is false for mere receivers."""
     ends = with_day(message_ends(messages), "event_date").selectExpr(

@@ -23,6 +23,14 @@ def message_defects(messages: DataFrame) -> DataFrame:
     return _defects(messages, "receiver_id IS NULL", "false")
 
 
+def daily_checksums(events: DataFrame) -> DataFrame:
+    """Per day, a ``checksum`` that changes with any of the rows but not with their order."""
+    # The hash skips nulls, so it is also told where they are.
+    cells = ", ".join(f"{column}, {column} IS NULL" for column in events.columns)
+    checksum = f"sum(CAST(xxhash64({cells}) AS DECIMAL(28, 0)))"
+    return events.groupBy(*named(event_date="date(time)")).agg(*named(checksum=checksum))
+
+
 def _defects(log: DataFrame, no_target: str, odd_action: str) -> DataFrame:
     log = with_day(log, "event_date")
     # Events have no id, so two rows are one event if they differ in nothing but their arrival.

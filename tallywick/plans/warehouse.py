@@ -17,14 +17,13 @@ from tallywick.operators import activity
 from tallywick.operators.reshape import union_all
 from tallywick.plans import folder
 from tallywick.plans.defaults import RUN_DATE
-from tallywick.sources import tables
 from tallywick.sources.readers import run_statement
 from tallywick.sources.schemas import FEED, MESSAGES, Schema
 
-DAILY_ROWS_OF_ONE_OS = """
+DAILY_ROWS_BY_OS = """
     SELECT os, date(time) AS day, count(*) AS row_count, count(DISTINCT user_id) AS users
     FROM IDENTIFIER(:table)
-    WHERE date(time) BETWEEN :first_day AND :last_day AND os = :os
+    WHERE date(time) BETWEEN :first_day AND :last_day AND array_contains(:systems, os)
     GROUP BY os, day
 """
 POSTS_WITH_ONE_ACTION = """
@@ -46,13 +45,13 @@ def caller_sql_extract(spark: SparkSession, data_dir: str, run_date: date = RUN_
     The last os value is an injection attempt, which as a bound value matches only its own text.
     """
     period = Period.days_before(run_date, 30)
+    systems = ["iOS", "Android", "iOS' OR '1'='1"]
+    values = {"first_day": period.first_day, "last_day": period.last_day, "systems": systems}
     extracts = []
     for schema in (FEED, MESSAGES):
         with _view(spark, data_dir, schema) as view:
-            for system in ("iOS", "Android", "iOS' OR '1'='1"):
-                values = {"first_day": period.first_day, "last_day": period.last_day, "os": system}
-                extract = run_statement(spark, DAILY_ROWS_OF_ONE_OS, view, values)
-                extracts.append(extract.selectExpr(f"'{schema.table}' AS source_table", "*"))
+            extract = run_statement(spark, DAILY_ROWS_BY_OS, view, values)
+            extracts.append(extract.selectExpr(f"'{schema.table}' AS source_table", "*"))
     return union_all(extracts)
 
 
@@ -83,7 +82,7 @@ def user_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the user-by-day table by date, with unknown attributes as null, and read it back."""
+    """Store one row of activity for each user and day, by date, and read it back."""
     target = scratch_path(spark, "user-days")
     return loads.store_user_days(spark, *folder.log_paths(data_dir), target)
 
@@ -113,7 +112,7 @@ def user_activity_late_merge(
     deliveries = [arrived < middle_load, arrived == middle_load, arrived > middle_load]
     for load_id, delivered in enumerate(deliveries, start=1):
         loads.merge_user_activity(spark, load_id, *(log.where(delivered) for log in logs), target)
-    return tables.read_stored(spark, target, loads.USER_ACTIVITY)
+    return loads.read_user_activity(spark, target)
 
 
 @contextmanager

@@ -79,8 +79,6 @@ DAILY_ACTIVITY_BACKFILL = _rollup(USER_DAILY_ACTIVITY)
 
 ROLLUP_WITH_UNKNOWNS = _rollup(_user_days("NULL", "NULL"))
 
-STORED_USER_DAYS = _user_days("NULL", "NULL")
-
 DAILY_ACTIVITY_ETL = f"SELECT * FROM ({DAILY_ACTIVITY_BACKFILL}) WHERE event_date = '2022-07-04'"
 
 USER_ATTRIBUTE_CONFLICTS = """
@@ -105,3 +103,5 @@ FROM (
     UNION ALL SELECT time, ingested_at, user_id, NULL, receiver_id, NULL FROM message_actions
     UNION ALL SELECT time, ingested_at, receiver_id, NULL, NULL, user_id FROM message_actions)
 WHERE user_id IS NOT NULL GROUP BY ALL"""
+
+STORED_USER_DAYS = f"SELECT * EXCLUDE (last_load) FROM ({USER_ACTIVITY_LATE_MERGE})"

@@ -13,11 +13,11 @@ from tallywick.jobs import loads
 from tallywick.operators import activity
 from tallywick.operators.events import ATTRIBUTES
 from tallywick.operators.reshape import by_dimension
-from tallywick.plans import folder
+from tallywick.plans import folder, warehouse_sql
 from tallywick.sources import tables
 from tallywick.sources.schemas import SchemaError
 from tests.builders import MINUTE, NOON, data_files, event, feed_of, messages_of
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 
 RUN_DATE = date(2022, 7, 5)
 THREE_DAYS = [event(time=NOON - days * DAY) for days in range(3)]
@@ -57,6 +57,14 @@ def test_the_rollup_equals_summing_all_pairings(spark, odd_dir):
     assert_rows(activity.activity_rollup(*logs), summed.agg(*sums(*activity.MEASURES)))
 
 
+def test_an_account_with_many_combinations_gets_every_pairing_once(spark):
+    feed = [event(age=age, os=None) for age in range(300)] + [event(2, age=n) for n in range(200)]
+    messages = [event(os=f"os {n}", receiver_id=None) for n in range(140)]
+    rows = activity.daily_activity(feed_of(spark, feed), messages_of(spark, messages))
+    expected = [(1, age, f"os {n}") for age in range(300) for n in range(140)]
+    assert_rows(rows.select("user_id", "age", "os"), expected + [(2, n, "iOS") for n in range(200)])
+
+
 def test_intake_stores_rows_unchanged_and_only_once(spark, output):
     late_copy = event(ingested_at=NOON + 31 * MINUTE)
     odd = event(time=NOON + DAY, action="View", os=None, post_id=None, receiver_id=None)
@@ -74,33 +82,46 @@ def test_intake_stores_rows_unchanged_and_only_once(spark, output):
     assert_rows(spark.read.parquet(f"{output}/feed").drop("event_date"), feed)
 
 
+def test_daily_deliveries_with_late_rows_store_every_row_once(spark, sample_dir, output):
+    logs, last = folder.arrivals(spark, sample_dir), date(2022, 7, 1)
+    days = [f"= '{last + n * DAY}'" for n in (1, 2, 3, 3, 4)]
+    for delivery in (f"<= '{last}'", *days, f">= '{last + 4 * DAY}'"):
+        arrived = (log.where(f"date(ingested_at) {delivery}") for log in logs)
+        defects = loads.intake(spark, *arrived, output)
+    assert_matches_sql(defects, sample_dir, warehouse_sql.EVENT_LOG_INTAKE)
+    for name, log in zip(("feed", "messages"), logs):
+        assert spark.read.parquet(f"{output}/{name}").select(log.columns).exceptAll(log).isEmpty()
+
+
 def test_a_daily_rerun_replaces_its_own_day_only(spark, output):
     feed, messages = feed_of(spark, THREE_DAYS), messages_of(spark)
     loads.daily_load(spark, RUN_DATE - DAY, feed, messages, output)
     loads.daily_load(spark, RUN_DATE, feed, messages, output)
     rerun = loads.daily_load(spark, RUN_DATE, feed.union(feed), messages, output)
     assert views_by_day(rerun) == {4: 2}
-    assert views_by_day(tables.read_stored(spark, output, loads.ROLLUP)) == {3: 1, 4: 2}
+    assert views_by_day(tables.read_stored(spark, output, loads.ROLLUP.ddl)) == {3: 1, 4: 2}
+    assert loads.daily_load(spark, RUN_DATE, feed_of(spark), messages, output).isEmpty()
+    assert views_by_day(tables.read_stored(spark, output, loads.ROLLUP.ddl)) == {3: 1}
 
 
 @pytest.mark.parametrize("job", [loads.intake, loads.backfill, loads.store_user_sketches])
 def test_nothing_is_written_if_a_source_is_broken(spark, output, job):
-    with pytest.raises(SchemaError, match="receiver_id"):
-        job(spark, feed_of(spark, THREE_DAYS), messages_of(spark).drop("receiver_id"), output)
+    with pytest.raises(SchemaError, match="message_actions: column user_id"):
+        job(spark, feed_of(spark, THREE_DAYS), messages_of(spark).drop("user_id"), output)
     assert not Path(output).exists()
 
 
 def test_a_backfill_resumes_after_a_stop(spark, output, monkeypatch):
     feed, messages = feed_of(spark, THREE_DAYS), messages_of(spark)
-    write = tables.replace_partitions
+    write = tables.replace_values
 
-    def write_then_stop(rows, path, *partition_by):
-        write(rows, path, *partition_by)
+    def write_then_stop(rows, path, *partitions):
+        write(rows, path, *partitions)
         if len(data_files(path)) == 2:
             raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(tables, "replace_partitions", write_then_stop)
+        patch.setattr(tables, "replace_values", write_then_stop)
         loads.backfill(spark, feed, messages, output, days_per_step=1)
     finished = data_files(f"{output}/event_date=2022-07-02")
     assert views_by_day(loads.backfill(spark, feed, messages, output)) == {2: 1, 3: 1, 4: 1}
@@ -116,17 +137,26 @@ def test_a_backfill_keeps_to_its_range_and_repairs_days_with_late_rows(spark, ou
     assert data_files(f"{output}/event_date=2022-07-03") == unchanged
 
 
+def test_a_backfill_reloads_a_corrected_day_and_empties_a_removed_one(spark, output):
+    messages, last_two = messages_of(spark), Period.days_before(RUN_DATE, 2)
+    for action, views in [("View", 0), ("view", 1), ("View", 0)]:
+        feed = feed_of(spark, [event(action=action), THREE_DAYS[1]])
+        assert views_by_day(loads.backfill(spark, feed, messages, output)) == {3: 1, 4: views}
+    feed = feed_of(spark, [THREE_DAYS[1]])
+    assert views_by_day(loads.backfill(spark, feed, messages, output, last_two)) == {3: 1}
+
+
 def test_merged_loads_count_a_partner_once_and_can_be_repeated(spark, output):
     first = feed_of(spark, [event(time=NOON - DAY)]), messages_of(spark, [event(receiver_id=2)])
     second = feed_of(spark, [event()]), messages_of(spark, [event(receiver_id=to) for to in (2, 3)])
     loads.merge_user_activity(spark, 1, *first, output)
-    untouched = data_files(f"{output}/event_date=2022-07-03")
+    untouched = data_files(output)
     for _ in range(2):
         loads.merge_user_activity(spark, 2, *second, output)
-    assert data_files(f"{output}/event_date=2022-07-03") == untouched
+    assert untouched and untouched < data_files(output)
     loads.merge_user_activity(spark, 1, *first, output)
     assert_rows(
-        tables.read_stored(spark, output, loads.USER_ACTIVITY),
+        loads.read_user_activity(spark, output),
         [
             (date(2022, 7, 3), 1, 1, 0, 0, 0, 0, 0, 1),
             (date(2022, 7, 4), 1, 1, 0, 3, 2, 0, 0, 2),
