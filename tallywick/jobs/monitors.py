@@ -1,4 +1,4 @@
-"""The two quarter-hourly monitors.
+"""The quarter-hourly monitors.
 
 Under ``output``, messages go to ``outbox``, and the data for an alert's chart to ``band_charts``
 or ``day_week_charts``, with one ``run`` partition per judged bucket.
@@ -13,19 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.execution import concurrently, materialize
-from tallywick.functions.clock import Period, floor_to_bucket, time_literal
+from tallywick.functions.clock import BUCKET, Period, floor_to_bucket, time_literal
 from tallywick.functions.columns import named
 from tallywick.jobs.inputs import read_logs
 from tallywick.operators.monitoring import bands, day_week
 from tallywick.operators.monitoring import messages as wording
-from tallywick.operators.monitoring.cooldown import CHECK, COOLDOWN, suppress_recent
+from tallywick.operators.monitoring.cooldown import (
+    CHECK,
+    COOLDOWN,
+    suppress_among_logged,
+    suppress_recent,
+)
 from tallywick.operators.monitoring.intraday import intraday_metrics, metric_series
-from tallywick.operators.monitoring.metrics import event_logs
+from tallywick.operators.monitoring.metrics import SLICES, catalogued, columns_used, event_logs
 from tallywick.operators.reshape import grid
 from tallywick.sources import alert_log, outbox, tables
 from tallywick.sources.readers import Source, read_table
 from tallywick.sources.routing import Routing
-from tallywick.sources.schemas import ALERTS_LOG
+from tallywick.sources.schemas import ACTIONS, ALERTS_LOG
 
 BANDS = (
     "metric string, hm string, points bigint, q25 double, q75 double,"
@@ -96,11 +101,9 @@ def store_bands(
     target: str,
     coefficients: Mapping[str, float] = bands.COEFFICIENTS,
 ) -> DataFrame:
-    """Replace the stored bands by those of the fifteen days before ``run_date``; return them.
-
-    If those days have no rows at all, the earlier bands stay in force.
-    """
-    logs = read_logs(spark, feed, messages, Period.days_before(run_date, bands.HISTORY_DAYS))
+    """Replace the stored bands by those of the fifteen days before ``run_date``; return them."""
+    period = Period.days_before(run_date, bands.HISTORY_DAYS)
+    logs = read_logs(spark, feed, messages, period, ACTIONS.columns)
     history = metric_series(intraday_metrics(*logs), coefficients)
     tables.write_run(bands.seasonal_bands(history, coefficients), target, "current")
     return tables.read_stored(spark, target, BANDS)
@@ -120,11 +123,12 @@ def day_week_monitor(
 ) -> DataFrame:
     """Compare the last closed bucket with yesterday and a week ago; log all checks, route alerts.
 
-    ``log`` is the folder of the alert log, which also holds the state of the cooldown. Returns
-    the checks, with null numbers as 0.
+    ``log`` is the alert log, which also holds the state of the cooldown. Rules may name any metric
+    of the routing's catalog. Returns the checks, with null numbers as 0.
     """
-    feed, messages = read_logs(spark, feed, messages)
     catalog, routes, owners = routing.read(spark)
+    rules = day_week.resolve(rules, catalog)
+    feed, messages = _watched_logs(spark, feed, messages, rules)
     alert_log.check(spark, log)
     recent = alert_log.read(spark, log, Period(now - cooldown, now))
     (bucket,) = day_week.latest_closed_bucket(feed, now).first()
@@ -136,17 +140,55 @@ def day_week_monitor(
     decided = wording.with_metric_names(suppress_recent(flagged, recent, now, cooldown), catalog)
     checks = materialize(decided.select(*ALERTS_LOG.columns).fillna(0))
     alerts = checks.where("is_alert = 1")
-
-    def notify() -> None:
-        if alerts.isEmpty():
-            return
-        curves = day_week.comparison_series(logs, bucket, rules)
+    if fired := day_week.narrowed(rules, alerts.select("slice", "metric").collect()):
+        curves = day_week.comparison_series(logs, bucket, fired)
         curves = curves.join(alerts, list(CHECK), "left_semi")
-        _store_chart(curves, f"{output}/day_week_charts", bucket)
-        routed = wording.route_alerts(alerts, catalog, routes, owners)
+        _, routed = concurrently(
+            spark,
+            lambda: _store_chart(curves, f"{output}/day_week_charts", bucket),
+            lambda: materialize(wording.route_alerts(alerts, catalog, routes, owners)),
+        )
         outbox.send(wording.day_week_messages(routed), f"{output}/outbox")
+    # A logged alert starts a cooldown, so it is logged only once its message is safe.
+    alert_log.append(checks, log)
+    return checks
+
 
-    concurrently(spark, notify, lambda: alert_log.append(checks, log))
+def catalog_monitor(
+    spark: SparkSession,
+    now: datetime,
+    feed: Source,
+    messages: Source,
+    routing: Routing,
+    log: str,
+    output: str,
+    threshold: float = day_week.THRESHOLD,
+    cooldown: timedelta = COOLDOWN,
+) -> DataFrame:
+    """Make the day's checks that the alert log lacks, for every metric of the routing's catalog.
+
+    Each metric is checked in total and by os, in every closed bucket of the day from 01:00 on, so a
+    new catalog row and a missed run both catch up. Returns the new checks, with null numbers as 0.
+    """
+    catalog, routes, owners = routing.read(spark)
+    metrics = tuple(catalogued(catalog).values())
+    rules = [day_week.RuleSet(cut, metrics) for cut in SLICES]
+    logs = event_logs(*_watched_logs(spark, feed, messages, rules))
+    alert_log.check(spark, log)
+    today, *_ = periods = day_week.compared_days(floor_to_bucket(now) - BUCKET)
+    logged = alert_log.read(spark, log, Period(today.start - cooldown, today.end))
+    if not metrics:
+        return logged.where("false")
+
+    totals = day_week.watched_totals(logs, rules, periods)
+    due = day_week.compare(totals, day_week.watched_buckets(spark, today), rules)
+    missing = due.join(logged, list(alert_log.KEY), "left_anti")
+    flagged = materialize(day_week.flag_breaches(missing, threshold))
+    decided = wording.with_metric_names(suppress_among_logged(flagged, logged, cooldown), catalog)
+    checks = materialize(decided.select(*ALERTS_LOG.columns).fillna(0))
+    routed = wording.route_alerts(checks, catalog, routes, owners)
+    outbox.send(wording.day_week_messages(routed), f"{output}/outbox")
+    alert_log.append(checks, log)
     return checks
 
 
@@ -168,6 +210,13 @@ def import_checks(spark: SparkSession, checks: Source, log: str) -> DataFrame:
     return alert_log.read(spark, log)
 
 
+def _watched_logs(
+    spark: SparkSession, feed: Source, messages: Source, rules: Sequence[day_week.RuleSet]
+) -> tuple[DataFrame, DataFrame]:
+    used = columns_used(day_week.metrics_of(rules), day_week.slices_of(rules))
+    return read_logs(spark, feed, messages, columns=used)
+
+
 def _judge_latest_day(
     spark: SparkSession,
     now: datetime,
@@ -176,7 +225,8 @@ def _judge_latest_day(
     coefficients: Mapping[str, float],
 ) -> tuple[datetime | None, DataFrame]:
     """The latest closed bucket with rows, if any, and its whole day beside the bands."""
-    logs = read_logs(spark, feed, messages, Period.closed_buckets(now, bands.HISTORY_DAYS))
+    period = Period.closed_buckets(now, bands.HISTORY_DAYS)
+    logs = read_logs(spark, feed, messages, period, ACTIONS.columns)
     buckets = materialize(intraday_metrics(*logs))
     (bucket,) = buckets.selectExpr("max(ts)").first()
     series = metric_series(buckets, coefficients)

@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from tallywick.execution import spread
+from tallywick.execution import materialize, spread
 from tallywick.functions.clock import (
     BUCKET,
     BUCKET_INTERVAL,
@@ -152,6 +152,18 @@ def suppress_repeats(
     return checks.join(decisions, ["time", *CHECK], "left").fillna(0, ["is_alert"])
 
 
+def suppress_among_logged(
+    checks: DataFrame, log: DataFrame, cooldown: timedelta = COOLDOWN
+) -> DataFrame:
+    """Add ``is_alert`` to checks that fill the gaps of ``log``, whose own firings stand.
+
+    A breach that a logged firing silences cannot silence others, so only the rest are replayed.
+    """
+    free = check_against_log(checks.where("breach = 1"), log, cooldown).where("is_alert = 1")
+    decisions = replay(materialize(free), cooldown).drop("last_alert_time")
+    return checks.join(decisions, ["time", *CHECK], "left").fillna(0, ["is_alert"])
+
+
 def _courses(weeks: DataFrame, gap: timedelta) -> DataFrame:
     """For each candidate that could be its week's first to fire, the one that is then last."""
     quiet = interval_literal(gap)

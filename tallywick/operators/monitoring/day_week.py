@@ -6,11 +6,11 @@ before 01:00 is ignored, and no window reaches into another date.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.functions.clock import (
     BUCKET,
@@ -33,10 +33,12 @@ from tallywick.operators.monitoring.metrics import (
     Metric,
     Slice,
     bucket_totals,
+    catalogued,
     metric_values,
     summed_measures,
 )
 from tallywick.operators.reshape import grid
+from tallywick.sources.schemas import SchemaError
 
 FIRST_HOUR = 1
 THRESHOLD = 0.5
@@ -49,12 +51,15 @@ class RuleSet:
     """Metrics to check at every level of a slice."""
 
     slice: Slice
-    metrics: tuple[Metric, ...]
+    metrics: tuple[Metric | str, ...]
 
     @classmethod
     def of(cls, cut: Slice, *metrics: str | Metric) -> RuleSet:
-        """A rule set of known metrics, given by name, and of the caller's own."""
-        return cls(cut, tuple(METRICS[m] if isinstance(m, str) else m for m in metrics))
+        """A rule set of the caller's own metrics and of named ones.
+
+        A name that is not built in stays a name until :func:`resolve` finds it in a catalog.
+        """
+        return cls(cut, tuple(METRICS.get(metric, metric) for metric in metrics))
 
 
 # The fifteen checks of the scheduled monitor.
@@ -66,6 +71,21 @@ RULE_SETS = (
 ALL_RULE_SETS = tuple(RuleSet.of(cut, *METRICS) for cut in SLICES)
 
 
+def resolve(rules: Sequence[RuleSet], catalog: DataFrame) -> list[RuleSet]:
+    """``rules`` with the catalog's definition in place of each metric that is only a name."""
+    names = {metric for metric in metrics_of(rules) if isinstance(metric, str)}
+    defined = catalogued(catalog) if names else {}
+    if unknown := sorted(names - set(defined)):
+        raise SchemaError(f"metric_catalog: metric {', '.join(unknown)} is missing")
+    return [RuleSet(rule.slice, tuple(defined.get(m, m) for m in rule.metrics)) for rule in rules]
+
+
+def narrowed(rules: Sequence[RuleSet], checks: Collection[tuple[str, str]]) -> list[RuleSet]:
+    """The part of ``rules`` that makes the given pairs of slice and metric."""
+    pairs = ((rule.slice, metric) for rule in rules for metric in rule.metrics)
+    return [RuleSet(cut, (metric,)) for cut, metric in pairs if (cut.name, metric.name) in checks]
+
+
 def metrics_of(rules: Sequence[RuleSet]) -> list[Metric]:
     """The distinct metrics that ``rules`` check."""
     return list(dict.fromkeys(metric for rule in rules for metric in rule.metrics))
@@ -156,6 +176,13 @@ def compare_bucket(
     return compare(totals, buckets, rules)
 
 
+def watched_buckets(spark: SparkSession, period: Period) -> DataFrame:
+    """The ``time`` of each of the period's buckets from 01:00 on, whether or not it has rows."""
+    steps = spark.range((period.end - period.start) // BUCKET)
+    moment = f"{time_literal(period.start)} + id * {BUCKET_INTERVAL} AS time"
+    return watched_hours(steps.selectExpr(moment))
+
+
 def buckets_with_rows(totals: DataFrame) -> DataFrame:
     """The ``time`` of each bucket that has totals."""
     return totals.selectExpr("ts AS time").distinct()

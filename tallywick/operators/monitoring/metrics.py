@@ -6,10 +6,11 @@
 from __future__ import annotations
 
 import itertools
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.clock import slot_number
@@ -89,6 +90,30 @@ def event_logs(feed: DataFrame, messages: DataFrame) -> dict[str, DataFrame]:
     return {FEED.table: feed, MESSAGES.table: messages}
 
 
+def catalogued(catalog: DataFrame) -> dict[str, Metric]:
+    """The metrics that a catalog table defines, by name. It is read whole, like any setting.
+
+    A row for an unknown log is skipped, and an unknown measure is always null.
+    """
+    nothing, unknown = Measure("nothing", "0"), Measure("undefined", "int(NULL)")
+    measures = {
+        FEED.table: {"users": USERS, "rows": ROWS, "views": VIEWS, "likes": LIKES},
+        MESSAGES.table: {"users": USERS, "rows": ROWS, "views": nothing, "likes": nothing},
+    }
+    metrics = {}
+    for row in catalog.where(F.col("source_table").isin(*measures)).collect():
+        known = measures[row.source_table] | {None: None}
+        parts = known.get(row.numerator) or unknown, known.get(row.denominator, unknown)
+        metrics[row.metric] = Metric(row.metric, row.source_table, *parts)
+    return metrics
+
+
+def columns_used(metrics: Iterable[Metric], slices: Iterable[Slice]) -> set[str]:
+    """Every name in the formulas of ``metrics`` and ``slices``, and so each column they read."""
+    formulas = [*summed_measures(metrics).values(), *(cut.formula for cut in slices)]
+    return set(re.findall(r"\w+", " ".join(formulas).lower()))
+
+
 def level_columns(slices: Sequence[Slice]) -> dict[str, str]:
     """For each slice, a column name and SQL for the number of a row's level; 0 if not watched.
 
@@ -146,18 +171,15 @@ def measured_rows(
     return union_all(shaped)
 
 
-def user_visits(
-    rows: DataFrame, bucket: Column, metrics: Sequence[Metric], slices: Sequence[Slice]
-) -> DataFrame:
-    """:func:`measured_rows` of a batch or a stream, summed per user, bucket and set of levels."""
-    groups = rows.groupBy(bucket, "log", *level_columns(slices), "user_id")
-    return groups.agg(*sums(*summed_measures(metrics)))
+def visit_keys(slices: Sequence[Slice]) -> list[str]:
+    """What makes one visit of a bucket's :func:`measured_rows`: the log, levels and user."""
+    return ["log", *level_columns(slices), "user_id"]
 
 
 def visit_totals(
     visits: DataFrame, metrics: Sequence[Metric], slices: Sequence[Slice]
 ) -> DataFrame:
-    """The measures per log, level and bucket ``ts``, from :func:`user_visits`.
+    """The measures per log, level and bucket ``ts``, from their sums per visit.
 
     Beside ``users`` it counts those who were not there earlier that day (``new_in_day``), in the
     bucket before (``new_in_2``) and in either of the two before (``new_in_3``). From these, exact
@@ -188,8 +210,8 @@ def bucket_totals(
     logs: Mapping[str, DataFrame], metrics: Sequence[Metric], slices: Sequence[Slice] = SLICES
 ) -> DataFrame:
     """:func:`visit_totals` of whole logs, in one pass over each."""
-    rows = measured_rows(logs, metrics, slices)
-    visits = user_visits(with_bucket(rows), F.col("ts"), metrics, slices)
+    rows = with_bucket(measured_rows(logs, metrics, slices))
+    visits = rows.groupBy("ts", *visit_keys(slices)).agg(*sums(*summed_measures(metrics)))
     return visit_totals(visits, metrics, slices)
 
 

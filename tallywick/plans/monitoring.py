@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,16 @@ def day_week_monitor_job(spark: SparkSession, data_dir: str, now: datetime = NOW
     return monitors.day_week_monitor(spark, now, *logs, log, output, routing)
 
 
+def catalog_monitor_job(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Make today's missing checks of every catalogued metric, on a named copy of the alert log."""
+    name, output = f"alerts_log_{uuid.uuid4().hex}", scratch_path(spark, "catalog-monitor")
+    folder.table(spark, data_dir, ALERTS_LOG).write.saveAsTable(name, path=f"{output}/alerts_log")
+    sources = *folder.log_paths(data_dir), folder.routing(data_dir)
+    checks = monitors.catalog_monitor(spark, now, *sources, f"table:{name}", output)
+    values = ("day_0_value", "day_1_value", "day_7_value")
+    return checks.select("time", *cooldown.CHECK, *values, "is_alert")
+
+
 def intraday_metrics(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Six metrics for every closed bucket of today and the fifteen days before."""
     period = Period.closed_buckets(now, bands.HISTORY_DAYS)

@@ -215,6 +215,41 @@ breaches AS MATERIALIZED (FROM checks WHERE breach = 1)
 SELECT checks.* EXCLUDE (day_1_diff, day_7_diff), (f.time IS NOT NULL)::INT AS is_alert
 FROM checks LEFT JOIN ({firings("breaches")}) AS f USING (time, slice, group_level, metric)"""
 
+_CHECK = "slice, group_level, metric"
+
+CATALOG_MONITOR_JOB = f"""
+WITH buckets AS (
+    SELECT unnest(range(TIMESTAMP '2022-07-05 01:00:00', TIMESTAMP '2022-07-05 18:00:00',
+        INTERVAL 15 MINUTE)) AS judged),
+windows AS (
+    SELECT judged, back,
+        judged - to_days(back) + to_minutes(unnest(if(back = 0, [0], [-15, 0, 15]))) AS ts
+    FROM buckets, unnest([0, 1, 7]) AS lags(back)),
+measured AS (
+    SELECT judged, back, source_table, slice, group_level, {COUNTS},
+        map(['users', 'rows', 'views', 'likes'], [count(DISTINCT user_id), count(*), views, likes])
+            AS measures
+    FROM {EVENTS} JOIN windows USING (ts) JOIN {_LEVELS} ON {_IN_LEVEL}
+    WHERE hour(time) >= 1 GROUP BY 1, 2, 3, 4, 5),
+valued AS (
+    SELECT judged AS time, {_CHECK}, back, measures[numerator]
+        / nullif(if(denominator IS NULL, if(back = 0, 1, 3), measures[denominator]), 0) AS value
+    FROM (FROM buckets, {_LEVELS}, metric_catalog)
+    LEFT JOIN measured USING (judged, source_table, slice, group_level)
+    WHERE source_table IN ('feed_actions', 'message_actions')),
+missing AS (
+    SELECT time, {_CHECK}, max(value) FILTER (back = 0) AS day_0_value,
+        max(value) FILTER (back = 1) AS day_1_value, max(value) FILTER (back = 7) AS day_7_value
+    FROM valued ANTI JOIN alerts_log USING (time, {_CHECK}) GROUP BY ALL),
+checks AS MATERIALIZED ({with_breaches("FROM missing")}),
+unsilenced AS MATERIALIZED (
+    FROM checks AS c WHERE breach = 1 AND NOT EXISTS (
+        FROM alerts_log AS l
+        WHERE l.slice = c.slice AND l.group_level = c.group_level AND l.metric = c.metric
+            AND l.is_alert = 1 AND l.time < c.time AND l.time > c.time - INTERVAL 165 MINUTE))
+SELECT time, {_CHECK}, coalesce(COLUMNS('^day_._value'), 0), (f.time IS NOT NULL)::INT AS is_alert
+FROM checks LEFT JOIN ({firings("unsilenced")}) AS f USING (time, {_CHECK})"""
+
 SILENT_PERIODS = f"""
 WITH heard AS (
     SELECT DISTINCT ts, unnest([if(in_feed, 'feed', 'messages'), 'both']) AS source FROM {EVENTS}),

@@ -97,3 +97,4 @@ def test_stored_bands_replace_the_earlier_ones(spark, logs, output):
     monitors.store_bands(spark, date(2022, 7, 5), *logs, output)
     stored = monitors.store_bands(spark, date(2022, 7, 4), *logs, output, {"views": 1})
     assert_rows(stored, [("views", "12:00", 2, 2.0, 2.0, 2.0, 2.0, 2.0)])
+    assert monitors.store_bands(spark, date(2022, 9, 5), *logs, output).isEmpty()

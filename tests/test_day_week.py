@@ -16,7 +16,7 @@ from tallywick.operators.monitoring.metrics import TOTAL, USERS, Measure, Metric
 from tallywick.plans import folder
 from tallywick.sources import alert_log, outbox
 from tallywick.sources.routing import Routing
-from tallywick.sources.schemas import SchemaError
+from tallywick.sources.schemas import METRIC_CATALOG, SchemaError
 from tests.builders import MINUTE, NOON, check, checks_of, event, feed_of, frame, messages_of
 from tests.compare import assert_rows
 
@@ -128,3 +128,59 @@ def test_nothing_is_written_for_a_stale_feed_or_broken_routing(spark, logs, outp
     with pytest.raises(SchemaError, match="owner_handle is missing"):
         monitors.day_week_monitor(spark, NOW, *logs, log, output, routing)
     assert not Path(output).exists()
+
+
+def test_an_alert_whose_message_was_not_stored_fires_again(spark, logs, output, monkeypatch):
+    def unwritable(*_):
+        raise OSError("A failure made up for the test.")
+
+    log, (feed, messages) = f"{output}/log", logs
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(outbox, "send", unwritable)
+        monitors.day_week_monitor(spark, NOW, *logs, log, output)
+    assert alert_log.read(spark, log).isEmpty()
+    later = feed.selectExpr("* EXCEPT (time)", "time + INTERVAL 15 MINUTES AS time")
+    checks = monitors.day_week_monitor(spark, NOW + BUCKET, later, messages, log, output)
+    assert checks.where("is_alert = 1").count() == 4
+    assert outbox.read(spark, f"{output}/outbox").count() == 4
+
+
+def catalog_of(spark, *metrics: str) -> Routing:
+    rows = [(metric, metric.title(), "feed_actions", "likes", "rows") for metric in metrics]
+    return Routing(frame(spark, METRIC_CATALOG.ddl, rows))
+
+
+def named_log(spark, name: str, folder: str, checks: list[dict]) -> str:
+    rows = checks_of(spark, checks)
+    rows.select(rows.columns[::-1]).write.saveAsTable(name, partitionBy="slice", path=folder)
+    return f"table:{name}"
+
+
+def test_a_catalogued_metric_can_be_named_and_is_logged_in_a_named_table(spark, logs, output):
+    log, rules = named_log(spark, "named_log", f"{output}/log", []), [RuleSet.of(TOTAL, "share")]
+    logs = [rows.drop("post_id", "os", "gender", "age", "exp_group") for rows in logs]
+    with pytest.raises(SchemaError, match="metric share is missing"):
+        monitors.day_week_monitor(spark, NOW, *logs, log, output, rules=rules)
+    routing = catalog_of(spark, "share")
+    for _ in range(2):
+        monitors.day_week_monitor(spark, NOW, *logs, log, output, routing, rules, threshold=0.3)
+    expected = (NOON, 0.5, 0.8, 0.8, 0.375, 0.375, "total", "total", "share", "Share", 1)
+    assert_rows(alert_log.read(spark, log), [expected])
+
+
+def test_the_catalog_monitor_fills_the_gaps_of_the_log(spark, logs, output):
+    earlier = [check(NOON - 150 * MINUTE, "share"), check(NOON - DAY, "other", 0)]
+    log = named_log(spark, "gappy_log", f"{output}/log", earlier)
+
+    def run(*metrics: str):
+        routing = catalog_of(spark, *metrics)
+        return monitors.catalog_monitor(spark, NOW + BUCKET, *logs, routing, log, output, 0.3)
+
+    # From 01:00 to 12:15 there are 46 buckets. In total, the logged firing silences noon's breach.
+    checks = run("share")
+    assert checks.count() == 3 * 46 - 1
+    fired = checks.where("is_alert = 1").select("time", "group_level")
+    assert_rows(fired, [(NOON, "iOS"), (NOON + BUCKET, "total")])
+    assert run("share").isEmpty() and run("share", "new").count() == 3 * 46
+    assert alert_log.read(spark, log).count() == 2 * 3 * 46 + 1
+    assert outbox.read(spark, f"{output}/outbox").count() == 4
