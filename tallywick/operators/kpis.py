@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallywick.execution import materialize
-from tallywick.functions.columns import named, sums
+from tallywick.functions.columns import named
 from tallywick.operators.events import ATTRIBUTES, CTR, LIKES, VIEWS, stack_logs, with_day
 from tallywick.operators.reshape import to_long
 from tallywick.operators.stats.quantiles import cumulate, discrete_quantile, linear_quantile
@@ -17,6 +17,8 @@ from tallywick.operators.usage import SIDE_BY_SIDE_CTR, dimension_usage, usage
 FEED_CHART = ("dau", "likes", "views", "ctr")
 APP_CHART = ("unique_users_feed", "unique_users_mess", "all_actions", "messages_per_user")
 
+MEMBER = ("day", "is_user", "member_id")
+
 
 def feed_daily_kpis(feed: DataFrame) -> DataFrame:
     """Active users, likes, views and click-through rate per day."""
@@ -48,32 +50,27 @@ def app_daily_kpis(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def daily_members(feed: DataFrame) -> DataFrame:
-    """Views and likes per day and user (``is_user``), and per day and post.
-
-    Summaries of separate parts of the feed can be stacked and given to :func:`member_kpis`.
-    """
+    """Views and likes per day and user (``is_user``), and per day and post."""
     members = "stack(2, true, user_id, false, post_id) AS (is_user, member_id)"
     return (
         with_day(feed)
         .selectExpr("day", "action", members)
         .where("member_id IS NOT NULL")
-        .groupBy("day", "is_user", "member_id")
+        .groupBy(*MEMBER)
         .agg(*named(views=VIEWS, likes=LIKES))
     )
 
 
-def member_kpis(members: DataFrame) -> DataFrame:
-    """Exact active users, posts, views, likes and rate per day from :func:`daily_members`."""
-    distinct = members.groupBy("day", "is_user", "member_id").agg(*sums("views", "likes"))
-    daily = distinct.groupBy("day").agg(
+def member_counts(members: DataFrame) -> DataFrame:
+    """What :func:`daily_members` add to each day, given which of them (``is_new``) it lacked."""
+    return members.groupBy("day").agg(
         *named(
-            dau="count_if(is_user)",
-            viewed_posts="count_if(NOT is_user)",
+            dau="count_if(is_new AND is_user)",
+            viewed_posts="count_if(is_new AND NOT is_user)",
             views="sum(IF(is_user, views, 0))",
             likes="sum(IF(is_user, likes, 0))",
         )
     )
-    return daily.selectExpr("*", f"{CTR} AS ctr")
 
 
 def chart_series(daily: DataFrame, metrics: Sequence[str]) -> DataFrame:

@@ -12,16 +12,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from tallywick.functions.columns import named, sums
-from tallywick.operators.events import LIKES, VIEWS
 from tallywick.operators.reshape import by_dimension
 
-_COUNTS = {
-    "feed_rows": "count_if(in_feed)",
-    "all_actions": "count(action)",
-    "views": VIEWS,
-    "likes": LIKES,
-    "messages": "count_if(NOT in_feed)",
+# The rows that each count takes in, as an aggregate and as what a single row adds.
+_COUNTED = {
+    "feed_rows": "in_feed",
+    "all_actions": "action IS NOT NULL",
+    "views": "action = 'view'",
+    "likes": "action = 'like'",
+    "messages": "NOT in_feed",
 }
+_COUNTS = {name: f"count_if({rows})" for name, rows in _COUNTED.items()}
+ROW_COUNTS = {name: f"IF({rows}, 1, 0)" for name, rows in _COUNTED.items()}
 
 # Where the products stand side by side, a period in which only the messenger was used has a rate
 # of 0. One with feed rows but no views has none.

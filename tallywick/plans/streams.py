@@ -65,7 +65,7 @@ def stream_experiment_units(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = _places(spark, "experiment-unit-stream")
     sources = folder.path(data_dir, FEED), folder.path(data_dir, EXPERIMENTS)
     running_tables.start_experiment_units(spark, *sources, target, checkpoint).awaitTermination()
-    return tables.read_stored(spark, target, running_tables.EXPERIMENT_UNITS)
+    return running_tables.read_experiment_units(spark, target)
 
 
 def _places(spark: SparkSession, name: str) -> tuple[str, str]:

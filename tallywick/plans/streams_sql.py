@@ -3,7 +3,6 @@
 from tallywick.plans.monitoring_sql import (
     IS_ALERT,
     SEASONAL_BANDS,
-    WATCHED_BUCKETS,
     intraday,
     scheduled_checks,
     series,
@@ -20,7 +19,11 @@ SELECT metric, ts, value, low, median, up, {IS_ALERT}
 FROM ({series(f"{_TIMELY} AND {_CLOSED} AND time >= '2022-07-05'")})
 LEFT JOIN ({SEASONAL_BANDS}) USING (metric, hm)"""
 
-_JUDGED_BUCKETS = f"{WATCHED_BUCKETS} AND {_TIMELY} AND {_CLOSED}"
+_JUDGED_BUCKETS = f"""
+SELECT ts AS judged FROM (
+    SELECT unnest(generate_series(min(ts), max(ts), INTERVAL 15 MINUTE)) AS ts
+    FROM {EVENTS} WHERE {_TIMELY})
+WHERE hour(ts) >= 1 AND {_CLOSED}"""
 
 STREAMED_ALERT_LOG = f"""
 WITH checks AS MATERIALIZED ({scheduled_checks(_JUDGED_BUCKETS, _TIMELY)}),

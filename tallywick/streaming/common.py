@@ -15,7 +15,8 @@ from tallywick.operators.quality import LATE_AFTER
 from tallywick.sources.readers import read_stream
 from tallywick.sources.schemas import FEED_ARRIVALS, MESSAGE_ARRIVALS
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _STARTING = threading.Lock()
 
 
@@ -61,7 +62,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     if context.master.startswith("local"):
         setting, value = "spark.sql.shuffle.partitions", context.defaultParallelism
     else:
-        setting, value = "spark.sql.streaming.stateStore.providerClass", _ROCKSDB
+        setting, value = "spark.sql.streaming.stateStore.providerClass", ROCKSDB
     with _STARTING, ExitStack() as undo:
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)

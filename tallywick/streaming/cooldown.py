@@ -5,21 +5,18 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallywick.execution import materialize
 from tallywick.operators.monitoring.cooldown import CHECK, COOLDOWN, last_firings, replay
-from tallywick.operators.reshape import union_all
 from tallywick.sources import tables
 from tallywick.sources.readers import read_stream
+from tallywick.sources.running import RunningTable
 from tallywick.sources.schemas import ALERT_CANDIDATES
 from tallywick.streaming.common import start
 
 DECISIONS = f"{ALERT_CANDIDATES.ddl}, is_alert int, last_alert_time timestamp_ntz"
 
-_LAST_FIRINGS = f"{ALERT_CANDIDATES.ddl}, turn int"
-
 
 def start_alert_cooldown(
     spark: SparkSession,
@@ -35,19 +32,17 @@ def start_alert_cooldown(
     Batches should follow one another in time. A repeat is decided once, and a straggler from before
     its check's last firing is recorded as suppressed.
 
-    Each batch is replayed from the last firings that the one before left beside the table. That
-    stays in the JVM, where a Python state function would cost milliseconds for each check.
+    Each batch looks up the last firings of its own checks beside the table, and adds only its new
+    ones. That stays in the JVM, where a Python state function would cost milliseconds per check.
     """
     state = f"{target}/_state/last_firings"
+    fired = RunningTable(spark, state, ALERT_CANDIDATES.ddl, CHECK, {"time": "max"})
 
     def decide_batch(batch: DataFrame, batch_id: int) -> None:
-        # Two copies of the state take turns, so a batch that runs again finds its input unchanged.
-        turn = batch_id % 2
-        earlier = tables.read_partitions(spark, state, _LAST_FIRINGS, "turn", [1 - turn])
-        decisions = materialize(replay(batch, cooldown, earlier))
+        # Firings are stored last, so a replay that finds its own has no decision left to append.
+        decisions = materialize(replay(batch, cooldown, fired.lookup(batch)))
         tables.append_missing(decisions, target, ["time", *CHECK])
-        latest = last_firings(union_all([earlier, decisions.where("is_alert = 1")]))
-        tables.replace_partitions(latest.withColumn("turn", F.lit(turn)), state, "turn")
+        fired.add(last_firings(decisions.where("is_alert = 1")), batch_id + 1)
 
     stream = read_stream(spark, candidates, ALERT_CANDIDATES, files_per_batch)
     return start(spark, stream.writeStream.foreachBatch(decide_batch), checkpoint, every)

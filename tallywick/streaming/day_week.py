@@ -6,15 +6,14 @@ which later buckets take their baselines, and the alert log holds the cooldowns.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywick.execution import concurrently, materialize
-from tallywick.functions.clock import BUCKET, BUCKET_LENGTH, DAY, Period, from_instant, slot_number
+from tallywick.execution import materialize
+from tallywick.functions.clock import BUCKET, DAY, Period, slot_number
 from tallywick.operators.monitoring import day_week, metrics
 from tallywick.operators.monitoring import messages as wording
 from tallywick.operators.monitoring.cooldown import COOLDOWN, suppress_repeats
@@ -22,22 +21,13 @@ from tallywick.operators.monitoring.day_week import RuleSet, metrics_of, slices_
 from tallywick.operators.quality import LATE_AFTER
 from tallywick.sources import alert_log, outbox, tables
 from tallywick.sources.routing import Routing
-from tallywick.streaming.common import start, timely_streams, watermarked
+from tallywick.streaming.buckets import on_closing
+from tallywick.streaming.common import start, timely_streams
 
 # How far a baseline window can reach back from its last bucket.
 _OVERLAP = (day_week.BASELINE_BUCKETS - 1) * BUCKET
 
 
-def closed_visits(
-    logs: Mapping[str, DataFrame], rules: Sequence[RuleSet], lateness: timedelta = LATE_AFTER
-) -> DataFrame:
-    """Each user's measures in each bucket ``ts`` of the streams, emitted when the bucket closes."""
-    watched = metrics_of(rules), slices_of(rules)
-    rows = watermarked(metrics.measured_rows(logs, *watched), lateness)
-    visits = metrics.user_visits(rows, F.window("instant", BUCKET_LENGTH), *watched)
-    return visits.withColumn("ts", from_instant("window.start")).drop("window")
-
-
 def start_day_week_monitor(
     spark: SparkSession,
     feed: str,
@@ -52,34 +42,32 @@ def start_day_week_monitor(
     lateness: timedelta = LATE_AFTER,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Judge each bucket with rows when it closes: all checks go to ``log``, firings to the outbox.
+    """Judge each bucket when it closes: firings go to the outbox, and then all checks to ``log``.
 
-    Under ``output`` lie ``outbox``, and the monitor's own ``bucket_totals`` and ``recent_visits``.
+    Every bucket since the first row is logged, so an outage shows as checks without values. Under
+    ``output`` lie ``outbox``, and the monitor's own ``bucket_totals`` and ``recent_visits``.
     """
     catalog, routes, owners = routing.read(spark)
+    rules = day_week.resolve(rules, catalog)
     alert_log.check(spark, log)
 
-    def judge_batch(batch: DataFrame, _batch_id: int) -> None:
-        visits = materialize(day_week.watched_hours(batch, "ts"))
-        first, last = visits.selectExpr("min(ts)", "max(ts)").first()
-        if first is None:
-            return
-        closed = Period(first, last + BUCKET)
-        totals = _extend_totals(spark, visits, closed, rules, output)
-        buckets = day_week.buckets_with_rows(totals.where(closed.covers("ts")))
+    def judge(visits: DataFrame, closed: Period) -> None:
+        totals = _extend_totals(spark, day_week.watched_hours(visits, "ts"), closed, rules, output)
+        buckets = day_week.watched_buckets(spark, closed)
         flagged = day_week.flag_breaches(day_week.compare(totals, buckets, rules), threshold)
         # Only firings from before this batch count, so a replay of it decides the same way.
-        earlier = alert_log.read(spark, log, Period(first - cooldown, first)).where("is_alert = 1")
+        before = Period(closed.start - cooldown, closed.start)
+        earlier = alert_log.read(spark, log, before).where("is_alert = 1")
         checks = materialize(suppress_repeats(materialize(flagged), earlier, cooldown))
         routed = wording.route_alerts(checks, catalog, routes, owners)
-        concurrently(
-            spark,
-            lambda: alert_log.append(wording.with_metric_names(checks, catalog), log),
-            lambda: outbox.send(wording.day_week_messages(routed), f"{output}/outbox"),
-        )
+        outbox.send(wording.day_week_messages(routed), f"{output}/outbox")
+        alert_log.append(wording.with_metric_names(checks, catalog), log)
 
     logs = metrics.event_logs(*timely_streams(spark, feed, messages, lateness))
-    writer = closed_visits(logs, rules, lateness).writeStream.foreachBatch(judge_batch)
+    watched, slices = metrics_of(rules), slices_of(rules)
+    rows, measures = metrics.measured_rows(logs, watched, slices), metrics.summed_measures(watched)
+    state = f"{output}/_state/open_visits"
+    writer = on_closing(rows, metrics.visit_keys(slices), list(measures), lateness, state, judge)
     return start(spark, writer, checkpoint, every)
 
 

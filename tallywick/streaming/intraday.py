@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallywick.execution import concurrently, materialize
-from tallywick.functions.clock import BUCKET_LENGTH, from_instant, time_literal
+from tallywick.functions.clock import BUCKET_LENGTH, Period, from_instant, time_literal
+from tallywick.functions.columns import named
 from tallywick.operators.events import stack_logs
 from tallywick.operators.monitoring.bands import judge, with_deviation
 from tallywick.operators.monitoring.intraday import from_usage, metric_series
 from tallywick.operators.monitoring.messages import band_messages
 from tallywick.operators.quality import LATE_AFTER
-from tallywick.operators.usage import total_usage, user_usage
+from tallywick.operators.usage import ROW_COUNTS, total_usage, user_usage
 from tallywick.sources import outbox, tables
+from tallywick.streaming.buckets import on_closing
 from tallywick.streaming.common import start, timely_streams, watermarked
 
 INTRADAY = (
@@ -58,8 +60,13 @@ def start_intraday_metrics(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append the six metrics of each bucket to ``target`` when it closes."""
-    per_user = closed_usage(*timely_streams(spark, feed, messages, lateness), lateness)
-    writer = bucket_metrics(per_user).writeStream.format("parquet").option("path", target)
+
+    def append(per_user: DataFrame, _closed: Period) -> None:
+        tables.append_missing(from_usage(total_usage(per_user, ["ts"])), target, ["ts"], "ts")
+
+    events = stack_logs(*timely_streams(spark, feed, messages, lateness))
+    rows, state = events.select("*", *named(**ROW_COUNTS)), f"{target}/_state/open_visits"
+    writer = on_closing(rows, ["user_id"], list(ROW_COUNTS), lateness, state, append)
     return start(spark, writer, checkpoint, every)
 
 

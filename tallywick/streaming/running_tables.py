@@ -1,22 +1,29 @@
-"""Tables that the feed stream keeps current. No row is too late for them."""
+"""Tables that the feed stream keeps current. No row is too late for them.
+
+Neither stream keeps state of its own: a batch writes what it changes, and nothing else.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallywick.execution import materialize
 from tallywick.operators import kpis
-from tallywick.operators.events import with_day
+from tallywick.operators.events import CTR, with_day
 from tallywick.operators.experiments.units import assign_experiments, unit_table
 from tallywick.sources import tables
 from tallywick.sources.readers import Source, read_stream, read_table
-from tallywick.sources.schemas import EXPERIMENTS, FEED
+from tallywick.sources.running import RunningTable
+from tallywick.sources.schemas import ARM_ACTIONS, EXPERIMENTS, POST_ACTIONS
 from tallywick.streaming.common import start
 
-DAILY_KPIS = "day date, dau bigint, viewed_posts bigint, views bigint, likes bigint, ctr double"
-EXPERIMENT_UNITS = (
-    "experiment_id bigint, exp_group int, user_id bigint, likes bigint, views bigint, ctr double"
-)
+_DAILY_COUNTS = "day date, dau bigint, viewed_posts bigint, views bigint, likes bigint"
+_MEMBERS = "day date, is_user boolean, member_id bigint"
+_UNITS = "experiment_id bigint, exp_group int, user_id bigint, likes bigint, views bigint"
+
+DAILY_KPIS = f"{_DAILY_COUNTS}, ctr double"
 
 
 def start_daily_kpis(
@@ -29,14 +36,23 @@ def start_daily_kpis(
 ) -> StreamingQuery:
     """Keep the feed's daily figures in ``target``, rewriting the days that each batch touches.
 
-    Exact distinct counts must remember every day's users and posts for good. They are kept as
-    Parquet beside the table, where old days cost nothing, instead of in stream state.
+    Exact distinct counts must remember every day's users and posts for good. Each is stored once,
+    beside the table, by the batch that first sees it and adds it to the day's totals.
     """
+    summed = dict.fromkeys(["dau", "viewed_posts", "views", "likes"], "sum")
+    totals = RunningTable(spark, f"{target}/_state/totals", _DAILY_COUNTS, ["day"], summed)
+    known = RunningTable(spark, f"{target}/_state/members", _MEMBERS, kpis.MEMBER)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        tables.merge_load(kpis.daily_members(batch), batch_id, target, "day", kpis.member_kpis)
+        members = known.mark_new(materialize(kpis.daily_members(batch)))
+        # The totals come first: once the members are stored, none of them is new any more.
+        totals.add(kpis.member_counts(members), batch_id + 1)
+        known.add(members.where("is_new"), batch_id + 1)
+        days = [day for (day,) in members.select("day").distinct().collect()]
+        changed = totals.read().where(F.col("day").isin(days)).selectExpr("*", f"{CTR} AS ctr")
+        tables.replace_partitions(changed, target, "day")
 
-    stream = read_stream(spark, feed, FEED, files_per_batch)
+    stream = read_stream(spark, feed, POST_ACTIONS, files_per_batch)
     return start(spark, stream.writeStream.foreachBatch(merge_batch), checkpoint, every)
 
 
@@ -49,16 +65,25 @@ def start_experiment_units(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep every experiment's likes, views and rate per arm and user in ``target``.
+    """Keep every experiment's likes and views per arm and user in ``target``.
 
-    Each batch upserts the running totals of the units that changed, so a replay writes the same.
+    Each batch merges in its own counts. :func:`read_experiment_units` reads the table.
     """
-    listed = read_table(spark, experiments, EXPERIMENTS)
-    rows = assign_experiments(with_day(read_stream(spark, feed, FEED, files_per_batch)), listed)
-    units = unit_table(rows, ["experiment_id", "exp_group"])
+    listed, units = read_table(spark, experiments, EXPERIMENTS), _units(spark, target)
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = assign_experiments(with_day(batch), listed)
+        units.add(unit_table(rows, ["experiment_id", "exp_group"]), batch_id + 1)
+
+    stream = read_stream(spark, feed, ARM_ACTIONS, files_per_batch)
+    return start(spark, stream.writeStream.foreachBatch(merge_batch), checkpoint, every)
+
+
+def read_experiment_units(spark: SparkSession, target: str) -> DataFrame:
+    """Every unit's likes, views and rate, as of the stream's last complete batch."""
+    return _units(spark, target).read().selectExpr("*", f"{CTR} AS ctr")
 
-    def upsert_batch(changed: DataFrame, _batch_id: int) -> None:
-        tables.upsert(changed, target, ["experiment_id", "exp_group", "user_id"], "experiment_id")
 
-    writer = units.writeStream.outputMode("update").foreachBatch(upsert_batch)
-    return start(spark, writer, checkpoint, every)
+def _units(spark: SparkSession, target: str) -> RunningTable:
+    keys = ["experiment_id", "exp_group", "user_id"]
+    return RunningTable(spark, target, _UNITS, keys, {"likes": "sum", "views": "sum"})

@@ -18,9 +18,9 @@ from tallywick.jobs import monitors
 from tallywick.plans import folder, streams_sql
 from tallywick.sources import alert_log, outbox, tables
 from tallywick.sources.schemas import ALERT_CANDIDATES, FEED_ARRIVALS
-from tallywick.streaming import cooldown, day_week, intraday, running_tables
+from tallywick.streaming import common, cooldown, day_week, intraday, running_tables
 from tests.ahead import run_ahead
-from tests.builders import MINUTE, NOON, arrow_table, check, event
+from tests.builders import MINUTE, NOON, arrow_table, check, event, stored_rows
 from tests.compare import assert_matches_sql, assert_rows
 
 # In the middle of a busy hour, one bucket later, and at the same point of the next day.
@@ -84,6 +84,13 @@ def band_alerts(spark, delivery):
     assert_rows(outbox.read(spark, f"{output}/outbox").select("time", "subject"), alerts)
 
 
+def band_alerts_on_rocksdb(spark, delivery):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", common.ROCKSDB)
+    band_alerts(session, delivery)
+    assert any(delivery.root.glob("checkpoint-3/state/0/*/*.zip"))
+
+
 def day_week_monitor(spark, delivery):
     log = f"{delivery.output}/log"
     start = partial(day_week.start_day_week_monitor, spark, *delivery.logs, log, delivery.output)
@@ -114,13 +121,14 @@ def experiment_units(spark, delivery):
     sources = delivery.inbox("feed_actions"), f"{delivery.data_dir}/experiments.parquet"
     start = partial(running_tables.start_experiment_units, spark, *sources, delivery.output)
     delivery.run(start, feed_actions="ingested_at")
-    stored = tables.read_stored(spark, delivery.output, running_tables.EXPERIMENT_UNITS)
+    stored = running_tables.read_experiment_units(spark, delivery.output)
     assert_matches_sql(stored, delivery.data_dir, streams_sql.STREAM_EXPERIMENT_UNITS)
 
 
 SCENARIOS = [
     intraday_metrics,
     band_alerts,
+    band_alerts_on_rocksdb,
     day_week_monitor,
     alert_cooldown,
     daily_kpis,
@@ -141,6 +149,32 @@ def test_batches_restarts_and_replays_change_nothing(outcomes, scenario):
     outcomes(scenario=scenario)
 
 
+def test_a_backlog_in_uneven_files_leaves_only_the_open_buckets(spark, sample_dir, tmp_path):
+    delivery = Delivery(sample_dir, tmp_path)
+    for table, cuts in {"feed_actions": (5, 100_000), "message_actions": (20_000,)}.items():
+        rows = pq.read_table(f"{sample_dir}/{table}.parquet")
+        for start, end in pairwise((0, *cuts, len(rows))):
+            pq.write_table(rows[start:end], f"{delivery.inbox(table)}/{start}.parquet")
+    places = delivery.output, str(tmp_path / "checkpoint")
+    intraday.start_intraday_metrics(spark, *delivery.logs, *places).awaitTermination()
+    stored = tables.read_stored(spark, delivery.output, intraday.INTRADAY)
+    assert_matches_sql(stored, sample_dir, streams_sql.STREAM_INTRADAY_METRICS)
+    state = f"{delivery.output}/_state/open_visits"
+    assert spark.read.parquet(state).select("ts").distinct().count() <= 3
+    assert sum(stored_rows(state).values()) < 500 and not (tmp_path / "checkpoint/state").exists()
+
+
+def test_an_outage_is_logged_as_checks_without_values(spark, tmp_path):
+    delivery, log = Delivery("", tmp_path), str(tmp_path / "log")
+    for number, minutes in enumerate((0, 120)):
+        rows = arrow_table(FEED_ARRIVALS.ddl, [event(time=NOON + minutes * MINUTE)])
+        pq.write_table(rows, f"{delivery.inbox('feed_actions')}/{number}.parquet")
+        places = log, delivery.output, str(tmp_path / "checkpoint")
+        day_week.start_day_week_monitor(spark, *delivery.logs, *places).awaitTermination()
+    logged = alert_log.read(spark, log).groupBy("time").count()
+    assert_rows(logged, [(NOON + minutes * MINUTE, 15) for minutes in range(0, 90, 15)])
+
+
 def test_a_repeat_is_decided_once_and_a_straggler_is_suppressed(spark, tmp_path, output):
     inbox, checkpoint = tmp_path / "inbox", str(tmp_path / "checkpoint")
     inbox.mkdir()
