@@ -1,4 +1,4 @@
-"""The two morning reports and their parts.
+"""The morning reports and their parts.
 
 Under ``output``, messages go to ``outbox``. Chart data and files go to a folder each, with one
 ``run`` partition per run date.
@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.execution import concurrently, materialize
-from tallywick.functions.clock import Period, midnight, time_literal
+from tallywick.functions.clock import DAY, Period, midnight, time_literal
 from tallywick.functions.columns import named
 from tallywick.jobs.inputs import read_logs
-from tallywick.operators import digests, kpis, posts
+from tallywick.operators import audience, digests, kpis, posts
 from tallywick.operators.events import during, latest_time, stack_logs
 from tallywick.sources import outbox, tables
 from tallywick.sources.readers import Source, read_table
-from tallywick.sources.schemas import FEED
+from tallywick.sources.schemas import ACTIONS, POST_ACTIONS, Schema
+from tallywick.sources.targets import Target
 
 FEED_REPORT_DAYS = 7
 APP_REPORT_DAYS = 30
@@ -29,13 +30,19 @@ CHANNEL = "reports"
 TOP_POSTS_FILE = (
     "post_rank int, post_id bigint, views bigint, likes bigint, ctr double, unique_users bigint"
 )
+COHORTS = Schema(
+    "cohorts",
+    {"product": "string", "cohort_date": "date", "day_number": "int"}
+    | dict.fromkeys(["cohort_users", "active_users", "remaining_users"], "bigint")
+    | {"retention": "double"},
+)
 
 
 def feed_report(
     spark: SparkSession, run_date: date, feed: Source, output: str, channel: str = CHANNEL
 ) -> DataFrame:
     """Send the feed digest and store its chart data; return the last seven days' figures."""
-    week = during(read_table(spark, feed, FEED), Period.days_before(run_date, FEED_REPORT_DAYS))
+    week = during(read_table(spark, feed, ACTIONS), Period.days_before(run_date, FEED_REPORT_DAYS))
     daily = materialize(kpis.feed_daily_kpis(week))
     chart = kpis.chart_series(daily, kpis.FEED_CHART)
     # The chart comes first, so that whoever delivers the message finds it.
@@ -53,7 +60,8 @@ def app_report(
     channel: str = CHANNEL,
 ) -> DataFrame:
     """Send the app digest with chart data and the top posts; return thirty days' figures."""
-    feed, messages = read_logs(spark, feed, messages, Period.days_before(run_date, APP_REPORT_DAYS))
+    period = Period.days_before(run_date, APP_REPORT_DAYS)
+    feed, messages = read_logs(spark, feed, messages, period, POST_ACTIONS.columns)
 
     def chart_figures() -> DataFrame:
         daily = materialize(kpis.app_daily_kpis(feed, messages))
@@ -68,12 +76,25 @@ def app_report(
     return daily
 
 
+def retention_report(
+    spark: SparkSession, run_date: date, feed: Source, messages: Source, target: str
+) -> DataFrame:
+    """Replace the table of how many of each day's first-time users came back, and return it.
+
+    It covers the feed, the messenger and the whole app, over all days before ``run_date``.
+    """
+    last_day, cohorts = run_date - DAY, Target(spark, target, COHORTS)
+    logs = read_logs(spark, feed, messages, Period.days(date.min, last_day), columns=())
+    cohorts.replace_all(audience.retention(*logs, last_day))
+    return cohorts.read()
+
+
 def send_feed_digest(
     spark: SparkSession, run_date: date, feed: Source, output: str, channel: str = CHANNEL
 ) -> DataFrame:
     """Send only the feed report's message, and return its figures and text."""
     period = Period.days_before(run_date, FEED_REPORT_DAYS)
-    day = _latest_day(during(read_table(spark, feed, FEED), period))
+    day = _latest_day(during(read_table(spark, feed, ACTIONS), period))
     digest = materialize(digests.feed_digest(kpis.feed_daily_kpis(*day)))
     _send(digest, "feed_digest", run_date, output, channel)
     return digest
@@ -89,7 +110,7 @@ def send_app_digest(
 ) -> DataFrame:
     """Send only the app report's message, and return its figures and text."""
     period = Period.days_before(run_date, APP_REPORT_DAYS)
-    day = _latest_day(*read_logs(spark, feed, messages, period))
+    day = _latest_day(*read_logs(spark, feed, messages, period, POST_ACTIONS.columns))
     digest = materialize(digests.app_digest(kpis.app_daily_kpis(*day)))
     _send(digest, "app_digest", run_date, output, channel)
     return digest
@@ -97,7 +118,8 @@ def send_app_digest(
 
 def export_top_posts(spark: SparkSession, run_date: date, feed: Source, output: str) -> DataFrame:
     """Write the last seven days' most viewed posts as one CSV file, and return what it holds."""
-    week = during(read_table(spark, feed, FEED), Period.days_before(run_date, TOP_POSTS_DAYS))
+    period = Period.days_before(run_date, TOP_POSTS_DAYS)
+    week = during(read_table(spark, feed, POST_ACTIONS), period)
     path = f"{output}/top_posts"
     tables.export_csv(posts.top_posts(week), path, str(run_date), "post_rank")
     return tables.read_export(spark, path, str(run_date), TOP_POSTS_FILE)

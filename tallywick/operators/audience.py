@@ -1,8 +1,9 @@
-"""Who uses which product, on one day and over trailing periods."""
+"""Who uses which product, on one day, over trailing periods and since they first came."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +12,8 @@ from tallywick.operators.events import message_ends, stack_logs, with_day
 
 TRAILING_DAYS = (1, 7, 30)
 
+_PRODUCTS = {"feed": "reads", "messenger": "writes", "app": "true"}
+
 
 def audience_overlap(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Each day's people split into feed only, messenger only, both, and those who only received."""
@@ -33,19 +36,16 @@ def rolling_active_users(
     feed: DataFrame, messages: DataFrame, periods: Sequence[int] = TRAILING_DAYS
 ) -> DataFrame:
     """Exact distinct users of the feed, the messenger and the app over the days up to each day."""
-    products = {"feed": "reads", "messenger": "writes", "app": "true"}
     next_visits = (
         f"lead(IF({visited}, day, NULL)) IGNORE NULLS"
         f" OVER (PARTITION BY user_id ORDER BY day) AS next_{product}"
-        for product, visited in products.items()
+        for product, visited in _PRODUCTS.items()
     )
-    cells = ", ".join(f"'{name}', {visited}, next_{name}" for name, visited in products.items())
+    cells = ", ".join(f"'{name}', {visited}, next_{name}" for name, visited in _PRODUCTS.items())
     visits = (
-        with_day(stack_logs(feed, messages))
-        .groupBy("user_id", "day")
-        .agg(*named(reads="bool_or(in_feed)", writes="bool_or(NOT in_feed)"))
+        _active_days(feed, messages)
         .selectExpr("*", *next_visits)
-        .selectExpr("day", f"stack({len(products)}, {cells}) AS (product, visited, next_visit)")
+        .selectExpr("day", f"stack({len(_PRODUCTS)}, {cells}) AS (product, visited, next_visit)")
     )
     counts = trailing_visitors(visits, ["product"], periods, "visited")
     return counts.where("has_rows").drop("has_rows")
@@ -70,3 +70,49 @@ def trailing_visitors(
         .groupBy(*named(day="date_add(day, days_ago)"), *by)
         .agg(*named(**counts, has_rows="bool_or(days_ago = 0)"))
     )
+
+
+def retention(feed: DataFrame, messages: DataFrame, last_day: date) -> DataFrame:
+    """Follow each product's cohorts of first-time users through every day up to ``last_day``.
+
+    ``active_users`` of a cohort's ``cohort_users`` came on its ``day_number``, and
+    ``remaining_users`` then or later. The logs must end by ``last_day``. Users are reduced to
+    counts before the days on which nobody came are filled in.
+    """
+    spans = {
+        f"{end}_{product}": f"{end}(IF({visited}, day, NULL)) OVER (PARTITION BY user_id)"
+        for product, visited in _PRODUCTS.items()
+        for end in ("min", "max")
+    }
+    cells = ", ".join(f"'{p}', {visited}, min_{p}, max_{p}" for p, visited in _PRODUCTS.items())
+    each_product = f"stack({len(_PRODUCTS)}, {cells}) AS (product, visited, cohort_date, last_seen)"
+    counts = (
+        _active_days(feed, messages)
+        .select("*", *named(**spans))
+        .selectExpr("day", each_product)
+        .where("visited")
+        .groupBy("product", "cohort_date", "day")
+        .agg(*named(active="count(*)", leaving="count_if(day = last_seen)"))
+    )
+    so_far = "OVER (PARTITION BY product, cohort_date ORDER BY day)"
+    cohort = named(
+        cohort_users=f"first(active) {so_far}",
+        gone=f"sum(leaving) {so_far}",
+        quiet_days=f"coalesce(datediff(lead(day) {so_far}, day) - 1, datediff('{last_day}', day))",
+    )
+    days = counts.select("*", *cohort).selectExpr("*", "explode(sequence(0, quiet_days)) AS later")
+    return days.selectExpr(
+        "product",
+        "cohort_date",
+        "datediff(day, cohort_date) + later AS day_number",
+        "cohort_users",
+        "IF(later = 0, active, 0) AS active_users",
+        "cohort_users - gone + IF(later = 0, leaving, 0) AS remaining_users",
+        "active_users / cohort_users AS retention",
+    )
+
+
+def _active_days(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each user's days, and whether they used the feed (``reads``) or sent a message on them."""
+    days = with_day(stack_logs(feed, messages)).groupBy("user_id", "day")
+    return days.agg(*named(reads="bool_or(in_feed)", writes="bool_or(NOT in_feed)"))

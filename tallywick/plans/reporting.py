@@ -31,6 +31,14 @@ def app_report_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
     return reports.app_report(spark, run_date, *folder.log_paths(data_dir), output)
 
 
+def retention_report_job(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Run the retention report, and return its cohorts day by day."""
+    target = scratch_path(spark, "retention")
+    return reports.retention_report(spark, run_date, *folder.log_paths(data_dir), target)
+
+
 def feed_digest(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Send the feed report's message for the latest complete day."""
     output = scratch_path(spark, "feed-digest")

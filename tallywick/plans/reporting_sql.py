@@ -176,3 +176,16 @@ SELECT ts, if(in_feed, 'feed', 'messenger') AS product,
 FROM {EVENTS}
 JOIN unnest(['total', 'iOS', 'Android']) AS levels(group_level) ON group_level IN ('total', os)
 GROUP BY ALL"""
+
+RETENTION_REPORT_JOB = f"""
+WITH users AS (
+    SELECT product, user_id, min(day) AS cohort_date, max(day) AS last_day,
+        list(DISTINCT day) AS days
+    FROM (SELECT *, unnest([if(in_feed, 'feed', 'messenger'), 'app']) AS product FROM {EVENTS})
+    WHERE day < '2022-07-05' GROUP BY 1, 2)
+SELECT product, cohort_date, day_number, count(*) AS cohort_users,
+    count(*) FILTER (list_contains(days, cohort_date + day_number)) AS active_users,
+    count(*) FILTER (last_day >= cohort_date + day_number) AS remaining_users,
+    active_users / cohort_users AS retention
+FROM (SELECT *, unnest(range(DATE '2022-07-05' - cohort_date))::INT AS day_number FROM users)
+GROUP BY 1, 2, 3"""

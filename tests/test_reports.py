@@ -24,8 +24,9 @@ FEED = [
 
 
 def test_the_feed_report_sends_one_digest_however_often_it_runs(spark, output):
+    feed = feed_of(spark, FEED).select("time", "user_id", "action")
     for _ in range(2):
-        reports.feed_report(spark, RUN_DATE, feed_of(spark, FEED), output, "team")
+        reports.feed_report(spark, RUN_DATE, feed, output, "team")
     text = "NEWSFEED\nreport for 04-07-2022:\n\nDAU: 3\nViews: 3\nLikes: 1\nCTR: 0.3333"
     sent = outbox.read(spark, f"{output}/outbox").drop("subject")
     assert_rows(sent, [(datetime(2022, 7, 5), "team", "feed_digest", text)])
