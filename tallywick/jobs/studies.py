@@ -7,6 +7,7 @@ Every table has its own folder under ``output``, with one ``run`` partition per
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywick.execution import concurrently, materialize
 from tallywick.functions.clock import Period
 from tallywick.functions.columns import named, sums
+from tallywick.operators.events import ATTRIBUTES
 from tallywick.operators.experiments import (
     bootstrap,
     calibration,
@@ -32,7 +34,7 @@ from tallywick.operators.stats.sampling import sample_exactly
 from tallywick.operators.stats.summaries import box_summary, histogram
 from tallywick.sources import tables
 from tallywick.sources.readers import Source, read_table
-from tallywick.sources.schemas import FEED, MESSAGES
+from tallywick.sources.schemas import ARM_ACTIONS, FEED, MESSAGES
 
 SEED = 17
 # On all users a normality test would reject for deviations too small to matter.
@@ -83,7 +85,7 @@ def ab_study(
     """Compare two arms' click-through rate by six tests, reading the feed once.
 
     Stores ``tests``, ``arm_summary``, ``histograms``, ``box_summary``, ``normality``,
-    ``bootstrap`` and ``buckets``.
+    ``buckets`` and the tables of :func:`bootstrap_study`.
     """
     units = materialize(_units(spark, feed, period, arms))
     bucketed = bucket_profile(units)
@@ -108,12 +110,27 @@ def ab_study(
         store("histograms", histogram(charted, ["metric"], ["exp_group"]))
         store("box_summary", box_summary(metric_values(sides, PAIR, ["ctr"]), ["exp_group"]))
 
-    def resample() -> None:
-        store("bootstrap", bootstrap.bootstrap_rates(sides, PAIR, seed).drop(*PAIR))
-
+    resample = partial(_resample, sides, seed, store)
     return concurrently(spark, run_tests, describe_arms, describe_rates, resample)[0]
 
 
+def bootstrap_study(
+    spark: SparkSession,
+    feed: Source,
+    period: Period,
+    arms: tuple[int, int],
+    output: str,
+    seed: int = SEED,
+) -> DataFrame:
+    """Bootstrap both arms' pooled rate; return histograms of the two and of their difference.
+
+    Stores them as ``bootstrap_histograms``, the replicates as ``bootstrap``, and whether the arms'
+    ranges overlap as ``bootstrap_overlap``.
+    """
+    sides = paired(profile(_units(spark, feed, period, arms)), [arms])
+    return _resample(sides, seed, _storer(output, period, arms))
+
+
 def linearization_study(
     spark: SparkSession,
     feed: Source,
@@ -178,7 +195,10 @@ def response_study(
     deviation of each trait. The ``held_out`` rows give the effect seen among unseen users of each
     predicted direction. Stores every user's prediction as ``predicted_response``.
     """
-    logs = read_table(spark, feed, FEED), read_table(spark, messages, MESSAGES)
+    logs = (
+        read_table(spark, feed, FEED.only(*ARM_ACTIONS.columns, *ATTRIBUTES)),
+        read_table(spark, messages, MESSAGES.only("user_id", "receiver_id", "time")),
+    )
     users = materialize(response.user_traits(*logs, period, arms, seed))
     model = response.fit_response(users)
     predictions = response.predict_response(users, model)
@@ -195,8 +215,17 @@ def sample_units(units: DataFrame, seed: int = SEED, size: int = NORMALITY_SAMPL
     return sample_exactly(units.where("views > 0"), ["exp_group"], "user_id", size, seed)
 
 
+def _resample(sides: DataFrame, seed: int, store: Callable[[str, DataFrame], None]) -> DataFrame:
+    replicates = materialize(bootstrap.bootstrap_rates(sides, PAIR, seed).drop(*PAIR))
+    histograms = bootstrap.replicate_histograms(replicates)
+    store("bootstrap", replicates)
+    store("bootstrap_histograms", histograms)
+    store("bootstrap_overlap", bootstrap.range_overlap(replicates))
+    return histograms
+
+
 def _units(spark: SparkSession, feed: Source, period: Period, arms: Sequence[int]) -> DataFrame:
-    return unit_table(enrolled(read_table(spark, feed, FEED), period, arms))
+    return unit_table(enrolled(read_table(spark, feed, ARM_ACTIONS), period, arms))
 
 
 def _storer(output: str, period: Period, arms: Iterable[int]) -> Callable[[str, DataFrame], None]:

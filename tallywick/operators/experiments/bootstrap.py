@@ -13,12 +13,13 @@ from tallywick.execution import spread
 from tallywick.functions.columns import named, sums
 from tallywick.functions.hashing import draw_key
 from tallywick.operators.experiments.user_metrics import side_rates
-from tallywick.operators.reshape import join_back
+from tallywick.operators.reshape import join_back, to_long
 
 REPLICATES = 2000
 
-# A task takes the profile rows in one square of likes and views: 65,536 rows at most.
+# A task draws a block of replicates for one square of likes and views: 65,536 rows at most.
 _TILE_WIDTH = 256
+_BLOCK = 500
 _DRAWS_AT_ONCE = 1 << 22
 
 
@@ -32,13 +33,14 @@ def bootstrap_rates(
     two-sided profile is exact, and the cost does not grow with the number of users.
     """
     group = [*by, "side"]
-    square = ["exp_group", "tile_x", "tile_y"]
+    square = ["exp_group", "tile_x", "tile_y", "block"]
     tile = [*group, *square]
     cells = (
         sides.groupBy(*group, "exp_group", "likes", "views")
         .agg(*sums("weight"))
         .fillna(0, ["likes", "views", "weight"])
         .selectExpr("*", f"likes DIV {_TILE_WIDTH} AS tile_x", f"views DIV {_TILE_WIDTH} AS tile_y")
+        .selectExpr("*", f"explode(sequence(0, {replicates - 1}, {_BLOCK})) AS block")
         .withColumn("draw", draw_key(seed, *by, *square))
     )
 
@@ -48,19 +50,20 @@ def bootstrap_rates(
         units = rows["weight"].to_numpy()
         counts = np.column_stack([rows["likes"], rows["views"]])
         step = max(_DRAWS_AT_ONCE // len(units), 1)
-        sizes = (min(step, replicates - done) for done in range(0, replicates, step))
+        due = min(_BLOCK, replicates - rows["block"][0].as_py())
+        sizes = (min(step, due - done) for done in range(0, due, step))
         totals = np.vstack([random.poisson(units, (size, len(units))) @ counts for size in sizes])
-        keys = {name: rows[name].slice(0, 1) for name in group}
+        keys = {name: rows[name].slice(0, 1) for name in (*group, "block")}
         return pa.table({**keys, "likes": [totals[:, 0]], "views": [totals[:, 1]]})
 
-    vectors = StructType.fromDDL("likes array<bigint>, views array<bigint>")
+    vectors = StructType.fromDDL("block int, likes array<bigint>, views array<bigint>")
     schema = StructType([*(sides.schema[name] for name in group), *vectors])
     return (
         spread(cells, *tile)
         .groupBy(*tile)
         .applyInArrow(reweigh, schema)
-        .selectExpr(*group, "posexplode(arrays_zip(likes, views)) AS (replicate, totals)")
-        .groupBy(*by, "replicate")
+        .selectExpr("*", "posexplode(arrays_zip(likes, views)) AS (place, totals)")
+        .groupBy(*by, *named(replicate="block + place"))
         .agg(*side_rates("totals.likes", "totals.views"))
         .selectExpr("*", "ctr_b - ctr_a AS diff")
     )
@@ -89,3 +92,38 @@ def bootstrap_intervals(
         "limits[0] AS diff_low",
         "limits[1] AS diff_high",
     )
+
+
+def replicate_histograms(replicates: DataFrame, bins: int = 50) -> DataFrame:
+    """Equal bins over each ``series`` of one comparison's replicates, empty bins included.
+
+    A bin counts the values from ``lo`` until before ``hi``, and the last one the maximum too. If a
+    series does not vary, its first bin holds everything. A series has no more values than there are
+    replicates, so they are gathered and held against the very edges that are reported.
+    """
+    series = to_long(replicates, [], ["ctr_a", "ctr_b", "diff"]).where("value IS NOT NULL")
+    gathered = series.groupBy(*named(series="metric")).agg(
+        *named(draws="collect_list(value)", low="min(value)", high="max(value)")
+    )
+    inside = f"IF(x = high, bin = IF(low = high, 0, {bins - 1}), x >= lo AND x < hi)"
+    return (
+        gathered.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin")
+        .selectExpr(
+            "*",
+            f"low + (high - low) * bin / {bins} AS lo",
+            f"IF(bin = {bins - 1}, high, low + (high - low) * (bin + 1) / {bins}) AS hi",
+        )
+        .selectExpr("series", "bin", "lo", "hi", f"filter(draws, x -> {inside}) AS held")
+        .selectExpr("* EXCEPT (held)", "bigint(size(held)) AS replicates")
+    )
+
+
+def range_overlap(replicates: DataFrame) -> DataFrame:
+    """The range of each side's replicates, and whether they ``overlap``; null without values."""
+    return replicates.selectExpr(
+        "min(ctr_a) AS low_a",
+        "max(ctr_a) AS high_a",
+        "min(ctr_b) AS low_b",
+        "max(ctr_b) AS high_b",
+        "low_a <= high_b AND low_b <= high_a AS overlap",
+    )

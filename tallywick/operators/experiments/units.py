@@ -17,6 +17,8 @@ PAIR = ("control_group", "test_group")
 
 # An experiment's arms are a few numbers and dates, so this many take a few megabytes.
 _BROADCAST_EXPERIMENTS = 50_000
+# Each arm's own period is filtered for at the scan. More arms than this share their filters.
+_ARM_FILTERS = 32
 
 
 def enrolled(feed: DataFrame, period: Period, arms: Sequence[int] | None = None) -> DataFrame:
@@ -71,13 +73,21 @@ def experiment_days(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     Rows are summed per user-day and partitioned by user before they are handed to the experiments,
     so however many of these overlap, the per-user steps that follow shuffle nothing.
     """
+    sides = experiment_sides(experiments)
     # ``least`` skips nulls, so an experiment that is still running ends in the far future.
-    count, first, last = experiments.selectExpr(
-        "count(*)", "min(start_date)", "max(least(end_date, DATE '9999-01-01'))"
-    ).first()
-    running = enrolled(feed, Period.days(first, last)) if count else feed.where("false")
+    spans = sides.groupBy(F.pmod("exp_group", _ARM_FILTERS)).agg(
+        *named(low="min(exp_group)", high="max(exp_group)", sides="count(*)"),
+        *named(first="min(start_date)", last="max(least(end_date, DATE '9999-01-01'))"),
+    )
+    periods = {span: Period.days(span.first, span.last) for span in spans.collect()}
+    listed = " OR ".join(
+        f"exp_group BETWEEN {span.low} AND {span.high} AND {period.covers('time')}"
+        for span, period in periods.items()
+    )
+    running = during(feed, *periods.values()).where(listed) if periods else feed.where("false")
     user_days = unit_table(with_day(running), ["exp_group", "day"]).drop("ctr")
-    return _assign(user_days.repartition("user_id"), experiment_sides(experiments), count)
+    count = sum(span.sides for span in periods) // 2
+    return _assign(user_days.repartition("user_id"), sides, count)
 
 
 def experiment_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:
@@ -94,8 +104,12 @@ def experiment_sides(experiments: DataFrame) -> DataFrame:
 
 
 def _assign(rows: DataFrame, arms: DataFrame, experiments: int) -> DataFrame:
-    return (
-        rows.join(F.broadcast(arms) if experiments <= _BROADCAST_EXPERIMENTS else arms, "exp_group")
-        .where("day >= start_date AND (day <= end_date OR end_date IS NULL)")
-        .drop("start_date", "end_date")
-    )
+    def matched(days: DataFrame, arms: DataFrame) -> DataFrame:
+        running = "day >= start_date AND (day <= end_date OR end_date IS NULL)"
+        return days.join(arms, "exp_group").where(running).drop("start_date", "end_date")
+
+    if experiments <= _BROADCAST_EXPERIMENTS:
+        return matched(rows, F.broadcast(arms))
+    # There are too few arms to shuffle by, so rows meet their experiments by arm and day.
+    calendar = materialize(matched(rows.select("exp_group", "day").distinct(), arms))
+    return rows.join(calendar, ["exp_group", "day"])

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywick.execution import materialize
 from tallywick.jobs.studies import SEED
 from tallywick.operators.experiments import bootstrap, buckets, comparisons, units
+from tallywick.operators.experiments.variance_reduction import adjusted_tests
 from tallywick.operators.reshape import with_groups
 from tallywick.plans import folder
 from tallywick.sources.schemas import EXPERIMENTS
@@ -44,6 +45,20 @@ def experiment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def experiment_variance_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every experiment's test on user rates, less what the users' earlier rates explain."""
+    listed = folder.table(spark, data_dir, EXPERIMENTS)
+    return adjusted_tests(folder.feed(spark, data_dir), listed).selectExpr(
+        "experiment_id",
+        *_SIZES,
+        "theta",
+        "variance_ratio",
+        "mean_b - mean_a AS effect",
+        "statistic",
+        "p_value",
+    )
+
+
 def experiment_bucket_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every experiment's tests of pooled and 90th-percentile rate over fifty hash buckets."""
     members, sides = _units(spark, data_dir)

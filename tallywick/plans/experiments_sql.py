@@ -67,3 +67,26 @@ samples AS (
 SELECT experiment_id, day, n_a AS n_control, n_b AS n_test, mean_a AS mean_control,
     mean_b AS mean_test, statistic, p_value
 FROM ({t_tests("samples", "experiment_id, day")}) WHERE test = 'welch'"""
+
+EXPERIMENT_VARIANCE_REDUCTION = f"""{_WITH_UNITS},
+earlier AS (
+    SELECT experiment_id, user_id, {COUNTS}, {CTR} AS known
+    FROM experiments JOIN feed_actions ON time::DATE < start_date GROUP BY 1, 2),
+pairs AS (
+    SELECT experiment_id, side, ctr AS y, avg(known) OVER own AS mean_x,
+        coalesce(known, mean_x) AS x, min(known) OVER own < max(known) OVER own AS varies
+    FROM (FROM units WHERE views > 0) LEFT JOIN earlier USING (experiment_id, user_id)
+    WINDOW own AS (PARTITION BY experiment_id)),
+adjusted AS (
+    SELECT *, if(varies, covar_samp(x, y) OVER own / var_samp(x) OVER own, 0) AS theta,
+        if(theta = 0, y, y - theta * (x - mean_x)) AS value
+    FROM experiments LEFT JOIN pairs USING (experiment_id)
+    WINDOW own AS (PARTITION BY experiment_id))
+SELECT experiment_id, n_a AS n_control, n_b AS n_test, theta, variance_ratio,
+    mean_b - mean_a AS effect, statistic, p_value
+FROM ({t_tests("adjusted", "experiment_id")})
+JOIN (
+    SELECT experiment_id, min(theta) AS theta,
+        var_samp(value) / nullif(var_samp(y), 0) AS variance_ratio
+    FROM adjusted GROUP BY 1) USING (experiment_id)
+WHERE test = 'welch'"""

@@ -176,6 +176,12 @@ def poisson_bootstrap(spark: SparkSession, data_dir: str, period: Period = AB_WE
     return bootstrap.bootstrap_rates(sides, PAIR, SEED).drop(*PAIR)
 
 
+def bootstrap_histograms(spark: SparkSession, data_dir: str, period: Period = AB_WEEK) -> DataFrame:
+    """Histograms of both arms' bootstrapped pooled rate and of their difference."""
+    output = scratch_path(spark, "bootstrap-study")
+    return studies.bootstrap_study(spark, folder.path(data_dir, FEED), period, AB_ARMS, output)
+
+
 def ctr_mixture_fit(spark: SparkSession, data_dir: str, period: Period = AB_WEEK) -> DataFrame:
     """Two kinds of users with different like rates, fitted to each tested arm."""
     output = scratch_path(spark, "mixture-study")

@@ -14,6 +14,7 @@ from tallywick.operators.monitoring import cooldown, day_week, intraday, metrics
 from tallywick.plans import folder, reporting, studies
 from tallywick.plans.defaults import LAST_BUCKET
 from tallywick.sources.schemas import ALERT_CANDIDATES, EXPERIMENTS
+from tests.compare import assert_rows
 
 
 def final_plan(frame) -> str:
@@ -75,6 +76,15 @@ def test_all_experiments_share_one_scan_and_two_shuffles(spark, sample_dir):
     assert steps(result, "Exchange") == 2
 
 
+def test_too_many_experiments_to_broadcast_are_joined_by_arm_and_day(spark, odd_dir, monkeypatch):
+    tables = folder.feed(spark, odd_dir), folder.table(spark, odd_dir, EXPERIMENTS)
+    expected = units.experiment_units(*tables).collect()
+    monkeypatch.setattr(units, "_BROADCAST_EXPERIMENTS", 0)
+    result = units.experiment_units(*tables)
+    assert re.search(r"Left keys \[2\]: \[exp_group#\d+, day#", final_plan(result))
+    assert_rows(result, expected)
+
+
 def test_the_cooldown_replay_reads_its_candidates_once(spark, sample_dir):
     decisions = cooldown.replay(folder.table(spark, sample_dir, ALERT_CANDIDATES))
     assert steps(decisions, "Scan parquet") == 1

@@ -19,6 +19,7 @@ WITHOUT_SQL = {
     "approx_rolling_active_users",
     "arm_normality",
     "arm_sample",
+    "bootstrap_histograms",
     "bootstrap_intervals",
     "ctr_mixture_fit",
     "ctr_normality_test",

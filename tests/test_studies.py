@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from tallywick.jobs import studies
@@ -11,7 +12,7 @@ from tallywick.plans import arms, arms_sql, studies_sql
 from tallywick.plans.defaults import AA_WEEK, AB_WEEK
 from tallywick.sources.schemas import SchemaError
 from tests import brute_force
-from tests.builders import feed_of
+from tests.builders import event, feed_of
 from tests.compare import assert_rows, sql_rows
 
 
@@ -37,6 +38,27 @@ def test_the_ab_study_stores_its_evidence(spark, sample_dir, feed, output, store
     assert_rows(stored("histograms"), charted)
     assert stored("normality").where("p_value < 0.05").count() == 2
     assert stored("bootstrap").where("diff = ctr_b - ctr_a").count() == 2000
+    totals = stored("bootstrap_histograms").groupBy("series").sum("replicates")
+    assert_rows(totals, [("ctr_a", 2000), ("ctr_b", 2000), ("diff", 2000)])
+
+
+def test_bootstrap_histograms_count_the_stored_replicates(spark, feed, output, stored):
+    histograms = studies.bootstrap_study(spark, feed, AB_WEEK, (1, 2), output)
+    replicates, expected = stored("bootstrap").toPandas(), []
+    for series in ("ctr_a", "ctr_b", "diff"):
+        counts, edges = (part.tolist() for part in np.histogram(replicates[series], 50))
+        expected += [(series, *row) for row in zip(range(50), edges, edges[1:], counts)]
+    assert_rows(histograms, expected)
+    assert_rows(stored("bootstrap_histograms"), expected)
+    a, b = replicates.ctr_a, replicates.ctr_b
+    overlap = a.min() <= b.max() and b.min() <= a.max()
+    assert stored("bootstrap_overlap").first().overlap == overlap
+
+
+def test_a_constant_series_fills_its_first_bin_and_an_undefined_one_has_none(spark, output):
+    feed = feed_of(spark, [event(user, AB_WEEK.start) for user in range(50)])
+    histograms = studies.bootstrap_study(spark, feed, AB_WEEK, (1, 2), output)
+    assert_rows(histograms, [("ctr_a", n, 0.0, 0.0, 0 if n else 2000) for n in range(50)])
 
 
 def test_the_aa_study_takes_its_own_sizes(spark, feed, output, stored):
