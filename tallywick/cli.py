@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallywick.functions.clock import Period
 from tallywick.jobs import loads, monitors, reports, studies
 from tallywick.operators.monitoring.day_week import RuleSet
-from tallywick.operators.monitoring.metrics import METRICS, SLICES
+from tallywick.operators.monitoring.metrics import SLICES
 from tallywick.plans import folder
 from tallywick.session import build_session
 from tallywick.sources.schemas import SchemaError
@@ -35,16 +35,20 @@ COMMANDS: dict[str, Callable] = {
     "intake": loads.intake,
     "daily-load": loads.daily_load,
     "backfill": loads.backfill,
+    "restate-rollup": loads.restate_rollup,
     "store-user-days": loads.store_user_days,
     "merge-user-activity": loads.merge_user_activity,
+    "show-user-activity": loads.read_user_activity,
     "store-user-sketches": loads.store_user_sketches,
     "feed-report": reports.feed_report,
     "app-report": reports.app_report,
+    "retention-report": reports.retention_report,
     "feed-digest": reports.send_feed_digest,
     "app-digest": reports.send_app_digest,
     "export-top-posts": reports.export_top_posts,
     "aa-study": studies.aa_study,
     "ab-study": studies.ab_study,
+    "bootstrap-study": studies.bootstrap_study,
     "linearization-study": studies.linearization_study,
     "normality-study": studies.normality_study,
     "mixture-study": studies.mixture_study,
@@ -53,6 +57,7 @@ COMMANDS: dict[str, Callable] = {
     "band-preview": monitors.band_preview,
     "store-bands": monitors.store_bands,
     "day-week-monitor": monitors.day_week_monitor,
+    "catalog-monitor": monitors.catalog_monitor,
     "import-checks": monitors.import_checks,
     "send-logged-alerts": monitors.send_logged_alerts,
     "stream-intraday-metrics": intraday.start_intraday_metrics,
@@ -61,6 +66,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-alert-cooldown": cooldown.start_alert_cooldown,
     "stream-daily-kpis": running_tables.start_daily_kpis,
     "stream-experiment-units": running_tables.start_experiment_units,
+    "show-experiment-units": running_tables.read_experiment_units,
     "query": run_query,
 }
 
@@ -88,7 +94,7 @@ def coefficient_list(text: str) -> dict[str, float]:
 def rule_list(text: str) -> list[RuleSet]:
     slices = {cut.name: cut for cut in SLICES}
     rules = [rule.split(":") for rule in text.split(",")]
-    if any(cut not in slices or metric not in METRICS for cut, metric in rules):
+    if any(cut not in slices for cut, _ in rules):
         raise ValueError(text)
     return [RuleSet.of(slices[cut], metric) for cut, metric in rules]
 
@@ -112,8 +118,8 @@ OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "candidates": (str, "the Parquet folder in which candidate alerts land"),
     "routing": (folder.routing, "the folder with metric_catalog, alert_routes and alert_owners"),
     "bands": (str, "the folder that store-bands writes"),
-    "log": (str, "the folder of the alert log"),
-    "target": (str, "the folder of the table to write"),
+    "log": (str, "the alert log: a folder, or table:NAME"),
+    "target": (str, "the table's folder; rollups and cohorts may also be table:NAME"),
     "output": (str, "the folder under which the job's tables are written"),
     "checkpoint": (str, "the shared folder in which the stream keeps its progress"),
     "channel": (str, "where messages should be delivered"),
@@ -125,11 +131,11 @@ OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "replicates": (int, "the number of replicates"),
     "seed": (int, "fixes all random draws"),
     "coefficients": (coefficient_list, "the metrics to judge, like views=1.3,ctr=2"),
-    "rules": (rule_list, "the checks to make, like total:messages,os:likes"),
+    "rules": (rule_list, "checks of built-in or catalogued metrics, like total:messages,os:likes"),
     "threshold": (float, "the distance from both baselines that makes a breach"),
     "cooldown": (minutes, "minutes for which a check stays silent after firing"),
     "lateness": (minutes, "minutes for which a bucket waits for late rows"),
-    "load_id": (int, "the number of this load; later loads have greater ones"),
+    "load_id": (int, "the number of this load, counting from 1"),
     "days_per_step": (int, "days loaded between two records of progress"),
     "files_per_batch": (int, "the most input files that one batch takes"),
     "every": (str, "keep running at this interval, like '1 minute'"),

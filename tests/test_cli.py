@@ -29,8 +29,8 @@ def test_options_are_converted_and_defaults_left_to_the_job():
         "output": "o",
     }
     monitor = "day-week-monitor --now 2022-07-05T18:07 --feed f --messages m --log l --output o"
-    options = parse(f"{monitor} --rules os:likes --cooldown 90")
-    assert options["rules"] == [RuleSet.of(BY_OS, "likes")]
+    options = parse(f"{monitor} --rules os:likes,os:shares --cooldown 90")
+    assert options["rules"] == [RuleSet.of(BY_OS, "likes"), RuleSet(BY_OS, ("shares",))]
     assert options["cooldown"] == timedelta(minutes=90)
 
 
@@ -51,7 +51,7 @@ def test_the_daily_load_runs_on_the_logs_that_intake_stored(spark, odd_dir, outp
     cli.main(["intake", "--feed", feed, "--messages", messages, "--output", output])
     stored = ["--feed", f"{output}/feed", "--messages", f"{output}/messages"]
     cli.main(["daily-load", "--run-date", "2022-07-05", *stored, "--target", f"{output}/rollup"])
-    rollup = tables.read_stored(spark, f"{output}/rollup", loads.ROLLUP)
+    rollup = tables.read_stored(spark, f"{output}/rollup", loads.ROLLUP.ddl)
     assert_matches_sql(rollup, odd_dir, warehouse_sql.DAILY_ACTIVITY_ETL)
 
 
@@ -61,5 +61,5 @@ def test_a_query_is_shown_and_mistakes_are_explained(spark, odd_dir, output, cap
     with pytest.raises(SystemExit, match="no query reporting.nothing"):
         cli.main(["query", "--name", "reporting.nothing", "--data-dir", odd_dir])
     not_a_feed = ["--feed", f"{odd_dir}/message_actions.parquet"]
-    with pytest.raises(SystemExit, match="post_id is missing"):
+    with pytest.raises(SystemExit, match="action is missing"):
         cli.main(["feed-report", "--run-date", "2022-07-05", *not_a_feed, "--output", output])
