@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallywick.execution import scratch_path
 from tallywick.functions.columns import text_literal
 from tallywick.sources.readers import Location
+from tallywick.sources.tables import own_staging_area
 
 
 def table_name(target: str) -> str | None:
@@ -27,7 +28,8 @@ def location(spark: SparkSession, name: str) -> str:
 
 def append(rows: DataFrame, name: str) -> None:
     """Add ``rows`` to the table, matching columns by name."""
-    _fitted(rows, name).write.insertInto(name)
+    _staged(_fitted(rows, name)).write.insertInto(_full_name(rows.sparkSession, name))
+    rows.sparkSession.catalog.refreshTable(name)
 
 
 def replace(rows: DataFrame, name: str, outdated: Column) -> None:
@@ -43,26 +45,32 @@ def replace(rows: DataFrame, name: str, outdated: Column) -> None:
     touched = table.where(outdated).union(rows).select(partition).distinct()
     others = table.where(~outdated.eqNullSafe(True)).select("*", partition)
     kept = others.join(touched, "_partition", "left_semi").drop("_partition")
+    replaced = {tuple(values) for (values,) in touched.collect()}
 
-    # A table cannot be overwritten while it is being read.
-    staged = scratch_path(spark, "replacement")
-    kept.unionByName(rows).hint("rebalance", *keys).write.parquet(staged)
-    filled = spark.read.schema(table.schema).parquet(staged).select(partition)
-    emptied = touched.subtract(filled).collect() if keys else []
-
-    # The overwrite mode is a setting of the session, so the caller's session is not used.
-    writer, full_name = spark.newSession(), _full_name(spark, name)
-    writer.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    content = writer.read.schema(table.schema).parquet(staged)
+    content, full_name = _staged(kept.union(rows).hint("rebalance", *keys)), _full_name(spark, name)
     content.write.insertInto(full_name, overwrite=True)
+    # That leaves alone a partition for which there are no rows, unless it is the whole table.
+    filled = {tuple(values) for (values,) in content.select(partition).distinct().collect()}
     content.drop(*keys).where("false").createTempView("nothing")
-    for (values,) in emptied:
+    for values in replaced - filled - {()}:
         spelled = ("NULL" if value is None else text_literal(value) for value in values)
         spec = ", ".join(f"`{key}` = {value}" for key, value in zip(keys, spelled))
-        writer.sql(f"INSERT OVERWRITE {full_name} PARTITION ({spec}) TABLE nothing")
+        content.sparkSession.sql(f"INSERT OVERWRITE {full_name} PARTITION ({spec}) TABLE nothing")
     spark.catalog.refreshTable(name)
 
 
+def _staged(rows: DataFrame) -> DataFrame:
+    """A copy of ``rows`` that no longer reads the table, in a session set up for writing to it.
+
+    Inserts take their settings from the session, and the caller's must stay as it is.
+    """
+    path, session = scratch_path(rows.sparkSession, "staged"), rows.sparkSession.newSession()
+    rows.write.parquet(path)
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    session.conf.set(*own_staging_area())
+    return session.read.schema(rows.schema).parquet(path)
+
+
 def _fitted(rows: DataFrame, name: str) -> DataFrame:
     layout = rows.sparkSession.table(name).schema
     values = (F.col(field.name) if field.name in rows.columns else F.lit(None) for field in layout)

@@ -18,8 +18,6 @@ from tallywick.execution import materialize
 from tallywick.functions.clock import Period, time_literal
 from tallywick.sources import files
 
-_ATTEMPT = "mapreduce.job.application.attempt.id"
-
 
 def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, in a form that lets Spark skip any join with it."""
@@ -137,10 +135,16 @@ def append_delivery(rows: DataFrame, path: str, day: str, arrival: str) -> None:
     _append(rows, path, day)
 
 
+def own_staging_area() -> tuple[str, int]:
+    """A setting that keeps a write from publishing what a killed one left behind.
+
+    Appends to a folder share one staging area per attempt number, and a commit publishes all of it.
+    """
+    return "mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31
+
+
 def _append(rows: DataFrame, path: str, partition_by: str) -> None:
-    # Appends to a folder share one staging area per attempt number, and a commit publishes all that
-    # lies there. A number of its own keeps this write from publishing what a killed one left.
-    rows.write.option(_ATTEMPT, uuid.uuid4().int % 2**31).parquet(path, "append", partition_by)
+    rows.write.option(*own_staging_area()).parquet(path, "append", partition_by)
 
 
 def _columns(schema: StructType | str) -> StructType:

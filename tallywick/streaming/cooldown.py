@@ -40,7 +40,8 @@ def start_alert_cooldown(
 
     def decide_batch(batch: DataFrame, batch_id: int) -> None:
         # Firings are stored last, so a replay that finds its own has no decision left to append.
-        decisions = materialize(replay(batch, cooldown, fired.lookup(batch)))
+        earlier = fired.lookup(batch.select(*CHECK).distinct())
+        decisions = materialize(replay(batch, cooldown, earlier))
         tables.append_missing(decisions, target, ["time", *CHECK])
         fired.add(last_firings(decisions.where("is_alert = 1")), batch_id + 1)
 
