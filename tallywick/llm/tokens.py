@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import string
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,6 +23,8 @@ _PIECE = pa.schema(
 )
 _PORTION_BYTES = 2**21
 _REMEMBERED_WORDS = 500_000
+# No Latin letter combines with another, so each is normalised alike wherever it stands.
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 
 
 def cut_pieces(
@@ -33,23 +37,20 @@ def cut_pieces(
     and repeated rows each get their pieces.
 
     ``by_word`` tokenizes each distinct word once per task, which is several times faster. It is
-    right only for tokenizers that split at white space and then drop it.
+    right only for tokenizers that drop white space and take each run of letters as a word.
     """
     definition, end = vocabulary(docs.sparkSession, tokenizer_file), _packed([end_id])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, known = Tokenizer.from_buffer(definition.value), {}
+        tokenizer = Tokenizer.from_buffer(definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        encode = _word_encoder(tokenizer) if by_word else partial(_encode, tokenizer)
         for batch in batches:
             for rows in portions(batch, pc.binary_length(batch["text"]), _PORTION_BYTES):
-                if by_word:
-                    encoded = _encode_by_word(tokenizer, rows["text"], known)
-                else:
-                    encoded = _encode(tokenizer, rows["text"].to_pylist())
-                yield _pieces(rows["doc_id"], [ids + end for ids in encoded], capacity)
+                yield _pieces(rows["doc_id"], [ids + end for ids in encode(rows["text"])], capacity)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {id_type}, piece int, start long, length long, ids binary"
@@ -60,21 +61,50 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> list[bytes]:
+    encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
     return [_packed(encoding.ids) for encoding in encodings]
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, bytes]) -> list[bytes]:
-    if len(known) > _REMEMBERED_WORDS:
-        known.clear()
-    words = pc.ascii_split_whitespace(texts)
-    coded = words.flatten().dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    new = [word for word in distinct if word not in known]
-    known.update(zip(new, _encode(tokenizer, new)))
-    ids = pa.array([known[word] for word in distinct], pa.binary()).take(coded.indices)
-    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], list[bytes]]:
+    """Like :func:`_encode`, but remembering the ids of recent words.
+
+    Most of a tokenizer's time goes into tracking offsets while it normalises and splits. A run of
+    Latin letters is one word already, so it is parted from any punctuation after it, respelled by
+    table and handed straight to the model.
+    """
+    normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    splits = {c: tokenizer.pre_tokenizer.pre_tokenize_str(normalise(c)) for c in _LATIN_LETTERS}
+    letters = {letter: parts[0][0] for letter, parts in splits.items() if len(parts) == 1}
+    spelling, tokenize = str.maketrans(letters), tokenizer.model.tokenize
+
+    @lru_cache(_REMEMBERED_WORDS)
+    def of_letters(word: str) -> bytes:
+        return _packed([token.id for token in tokenize(word.translate(spelling))]) if word else b""
+
+    @lru_cache(_REMEMBERED_WORDS)
+    def of_any(word: str) -> bytes:
+        return _packed(tokenizer.encode(word, add_special_tokens=False).ids)
+
+    def looked_up(words: pa.Array, ids_of: Callable[[str], bytes]) -> pa.Array:
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        return pa.array(list(map(ids_of, distinct)), pa.binary()).take(coded.indices)
+
+    def encode(texts: pa.Array) -> list[bytes]:
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary
+        tails = pc.utf8_ltrim(words, "".join(letters))
+        plain = pc.equal(pc.ascii_rtrim(tails, string.punctuation), "")
+        stems = pc.if_else(plain, pc.ascii_rtrim(words, string.punctuation), "")
+        if letters["A"] == letters["a"]:
+            stems = pc.ascii_lower(stems)
+        parts = looked_up(stems, of_letters), looked_up(pc.if_else(plain, tails, words), of_any)
+        ids = pc.binary_join_element_wise(*parts, b"").take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+
+    return encode
 
 
 def _pieces(doc_ids: pa.Array, encoded: list[bytes], capacity: int) -> pa.RecordBatch:

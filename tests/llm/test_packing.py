@@ -51,7 +51,8 @@ def assert_well_packed(rows: list, capacity: int) -> None:
     "file, by_word", [(queries.WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)]
 )
 def test_pieces_hold_the_tokenizers_ids(spark, file, by_word):
-    rows = [*enumerate(ODD_TEXTS), (None, "a " * 99), (20, "a " * 100), (20, "a " * 100)]
+    letters = [(30, f"A{c}b. {c}'s {c}\u0301! {c}{c}#'t") for c in map(chr, range(0x400))]
+    rows = [*enumerate(ODD_TEXTS), *letters, (None, "a " * 99), (20, "a " * 100), (20, "a " * 100)]
     docs = cluttered(frame(spark, rows, "doc_id long, text string"), "ids", "length")
     found = tokens.cut_pieces(docs, file, 100, 1, by_word).collect()
     assert_rows([(*row[:4], bytes(row.ids)) for row in found], pieces_of(rows, file, 100))
