@@ -14,7 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywick.llm.runtime import stored
@@ -54,8 +54,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         needed = _sequences_needed(waiting, gaps)
         fresh = _gaps(pieces.sparkSession.range(opened, opened + needed), str(capacity))
         opened += needed
+        gaps[capacity] += needed
         usable = state.where(F.col("size") >= shortest).unionByName(fresh)
-        outcome = stored(_superstep(usable, longest, capacity), "packing")
+        offers = _offers(gaps, longest, waiting.sum())
+        outcome = stored(_superstep(usable.withColumn("offer", offers), capacity), "packing")
         placed.append(outcome.where("offset IS NOT NULL").select("row", "sequence_id", "offset"))
         state = outcome.where("offset IS NULL").select(*state.columns)
     places = reduce(DataFrame.unionByName, placed)
@@ -104,11 +106,21 @@ def _sequences_needed(waiting: np.ndarray, gaps: np.ndarray) -> int:
     return int(needed)
 
 
-def _superstep(state: DataFrame, longest: int, capacity: int) -> DataFrame:
+def _offers(gaps: np.ndarray, longest: int, waiting: int) -> Column:
+    """Each row's offers, from 1. A gap makes one for each time that it holds the longest piece.
+
+    They stop once every waiting piece is sure of a place, or a few tiny pieces would multiply the
+    rows of all wide gaps.
+    """
+    fits, most = np.arange(len(gaps)) // longest, 1
+    while most < fits[-1] and gaps @ np.minimum(fits, most) < waiting:
+        most *= 2
+    return F.expr(f"explode(sequence(1L, greatest(1L, least(size DIV {longest}, {most}))))")
+
+
+def _superstep(state: DataFrame, capacity: int) -> DataFrame:
     """The state with smaller gaps, and a ``sequence_id`` and ``offset`` for each matched piece."""
-    # A gap that holds the longest piece several times is offered as often.
-    offers = F.expr(f"explode(sequence(1L, greatest(1L, size DIV {longest}))) AS offer")
-    events = _swept(state.select("*", offers), "id", "offer")
+    events = _swept(state, "id", "offer")
 
     # Gaps and pieces alternate on each level of brackets, with at most one of either per size.
     is_piece = F.col("step") == _PIECE

@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallywick.llm import packing, queries, tokens
+from tallywick.llm.runtime import stored
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, cluttered, documents, frame, prose, sample
 
@@ -85,6 +86,20 @@ def test_a_conflict_goes_to_the_longer_piece_whatever_the_order(spark):
         assert_rows(packed.drop("piece", "length"), [(0, 0, 0), (3, 0, 7), (1, 1, 0), (2, 1, 6)])
 
 
+def test_a_tiny_piece_does_not_multiply_wide_gaps(spark, monkeypatch):
+    sizes = []
+
+    def counted(rows, name):
+        table = stored(rows, name)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(packing, "stored", counted)
+    pieces = frame(spark, [(i, 0, 2049 if i else 1) for i in range(100)], PIECES)
+    assert_well_packed(packing.pack(pieces).collect(), 4096)
+    assert max(sizes) == 100
+
+
 def test_odd_rows(spark):
     rows = [(None, None, 4), (1, 0, 3), (1, 0, 3), (2, 0, None), (3, 0, 0), (4, 0, 11)]
     packed = packing.pack(cluttered(frame(spark, rows, PIECES), "offset", "row", "size"), 10)
