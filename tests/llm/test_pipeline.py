@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from tests.compare import assert_rows
@@ -51,6 +52,20 @@ def test_a_stage_takes_odd_rows_and_clashing_columns(spark, name, stage):
     assert name == "best_fit_packing" or result.dtypes == docs.dtypes
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_a_stage_gives_the_same_rows_when_tasks_die_halfway(spark, name, stage):
+    def die_on_first_attempt(batches):
+        for batch in batches:
+            yield batch.slice(0, len(batch) // 2)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("A failure made up for the test.")
+            yield batch.slice(len(batch) // 2)
+
+    docs = table(spark, CLEAN + PLANTED)
+    failing = docs.repartition(2).mapInArrow(die_on_first_attempt, docs.schema)
+    assert_rows(*(stage(spark, rows, "").drop("ids") for rows in (failing, docs)))
+
+
 def test_an_empty_corpus(spark, tmp_path):
     table(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
