@@ -102,8 +102,8 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         "role",
         "text",
     )
-    versions = messages.groupBy(F.struct("conv_id", "message_id").alias("node"))
-    nodes = stored(versions.agg(F.max(content).alias("m")).select("node", "m.*"), "messages")
+    chosen = messages.groupBy("conv_id", "message_id").agg(F.max(content).alias("best"))
+    nodes = stored(chosen.selectExpr("struct(conv_id, message_id) AS node", "best.*"), "messages")
     paths, jumps = _climb(nodes)
 
     parents = nodes.select(F.col("above").alias("node")).distinct()
@@ -127,7 +127,8 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
 def format_branches(branches: DataFrame, template: Template = TEMPLATE) -> DataFrame:
     """Each path of :func:`best_branches` as one ``text``, with the ``loss_spans`` to train on.
 
-    The spans cover exactly the texts of the trained role. A null role or text counts as empty.
+    The spans cover exactly the texts of the trained role. A null role or text counts as empty. A
+    tree may be of any size, but each chosen path becomes one row and must fit in one.
     """
     role, text = (template.escape(or_empty(column)) for column in ("role", "text"))
     turn = F.struct(
