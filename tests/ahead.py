@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
+OUTCOME = pytest.StashKey[Future]()
+
 
 def run_ahead(request: pytest.FixtureRequest, test: Callable, run: Callable) -> Iterator[Callable]:
     """Start ``run`` for each selected case of ``test``; yield a function that awaits one case."""
@@ -15,3 +18,22 @@ def run_ahead(request: pytest.FixtureRequest, test: Callable, run: Callable) ->
     running = {frozenset(case.items()): pool.submit(run, **case) for case in cases}
     yield lambda **case: running[frozenset(case.items())].result()
     pool.shutdown(cancel_futures=True)
+
+
+def run_module(request: pytest.FixtureRequest, folders: pytest.TempPathFactory) -> None:
+    """Run a module's selected tests to their end, and leave each one's ``OUTCOME`` with it.
+
+    Their fixtures must be shared ones, ``tmp_path`` or ``output``. A test that patches anything is
+    left to run alone.
+    """
+    with ThreadPoolExecutor(6) as pool:
+        for item in request.session.items:
+            if item.module is request.module and "monkeypatch" not in item.fixturenames:
+                folder = folders.mktemp("ahead")
+                own = {"tmp_path": folder, "output": str(folder / "output")}
+                own |= item.callspec.params if hasattr(item, "callspec") else {}
+                arguments = {
+                    name: own[name] if name in own else request.getfixturevalue(name)
+                    for name in inspect.signature(item.function).parameters
+                }
+                item.stash[OUTCOME] = pool.submit(item.function, **arguments)

@@ -7,7 +7,20 @@ import os
 import pytest
 
 from tallywick.session import build_session
-from tests import builders
+from tests import ahead, builders
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request, tmp_path_factory):
+    """Has a module's tests run at the same time; each then only reports its outcome."""
+    ahead.run_module(request, tmp_path_factory)
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    if ahead.OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[ahead.OUTCOME].result()
+    return True
 
 
 @pytest.fixture(scope="session")

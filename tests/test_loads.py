@@ -19,6 +19,8 @@ from tallywick.sources.schemas import SchemaError
 from tests.builders import MINUTE, NOON, data_files, event, feed_of, messages_of
 from tests.compare import assert_matches_sql, assert_rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 RUN_DATE = date(2022, 7, 5)
 THREE_DAYS = [event(time=NOON - days * DAY) for days in range(3)]
 

@@ -18,6 +18,8 @@ from tests import brute_force
 from tests.builders import event, feed_of, frame, messages_of
 from tests.compare import keyed, sql_rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 PROFILE = "exp_group string, likes bigint, views bigint, weight bigint"
 
 

@@ -15,6 +15,8 @@ from tallywick.sources.targets import Target
 from tests.builders import NOON, data_files, event, feed_of, messages_of
 from tests.compare import assert_rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 RUN_DATE = date(2022, 7, 5)
 THREE_DAYS = [event(time=NOON - days * DAY) for days in range(3)]
 # The first day stays, the second has lost its row, the third's view was a like, and one is added.

@@ -16,6 +16,8 @@ from tallywick.streaming import cooldown, running_tables
 from tests.builders import MINUTE, NOON, arrow_table, check, event, frame, stored_rows
 from tests.compare import assert_rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 AMOUNTS = "id bigint, amount bigint"
 
 

@@ -13,15 +13,17 @@ from tallywick.plans.defaults import LAST_BUCKET
 from tests.builders import MINUTE, NOON, event, write_folder
 from tests.compare import assert_rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 MONDAY = datetime(2022, 6, 13, 12)
 EXPERIMENT = [(1, MONDAY.date(), date(2022, 6, 19), 1, 2)]
 
 
-@pytest.fixture
-def run(spark, tmp_path):
+@pytest.fixture(scope="module")
+def run(spark, tmp_path_factory):
     def on_rows(query, feed, messages=(), **tables):
         rows = {"feed_actions": feed, "message_actions": messages, **tables}
-        return query(spark, write_folder(tmp_path, rows))
+        return query(spark, write_folder(tmp_path_factory.mktemp(query.__name__), rows))
 
     return on_rows
 
