@@ -7,10 +7,14 @@ import re
 from collections import Counter
 from dataclasses import replace
 
+import pytest
+
 from tallywick.llm import quality, queries
 from tests.compare import assert_rows, keyed
 from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, documents, frame, prose, sample
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 # Made-up junk, each kind with the rules that it must break.
