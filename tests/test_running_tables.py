@@ -21,13 +21,12 @@ pytestmark = pytest.mark.usefixtures("side_by_side")
 AMOUNTS = "id bigint, amount bigint"
 
 
-@pytest.fixture
-def amounts(spark, output):
-    return RunningTable(spark, output, AMOUNTS, ["id"], {"amount": "sum"})
+def amounts_at(spark, path):
+    return RunningTable(spark, path, AMOUNTS, ["id"], {"amount": "sum"})
 
 
-def test_loads_add_up_across_a_merge_and_count_once(spark, amounts):
-    expected = Counter()
+def test_loads_add_up_across_a_merge_and_count_once(spark, output):
+    amounts, expected = amounts_at(spark, output), Counter()
     for load in range(1, 10):
         changes = {load % 3: load, 100 + load: 1}
         expected.update(changes)
@@ -48,10 +47,11 @@ def test_every_load_lies_in_exactly_one_of_a_few_folders():
         assert sum(held[folder] for folder in after) == load
 
 
-def test_a_load_that_stopped_is_invisible_and_a_gap_is_refused(spark, amounts, monkeypatch):
+def test_a_load_that_stopped_is_invisible_and_a_gap_is_refused(spark, output, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
+    amounts = amounts_at(spark, output)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(tables, "write_run", stop)
         amounts.add(frame(spark, AMOUNTS, [(1, 5)]), 1)
