@@ -13,12 +13,14 @@ pytestmark = pytest.mark.usefixtures("side_by_side")
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 CLEAN = [(i, prose(i, 150, lang), lang) for i, lang in enumerate([*SYLLABLES] * 8)]
+# Its last words also occur in another document, so they reveal nothing.
+LETTER = f"{prose(104)} {prose(0, 10)}"
 PLANTED = [
     (100, "1234 5678 " * 20, None),
     (101, prose(101).replace(" ", "### "), "north"),
     (102, CLEAN[0][1], "north"),
     (103, CLEAN[3][1].replace(" ", "\n", 3).capitalize(), "north"),
-    (104, f"{prose(104)} someone@post.test", "north"),
+    (104, f"{LETTER} Quillfeather someone@post.test", "north"),
 ]
 
 
@@ -36,7 +38,7 @@ def test_each_stage_makes_its_own_decision(spark, tmp_path):
         gone.append({row.doc_id for row in docs.collect()} - {row.doc_id for row in kept.collect()})
         docs = kept
     assert gone == [{100}, {101}, {102, 103}, set()]
-    assert_rows(docs, table(spark, [*CLEAN, (104, f"{prose(104)} [EMAIL]", "north")]))
+    assert_rows(docs, table(spark, [*CLEAN, (104, f"{LETTER}  [EMAIL]", "north")]))
     assert_rows(
         corpus_pipeline.run(spark, str(tmp_path)).drop("ids"),
         corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).drop("ids"),

@@ -38,6 +38,7 @@ LETTERS = [
     "A fair is held in Marrowby.",
     *(f"the {prose(seed, 12)}" for seed in range(197)),
 ]
+SEEN_TWICE = sanitising.Protection(min_texts=2)
 
 
 def plain_mentions(text: str | None) -> list[tuple]:
@@ -83,13 +84,15 @@ def test_the_sample_corpus(spark, sample_dir):
 
 def test_disclosure_is_mutual_information_over_information_content(spark):
     expected = {"quillfeather": 2, "marrowby": 3, "the": 199}
-    assert dict(sanitising.disclosures(documents(spark, LETTERS)).collect()) == pytest.approx(
+    found = sanitising.disclosures(documents(spark, LETTERS), SEEN_TWICE)
+    assert dict(found.collect()) == pytest.approx(
         {term: math.log(200 / docs) / math.log(200 / 2) for term, docs in expected.items()}
     )
 
 
 def test_revealing_terms_are_generalised_or_removed_and_clean_texts_stay(spark):
-    annotated = sanitising.annotate(cluttered(documents(spark, LETTERS), "spans", "mentions"))
+    docs = cluttered(documents(spark, LETTERS), "spans", "mentions")
+    annotated = sanitising.annotate(docs, SEEN_TWICE)
     assert by_id(annotated, "sanitised") == [
         "Ask  of [TERM] at [EMAIL] about the roof.",
         "The bill goes to [EMAIL], that is , [TERM].",
@@ -99,10 +102,18 @@ def test_revealing_terms_are_generalised_or_removed_and_clean_texts_stay(spark):
     assert spans == [(4, 16, "removed"), (20, 28, "generalised"), (32, 43, "email")]
 
 
+def test_a_name_beside_an_address_that_occurs_once_is_removed_throughout_its_text(spark):
+    filler = "the " * 10
+    letter = f"Quillfeather, rarity {filler}Quillfeather q@post.test"
+    docs = documents(spark, [letter, *LETTERS[2:]])
+    assert by_id(sanitising.sanitise(docs), "text") == [f", rarity {filler} [EMAIL]", *LETTERS[2:]]
+
+
 def test_named_entities_and_broader_terms(spark):
     terms = [("marrowby", "town"), ("marrowby", "post")]
     protection = sanitising.Protection(
         kinds=[personal_data.named("name", ["Quillfeather"])],
+        min_texts=2,
         broader=frame(spark, terms, "term string, broader string"),
     )
     texts = by_id(sanitising.sanitise(documents(spark, LETTERS), protection), "text")
@@ -116,7 +127,7 @@ def test_odd_rows_overlaps_and_copies(spark):
         "é a@b.c " * 5000: "é [EMAIL] " * 5000,
     }
     docs = cluttered(documents(spark, [*ODD_TEXTS, *changed]), "doc", "row", "spans")
-    result = sanitising.sanitise(docs.union(docs))
+    result = sanitising.sanitise(docs.union(docs), SEEN_TWICE)
     assert result.columns == docs.columns
     assert by_id(result, "text") == [t for t in [*ODD_TEXTS, *changed.values()] for _ in range(2)]
 
