@@ -68,14 +68,15 @@ def deduplicate(
     It has the smallest ``doc_id``, with nulls last. Of rows that share an id a hash of the text
     decides, and of rows that share the text too any one stays.
     """
-    identity = F.struct(
-        F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")
-    ).alias("identity")
-    prints = docs.select(identity, fingerprint("text", shingle_words).alias("fingerprint"))
-    classes = _rooted(prints, F.min("identity"), max_distance)
-    keepers = classes.groupBy("root").agg(F.min("first").alias("identity"))
-    kept = docs.select(identity, F.struct("*").alias("doc")).dropDuplicates(["identity"])
-    return kept.join(keepers, "identity", "left_semi").select("doc.*")
+    identity = {"id_hash": F.xxhash64("doc_id"), "text_hash": F.xxhash64("text")}
+    hashes = [value.alias(name) for name, value in identity.items()]
+    rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", *hashes).alias("rank")
+    prints = docs.select(rank, fingerprint("text", shingle_words).alias("fingerprint"))
+    classes = _rooted(prints, F.min("rank"), max_distance)
+    keepers = classes.groupBy("root").agg(F.min("first").alias("first")).select("first.*")
+    # Both steps go by the same plain columns, so the texts are shuffled only once.
+    distinct = docs.select(*hashes, F.struct("*").alias("doc")).dropDuplicates(list(identity))
+    return distinct.join(keepers, list(identity), "left_semi").select("doc.*")
 
 
 def _rooted(prints: DataFrame, first: Column, max_distance: int) -> DataFrame:
