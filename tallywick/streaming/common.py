@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import ExitStack, contextmanager
 from datetime import timedelta
 
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallywick.functions.clock import interval_literal, to_instant
 from tallywick.operators.quality import LATE_AFTER
 from tallywick.sources.readers import read_stream
-from tallywick.sources.schemas import FEED_ARRIVALS, MESSAGE_ARRIVALS
+from tallywick.sources.schemas import ACTIONS, FEED_ARRIVALS, MESSAGE_ARRIVALS
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -21,17 +21,23 @@ _STARTING = threading.Lock()
 
 
 def timely_streams(
-    spark: SparkSession, feed: str, messages: str, lateness: timedelta = LATE_AFTER
+    spark: SparkSession,
+    feed: str,
+    messages: str,
+    lateness: timedelta = LATE_AFTER,
+    columns: Collection[str] = ACTIONS.columns,
 ) -> tuple[DataFrame, DataFrame]:
     """Both logs as streams of the rows that arrived within ``lateness`` of their time.
 
     A watermark alone drops late rows only sometimes, depending on where batches are cut, and a
     row dated in the future would close buckets early. Judging by arrival makes results repeatable.
+    Besides ``user_id`` and the two times, a log need only have those of its columns that are named.
     """
+    needed = "user_id", "time", "ingested_at", *columns
     timely = f"ingested_at BETWEEN time AND time + {interval_literal(lateness)}"
     return (
-        read_stream(spark, feed, FEED_ARRIVALS).where(timely),
-        read_stream(spark, messages, MESSAGE_ARRIVALS).where(timely),
+        read_stream(spark, feed, FEED_ARRIVALS.only(*needed)).where(timely),
+        read_stream(spark, messages, MESSAGE_ARRIVALS.only(*needed)).where(timely),
     )
 
 

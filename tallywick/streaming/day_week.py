@@ -63,8 +63,9 @@ def start_day_week_monitor(
         outbox.send(wording.day_week_messages(routed), f"{output}/outbox")
         alert_log.append(wording.with_metric_names(checks, catalog), log)
 
-    logs = metrics.event_logs(*timely_streams(spark, feed, messages, lateness))
     watched, slices = metrics_of(rules), slices_of(rules)
+    columns = metrics.columns_used(watched, slices)
+    logs = metrics.event_logs(*timely_streams(spark, feed, messages, lateness, columns))
     rows, measures = metrics.measured_rows(logs, watched, slices), metrics.summed_measures(watched)
     state = f"{output}/_state/open_visits"
     writer = on_closing(rows, metrics.visit_keys(slices), list(measures), lateness, state, judge)

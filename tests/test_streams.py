@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallywick.jobs import monitors
 from tallywick.plans import folder, streams_sql
 from tallywick.sources import alert_log, outbox, tables
-from tallywick.sources.schemas import ALERT_CANDIDATES, FEED_ARRIVALS
+from tallywick.sources.schemas import ALERT_CANDIDATES, FEED_ARRIVALS, SchemaError
 from tallywick.streaming import common, cooldown, day_week, intraday, running_tables
 from tests.ahead import run_ahead
 from tests.builders import MINUTE, NOON, arrow_table, check, event, stored_rows
@@ -175,6 +175,29 @@ def test_an_outage_is_logged_as_checks_without_values(spark, tmp_path):
     assert_rows(logged, [(NOON + minutes * MINUTE, 15) for minutes in range(0, 90, 15)])
 
 
+def test_the_monitor_streams_ask_only_for_the_columns_that_they_use(spark, tmp_path):
+    def logs(name: str, *columns: str) -> list[str]:
+        (tmp_path / name).mkdir()
+        feed, messages = Delivery("", tmp_path / name).logs
+        rows = arrow_table(FEED_ARRIVALS.ddl, [event(), event(time=NOON + 45 * MINUTE)])
+        shared = ["user_id", "time", "ingested_at", *columns]
+        pq.write_table(rows.select([*shared, "action"]), f"{feed}/0.parquet")
+        pq.write_table(rows.select(shared), f"{messages}/0.parquet")
+        return [feed, messages]
+
+    plain, with_os = logs("plain"), logs("with-os", "os")
+    target, log = f"{tmp_path}/metrics", f"{tmp_path}/log"
+    intraday.start_intraday_metrics(spark, *plain, target, f"{tmp_path}/first").awaitTermination()
+    stored = tables.read_stored(spark, target, intraday.INTRADAY)
+    assert_rows(stored.select("ts", "views", "messages"), [(NOON, 1, 1)])
+
+    places = log, f"{tmp_path}/output", f"{tmp_path}/second"
+    with pytest.raises(SchemaError, match="feed_actions: column os is missing$"):
+        day_week.start_day_week_monitor(spark, *plain, *places)
+    day_week.start_day_week_monitor(spark, *with_os, *places).awaitTermination()
+    assert_rows(alert_log.read(spark, log).groupBy("time").count(), [(NOON, 15)])
+
+
 def test_a_repeat_is_decided_once_and_a_straggler_is_suppressed(spark, tmp_path, output):
     inbox, checkpoint = tmp_path / "inbox", str(tmp_path / "checkpoint")
     inbox.mkdir()
