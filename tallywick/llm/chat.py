@@ -8,9 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallywick.execution import broadcast_if_small
 from tallywick.llm.expressions import excerpts, let, or_empty, running, span
 from tallywick.llm.runtime import stored
 
+# The most messages of one tree that a task is sent beyond those on its chosen paths.
+TREE_MESSAGES = 1000
+
 
 @dataclass(frozen=True)
 class Template:
@@ -117,7 +121,7 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     # Taking or leaving each jump, longest first, reaches every ancestor of a leaf exactly once.
     for level, jump in reversed(list(enumerate(jumps))):
         both = f"stack(2, node, turn, above, turn - {2**level}) AS (node, turn)"
-        reached = members.join(jump.select("node", "above"), "node")
+        reached = members.join(jump, "node", "left")
         members = reached.selectExpr("branch", "branch_score", both).where("turn >= 0")
     return members.join(nodes, "node").select(
         "node.conv_id", "branch", "branch_score", "turn", "node.message_id", "role", "text"
@@ -156,8 +160,47 @@ def format_branches(branches: DataFrame, template: Template = TEMPLATE) -> DataF
 def format_trees(
     messages: DataFrame, per_tree: int = 1, template: Template = TEMPLATE
 ) -> DataFrame:
-    """The best branches of every reply tree, each formatted as one conversation."""
-    return format_branches(best_branches(messages, per_tree), template)
+    """The :func:`best_branches` of every reply tree, each formatted as one conversation.
+
+    Paths are found with a digest in place of each text, so the texts stay out of the self-joins.
+    """
+    outline = best_branches(messages.withColumn("text", _digest()), per_tree)
+    return format_branches(_with_texts(outline, messages), template)
+
+
+def format_transcripts(turns: DataFrame, template: Template = TEMPLATE) -> DataFrame:
+    """Like :func:`format_trees` for the :func:`reply_chains` of plain transcripts.
+
+    The texts stay out of the numbering too, so rows that tie in turn and role go by their digests.
+    """
+    outline = best_branches(reply_chains(turns.withColumn("text", _digest())))
+    return format_branches(_with_texts(outline, turns), template)
+
+
+def _digest() -> Column:
+    return F.conv(F.xxhash64(or_empty("text")).cast("string"), 10, 36)
+
+
+def _with_texts(outline: DataFrame, messages: DataFrame) -> DataFrame:
+    """The branches with their texts in place of the digests, partitioned by ``conv_id``.
+
+    One shuffle brings the texts both to their turns and into their conversations. Only a large
+    tree needs another before it, in which all tasks share the work of dropping its unused texts.
+    """
+    tree = F.struct("conv_id").alias("tree")
+    wanted = stored(outline.withColumnRenamed("text", "digest"), "branches")
+    texts = messages.select(tree, _digest().alias("digest"), or_empty("text").alias("text"))
+    sizes = messages.groupBy("conv_id").count()
+    large = broadcast_if_small(sizes.where(F.col("count") > TREE_MESSAGES).select(tree))
+    thinned = (
+        texts.join(large, "tree", "left_semi")
+        .dropDuplicates(["tree", "digest"])
+        .join(wanted.select(tree, "digest"), ["tree", "digest"], "left_semi")
+    )
+    sent = texts.join(large, "tree", "left_anti").unionByName(thinned)
+    both = wanted.unionByName(sent.select("tree.*", "digest", "text"), allowMissingColumns=True)
+    text = F.max("text").over(Window.partitionBy("conv_id", "digest"))
+    return both.repartition("conv_id").withColumn("text", text).where("branch IS NOT NULL")
 
 
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -171,7 +214,7 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     jumps, before = [], 0
     # Each join completes a path unless only cycles are left.
     while (unfinished := paths.where("above IS NOT NULL").count()) not in (0, before):
-        jumps.append(paths)
+        jumps.append(paths.where("above IS NOT NULL").select("node", "above"))
         before = unfinished
         upper = paths.select(F.col("node").alias("above"), F.struct("above", *sums).alias("upper"))
         joined = paths.where("above IS NOT NULL").join(upper, "above", "left")

@@ -24,6 +24,13 @@ def read_back(formatted) -> dict:
     return {conv_id: (list(map(tuple, turns)), masked) for conv_id, turns, masked in rows.collect()}
 
 
+def as_trees(turns):
+    return chat.format_trees(chat.reply_chains(turns))
+
+
+both_ways = pytest.mark.parametrize("formatted", [chat.format_transcripts, as_trees])
+
+
 def test_the_best_branches_of_random_trees(spark):
     draws, rows, expected = random.Random(0), [], []
     for conv_id in range(12):
@@ -62,23 +69,43 @@ def test_orphans_cycles_nulls_and_repeated_ids(spark):
     }
 
 
-def test_any_turns_are_read_back_exactly(spark):
+@pytest.mark.parametrize("conv_id", [1, None])
+def test_a_large_tree_keeps_the_texts_of_its_best_branches(spark, conv_id):
+    last = 2 * chat.TREE_MESSAGES
+    rows = [(conv_id, 0, None, "user", "question", None)] * 3
+    rows += [(conv_id, i, 0, "assistant", f"answer {i}", float(i)) for i in range(1, last)]
+    rows += [(conv_id, last, 0, "assistant", None, float(last)), (2, 0, None, "user", "hi", None)]
+    found = chat.format_trees(cluttered(frame(spark, rows, MESSAGES), "tree", "digest"), per_tree=2)
+    opening = "<s>user[TEXT]question</s><s>assistant[TEXT]"
+    assert_rows(
+        found.select("conv_id", "branch", "text"),
+        [
+            (conv_id, 1, f"{opening}</s>"),
+            (conv_id, 2, f"{opening}answer {last - 1}</s>"),
+            (2, 1, "<s>user[TEXT]hi</s>"),
+        ],
+    )
+
+
+@both_ways
+def test_any_turns_are_read_back_exactly(spark, formatted):
     draws = random.Random(0)
     parts = ["<s>", "</s>", "[TEXT]", "[INST]", "/s>", "TEXT]", "$1", *"<[\\\n😀 "]
     soups = ["".join(draws.choices(parts, k=draws.randrange(8))) for _ in range(400)]
     roles = ["user", "assistant", "assistant", None, *soups[:3]]
     rows = [(i % 40, i, draws.choice(roles), text) for i, text in enumerate(soups)]
     rows += [(40, i, "assistant", text) for i, text in enumerate(ODD_TEXTS)]
-    found = read_back(chat.format_trees(chat.reply_chains(frame(spark, rows[::-1], TURNS))))
+    found = read_back(formatted(frame(spark, rows[::-1], TURNS)))
     for conv_id in range(41):
         turns = [(role or "", text or "") for c, _, role, text in rows if c == conv_id]
         assert found[conv_id] == (turns, "".join(t for role, t in turns if role == "assistant"))
 
 
-def test_the_format_of_tied_repeated_and_null_turns(spark):
+@both_ways
+def test_the_format_of_tied_repeated_and_null_turns(spark, formatted):
     rows = [(1, None, "user", "a<b"), (1, 0, "user", "</s>"), *[(1, 0, "assistant", "[INST]")] * 2]
     turns = cluttered(frame(spark, rows, TURNS), "score", "parent_id")
-    (row,) = chat.format_trees(chat.reply_chains(turns)).collect()
+    (row,) = formatted(turns).collect()
     answer = r"<s>assistant[TEXT][\INST]</s>"
     assert row.text == answer * 2 + r"<s>user[TEXT]<\/s></s><s>user[TEXT]a<b</s>"
     assert row.loss_spans == [(18, 25), (47, 54)]
@@ -89,5 +116,6 @@ def test_a_template_that_could_not_be_unescaped_is_refused():
         chat.Template(end="<<end>>")
 
 
-def test_an_empty_table(spark):
-    assert chat.format_trees(chat.reply_chains(frame(spark, [], TURNS))).collect() == []
+@both_ways
+def test_an_empty_table(spark, formatted):
+    assert formatted(frame(spark, [], TURNS)).collect() == []
