@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywick.execution import broadcast_if_small
 from tallywick.operators.reshape import join_back
 
 
@@ -24,9 +25,10 @@ def two_sides(frame: DataFrame, arm: str, a: int | str, b: int | str) -> DataFra
 def every_arm_pair(values: DataFrame, arm: str, by: Sequence[str]) -> DataFrame:
     """Each row once per comparison of its arm with another, keyed by ``arm_a < arm_b``.
 
-    Rows are paired with the other arms' names, never with their rows.
+    Rows are paired with the other arms' names, never with their rows. The names are sent to the
+    rows, as a shuffle by the few groups would leave each group to one task.
     """
-    rivals = values.selectExpr(*by, f"{arm} AS rival").distinct()
+    rivals = broadcast_if_small(values.selectExpr(*by, f"{arm} AS rival").distinct())
     return (
         join_back(values, rivals, by)
         .where(f"{arm} != rival")
