@@ -19,8 +19,9 @@ from tallywick.llm.expressions import document_frequencies, hex_digits, let, or_
 
 IDF_BAND = (1.5, 6.0)
 MIN_TERMS = 5
-# Each subset halves the lexicon this many times.
-HALVINGS = tuple(halvings for halvings in range(1, 7) for _ in range(6))
+# Each subset halves the lexicon this many times. Only one that keeps a term or two of a text
+# survives a large edit, so the sparsest are for texts with a thousand lexicon terms.
+HALVINGS = tuple(halvings for halvings in range(1, 11) for _ in range(6))
 
 
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:

@@ -59,6 +59,16 @@ def test_likeness_falls_with_the_size_of_the_edit(spark, lexicon):
     assert means[0] == 1 and means[1] > 0.4 and means[-1] < 0.05
 
 
+@pytest.mark.parametrize("half", [20, 400])
+def test_a_text_of_any_length_is_like_one_that_shares_half_of_it(spark, half):
+    words = [f"word{number}" for number in range(42 * half)]
+    texts = [" ".join(words[i * half : (i + 2) * half]) for i in range(41)]
+    every_word = frame(spark, zip(words), "term string")
+    prints = by_id(imatch.fingerprints(documents(spark, texts), every_word), "fingerprint")
+    assert mean(value > 0 for value in likenesses(spark, zip(prints, prints[1:]))) > 0.8
+    assert not any(likenesses(spark, zip(prints, prints[2:])))
+
+
 def test_odd_texts_match_only_themselves(spark, lexicon):
     docs = cluttered(documents(spark, ODD_TEXTS), "term", "fingerprint", "sha256")
     found = imatch.fingerprints(docs.union(docs), lexicon)
