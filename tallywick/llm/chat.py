@@ -165,23 +165,24 @@ def format_trees(
     Paths are found with a digest in place of each text, so the texts stay out of the self-joins.
     """
     outline = best_branches(messages.withColumn("text", _digest()), per_tree)
-    return format_branches(_with_texts(outline, messages), template)
+    return format_branches(_with_texts(outline, messages, _digest()), template)
 
 
 def format_transcripts(turns: DataFrame, template: Template = TEMPLATE) -> DataFrame:
-    """Like :func:`format_trees` for the :func:`reply_chains` of plain transcripts.
-
-    The texts stay out of the numbering too, so rows that tie in turn and role go by their digests.
-    """
-    outline = best_branches(reply_chains(turns.withColumn("text", _digest())))
-    return format_branches(_with_texts(outline, turns), template)
+    """:func:`format_trees` of :func:`reply_chains`, with the texts out of the numbering too."""
+    digest = F.format_string("%s:%s", _digest(), "turn")
+    outline = best_branches(reply_chains(turns.withColumn("text", digest)))
+    # Rows that tie in turn and role were numbered by digest, and now trade places to go by text.
+    tied = Window.partitionBy("conv_id", F.expr("substr(digest, instr(digest, ':'))"), "role")
+    turn = F.min("turn").over(tied) + F.row_number().over(tied.orderBy("text")) - 1
+    return format_branches(_with_texts(outline, turns, digest).withColumn("turn", turn), template)
 
 
 def _digest() -> Column:
     return F.conv(F.xxhash64(or_empty("text")).cast("string"), 10, 36)
 
 
-def _with_texts(outline: DataFrame, messages: DataFrame) -> DataFrame:
+def _with_texts(outline: DataFrame, messages: DataFrame, digest: Column) -> DataFrame:
     """The branches with their texts in place of the digests, partitioned by ``conv_id``.
 
     One shuffle brings the texts both to their turns and into their conversations. Only a large
@@ -189,7 +190,7 @@ def _with_texts(outline: DataFrame, messages: DataFrame) -> DataFrame:
     """
     tree = F.struct("conv_id").alias("tree")
     wanted = stored(outline.withColumnRenamed("text", "digest"), "branches")
-    texts = messages.select(tree, _digest().alias("digest"), or_empty("text").alias("text"))
+    texts = messages.select(tree, digest.alias("digest"), or_empty("text").alias("text"))
     sizes = messages.groupBy("conv_id").count()
     large = broadcast_if_small(sizes.where(F.col("count") > TREE_MESSAGES).select(tree))
     thinned = (

@@ -111,6 +111,13 @@ def test_the_format_of_tied_repeated_and_null_turns(spark, formatted):
     assert row.loss_spans == [(18, 25), (47, 54)]
 
 
+@both_ways
+def test_rows_that_tie_in_turn_and_role_go_by_text(spark, formatted):
+    rows = [(1, turn, "user", text) for turn in (2, 10, None) for text in (None, *"abbcdef")]
+    turns, _ = read_back(formatted(frame(spark, rows[::-1], TURNS)))[1]
+    assert turns == [(role, text or "") for _, _, role, text in rows]
+
+
 def test_a_template_that_could_not_be_unescaped_is_refused():
     with pytest.raises(ValueError):
         chat.Template(end="<<end>>")
