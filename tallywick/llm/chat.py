@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,11 +41,12 @@ class Template:
 
     def escape(self, text: Column) -> Column:
         """The text without any control string."""
-        return F.regexp_replace(text, self._look_alikes(""), r"\\")
+        firsts = sorted({control[0] for control in self._controls})
+        return _replaced(text, self._look_alikes(""), r"\\", firsts)
 
     def unescape(self, text: Column) -> Column:
         """The text as it was before :meth:`escape`."""
-        return F.regexp_replace(text, self._look_alikes(r"\\"), "")
+        return _replaced(text, self._look_alikes(r"\\"), "", ["\\"])
 
     def read_turns(self, formatted: Column) -> Column:
         """The ``role`` and ``text`` of each turn of a formatted conversation."""
@@ -178,6 +181,12 @@ def format_transcripts(turns: DataFrame, template: Template = TEMPLATE) -> DataF
     return format_branches(_with_texts(outline, turns, digest).withColumn("turn", turn), template)
 
 
+def _replaced(text: Column, pattern: str, replacement: str, markers: list[str]) -> Column:
+    """Every match needs one of ``markers``, so most texts are spared the far slower pattern."""
+    marked = reduce(operator.or_, map(text.contains, markers))
+    return F.when(marked, F.regexp_replace(text, pattern, replacement)).otherwise(text)
+
+
 def _digest() -> Column:
     return F.conv(F.xxhash64(or_empty("text")).cast("string"), 10, 36)
 
