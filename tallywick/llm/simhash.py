@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from itertools import islice, repeat
 
 import numpy as np
@@ -18,6 +20,9 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 SEED = 42
 
+_BLOCK_BYTES = 2**16
+_SPACE = re.compile(rb"\s")
+
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The 64 bits that are set in the XXH64 of over half of a whole text's shingles, as a long.
@@ -27,12 +32,13 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
     """
 
     def of_text(text: bytes) -> int:
-        words = text.lower().split()
-        shingles = zip(*(islice(words, i, None) for i in range(min(shingle_words, len(words)))))
-        digests = map(xxh64_intdigest, map(b" ".join, shingles), repeat(SEED))
-        hashes = np.fromiter(digests, np.uint64)
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
-        return np.packbits(votes > len(hashes) // 2).view(np.int64)[0]
+        votes, voters = np.zeros(64, np.int32), 0
+        for shingles in _shingle_blocks(text, shingle_words):
+            digests = map(xxh64_intdigest, map(b" ".join, shingles), repeat(SEED))
+            bits = np.unpackbits(np.fromiter(digests, np.uint64).view(np.uint8)).reshape(-1, 64)
+            votes += bits.sum(axis=0, dtype=np.int32)
+            voters += len(bits)
+        return np.packbits(votes > voters // 2).view(np.int64)[0]
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
@@ -79,6 +85,20 @@ def deduplicate(
     return distinct.join(keepers, list(identity), "left_semi").select("doc.*")
 
 
+def _shingle_blocks(text: bytes, shingle_words: int) -> Iterator[Iterator[tuple[bytes, ...]]]:
+    """All shingles of a text, a block at a time, since words take far more memory than bytes."""
+    words, start, too_short = [], 0, True
+    while start < len(text):
+        space = _SPACE.search(text, start + _BLOCK_BYTES)
+        end = space.end() if space else len(text)
+        words, start = words + text[start:end].lower().split(), end
+        if len(words) >= shingle_words:
+            yield zip(*(islice(words, i, None) for i in range(shingle_words)))
+            words, too_short = words[len(words) - shingle_words + 1 :], False
+    if words and too_short:
+        yield iter([tuple(words)])
+
+
 def _rooted(prints: DataFrame, first: Column, max_distance: int) -> DataFrame:
     """Each distinct ``fingerprint`` with its ``first`` document and its component's ``root``."""
     classes = stored(prints.groupBy("fingerprint").agg(first.alias("first")), "classes")

@@ -56,6 +56,13 @@ def test_odd_texts_and_a_chain_of_edits(spark):
     assert_rows(found, [(i, signed(p), c) for i, p, c in components(dict(enumerate(texts)))])
 
 
+def test_shingles_reach_across_any_stretch_of_white_space(spark):
+    words = prose(8, 7).split()
+    texts = [(" \n" * 70_000).join(words[:n]) + end for n in (1, 2, 3, 7) for end in ("", " ")]
+    found = documents(spark, texts).select("doc_id", simhash.fingerprint("text"))
+    assert_rows(found, [(i, signed(fingerprint(text))) for i, text in enumerate(texts)])
+
+
 @pytest.mark.parametrize("max_distance, cell_size", [(0, 4), (1, 4), (2, 4), (2, 256), (3, 16)])
 def test_the_join_finds_exactly_the_close_pairs(spark, max_distance, cell_size):
     draws, prints = random.Random(max_distance), {0, 2**64 - 1, 2**63, *range(1, 40)}
