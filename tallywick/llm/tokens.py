@@ -23,6 +23,8 @@ _PIECE = pa.schema(
 )
 _PORTION_BYTES = 2**21
 _REMEMBERED_WORDS = 500_000
+# In scripts without spaces a word is a whole paragraph, which is large and never comes again.
+_REMEMBERED_CHARS = 40
 # No Latin letter combines with another, so each is normalised alike wherever it stands.
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 
@@ -67,7 +69,7 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> list[bytes]:
 
 
 def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], list[bytes]]:
-    """Like :func:`_encode`, but remembering the ids of recent words.
+    """Like :func:`_encode`, but remembering the ids of recent short words.
 
     Most of a tokenizer's time goes into tracking offsets while it normalises and splits. A run of
     Latin letters is one word already, so it is parted from any punctuation after it, respelled by
@@ -89,7 +91,9 @@ def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], list[bytes]]:
     def looked_up(words: pa.Array, ids_of: Callable[[str], bytes]) -> pa.Array:
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        return pa.array(list(map(ids_of, distinct)), pa.binary()).take(coded.indices)
+        afresh = ids_of.__wrapped__
+        ids = [afresh(word) if len(word) > _REMEMBERED_CHARS else ids_of(word) for word in distinct]
+        return pa.array(ids, pa.binary()).take(coded.indices)
 
     def encode(texts: pa.Array) -> list[bytes]:
         split = pc.ascii_split_whitespace(texts)
