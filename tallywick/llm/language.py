@@ -39,9 +39,9 @@ def fit(
 ) -> dict[str, bytes]:
     """Learn a dictionary for each ``lang`` from the columns ``doc_id``, ``text`` and ``lang``.
 
-    At most ``sample_docs`` distinct texts of a language are read, drawn by a hash of ``doc_id``.
-    Rows with a null label, or a text without words, teach nothing. A word that is twice as common
-    in another language is taken for a quotation and left out.
+    At most ``sample_docs`` distinct texts of a language are read, drawn by a hash of id and text,
+    so ids may be null or repeated. Rows with a null label, or a text without words, teach nothing.
+    A word that is twice as common in another language is taken for a quotation and left out.
     """
     words = _sample(labelled, sample_docs).select(
         "lang", F.explode(F.array_distinct(terms("text"))).alias("word")
@@ -112,14 +112,14 @@ def keep_identified(
 
 
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
-    rows = labelled.where("lang IS NOT NULL").select("doc_id", "text", "lang")
+    rows = labelled.where("lang IS NOT NULL AND text <> ''").select("doc_id", "text", "lang")
     counts = rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).toArrow()
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
     # Thinning out at the scan keeps a large language from being sorted in one task.
     drawn = (
         rows.join(F.broadcast(rows.sparkSession.createDataFrame(counts)), "lang")
-        .where(F.pmod(F.xxhash64("doc_id"), "count") < size)
+        .where(F.pmod(F.xxhash64("doc_id", "text"), "count") < size)
         .select("lang", "text")
         .distinct()
     )
