@@ -7,7 +7,7 @@ their versions and the question of what each rule costs are then answered from t
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -71,8 +71,7 @@ def entry(text: Column | str) -> Column:
     """
 
     def with_bits(measured: Column) -> Column:
-        bits = (broken(measured).cast("long") * mask([rule]) for rule, broken in RULES.items())
-        return measured.withField("failure_bits", reduce(operator.add, bits))
+        return measured.withField("failure_bits", _failure_bits(measured, RULES))
 
     def measure(words: Column, lines: Column, solid: Column) -> Column:
         def found(pattern: str) -> Column:
@@ -112,6 +111,15 @@ def write_ledger(docs: DataFrame, path: str) -> DataFrame:
     return docs.sparkSession.read.schema(ledger.schema).parquet(path)
 
 
+def revise(ledger: DataFrame, rules: Mapping[str, Callable[[Column], Column]] = RULES) -> DataFrame:
+    """The ledger with the bits of ``rules`` set anew from its measurements; other bits stay.
+
+    This tries out another threshold, or brings an old ledger up to date, without reading a text.
+    """
+    others = F.col("failure_bits").bitwiseAND(~mask(rules))
+    return ledger.withColumn("failure_bits", others + _failure_bits(F.struct("*"), rules))
+
+
 def apply_policy(ledger: DataFrame, policy: Policy = CURRENT) -> DataFrame:
     """The ledger with ``kept`` and ``policy_version``, in place of any earlier verdict."""
     kept = policy.keeps(F.col("failure_bits"))
@@ -130,15 +138,13 @@ def ablations(ledger: DataFrame, policy: Policy = CURRENT) -> DataFrame:
     alone were dropped. ``implied_bits`` are the rules that every text breaking this one breaks
     too, which shows redundant rules; null if no text breaks it.
     """
-    patterns = ledger.groupBy("failure_bits").agg(
-        F.count("*").alias("docs"), F.sum("n_words").alias("words")
-    )
     rules = (F.expr(f"struct('{rule}' AS rule, {mask([rule])}L AS bit)") for rule in RULES)
     bits, bit = F.col("failure_bits"), F.col("bit")
     failed = bits.bitwiseAND(bit) != 0
     regained = ~policy.keeps(bits) & policy.keeps(bits.bitwiseAND(F.bitwise_not(bit)))
     return (
-        patterns.select("*", F.inline(F.array(*rules)))
+        _patterns(ledger)
+        .select("*", F.inline(F.array(*rules)))
         .groupBy("rule", "bit")
         .agg(
             F.sum(failed.cast("long") * F.col("docs")).alias("failed_docs"),
@@ -149,6 +155,29 @@ def ablations(ledger: DataFrame, policy: Policy = CURRENT) -> DataFrame:
     )
 
 
+def policy_changes(ledger: DataFrame, old: Policy = BASE, new: Policy = CURRENT) -> DataFrame:
+    """What a move from one policy to another would change; no rows if nothing.
+
+    A row is a pattern of ``failure_bits`` that the two judge differently, with its ``docs`` and
+    ``words``, the names of its ``broken_rules``, and whether it is ``kept`` under the new policy.
+    """
+    bits = F.col("failure_bits")
+    names = (F.when(bits.bitwiseAND(mask([rule])) != 0, rule) for rule in RULES)
+    changed = _patterns(ledger).where(old.keeps(bits) != new.keeps(bits))
+    return changed.withColumns({"broken_rules": F.concat_ws(",", *names), "kept": new.keeps(bits)})
+
+
+def _failure_bits(measured: Column, rules: Mapping[str, Callable[[Column], Column]]) -> Column:
+    bits = (broken(measured).cast("long") * mask([rule]) for rule, broken in rules.items())
+    return reduce(operator.add, bits, F.lit(0))
+
+
+def _patterns(ledger: DataFrame) -> DataFrame:
+    return ledger.groupBy("failure_bits").agg(
+        F.count("*").alias("docs"), F.sum("n_words").alias("words")
+    )
+
+
 def _words_in_repeated_windows(words: Column) -> Column:
     def window(first: Column, i: Column) -> Column:
         return F.concat_ws(" ", first, *(words[i + k] for k in range(1, WINDOW_WORDS)))

@@ -73,6 +73,26 @@ def test_policies_are_applied_to_the_stored_bits(spark, output):
     assert by_id(quality.apply_policy(first), "kept") == [False] * len(JUNK) + [True]
 
 
+def test_a_rule_is_revised_from_the_stored_measurements(spark, output):
+    docs = documents(spark, [prose(1, 20), prose(2), "TOO SHORT", None])
+    ledger = cluttered(quality.write_ledger(docs, output), "docs")
+    stricter = quality.revise(ledger, {"few_words": lambda m: m.n_words < 50})
+    expected = [{"few_words"}, set(), {"few_words", "capitals"}, {"few_words"}]
+    assert by_id(stricter, "failure_bits") == list(map(quality.mask, expected))
+    assert sorted(quality.revise(stricter).collect()) == sorted(ledger.collect())
+
+
+def test_policy_changes_list_what_two_versions_judge_differently(spark):
+    broken = [[], ["few_words", "symbols"], ["exclamations"], ["symbols"], ["symbols"]]
+    broken.append(["word_length", "few_letters"])
+    rows = [(quality.mask(rules), 10) for rules in broken]
+    ledger = cluttered(frame(spark, rows, "failure_bits long, n_words long"), "kept", "docs")
+    changed = [(4, 2, 20, "symbols"), (48, 1, 10, "word_length,few_letters")]
+    assert_rows(quality.policy_changes(ledger), [(*row, False) for row in changed])
+    back = quality.policy_changes(ledger, quality.CURRENT, quality.BASE)
+    assert_rows(back, [(*row, True) for row in changed])
+
+
 def test_ablations_equal_policies_without_the_rule(spark):
     patterns = [(bits, 10) for bits in range(2 ** len(quality.RULES)) for _ in range(1 + bits % 3)]
     ledger = frame(spark, patterns, "failure_bits long, n_words long")
@@ -95,3 +115,4 @@ def test_the_filter_keeps_rows_as_they_are(spark):
 def test_an_empty_table(spark, output):
     ledger = quality.write_ledger(documents(spark, []), output)
     assert quality.apply_policy(ledger).collect() == quality.ablations(ledger).collect() == []
+    assert quality.policy_changes(quality.revise(ledger)).collect() == []
