@@ -5,11 +5,16 @@ A target is named as ``table:NAME``. Columns that only the table has are null in
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallywick.execution import scratch_path
+from tallywick.execution import scratch_path, shared_folder
 from tallywick.functions.columns import text_literal
+from tallywick.sources import files
 from tallywick.sources.readers import Location
 from tallywick.sources.tables import own_staging_area
 
@@ -22,8 +27,7 @@ def table_name(target: str) -> str | None:
 
 def location(spark: SparkSession, name: str) -> str:
     """The folder of the table's files."""
-    facts = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
-    return {fact.col_name: fact.data_type for fact in facts}["Location"]
+    return _facts(spark, name)["Location"]
 
 
 def append(rows: DataFrame, name: str) -> None:
@@ -35,40 +39,83 @@ def append(rows: DataFrame, name: str) -> None:
 def replace(rows: DataFrame, name: str, outdated: Column) -> None:
     """Put ``rows`` in place of the table's rows that are ``outdated``, even if there are none.
 
-    Only the partitions with such rows are written, so partition the table by what gets replaced.
+    If nothing is outdated, the rows are appended. Otherwise the partitions with such rows are
+    rewritten, so partition the table by what gets replaced. Their new content is first saved in the
+    shared folder, from which the next call finishes a rewrite that was stopped halfway.
     """
     spark = rows.sparkSession
+    keys = [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
+    journal = _journal(spark, name)
+    for begun in files.matching(spark, f"{journal}/*/partitions"):
+        rewrite = begun.removesuffix("/partitions")
+        if not files.holds_data(spark, f"{rewrite}/done") and files.holds_data(spark, begun):
+            _finish(spark, rewrite, name, keys)
+
     spark.catalog.refreshTable(name)
     table, rows = spark.table(name), _fitted(rows, name)
-    keys = [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
-    partition = F.array(*(F.col(key).cast("string") for key in keys)).alias("_partition")
-    touched = table.where(outdated).union(rows).select(partition).distinct()
-    others = table.where(~outdated.eqNullSafe(True)).select("*", partition)
+    if table.where(outdated).isEmpty():
+        append(rows.hint("rebalance", *keys), name)
+        return
+    touched = table.where(outdated).union(rows).select(_partition(keys)).distinct()
+    others = table.where(~outdated.eqNullSafe(True)).select("*", _partition(keys))
     kept = others.join(touched, "_partition", "left_semi").drop("_partition")
-    replaced = {tuple(values) for (values,) in touched.collect()}
-
-    content, full_name = _staged(kept.union(rows).hint("rebalance", *keys)), _full_name(spark, name)
+    rewrite = f"{journal}/{uuid.uuid4().hex}"
+    kept.union(rows).hint("rebalance", *keys).write.parquet(f"{rewrite}/rows")
+    # The list of partitions comes last, and so marks the saved rows as complete.
+    touched.repartition(1).write.parquet(f"{rewrite}/partitions")
+    _finish(spark, rewrite, name, keys)
+
+
+def _journal(spark: SparkSession, name: str) -> str:
+    """The folder of a table's rewrites. A table that is dropped and made anew gets another."""
+    facts = _facts(spark, name)
+    identity = f"{_full_name(spark, name)} {facts.get('Location')} {facts.get('Created Time')}"
+    return f"{shared_folder(spark)}/rewrites-{hashlib.sha256(identity.encode()).hexdigest()}"
+
+
+def _finish(spark: SparkSession, rewrite: str, name: str, keys: list[str]) -> None:
+    """Write a saved rewrite into the table, and mark it as done."""
+    content = _for_writing(spark, f"{rewrite}/rows", spark.table(name).schema)
+    lists = spark.read.parquet(f"{rewrite}/partitions"), content.select(_partition(keys)).distinct()
+    replaced, filled = ({tuple(values) for (values,) in listed.collect()} for listed in lists)
+    full_name = _full_name(spark, name)
     content.write.insertInto(full_name, overwrite=True)
     # That leaves alone a partition for which there are no rows, unless it is the whole table.
-    filled = {tuple(values) for (values,) in content.select(partition).distinct().collect()}
     content.drop(*keys).where("false").createTempView("nothing")
     for values in replaced - filled - {()}:
         spelled = ("NULL" if value is None else text_literal(value) for value in values)
         spec = ", ".join(f"`{key}` = {value}" for key, value in zip(keys, spelled))
         content.sparkSession.sql(f"INSERT OVERWRITE {full_name} PARTITION ({spec}) TABLE nothing")
     spark.catalog.refreshTable(name)
+    spark.range(0, 1, 1, 1).write.parquet(f"{rewrite}/done", "append")
+
+
+def _partition(keys: list[str]) -> Column:
+    values = F.array(*(F.col(key).cast("string") for key in keys))
+    return values.cast("array<string>").alias("_partition")
 
 
 def _staged(rows: DataFrame) -> DataFrame:
-    """A copy of ``rows`` that no longer reads the table, in a session set up for writing to it.
+    """A copy of ``rows`` that no longer reads the table."""
+    path = scratch_path(rows.sparkSession, "staged")
+    rows.write.parquet(path)
+    return _for_writing(rows.sparkSession, path, rows.schema)
+
+
+def _for_writing(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows at ``path``, in a session set up for writing them to a table.
 
     Inserts take their settings from the session, and the caller's must stay as it is.
     """
-    path, session = scratch_path(rows.sparkSession, "staged"), rows.sparkSession.newSession()
-    rows.write.parquet(path)
+    session = spark.newSession()
     session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     session.conf.set(*own_staging_area())
-    return session.read.schema(rows.schema).parquet(path)
+    return session.read.schema(schema).parquet(path)
+
+
+def _facts(spark: SparkSession, name: str) -> dict[str, str]:
+    facts = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
+    return {fact.col_name: fact.data_type for fact in facts}
 
 
 def _fitted(rows: DataFrame, name: str) -> DataFrame:

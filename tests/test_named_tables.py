@@ -6,6 +6,7 @@ import uuid
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallywick.functions.clock import DAY
 from tallywick.jobs import loads, reports
@@ -55,6 +56,34 @@ def test_the_daily_load_replaces_its_day_in_any_layout(spark, tmp_path, layout):
     assert spark.sql(f"SHOW CREATE TABLE {name}").collect() == declared
 
 
+def test_a_new_day_leaves_the_files_of_an_unpartitioned_table_alone(spark, tmp_path):
+    name, messages = rollup_table(spark, tmp_path, "parquet"), messages_of(spark)
+    loads.daily_load(spark, RUN_DATE - DAY, feed_of(spark, THREE_DAYS), messages, f"table:{name}")
+    earlier = set(data_files(tmp_path / "table"))
+    loads.daily_load(spark, RUN_DATE, feed_of(spark, THREE_DAYS), messages, f"table:{name}")
+    assert earlier and earlier < set(data_files(tmp_path / "table"))
+    assert counts_by_day(spark, name) == [(3, 1, 0), (4, 1, 0)]
+
+
+def test_a_load_that_stops_while_rewriting_loses_no_other_day(spark, tmp_path, monkeypatch):
+    name, messages = rollup_table(spark, tmp_path, "parquet"), messages_of(spark)
+    loads.backfill(spark, feed_of(spark, THREE_DAYS), messages, f"table:{name}")
+    nothing, insert = tables.empty(spark, spark.table(name).schema), DataFrameWriter.insertInto
+
+    def clear_then_stop(writer, table, overwrite):
+        insert(nothing.write, table, overwrite)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DataFrameWriter, "insertInto", clear_then_stop)
+        loads.daily_load(spark, RUN_DATE, feed_of(spark, THREE_DAYS * 2), messages, f"table:{name}")
+    assert counts_by_day(spark, name) == []
+    for days_back in (1, 2):
+        feed = feed_of(spark, THREE_DAYS * (2 + days_back))
+        loads.daily_load(spark, RUN_DATE - days_back * DAY, feed, messages, f"table:{name}")
+    assert counts_by_day(spark, name) == [(2, 4, 0), (3, 3, 0), (4, 2, 0)]
+
+
 def test_a_restatement_replaces_only_what_differs_and_a_rerun_nothing(spark, tmp_path, output):
     name = rollup_table(spark, tmp_path, "parquet PARTITIONED BY (event_date)")
     loads.backfill(spark, feed_of(spark, THREE_DAYS), messages_of(spark), f"table:{name}")
