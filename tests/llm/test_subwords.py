@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
+import struct
 from collections import defaultdict
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -34,6 +37,41 @@ def best_scores(text: str, n: int, ids: dict[str, int], scores) -> list[int]:
     return best[-1]
 
 
+def unigram_model(scores: dict[str, float]) -> bytes:
+    """A model file with these pieces and byte fallback, written in the protocol buffer format."""
+
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([8 * number + 2, len(content)]) + content
+
+    def piece(name: str, score: float, kind: int) -> bytes:
+        return field(1, field(1, name.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    normal, unknown, byte = 1, 2, 6
+    pieces = [piece("<unk>", 0, unknown), *(piece(f"<0x{b:02X}>", 0, byte) for b in range(256))]
+    pieces += [piece(name, score, normal) for name, score in scores.items()]
+    unigram_with_fallback, keep_spaces = b"\x18\x01\x98\x02\x01", b"\x20\x00"
+    return b"".join([*pieces, field(2, unigram_with_fallback), field(3, keep_spaces)])
+
+
+def test_a_unigram_model_gives_sentencepieces_own_n_best(spark, tmp_path):
+    draws = random.Random(0)
+    runs = ["".join(letters) for n in range(4) for letters in product("abé", repeat=n)]
+    names = [name for run in runs for name in (run, f"▁{run}") if name]
+    (tmp_path / "model").write_bytes(unigram_model({n: -draws.uniform(2, 9) for n in names}))
+    processor = SentencePieceProcessor(model_file=f"{tmp_path}/model")
+    texts = ["".join(draws.choices("aabbé ", k=length)) for length in range(1, 40)]
+    encoded = subwords.encode(documents(spark, texts), f"{tmp_path}/model", 8)
+    rows = sorted(subwords.segmentations(encoded).collect(), key=lambda row: row["rank"])
+
+    def scores(paths: list) -> list[float]:
+        return [sum(processor.get_score(ids)) for ids in paths]
+
+    for text in texts:
+        found = [row.ids for row in rows if row.text == text]
+        assert processor.decode(found) == [text] * len(found)
+        assert scores(found) == pytest.approx(scores(processor.nbest_encode_as_ids(text, 8)))
+
+
 @pytest.mark.parametrize("n_best", [1, 4, 25])
 def test_the_segmentations_are_the_best_and_all_differ(spark, model, n_best):
     texts = ["a", "\n", "unbelievable", "é😀𝔘 漢字", "a" * 70, " " * 40, "in in in in", "x\r\n\ty"]
