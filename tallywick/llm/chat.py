@@ -216,14 +216,18 @@ def _with_texts(outline: DataFrame, messages: DataFrame, digest: Column) -> Data
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Each message's path from its root as sums, and its ancestors 1, 2, 4, ... steps ``above``.
 
-    Every self-join doubles the stretch that a row covers, so n turns take log n joins.
+    Every self-join doubles the stretch that a row covers, so n turns take log n joins. Once few
+    paths are open, the finished trees are set aside, so one deep tree does not hold up the rest.
     """
     sums = ("turns", "points", "scored")
     own = ("1L AS turns", "nvl(score, 0) AS points", "bigint(score IS NOT NULL) AS scored")
     paths = nodes.selectExpr("node", "above", *own)
-    jumps, before = [], 0
+    jumps, finished, before, last_sifted = [], [], 0, nodes.count()
     # Each join completes a path unless only cycles are left.
     while (unfinished := paths.where("above IS NOT NULL").count()) not in (0, before):
+        if 8 * unfinished < last_sifted:
+            paths, done = _sift(paths)
+            finished, last_sifted = [*finished, done], unfinished
         jumps.append(paths.where("above IS NOT NULL").select("node", "above"))
         before = unfinished
         upper = paths.select(F.col("node").alias("above"), F.struct("above", *sums).alias("upper"))
@@ -232,4 +236,13 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
             "node", "upper.above", *(f"{name} + nvl(upper.{name}, 0) AS {name}" for name in sums)
         )
         paths = stored(paths.where("above IS NULL").unionByName(longer), "paths")
-    return paths.where("above IS NULL"), jumps
+    return reduce(DataFrame.unionByName, finished, paths.where("above IS NULL")), jumps
+
+
+def _sift(paths: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The paths of the trees in which some have not reached the root, and those of the others."""
+    tree = F.struct("node.conv_id").alias("tree")
+    waiting = paths.where("above IS NOT NULL").select(tree, F.lit(True).alias("waits")).distinct()
+    marked = paths.select("*", tree).join(broadcast_if_small(waiting), "tree", "left")
+    marked = stored(marked.drop("tree"), "paths")
+    return marked.where("waits").drop("waits"), marked.where("waits IS NULL").drop("waits")

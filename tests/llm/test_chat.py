@@ -52,6 +52,14 @@ def test_the_best_branches_of_random_trees(spark):
     assert_rows(chat.best_branches(messages, per_tree=3), expected)
 
 
+@pytest.mark.parametrize("deep_id", [-1, None])
+def test_a_deep_tree_among_many_shallow_ones(spark, deep_id):
+    depths = dict.fromkeys(range(200), 2) | {deep_id: 21}
+    rows = [(c, i, i - 1, "user", f"{c} {i}", None) for c in depths for i in range(depths[c])]
+    expected = {c: ([("user", f"{c} {i}") for i in range(depths[c])], "") for c in depths}
+    assert read_back(chat.format_trees(frame(spark, rows, MESSAGES))) == expected
+
+
 def test_orphans_cycles_nulls_and_repeated_ids(spark):
     rows = [
         (1, 5, 99, "user", "orphan", None),
