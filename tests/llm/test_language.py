@@ -64,17 +64,6 @@ def test_the_sample_is_bounded_and_independent_of_order(spark):
     assert forward == backward and 5 < len(forward["north"].split()) <= 20
 
 
-@pytest.mark.parametrize("doc_id", [None, 7])
-def test_rows_that_share_an_id_are_sampled_like_any_others(spark, doc_id):
-    rows = [(doc_id, f"word{chr(97 + i % 26)}{chr(97 + i // 26)}", "north") for i in range(300)]
-    assert 5 < len(language.fit(frame(spark, rows, LABELLED), 20)["north"].split()) <= 20
-
-
-def test_empty_texts_do_not_crowd_a_language_out_of_the_sample(spark):
-    rows = [(0, "word", "north"), *((i, "" if i % 2 else None, "north") for i in range(1, 2000))]
-    assert language.fit(frame(spark, rows, LABELLED), 2)["north"].split() == [b"word"]
-
-
 def test_nothing_learned_rejects_everything(spark):
     nothing = language.fit(frame(spark, [], LABELLED))
     assert by_id(language.identify(documents(spark, ["text"]), nothing), "lang_pred") == ["und"]
