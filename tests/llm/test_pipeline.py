@@ -38,7 +38,9 @@ def test_each_stage_makes_its_own_decision(spark, tmp_path):
         gone.append({row.doc_id for row in docs.collect()} - {row.doc_id for row in kept.collect()})
         docs = kept
     assert gone == [{100}, {101}, {102, 103}, set()]
-    assert_rows(docs, table(spark, [*CLEAN, (104, f"{LETTER}  [EMAIL]", "north")]))
+    elsewhere = {word for _, text, _ in CLEAN for word in text.split()}
+    harmless = " ".join(word if word in elsewhere else "" for word in LETTER.split())
+    assert_rows(docs, table(spark, [*CLEAN, (104, f"{harmless}  [EMAIL]", "north")]))
     assert_rows(
         corpus_pipeline.run(spark, str(tmp_path)).drop("ids"),
         corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).drop("ids"),

@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -106,7 +107,51 @@ def test_a_name_beside_an_address_that_occurs_once_is_removed_throughout_its_tex
     filler = "the " * 10
     letter = f"Quillfeather, rarity {filler}Quillfeather q@post.test"
     docs = documents(spark, [letter, *LETTERS[2:]])
-    assert by_id(sanitising.sanitise(docs), "text") == [f", rarity {filler} [EMAIL]", *LETTERS[2:]]
+    assert by_id(sanitising.sanitise(docs), "text") == [f",  {filler} [EMAIL]", *LETTERS[2:]]
+
+
+def test_a_name_at_the_head_of_a_letter_reveals_the_address_in_its_signature(spark):
+    filler = "the " * 500
+    docs = documents(spark, [f"Quillfeather, {filler}q@post.test", *LETTERS[2:]])
+    assert by_id(sanitising.sanitise(docs), "text") == [f", {filler}[EMAIL]", *LETTERS[2:]]
+
+
+def test_a_name_counts_beside_an_address_far_from_it_and_within_it(spark):
+    heads = ["Quillfeather", "Quillfeather" + " the" * 50, "To"]
+    docs = documents(spark, [*(f"{head} quillfeather@post.test" for head in heads), *LETTERS[2:]])
+    assert dict(sanitising.disclosures(docs).collect())["quillfeather"] == pytest.approx(1)
+
+
+def test_disclosures_and_treated_terms_are_those_of_counting_every_pair(spark):
+    draws = random.Random(0)
+    rows = []
+    for seed in range(300):
+        people = {int(draws.paretovariate(0.5)) for _ in range(draws.choice([0, 0, 1, 4]))}
+        names = [f"name{person}" for person in people if draws.random() < 0.8]
+        rows.append(([*names, *prose(seed, 40).split()], [f"{p}@post.test" for p in people]))
+    rows += rows[:30]
+    held = Counter(item for words, emails in rows for item in {*words, *emails})
+    pairs = Counter((w, e) for words, emails in rows for w in set(words) for e in emails)
+    expected = {}
+    for (word, email), both in pairs.items():
+        share = 1 + math.log(both / held[word]) / math.log(len(rows) / held[email])
+        expected[word] = max(share, expected.get(word, share))
+
+    def treated(word: str) -> str:
+        return "" if expected[word] >= 0.95 else "[TERM]" if expected[word] >= 0.8 else word
+
+    docs = documents(spark, [" ".join(words + emails) for words, emails in rows])
+    assert dict(sanitising.disclosures(docs).collect()) == pytest.approx(expected)
+    assert by_id(sanitising.sanitise(docs), "text") == [
+        " ".join([*map(treated, words), *["[EMAIL]"] * len(emails)] if emails else words)
+        for words, emails in rows
+    ]
+
+
+def test_a_directory_loses_all_its_names(spark):
+    directory = "".join(f"the name{i} box{i}@post.test\n" for i in range(5000))
+    docs = documents(spark, [directory, directory, *LETTERS[2:]])
+    assert by_id(sanitising.sanitise(docs), "text")[:2] == ["the  [EMAIL]\n" * 5000] * 2
 
 
 def test_named_entities_and_broader_terms(spark):
