@@ -3,11 +3,13 @@
 Very common terms say nothing about a text, and very rare ones are often slips or serial numbers. A
 signature hashes the sorted, distinct terms in between. One changed term changes it, so further
 signatures use random subsets of the lexicon, each of which may miss the change. The sparser a
-subset, the larger the edits that it survives.
+subset, the larger the edits that it survives. A text with too few terms in between, such as one in
+a rare language or one of very many near copies, is filled up from a secondary lexicon.
 """
 
 from __future__ import annotations
 
+import math
 import random
 from collections.abc import Sequence
 
@@ -15,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.execution import broadcast_if_small
-from tallywick.llm.expressions import document_frequencies, hex_digits, let, or_empty, terms
+from tallywick.llm.expressions import hex_digits, let, or_empty, terms
+from tallywick.llm.runtime import stored
 
 IDF_BAND = (1.5, 6.0)
 MIN_TERMS = 5
@@ -25,13 +28,29 @@ HALVINGS = tuple(halvings for halvings in range(1, 11) for _ in range(6))
 
 
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
-    """The ``term`` and ``idf``, ln(rows / rows with the term), of all terms within the band.
+    """The ``term`` and ``idf``, ln(texts / texts with the term), of all terms within the band.
 
-    The default band takes terms found in 0.25% to 22% of the rows. So the lexicon is at most some
-    400 times a mean text's distinct terms, however large the corpus.
+    Equal texts count once. The default band takes terms found in 0.25% to 22% of the texts. So the
+    lexicon is at most some 400 times a mean text's distinct terms, however large the corpus.
     """
-    idf = F.log(F.lit(docs.count()) / F.col("docs")).alias("idf")
-    return document_frequencies(docs).select("term", idf).where(F.col("idf").between(*idf_band))
+    return build_lexicons(docs, idf_band)[0]
+
+
+def build_lexicons(
+    docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND
+) -> tuple[DataFrame, DataFrame]:
+    """The lexicon of :func:`build_lexicon` and the secondary one, from one count of the terms.
+
+    The secondary lexicon has every other ``term`` that two texts share, with the ``distance`` of
+    its idf from the band.
+    """
+    low, high = idf_band
+    counted, idf = stored(_frequencies(docs), "terms"), F.col("idf")
+    outside = counted.where(~idf.between(low, high) & (F.col("texts") > 1))
+    return (
+        counted.where(idf.between(low, high)).select("term", "idf"),
+        outside.select("term", F.greatest(low - idf, idf - high).alias("distance")),
+    )
 
 
 def fingerprints(
@@ -40,36 +59,48 @@ def fingerprints(
     keys: Sequence[str] = ("doc_id",),
     halvings: Sequence[int] = HALVINGS,
     seed: int = 0,
+    secondary: DataFrame | None = None,
 ) -> DataFrame:
     """The ``keys`` of each whole ``text``, its ``sha256``, its ``n_terms`` and its ``fingerprint``.
 
     A fingerprint is the whole lexicon's signature and then each subset's, joined by dashes; a
-    subset without any of the text's terms leaves its place empty. With under ``MIN_TERMS`` lexicon
-    terms, the first signature is the exact text's instead. A null text counts as empty, and rows
-    that are equal in keys and text give one row. If ``docs`` is partitioned by some of the keys
-    and the lexicon is small, nothing is shuffled.
+    subset without any of the text's terms leaves its place empty. Given a ``secondary`` lexicon, a
+    text is filled up to ``MIN_TERMS`` with its terms nearest the band, and then with those in
+    neither lexicon. If it still has fewer, the first signature is the exact text's instead. A null
+    text counts as empty, and rows that are equal in keys and text give one row. If ``docs`` is
+    partitioned by some of the keys and the lexicon is small, only texts to fill are shuffled.
     """
     text = or_empty("text")
     lookup = broadcast_if_small(lexicon.select("term", F.xxhash64("term").alias("term_id")))
     # The digest travels as a first term, which also keeps texts without any lexicon term.
     listed = F.posexplode(F.array_prepend(F.array_distinct(terms(text)), F.sha2(text, 256)))
     hashed = docs.select(*keys, "text", F.xxhash64(text).alias("text_hash"))
-    held = hashed.select(*keys, "text_hash", listed.alias("term_place", "term"))
+    held = hashed.select(*keys, "text", "text_hash", listed.alias("term_place", "term"))
+    held = held.withColumn("text", F.when(F.col("term_place") == 0, F.col("text")))
     kept = held.join(lookup, "term", "left").where("term_place = 0 OR term_id IS NOT NULL")
     gathered = kept.groupBy(*keys, "text_hash").agg(
         F.max(F.when(F.col("term_place") == 0, F.col("term"))).alias("sha256"),
         F.sort_array(F.array_distinct(F.collect_list("term_id"))).alias("term_ids"),
+        F.max("text").alias("text"),
     )
     draws = random.Random(seed)
     subsets = [sum(1 << bit for bit in draws.sample(range(63), bits)) for bits in halvings]
     whole = F.when(F.size("term_ids") >= MIN_TERMS, hex_digits(F.xxhash64("term_ids")))
     signatures = [whole.otherwise(F.left("sha256", F.lit(16))), *map(_signature, subsets)]
-    return gathered.select(
+    results = (
         *keys,
         "sha256",
         F.size("term_ids").alias("n_terms"),
         F.concat_ws("-", *signatures).alias("fingerprint"),
     )
+    if secondary is None:
+        return gathered.select(*results)
+    # The secondary lexicon grows with the corpus, so only the texts that need it are joined to it.
+    short = F.when(F.size("term_ids") < MIN_TERMS, F.struct("text_hash", "term_ids", "text"))
+    signed = stored(gathered.select(*results, short.alias("short_text")), "fingerprints")
+    unfilled = signed.where("short_text IS NOT NULL").select(*keys, "sha256", "short_text.*")
+    filled = _filled(unfilled, secondary, keys).select(*results)
+    return signed.where("short_text IS NULL").drop("short_text").union(filled)
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
@@ -80,6 +111,36 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return let(F.array_compact(agree), lambda v: F.size(F.array_remove(v, False)) / F.size(v))
 
 
+def _frequencies(docs: DataFrame) -> DataFrame:
+    """Each ``term`` with the number of distinct ``texts`` that hold it, and its ``idf``."""
+    hashed = docs.select("text", F.xxhash64(or_empty("text")).alias("text_hash"))
+    copies = stored(hashed.groupBy("text_hash").count(), "copies")
+    # Each of n copies counts 1 / n, which spares bringing the texts together.
+    weighted = hashed.join(broadcast_if_small(copies.where("count > 1")), "text_hash", "left")
+    held = weighted.select("count", F.explode(F.array_distinct(terms("text"))).alias("term"))
+    texts = F.rint(F.sum(1 / F.coalesce("count", F.lit(1)))).alias("texts")
+    idf = F.log(F.lit(copies.count()) / F.col("texts"))
+    return held.groupBy("term").agg(texts).withColumn("idf", idf)
+
+
+def _filled(gathered: DataFrame, secondary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with their ``term_ids`` filled up to ``MIN_TERMS``; the smaller id wins a tie."""
+    lookup = broadcast_if_small(secondary.select(F.xxhash64("term").alias("term_id"), "distance"))
+    lacking = F.greatest(MIN_TERMS - F.size("term_ids"), F.lit(0))
+    ids = F.transform(terms(F.when(lacking > 0, F.col("text"))), lambda term: F.xxhash64(term))
+    # The text's hash travels as a first id, which keeps texts without any spare term.
+    listed = F.posexplode(F.array_prepend(F.array_except(ids, "term_ids"), F.col("text_hash")))
+    spare = gathered.select("*", listed.alias("term_place", "term_id"))
+    ranked = F.struct(F.coalesce(lookup.distance, F.lit(math.inf)), "term_id")
+    grouped = spare.join(lookup, "term_id", "left").groupBy(*keys, "text_hash", "sha256")
+    regathered = grouped.agg(
+        F.first("term_ids").alias("term_ids"),
+        F.sort_array(F.collect_list(F.when(F.col("term_place") > 0, ranked))).alias("spare_terms"),
+    )
+    added = F.slice("spare_terms.term_id", 1, lacking)
+    return regathered.withColumn("term_ids", F.sort_array(F.concat("term_ids", added)))
+
+
 def _signature(subset: int) -> Column:
     """The signature of the terms whose ids have none of the bits of ``subset``."""
     members = F.filter("term_ids", lambda term_id: term_id.bitwiseAND(subset) == 0)

@@ -36,6 +36,35 @@ def test_the_lexicon_is_the_band(lexicon):
     assert_rows(lexicon, [(term, idf) for term, idf in idfs.items() if 1.5 <= idf <= 6.0])
 
 
+def test_copies_do_not_change_the_lexicon(spark, lexicon):
+    docs = documents(spark, [*TEXTS, *[TEXTS[0]] * 250, *TEXTS[:9] * 2])
+    assert_rows(imatch.build_lexicon(docs), lexicon.collect())
+
+
+@pytest.mark.parametrize("copies", [2, 500])
+def test_near_copies_are_alike_if_their_terms_are_too_rare_or_too_common(spark, copies):
+    near = [f"{prose(0, 60, 'east')} serial{number}" for number in range(copies)]
+    others = [prose(0, 60, "south"), *(prose(seed, 40) for seed in range(1000))]
+    docs = documents(spark, near + others)
+    band, secondary = imatch.build_lexicons(docs)
+    plain = by_id(imatch.fingerprints(docs, band), "fingerprint")
+    filled = by_id(imatch.fingerprints(docs, band, secondary=secondary), "fingerprint")
+    pairs = [plain[:2], filled[:2], (filled[0], filled[copies]), (filled[0], filled[-1])]
+    assert likenesses(spark, pairs) == [0, 1, 0, 0]
+    assert filled[copies + 1 :] == plain[copies + 1 :]
+
+
+def test_a_text_is_filled_with_its_terms_nearest_the_band(spark):
+    band = frame(spark, zip("ab"), "term string")
+    secondary = frame(spark, zip("cdefg", range(1, 6)), "term string, distance double")
+    texts = ["new g f e d c b a", "a b c d e", "a b c d f", "v w x y z", "Z y x w v", "a c", "c a"]
+    docs = documents(spark, [*texts, None])
+    found = imatch.fingerprints(docs.union(docs), band, secondary=secondary)
+    first = [value.split("-")[0] for value in by_id(found, "fingerprint")]
+    assert by_id(found, "n_terms") == [5, 5, 5, 5, 5, 2, 2, 0]
+    assert list(map(first.index, first)) == [0, 0, 2, 3, 3, 5, 6, 7]
+
+
 def test_fingerprints_are_equal_exactly_if_the_lexicon_terms_are(spark, lexicon):
     words = prose(1, 120).split()
     variants = [words, words[::-1] * 2, ["The", "serial7!", *map(str.upper, words)], words[20:]]
