@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import unicodedata
 from collections import Counter
 
 import pytest
@@ -52,6 +53,32 @@ def plain_mentions(text: str | None) -> list[tuple]:
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 
+def plain_treatment(texts: list[str]):
+    """What sanitises a text without mentions, from counting every pair in ``texts``."""
+    letters = {c for text in texts for c in text + text.lower()}
+    term = re.compile(f"[{''.join(c for c in letters if unicodedata.category(c)[0] in 'LMN')}]+")
+    held, pairs, unmasked, highest = Counter(), Counter(), set(), Counter()
+    for text in texts:
+        blanked, entities = text, set()
+        for kind, start, end in plain_mentions(text):
+            value = text[start:end].lower()
+            entities.add((kind, *(digits(value) if kind in ("card", "phone") else value)))
+            blanked = blanked[:start].ljust(end) + blanked[end:]
+        words = set(term.findall(f"{text} {blanked}".lower()))
+        unmasked.update(term.findall(blanked.lower()) if entities else ())
+        held.update(words | entities)
+        pairs.update((word, entity) for word in words for entity in entities)
+    for (word, entity), both in pairs.items():
+        share = 1 + math.log(both / held[word]) / math.log(len(texts) / held[entity])
+        highest[word] = max(highest[word], share if word in unmasked else 0)
+
+    def treated(word: re.Match) -> str:
+        share = highest[word[0].lower()]
+        return "" if share >= 0.95 else "[TERM]" if share >= 0.8 else word[0]
+
+    return lambda text: term.sub(treated, text)
+
+
 def found_mentions(spark, texts, kinds=personal_data.KINDS) -> list[list[tuple]]:
     rows = documents(spark, texts).withColumn("m", personal_data.mentions("text", kinds))
     return [[(m.kind, m.start, m.end) for m in found] for found in by_id(rows, "m")]
@@ -74,13 +101,15 @@ def test_long_runs_neither_overflow_nor_take_quadratic_time(spark):
 
 def test_the_sample_corpus(spark, sample_dir):
     rows = keyed(queries.personal_data_spans(spark, sample_dir), "doc_id")
+    treated = plain_treatment([doc["text"] for doc in sample(sample_dir)])
     for doc in sample(sample_dir):
         row, base = rows[doc["doc_id"]], plain_mentions(doc["text"])
         listed = [":".join(map(str, mention)) for mention in base]
         assert row[1:5] == tuple(sum(kind == m[0] for m in base) for kind in PLAIN)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [part for part in row.spans.split(",") if part.split(":")[0] in PLAIN] == listed
-        assert base or row.sanitised_sha256 == hashlib.sha256(doc["text"].encode()).hexdigest()
+        sanitised = treated(doc["text"])
+        assert base or row.sanitised_sha256 == hashlib.sha256(sanitised.encode()).hexdigest()
 
 
 def test_disclosure_is_mutual_information_over_information_content(spark):
@@ -97,12 +126,26 @@ def test_revealing_terms_are_generalised_or_removed_and_clean_texts_stay(spark):
     assert by_id(annotated, "sanitised") == [
         "Ask  of [TERM] at [EMAIL] about the roof.",
         "The bill goes to [EMAIL], that is , [TERM].",
-        *LETTERS[2:],
+        "A fair is held in [TERM].",
+        *LETTERS[3:],
     ]
     spans = [part[:3] for part in by_id(annotated, "spans")[0]]
     assert spans == [(4, 16, "removed"), (20, 28, "generalised"), (32, 43, "email")]
 
 
+def test_a_revealing_name_is_treated_in_texts_without_its_address(spark):
+    gossip = "😀 İ saw\nQUILLFEATHER, the quillfeather" + "." * 100_000
+    texts = ["q@post.test +4222 2222 2222 2 Quillfeather", gossip, gossip, None, *["the"] * 300]
+    annotated = sanitising.annotate(documents(spark, texts))
+    assert by_id(annotated, "sanitised") == [
+        "[EMAIL] [PHONE] [TERM]",
+        *["😀 İ saw\n[TERM], the [TERM]" + "." * 100_000] * 2,
+        *texts[3:],
+    ]
+    spans = [part[:3] for part in by_id(annotated, "spans")[1]]
+    assert spans == [(8, 20, "generalised"), (26, 38, "generalised")]
+
+
 def test_a_name_beside_an_address_that_occurs_once_is_removed_throughout_its_text(spark):
     filler = "the " * 10
     letter = f"Quillfeather, rarity {filler}Quillfeather q@post.test"
@@ -138,13 +181,13 @@ def test_disclosures_and_treated_terms_are_those_of_counting_every_pair(spark):
         expected[word] = max(share, expected.get(word, share))
 
     def treated(word: str) -> str:
-        return "" if expected[word] >= 0.95 else "[TERM]" if expected[word] >= 0.8 else word
+        share = expected.get(word, 0)
+        return "" if share >= 0.95 else "[TERM]" if share >= 0.8 else word
 
     docs = documents(spark, [" ".join(words + emails) for words, emails in rows])
     assert dict(sanitising.disclosures(docs).collect()) == pytest.approx(expected)
     assert by_id(sanitising.sanitise(docs), "text") == [
-        " ".join([*map(treated, words), *["[EMAIL]"] * len(emails)] if emails else words)
-        for words, emails in rows
+        " ".join([*map(treated, words), *["[EMAIL]"] * len(emails)]) for words, emails in rows
     ]
 
 
