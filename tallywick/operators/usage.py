@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from tallywick.execution import portioned
 from tallywick.functions.columns import named, sums
 from tallywick.operators.reshape import by_dimension
 
@@ -57,6 +58,7 @@ def dimension_usage(events: DataFrame, keys: Sequence[str], dimensions: Sequence
     """:func:`usage` per value of each dimension. Every event counts under its own attributes."""
     levels = [*keys, "dimension", "dimension_value"]
     # Bringing a user's few combinations together first spares shuffling them once per dimension.
-    combinations = user_usage(events, [*keys, *dimensions]).repartition(*keys, "user_id")
+    combinations = user_usage(events, [*keys, *dimensions])
+    combinations = portioned(combinations, events.count(), *keys, "user_id")
     per_user = by_dimension(combinations, dimensions).groupBy(*levels, "user_id")
     return total_usage(per_user.agg(*sums(*_COUNTS)), levels)

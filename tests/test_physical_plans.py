@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tallywick import execution
 from tallywick.jobs import loads
 from tallywick.jobs.inputs import read_logs
 from tallywick.operators import activity, audience, kpis
@@ -69,6 +70,32 @@ def test_both_logs_are_read_once_and_never_joined(spark, sample_dir, operator, s
     assert steps(result, "Exchange") == shuffles
 
 
+def crowd(spark, users: int):
+    """Logs of one day on which every user views one post and writes to user 0."""
+    rows = spark.range(users).selectExpr(
+        "id AS user_id",
+        "TIMESTAMP_NTZ '2022-07-01 12:00:00' AS time",
+        "1 AS gender",
+        "30 AS age",
+        "'iOS' AS os",
+    )
+    return rows.selectExpr("*", "'view' AS action"), rows.selectExpr("*", "0L AS receiver_id")
+
+
+def assert_tasks(frame, key: str, wanted: int) -> None:
+    tasks = max(wanted, frame.sparkSession.sparkContext.defaultParallelism)
+    shuffle = rf"hashpartitioning\(.*{key}#.*, {tasks}\), REPARTITION_BY_NUM"
+    assert re.search(shuffle, final_plan(frame))
+
+
+@pytest.mark.parametrize(("users", "tasks"), [(1000, 20), (3000, 60)])
+def test_the_tasks_of_daily_figures_by_dimension_grow_with_logs(spark, monkeypatch, users, tasks):
+    monkeypatch.setattr(execution, "TASK_ROWS", 100)
+    result = kpis.dimension_daily_kpis(*crowd(spark, users))
+    assert_tasks(result, "user_id", tasks)
+    assert [row[3:] for row in result.collect()] == [(users, users, 0, 0.0, users, users)] * 3
+
+
 def test_all_experiments_share_one_scan_and_two_shuffles(spark, sample_dir):
     listed = folder.table(spark, sample_dir, EXPERIMENTS)
     result = units.experiment_units(folder.feed(spark, sample_dir), listed)
