@@ -96,6 +96,18 @@ def test_the_tasks_of_daily_figures_by_dimension_grow_with_logs(spark, monkeypat
     assert [row[3:] for row in result.collect()] == [(users, users, 0, 0.0, users, users)] * 3
 
 
+@pytest.mark.parametrize(("users", "tasks"), [(1000, 20), (3000, 60)])
+def test_the_tasks_that_count_partners_grow_with_the_messages(spark, monkeypatch, users, tasks):
+    monkeypatch.setattr(execution, "TASK_ROWS", 100)
+    contacts = activity.partner_activity(*crowd(spark, users))
+    result = activity.user_totals(contacts.selectExpr("*", "true AS is_new"))
+    assert_tasks(result, "partner_id", tasks)
+    assert sorted(row[1:] for row in result.collect()) == [
+        (0, 1, 0, 1, 1, users, users),
+        *((user, 1, 0, 1, 1, 0, 0) for user in range(1, users)),
+    ]
+
+
 def test_all_experiments_share_one_scan_and_two_shuffles(spark, sample_dir):
     listed = folder.table(spark, sample_dir, EXPERIMENTS)
     result = units.experiment_units(folder.feed(spark, sample_dir), listed)
