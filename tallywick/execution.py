event_log_intake: bound the rows that a task holds

Symptom: On large logs intake spilled to disk, both while storing rows by day and while counting repeats.
Evidence: Each task sorted its whole file split by day, then kept a group for nearly every row of a split (12,056,831 feed rows in, 11,962,079 out); on 0.13 GB a task already held 117 MB to write and 168 MB to count.
Fix: Intake works in tasks and row groups of about 8 MB, with shuffle partitions that grow with the stored log, and writes up to 16 days at once without sorting; the session's settings are restored afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1128 -> 914 s, shuffle 4.23 -> 4.37 GB, spill 1.63 -> 0.00 GB, read 2.75 -> 2.81 GB, longest task 43 -> 5 s, peak JVM execution memory of a task 940 -> 168 MB; at 6 GB of input CPU 5058 -> 4154 s, shuffle 24.97 -> 26.69 GB, spill 12.06 -> 0.00 GB, read 16.33 -> 16.82 GB, longest task 43 -> 5 s, peak JVM execution memory of a task 1141 -> 319 MB; with hot keys, at 1 GB of input CPU 858 -> 998 s, shuffle 4.15 -> 4.29 GB, spill 1.77 -> 0.00 GB, read 2.70 -> 2.76 GB, longest task 35 -> 7 s, peak JVM execution memory of a task 940 -> 168 MB.

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,6 +17,10 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 16 * 1024 * 1024
 TASK_ROWS = 1_000_000
+# Roughly what that many events take in a compressed columnar file.
+TASK_BYTES = 8 * 1024 * 1024
+
+_CONFIGURING = threading.RLock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -74,6 +80,42 @@ def portioned(frame: DataFrame, rows: int, *keys: str) -> DataFrame:
     return frame.repartition(max(cores, math.ceil(rows / TASK_ROWS)), *keys)
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
+    """Give the session ``settings`` for the length of a block; such blocks run one at a time."""
+    with _CONFIGURING, ExitStack() as undo:
+        for name, value in settings.items():
+            if (before := spark.conf.get(name, None)) is None:
+                undo.callback(spark.conf.unset, name)
+            else:
+                undo.callback(spark.conf.set, name, before)
+            spark.conf.set(name, value)
+        yield
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, shuffled_bytes: int = 0) -> Iterator[None]:
+    """Run a block's actions in tasks of about ``TASK_BYTES``, or the session's if those are less.
+
+    This is for steps that hold all their rows, which take ten or twenty times as much in memory as
+    in a file. A shuffle gets at least a partition per ``TASK_BYTES`` of ``shuffled_bytes``.
+    """
+    with _CONFIGURING:
+        now = spark._jsparkSession.sessionState().conf()
+        names = spark._jvm.org.apache.spark.sql.internal.SQLConf
+        advised = now.getConf(names.ADVISORY_PARTITION_SIZE_IN_BYTES())
+        partitions = max(now.numShufflePartitions(), math.ceil(shuffled_bytes / TASK_BYTES))
+        settings = {
+            "spark.sql.files.maxPartitionBytes": min(now.filesMaxPartitionBytes(), TASK_BYTES),
+            # As under Spark's defaults, up to 32 tiny files share a task.
+            "spark.sql.files.openCostInBytes": min(now.filesOpenCostInBytes(), TASK_BYTES // 32),
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": min(advised, TASK_BYTES),
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+        }
+        with configured(spark, settings):
+            yield
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side; wait for all, and raise the first failure."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -9,7 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywick.execution import concurrently, materialize, spread
+from tallywick.execution import (
+    TASK_BYTES,
+    concurrently,
+    configured,
+    materialize,
+    small_tasks,
+    spread,
+)
 from tallywick.functions.clock import DAY, Period
 from tallywick.jobs.inputs import read_logs
 from tallywick.operators import activity, quality, restatement, sketches
@@ -31,6 +38,8 @@ SKETCHES = "day date, product string, sketch binary"
 _COUNTED = ("action", "receiver_id")
 _ROLLED_UP = (*_COUNTED, *ATTRIBUTES)
 _PARTNERS = "event_date date, user_id bigint, outgoing boolean, partner_id bigint"
+# A task writes this many days side by side, and only sorts its rows by day if it meets more.
+_OPEN_DAYS = 16
 
 
 def intake(spark: SparkSession, feed: Source, messages: Source, output: str) -> DataFrame:
@@ -50,7 +59,14 @@ def intake(spark: SparkSession, feed: Source, messages: Source, output: str) ->
         ("feed", read_table(spark, feed, FEED_ARRIVALS), quality.feed_defects),
         ("messages", read_table(spark, messages, MESSAGE_ARRIVALS), quality.message_defects),
     ]
-    return union_all(concurrently(spark, *(partial(store, *log) for log in logs)))
+    # A row group cannot be split, so its size is the least that a task reading it has to take.
+    layout = {"parquet.block.size": TASK_BYTES}
+    writers = {"spark.sql.maxConcurrentOutputFileWriters": _OPEN_DAYS}
+    with small_tasks(spark), configured(spark, layout | writers):
+        counts = concurrently(spark, *(partial(store, *log) for log in logs))
+    # Finding repeats holds a group for nearly every row, on both sides of its shuffle.
+    with small_tasks(spark, max(files.size(spark, f"{output}/{name}") for name, *_ in logs)):
+        return materialize(union_all(counts))
 
 
 def daily_load(

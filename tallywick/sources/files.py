@@ -19,6 +19,12 @@ def holds_data(spark: SparkSession, path: str) -> bool:
     )
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files under ``path``; 0 if there is no such path."""
+    system, target = _resolve(spark, path)
+    return system.getContentSummary(target).getLength() if system.exists(target) else 0
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order."""
     system, target = _resolve(spark, pattern)
