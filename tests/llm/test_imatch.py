@@ -111,3 +111,23 @@ def test_a_null_id_and_an_empty_table(spark):
     nothing, unnamed = documents(spark, []), frame(spark, [(None, "a")], "doc_id long, text string")
     assert imatch.fingerprints(nothing, imatch.build_lexicon(nothing)).collect() == []
     assert imatch.fingerprints(unnamed, imatch.build_lexicon(unnamed)).first().doc_id is None
+
+
+def test_a_text_stays_one_row_while_its_terms_are_picked(spark, lexicon):
+    found = imatch.fingerprints(documents(spark, TEXTS), lexicon)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "Join" not in plan
+
+
+@pytest.mark.parametrize("filled", [False, True])
+def test_a_joined_lexicon_gives_the_same_rows_as_a_listed_one(spark, monkeypatch, filled):
+    texts = [*ODD_TEXTS, *TEXTS[:5], "a b c d", "a b c d e", "e d c b a a x", "quoted"]
+    rows = [*enumerate(texts), *((key, text) for key in (None, 0) for text in texts)]
+    docs = frame(spark, rows * 2, "doc_id long, text string")
+    known = [*"aabcde", *TEXTS[0].split(), None, hashlib.sha256(b"quoted").hexdigest()]
+    band = frame(spark, zip(known), "term string")
+    secondary = frame(spark, [("x", 1.0)], "term string, distance double") if filled else None
+    listed = imatch.fingerprints(docs, band, secondary=secondary).collect()
+    assert len(listed) == len({(key, text or "") for key, text in rows})
+    monkeypatch.setattr(imatch, "_LISTED_TERMS", 0)
+    assert_rows(imatch.fingerprints(docs, band, secondary=secondary), listed)
