@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.execution import portioned
+from tallywick.execution import expected_rows, portioned
 from tallywick.functions.columns import named, sums
 from tallywick.operators.events import ATTRIBUTES, LIKES, VIEWS, message_ends, stack_logs, with_day
 from tallywick.operators.reshape import union_all
@@ -134,7 +134,7 @@ def partner_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Counts per user-day, direction and message partner; feed counts have neither."""
     # Few messages repeat a contact, so combining them before the shuffle would only fill memory.
     ends = with_day(message_ends(messages), "event_date").select(*CONTACT)
-    contacts = portioned(ends, 2 * messages.count(), *CONTACT).groupBy(*CONTACT)
+    contacts = portioned(ends, 2 * expected_rows(messages), *CONTACT).groupBy(*CONTACT)
     readers = with_day(feed, "event_date").groupBy(*USER_DAY)
     return union_all(
         [

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywick.execution import broadcast_if_small
+from tallywick.execution import broadcast_if_small, materialize
 from tallywick.functions.columns import named
 from tallywick.sources import tables
 
@@ -58,9 +58,11 @@ class RunningTable:
         return self._merged(self._rows(folders, near).join(keys, list(self.keys), "left_semi"))
 
     def mark_new(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with ``is_new`` for keys that the table lacks, as it is now."""
+        """``rows`` with ``is_new`` for keys that the table lacks, as it is now, joined once."""
         known = self.lookup(rows).select(*self.keys, F.lit(False).alias("is_new"))
-        return rows.join(known, list(self.keys), "left").fillna(True, ["is_new"])
+        marked = rows.join(known, list(self.keys), "left").fillna(True, ["is_new"])
+        # Before the first load Spark skips the join, so there is no work worth storing.
+        return materialize(marked) if known.inputFiles() else marked
 
     def add(self, changes: DataFrame, load: int) -> None:
         """Merge in the ``changes`` of a load, unless that load is already complete."""
@@ -72,7 +74,9 @@ class RunningTable:
         rows = changes.select(*self.keys, *self.merges)
         if absorbed := set(_folders(last)) - set(_folders(load)):
             rows = self._merged(rows.unionByName(self._rows(absorbed)))
-        ordered = rows.withColumn("bucket", self._bucket).orderBy(self.keys[0], "bucket")
+        # Only the order within files matters; a global sort would compute the rows twice.
+        dealt = rows.hint("rebalance", self.keys[0]).withColumn("bucket", self._bucket)
+        ordered = dealt.sortWithinPartitions(self.keys[0], "bucket")
         # No reader knows this folder until the mark is written, so a stop leaves nothing half done.
         ordered.write.parquet(f"{self.path}/{next(_folders(load))}", "overwrite")
         mark = self.spark.range(load, load + 1, numPartitions=1).toDF("load")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,8 @@ import pytest
 from tallywick import execution
 from tallywick.functions.clock import DAY
 from tallywick.jobs import loads
-from tests.builders import MINUTE, NOON, data_files, event, feed_of, messages_of
+from tallywick.plans import folder
+from tests.builders import MINUTE, NOON, data_files, event, feed_of, messages_of, write_folder
 from tests.compare import assert_rows
 
 
@@ -72,3 +74,36 @@ def test_small_tasks_keep_smaller_settings_and_leave_the_session_as_it_was(spark
         assert session.conf.get("spark.sql.files.maxPartitionBytes") == "1024"
         raise InterruptedError
     assert session.conf.getAll == before
+
+
+def test_a_merge_reads_its_logs_the_known_partners_and_each_shuffle_once(spark, tmp_path, output):
+    rows = [event(user, receiver_id=user + 1) for user in range(100)]
+    data_dir = write_folder(tmp_path, {"feed_actions": rows, "message_actions": rows})
+    logs = folder.log_paths(data_dir)
+    # The second load also reads both ends of every stored message. Each has a few one-row marks.
+    for load, needed in [(1, 200), (2, 400)]:
+        tasks = tasks_of(spark, partial(loads.merge_user_activity, spark, load, *logs, output))
+        assert needed <= sum(task.inputMetrics().recordsRead() for task in tasks) < needed + 10
+        shuffled = sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks)
+        assert sum(task.shuffleReadMetrics().recordsRead() for task in tasks) <= shuffled
+
+
+def test_merges_keep_nulls_repeats_and_empty_loads(spark, output):
+    odd = [event(action=None, receiver_id=None), *[event(receiver_id=1)] * 2]
+    for load, rows in enumerate([[], odd, [], [*odd, event(2, receiver_id=None)], []], start=1):
+        logs = feed_of(spark, rows), messages_of(spark, rows)
+        loads.merge_user_activity(spark, load, *logs, output)
+    assert_rows(
+        loads.read_user_activity(spark, output),
+        [(NOON.date(), 1, 4, 0, 4, 1, 4, 1, 4), (NOON.date(), 2, 1, 0, 0, 0, 0, 0, 4)],
+    )
+
+
+def test_expected_rows_follow_the_files_read_without_opening_them(spark, output):
+    rows = spark.range(40_000, numPartitions=1).selectExpr("xxhash64(id) AS id", "id % 4 AS part")
+    rows.write.parquet(output, partitionBy="part")
+    log, found = spark.read.parquet(output), []
+    logs = log, log.where("part = 0 AND id > 0")
+    assert tasks_of(spark, lambda: found.extend(map(execution.expected_rows, logs))) == []
+    assert found == pytest.approx([40_000, 10_000], rel=0.2)
+    assert execution.expected_rows(log.selectExpr("explode(array(1, 2, 3))")) == 120_000
